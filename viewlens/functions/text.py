@@ -43,3 +43,8 @@ def plain_form(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether text is null, empty or only ordinary spaces."""
     return text.isNull() | (F.trim(text) == "")
+
+
+def words(text: Column) -> Column:
+    """The runs of letters, accents and digits in a text."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

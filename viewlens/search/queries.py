@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlens.operators import search
 from viewlens.operators.viewing import views_of
 from viewlens.periods import SEARCH_PERIODS, Period
-from viewlens.search import baskets, demand, households, sessions, suggestions, trends
+from viewlens.search import baskets, demand, households, look_alikes, sessions, suggestions, trends
 from viewlens.sources import tables
 
 
@@ -127,6 +127,11 @@ def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.related_titles(*_log_and_map(spark, data_dir))
 
 
+def similar_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three look-alikes per user: users who share at least a fifth of their joint keywords."""
+    return look_alikes.similar_users(look_alikes.keyword_sets(tables.search_log(spark, data_dir)))
+
+
 def genre_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the form: users who search for these genres also search for that one."""
     return baskets.genre_rules(baskets.genre_baskets(*_log_and_map(spark, data_dir)))
