@@ -6,27 +6,26 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = (
-    "content_log",
-    "content_late",
-    "content_lines",
-    "search_log",
-    "keyword_category",
-    "label_lines",
-    "user_contracts",
-)
+from tests.builders import SCHEMAS
+from viewlens.plain_sql import with_definitions
 
 
 def sql_result(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement that may use the shared definitions."""
+    table = sql_result(with_definitions(statement), data_dir)
+    return list(zip(*[column.to_pylist() for column in table.columns]))
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "timestamp"
