@@ -2,46 +2,36 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from pathlib import Path
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from viewlens import catalog
-from viewlens.periods import Period
-from viewlens.plans import ingest, jobs, labelling, viewing_loads, warehouse
-from viewlens.sinks.database import Database
-from viewlens.sources import tables
-from viewlens.sources.csv_files import read_keyword_map, read_label_sheets
-from viewlens.sources.daily import read_search_log
-from viewlens.storage.files import child
-from viewlens.streaming import quits, search, sources, viewing
-
-# Each stream's source and the function that starts it.
-STREAMS = {
-    "content-ingest": (sources.viewing_lines, viewing.start_content_ingest),
-    "viewing-profile": (sources.viewing_log, viewing.start_viewing_profile),
-    "search-dedup": (sources.search_log, search.start_search_dedup),
-    "hourly-top-keywords": (sources.search_log, search.start_hourly_top_keywords),
-    "search-trend": (sources.search_log, search.start_search_trend),
-    "unrecovered-quits": (sources.search_log, quits.start_unrecovered_quits),
-}
+from viewlens import catalog, commands
+from viewlens.functions.content import ACTIVENESS_THRESHOLD
+from viewlens.periods import parse_day
 
 _DAY_RANGE = {"nargs": 2, "metavar": ("FIRST", "LAST")}
 _OPTIONS = {
     "--data": {"help": "folder of the archived <table>.parquet tables"},
     "--input": {"help": "folder where the daily files or folders land"},
     "--output": {"help": "folder to write to"},
+    "--stored": {"help": "folder of a table that a job or stream keeps"},
     "--map": {"help": "CSV file with the header No,keyword,category"},
     "--sheets": {"help": "folder of returned label sheets"},
     "--days": {"help": "range of days, as yyyymmdd", **_DAY_RANGE},
     "--before": {"help": "earlier range of search days, as yyyymmdd", **_DAY_RANGE},
     "--after": {"help": "later range of search days, as yyyymmdd", **_DAY_RANGE},
+    "--through": {"help": "Sunday of the last finished week, as yyyymmdd", "type": parse_day},
     "--jdbc-url": {"help": "JDBC URL of the database"},
     "--jdbc-options": {"help": "local file of name=value lines, such as user and password"},
     "--table": {"help": "database table, if not named after the job"},
     "--files": {"help": "number of CSV files to write", "type": int},
+    "--threshold": {
+        "help": "most (type, day) pairs that still count as low activeness",
+        "type": int,
+        "default": ACTIVENESS_THRESHOLD,
+    },
     "--skip-missing-days": {"help": "go on if a day has no file", "action": "store_true"},
     "--folded": {"help": "ignore case, spacing and Unicode form", "action": "store_true"},
     "--run-id": {"help": "name of the run; repeat it to continue after a stop"},
@@ -50,142 +40,50 @@ _OPTIONS = {
     "--show": {"help": "print the schema and this many rows", "type": int, "metavar": "ROWS"},
 }
 
-
-def _database(args: Namespace) -> Database:
-    lines = Path(args.jdbc_options).read_text().splitlines() if args.jdbc_options else []
-    settings = [line.split("=", 1) for line in lines if "=" in line and not line.startswith("#")]
-    return Database(args.jdbc_url, {name.strip(): value.strip() for name, value in settings})
-
-
-def _search_periods(args: Namespace) -> tuple[Period, Period]:
-    return Period.parse("before", *args.before), Period.parse("after", *args.after)
-
-
-def viewing_profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Daily JSON viewing files to one profile per contract, as CSV and in the database."""
-    return jobs.run_viewing_profile(
-        spark,
-        *args.days,
-        args.input,
-        args.output,
-        _database(args),
-        skip_missing_days=args.skip_missing_days,
-        files=args.files,
-        table=args.table or jobs.PROFILE_TABLE,
-    ).profile
-
-
-def keyword_popularity(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Daily search folders to a ranking of keywords, as CSV and in the database."""
-    return jobs.run_keyword_popularity(
-        spark,
-        args.input,
-        _search_periods(args),
-        args.output,
-        _database(args),
-        files=args.files,
-        table=args.table or jobs.POPULARITY_TABLE,
-    )
-
-
-def search_trend(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Daily search folders and the keyword map to each user's trend, in the database."""
-    return jobs.run_search_trend(
-        spark,
-        args.input,
-        _search_periods(args),
-        args.map,
-        _database(args),
-        folded=args.folded,
-        table=args.table or jobs.TREND_TABLE,
-    )
-
-
-def label_keywords(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Export keywords for labelling; with --sheets, take the labels in and publish the trend."""
-    periods = _search_periods(args)
-    events = read_search_log(spark, args.input, periods)
-    sheets = read_label_sheets(spark, args.sheets) if args.sheets else None
-    keyword_map = read_keyword_map(spark, args.map)
-    return labelling.run_labelling(events, keyword_map, args.output, sheets, periods)
-
-
-def refresh_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild the profile, popularity and trend tables from the archive, in a restartable run."""
-    warehouse.refresh_warehouse(
-        tables.content_log(spark, args.data),
-        tables.search_log(spark, args.data),
-        tables.keyword_map(spark, args.data),
-        args.output,
-        args.run_id,
-        viewing_period=Period.parse("viewing", *args.days),
-        search_periods=_search_periods(args),
-    )
-    return warehouse.load_report(spark, args.output)
-
-
-def update_profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge a range of archived days into the stored profile."""
-    batch = Period.parse("batch", *args.days).contains("file_date")
-    log = tables.content_log(spark, args.data)
-    return viewing_loads.merge_days_into_profile(log.where(batch), args.output)
-
-
-def compact_search_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Daily search folders to one table of distinct events, filed by the day they happened."""
-    return ingest.compact_search_log(spark, args.input, args.output)
-
-
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the files that land in a folder."""
-    read, start = STREAMS[args.name]
-    inputs = [read(spark, args.input, args.files_per_batch)]
-    if "keyword_map" in inspect.signature(start).parameters:
-        if not args.map:
-            raise SystemExit(f"the stream {args.name} needs --map")
-        inputs.append(read_keyword_map(spark, args.map))
-    start(*inputs, args.output, args.interval).awaitTermination()
-
-
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query on the archive. With --output, its rows go to <output>/result."""
-    run = catalog.queries()[args.name]
-    stores_tables = "output" in inspect.signature(run).parameters
-    rows = run(spark, args.data, output=args.output) if stores_tables else run(spark, args.data)
-    if not args.output:
-        return rows
-    rows.write.mode("overwrite").parquet(child(args.output, "result"))
-    return spark.read.parquet(child(args.output, "result"))
+_SEARCHES = "--input --before --after"
+_LOADING = "--jdbc-options --table --show"
+# Each command's required options, and its optional ones.
+_COMMANDS = {
+    commands.viewing_profile: (
+        "--input --days --output --jdbc-url",
+        f"{_LOADING} --files --threshold --skip-missing-days",
+    ),
+    commands.keyword_popularity: (f"{_SEARCHES} --output --jdbc-url", f"{_LOADING} --files"),
+    commands.search_trend: (f"{_SEARCHES} --map --jdbc-url", f"{_LOADING} --folded"),
+    commands.label_keywords: (f"{_SEARCHES} --map --output", "--sheets --show"),
+    commands.upsert_map: ("--map --sheets --output", "--show"),
+    commands.refresh_warehouse: ("--data --days --before --after --output --run-id", "--show"),
+    commands.update_profile: ("--data --days --output", "--show"),
+    commands.load_daily_durations: ("--data --output", "--days --show"),
+    commands.merge_late_records: ("--data --output", "--show"),
+    commands.update_genre_history: ("--data --through --output", "--show"),
+    commands.ingest_viewing_files: ("--input --days --output", "--skip-missing-days --show"),
+    commands.compact_search_log: ("--input --output", "--show"),
+    commands.stream: ("--input --output", "--map --interval --files-per-batch"),
+    commands.query: ("--data", "--output --show"),
+    commands.export_table: ("--stored", f"--output --files --jdbc-url {_LOADING}"),
+    commands.superseded_folders: ("--stored", ""),
+}
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="viewlens", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(run: Callable, required: str, optional: str = "") -> ArgumentParser:
+    parsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for run, (required, optional) in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = parsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, show=None)
         for option in required.split():
             command.add_argument(option, required=True, **_OPTIONS[option])
         for option in optional.split():
             command.add_argument(option, **_OPTIONS[option])
-        return command
 
-    searches, loading = "--input --before --after", "--jdbc-options --table --show"
-    add(viewing_profile, "--input --days --output --jdbc-url", f"{loading} --files --skip-missing-days")
-    add(keyword_popularity, f"{searches} --output --jdbc-url", f"{loading} --files")
-    add(search_trend, f"{searches} --map --jdbc-url", f"{loading} --folded")
-    add(label_keywords, f"{searches} --map --output", "--sheets --show")
-    add(refresh_warehouse, "--data --days --before --after --output --run-id", "--show")
-    add(update_profile, "--data --days --output", "--show")
-    add(compact_search_log, "--input --output", "--show")
-    streams = add(stream, "--input --output", "--map --interval --files-per-batch")
-    streams.add_argument("name", choices=STREAMS)
-    queries = add(query, "--data", "--output --show")
-    queries.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'list'")
-    queries.set_defaults(show=20)
-    commands.add_parser("list", help="List the named queries.")
+    query_name = {"choices": catalog.queries(), "metavar": "NAME", "help": "see 'list'"}
+    parsers.choices["stream"].add_argument("name", choices=commands.STREAMS)
+    parsers.choices["query"].add_argument("name", **query_name)
+    parsers.choices["query"].set_defaults(show=20)
+    parsers.add_parser("list", help="List the named queries.")
+    parsers.add_parser("describe", help="Explain a named query.").add_argument("name", **query_name)
     return parser
 
 
@@ -195,10 +93,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in catalog.queries().items():
             print(f"{name}: {catalog.summary(function)}")
         return
+    if args.command == "describe":
+        print(inspect.getdoc(catalog.queries()[args.name]))
+        return
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewlens").setLevel(logging.INFO)
-    rows = args.run(SparkSession.builder.appName(f"viewlens {args.command}").getOrCreate(), args)
+    builder = SparkSession.builder.appName(f"viewlens {args.command}")
+    rows = args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
     if args.show and rows is not None:
         rows.printSchema()
         rows.show(args.show, truncate=60)

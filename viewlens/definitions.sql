@@ -75,6 +75,10 @@ scoped_views AS (
     FROM merged_records JOIN app_types USING (AppName)
     WHERE Contract <> '0'
     UNION ALL
+    SELECT 'without repeats', Contract, Type, min(Date), TotalDuration
+    FROM views
+    GROUP BY _id, Contract, Mac, AppName, Type, TotalDuration
+    UNION ALL
     SELECT 'April lines', Contract, Type, Date, TotalDuration
     FROM line_views
     WHERE Date BETWEEN DATE '2022-04-01' AND DATE '2022-04-30'

@@ -1,12 +1,13 @@
 """How well the hand-kept map fits what people search for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import fold, nfc
 from viewlens.operators import search
-from viewlens.operators.joins import fits_broadcast
-from viewlens.operators.ranking import with_running_totals
+from viewlens.operators.joins import fits_broadcast, with_grand_totals
+from viewlens.operators.ranking import leader, with_running_totals
+from viewlens.storage.workspace import materialize
 
 
 def labelling_worklist(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
@@ -75,3 +76,57 @@ def suspect_entries(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     )
     submits = search.keyword_counts(search.map_keywords(search.search_submits(events), keyword_map))
     return suspects.join(submits, "keyword", "left").fillna(0, ["submits"])
+
+
+def _audience_tastes(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
+    """For each title, how the other titles of its searchers divide between ``liked`` genres.
+
+    Every searcher has one vote, split over their other titles, so no busy account prevails. A title
+    meets its searchers' counts per genre, never their other titles.
+    """
+    submits = search.with_known_genre(search.signed_in(search.search_submits(events)), keyword_map)
+    titles = submits.select("user_id", "keyword", "genre").distinct()
+    tastes = (
+        titles.groupBy("user_id", F.col("genre").alias("liked"))
+        .count()
+        .withColumn("other_titles", F.sum("count").over(Window.partitionBy("user_id")) - 1)
+        .where("other_titles > 0")
+    )
+    itself = (F.col("liked") == F.col("genre")).cast("int")
+    return (
+        titles.join(tastes, "user_id")
+        .groupBy("keyword", "genre", "liked")
+        .agg(
+            F.sum((F.col("count") - itself) / F.col("other_titles")).alias("votes"),
+            F.count("*").alias("voters"),
+        )
+    )
+
+
+def doubtful_genres(
+    events: DataFrame, keyword_map: DataFrame, min_users: int = 10, margin: float = 0.15
+) -> DataFrame:
+    """Titles whose searchers lean to another genre than the one in the map.
+
+    The leaning to a genre is its share of a title's votes less its share of all titles' votes. A
+    title is listed if the strongest leaning exceeds that to its own genre by ``margin``.
+    """
+    tastes = materialize(_audience_tastes(events, keyword_map))
+    overall = tastes.groupBy("liked").agg(F.sum("votes").alias("votes"))
+    usual = with_grand_totals(overall, total=F.sum("votes")).select(
+        "liked", (F.col("votes") / F.col("total")).alias("usual_share")
+    )
+    own = F.col("liked") == F.col("genre")
+    return (
+        tastes.join(usual, "liked")
+        .withColumn("users", F.max("voters").over(Window.partitionBy("keyword")))
+        .where(F.col("users") >= min_users)
+        .withColumn("leaning", F.col("votes") / F.col("users") - F.col("usual_share"))
+        .groupBy("keyword", "genre", "users")
+        .agg(
+            F.max(F.when(own, F.col("leaning"))).alias("own_leaning"),
+            leader("leaning", "liked")["liked"].alias("suggested_genre"),
+            F.max("leaning").alias("suggested_leaning"),
+        )
+        .where(F.col("suggested_leaning") - F.col("own_leaning") >= margin)
+    )

@@ -1,11 +1,15 @@
 """Suggest genres for unlabelled keywords from labelled titles that they resemble or contain."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlens.functions.text import plain_form
 from viewlens.operators import search
 from viewlens.operators.joins import broadcast_if_small
 from viewlens.operators.ranking import first_per_group, leader
+from viewlens.storage.workspace import materialize
 
 
 def folded_labels(keyword_map: DataFrame) -> DataFrame:
@@ -98,3 +102,42 @@ def contained_labels(keywords: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("labels_found"),
         F.max("submits").alias("submits"),
     )
+
+
+def unaccented_labels(keywords: DataFrame, labels: DataFrame) -> DataFrame:
+    """The label that each keyword equals once accents are ignored; of several, the smallest."""
+    plain = plain_form(F.col("keyword"))
+    forms = labels.withColumn("plain", plain).withColumnRenamed("keyword", "matched_keyword")
+    smallest = first_per_group(forms.where("plain <> ''"), ["plain"], ["matched_keyword"])
+    return keywords.withColumn("plain", plain).join(smallest, "plain").drop("plain")
+
+
+def matched_titles(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled ``title`` behind each folded keyword, by the most reliable way to find one."""
+    keywords, labels = materialize(search.folded_keyword_counts(events)), materialize(labels)
+    unlabelled = keywords.join(labels, "keyword", "left_anti")
+    best_first = {
+        "same": keywords.join(labels, "keyword").withColumn("matched_keyword", F.col("keyword")),
+        "accents": unaccented_labels(unlabelled, labels),
+        "typo": closest_labels(unlabelled, labels),
+        "phrase": contained_labels(unlabelled, labels),
+    }
+    matches = [
+        found.select(
+            "keyword",
+            F.col("matched_keyword").alias("title"),
+            "genre",
+            F.lit(way).alias("matched_by"),
+            "submits",
+            F.lit(doubt).alias("doubt"),
+        )
+        for doubt, (way, found) in enumerate(best_first.items())
+    ]
+    return first_per_group(reduce(DataFrame.union, matches), ["keyword"], ["doubt"]).drop("doubt")
+
+
+def as_titles(events: DataFrame, titles: DataFrame) -> DataFrame:
+    """The submits whose keyword is among the ``matched_titles``, with the title in its place."""
+    lookup = broadcast_if_small(materialize(titles.select("keyword", "title")))
+    matched = search.fold_keywords(search.search_submits(events)).join(lookup, "keyword")
+    return matched.withColumn("keyword", F.col("title")).drop("title")

@@ -1,51 +1,125 @@
-"""The reports for labellers, run on the archived tables in ``data_dir``."""
+"""The reports for labellers, run on the archived tables in ``data_dir``.
+
+To *fold* a keyword is to compose its accents, lower-case it and tidy its white space. A *label* is
+a folded keyword of the map that has a genre.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.keywords import map_health, matching, propagation, spelling
+from viewlens.operators import search
+from viewlens.periods import SEARCH_PERIODS, Period, within
 from viewlens.sources import tables
 
 
+def _log_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
+
+
 def _unlabelled_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     labels = matching.folded_labels(tables.keyword_map(spark, data_dir))
     return matching.unlabelled_keywords(tables.search_log(spark, data_dir), labels), labels
 
 
 def keyword_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the submits that match the map exactly, after lower-casing, or after folding."""
-    return map_health.daily_coverage(
-        tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
-    )
+    """Per day, the submits that match the map exactly, after lower-casing, or after folding.
+
+    Each submit counts under the least repair that makes it match, or as ``unmatched``. ``coverage``
+    is the share of exact matches, which is what the search trend gets to see.
+    """
+    return map_health.daily_coverage(*_log_and_map(spark, data_dir))
 
 
 def keyword_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map entries that need a second look, and how many submits each affects."""
-    return map_health.suspect_entries(
-        tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
-    )
+    """Map entries that need a second look, and how many submits each affects.
+
+    ``issues`` names what is wrong with a keyword: 'no_keyword', 'repeated', 'conflict' (different
+    genres), 'no_category', 'padded_category', 'padded_keyword', 'not_lower' and 'not_nfc' (accents
+    stored apart from their letters).
+    """
+    return map_health.suspect_entries(*_log_and_map(spark, data_dir))
+
+
+def keyword_label_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped titles whose genre looks wrong, given what else their searchers look for.
+
+    A wrong genre is invisible in the map itself, yet it shifts the trend of everyone who searches
+    for the title. Titles with ten or more such searchers are listed if these lean clearly more to
+    the ``suggested_genre`` than to the mapped one.
+    """
+    return map_health.doubtful_genres(*_log_and_map(spark, data_dir))
 
 
 def keyword_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keywords that differ only in accents, case or spacing, with their usual spelling."""
+    """Keywords that differ only in accents, case or spacing, with their usual spelling.
+
+    One row per ``plain_form`` that was submitted in two or more spellings. The usual one is the
+    most submitted, and is the one worth putting into the map.
+    """
     return spelling.spelling_variants(tables.search_log(spark, data_dir))
 
 
 def keyword_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of near-identical keywords, each headed by its most submitted one."""
+    """Clusters of near-identical keywords, each headed by its most submitted one.
+
+    Every folded keyword of eight or more characters has a row. A cluster holds all that are joined
+    by a chain of single insertions, deletions or substitutions, so one label can serve for all.
+    """
     return spelling.typo_clusters(tables.search_log(spark, data_dir))
 
 
 def keyword_fuzzy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each misspelt keyword, taken from a title at most two edits away."""
+    """A genre for each misspelt keyword, taken from a title at most two edits away.
+
+    It covers every unlabelled folded keyword of six or more characters that has such a label. The
+    nearest label wins, and of equals the smallest.
+    """
     return matching.closest_labels(*_unlabelled_and_labels(spark, data_dir))
 
 
 def keyword_phrase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each longer search that contains a title, such as one with an episode number."""
+    """A genre for each longer search that contains a title, such as one with an episode number.
+
+    The label must appear as consecutive whole words. Of several, the longest gives the genre, and
+    ``labels_found`` tells how many there were.
+    """
     return matching.contained_labels(*_unlabelled_and_labels(spark, data_dir))
 
 
+def keyword_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled title that each submitted keyword most likely means.
+
+    ``matched_by`` is the first way that finds one: 'same' (equal once folded), 'accents' (equal
+    without accents), 'typo' (as in ``keyword_fuzzy_labels``) or 'phrase' (as in
+    ``keyword_phrase_labels``). Keywords that match in no way have no row.
+    """
+    events, keyword_map = _log_and_map(spark, data_dir)
+    return matching.matched_titles(events, matching.folded_labels(keyword_map))
+
+
+def search_trend_by_title(
+    spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
+) -> DataFrame:
+    """The user trend with every search counted for the title that it most likely means.
+
+    Users who type without accents, with typos or with extra words drop out of ``search_trend``.
+    Here their searches count for the title from ``keyword_title_matches``. The columns are the same.
+    """
+    events, keyword_map = _log_and_map(spark, data_dir)
+    events = search.signed_in(events).where(within("folder_date", periods))
+    titles = matching.matched_titles(events, matching.folded_labels(keyword_map))
+    submits = matching.as_titles(events, titles)
+    return search.user_trends(submits, search.repair_map(keyword_map), periods)
+
+
 def keyword_genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each keyword that quick successive searches connect to a labelled one."""
+    """A genre for each keyword that quick successive searches connect to a labelled one.
+
+    Two lower-cased keywords are linked each time a user types one within two minutes after the
+    other. Genres spread from the map along these links: ``round_no`` is the number of steps it
+    took, and ``support`` the weight of the links that spoke for the winning genre.
+    """
     links = propagation.keyword_links(tables.search_log(spark, data_dir))
     return propagation.propagate_genres(links, tables.keyword_map(spark, data_dir))

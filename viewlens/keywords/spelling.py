@@ -1,17 +1,16 @@
 """Group the many spellings of one title, so that it has to be labelled only once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import plain_form
 from viewlens.operators import search
 from viewlens.operators.components import connected_components, with_component
 from viewlens.operators.joins import with_group_figures
+from viewlens.operators.partitions import spread
 from viewlens.operators.ranking import leader
 from viewlens.storage.workspace import materialize
 
-# Folding turns every tab into a space, so this mark cannot occur in a folded keyword.
-_WILDCARD = "\t"
 _LONG_KEYWORD = 64
 
 
@@ -36,7 +35,7 @@ def _may_have_neighbours(keywords: DataFrame) -> DataFrame:
     """Leave out the long keywords that provably lie more than one edit from all others.
 
     One edit leaves the first or the last half of a text intact. Checking that first spares pasted
-    paragraphs their wildcard patterns, whose total size is quadratic in their length.
+    paragraphs their stems, whose total size is quadratic in their length.
     """
     length = F.length("keyword")
     half = (F.col("shorter") / 2).cast("int")
@@ -56,31 +55,28 @@ def _may_have_neighbours(keywords: DataFrame) -> DataFrame:
     )
 
 
-def _wildcard_patterns(keyword: Column) -> Column:
-    """The keyword with a wildcard in place of each character, and put into each gap."""
-
-    def pattern(step: Column) -> Column:
-        before, replaced = F.shiftright(step, 1), step % 2
-        after = F.substr(keyword, before + replaced + 1)
-        return F.concat(F.left(keyword, before), F.lit(_WILDCARD), after)
-
-    return F.transform(F.sequence(F.lit(0), 2 * F.length(keyword)), pattern)
-
-
 def one_edit_links(keywords: DataFrame) -> DataFrame:
     """(keyword, neighbour) links that connect all distinct folded keywords one edit apart.
 
-    Two keywords are one edit apart exactly if they share a wildcard pattern. The keywords of a
-    pattern are linked to its smallest one, not to each other, so links grow only linearly.
+    A keyword's stems are the keyword itself and what is left when one character is dropped. Two
+    keywords are one edit apart exactly if they yield the same stem by dropping the same position,
+    or if one is a stem of the other. Within a stem each keyword gets one link, so no pairs are
+    listed. The keywords of a stem differ in one character, so the alphabet bounds their number.
     """
-    patterns = _may_have_neighbours(keywords.select("keyword")).select(
-        "keyword", F.explode(_wildcard_patterns(F.col("keyword"))).alias("pattern")
+    keyword, dropped = F.col("keyword"), F.col("dropped")
+    stem = F.when(dropped == 0, keyword).otherwise(F.overlay(keyword, F.lit(""), dropped, 1))
+    stems = (
+        spread(_may_have_neighbours(keywords.select("keyword")), "keyword")
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length(keyword))))
+        .withColumn("stem", stem)
     )
-    return (
-        with_group_figures(patterns, "pattern", "keyword", neighbour=(F.min, "keyword"))
-        .where("keyword <> neighbour")
-        .select("keyword", "neighbour")
+    in_order = Window.partitionBy(F.xxhash64("stem"), "stem").orderBy(dropped, keyword)
+    stem_is_keyword = F.first(dropped).over(in_order) == 0
+    same_position = F.lag(dropped).over(in_order) == dropped
+    neighbour = F.when(stem_is_keyword, F.col("stem")).when(
+        same_position, F.lag(keyword).over(in_order)
     )
+    return stems.select(keyword, neighbour.alias("neighbour")).where("keyword <> neighbour")
 
 
 def typo_clusters(events: DataFrame, min_length: int = 8) -> DataFrame:

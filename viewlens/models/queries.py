@@ -34,7 +34,12 @@ from viewlens.viewing.habits import active_days
 def viewer_taste_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Five audience segments, learned from how contracts divide their time between types."""
+    """Five audience segments, learned from how contracts divide their time between types.
+
+    Contracts with any positive duration take part. ``distance`` is the squared distance from a
+    contract's mix to the mean of its ``cluster``. The centres are saved, so that ``Centres.load``
+    can place new contracts without training again.
+    """
     mixes = materialize(taste_clusters.taste_mixes(views_of(tables.content_log(spark, data_dir))))
     members, centres = taste_clusters.fit_clusters(mixes)
     centres.save(spark, output_folder(spark, output, "taste_clusters"))
@@ -44,7 +49,11 @@ def viewer_taste_clusters(
 def viewer_lapse_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = APRIL.last
 ) -> DataFrame:
-    """Each contract's chance of watching nothing in the week after ``cutoff``, and the outcome."""
+    """Each contract's chance of watching nothing in the week after ``cutoff``, and the outcome.
+
+    The model is trained and applied on the days up to ``cutoff`` alone. Later days supply only
+    ``lapsed``, against which its ranking and calibration are reported.
+    """
     folder = output_folder(spark, output, "lapse_model")
     days = materialize(active_days(views_of(tables.content_log(spark, data_dir))))
     model = lapse.train(days, cutoff)
@@ -57,7 +66,11 @@ def viewer_lapse_model(
 def daily_audience_forecast(
     spark: SparkSession, data_dir: str, history: Period = APRIL
 ) -> DataFrame:
-    """Each content type's forecast and true audience on the seven days after ``history``."""
+    """Each content type's forecast and true audience on the seven days after ``history``.
+
+    The audience is the day's distinct contracts. ``forecast`` uses only the history; ``baseline``
+    is the history's plain mean, which a useful forecast has to beat.
+    """
     audience = daily_audience(views_of(tables.content_log(spark, data_dir)))
     return forecast.forecast_audience(audience, history)
 
@@ -65,14 +78,20 @@ def daily_audience_forecast(
 def keyword_genre_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A genre, learned from keyword text, for every unlabelled search and held-out label."""
+    """A genre, learned from keyword text, for every unlabelled search and held-out label.
+
+    Labels whose length is a multiple of five are kept out of training. They appear with their
+    ``known_genre``, and the accuracy on them is reported. ``confidence`` lies between 0 and 1. With
+    nothing to train on, the result is empty.
+    """
     labels = materialize(folded_labels(tables.keyword_map(spark, data_dir)))
     training = labels.where(~genre_classifier.is_held_out())
     held_out = labels.where(genre_classifier.is_held_out())
     unlabelled = unlabelled_keywords(tables.search_log(spark, data_dir), labels).select("keyword")
     keywords = held_out.toDF("keyword", "known_genre").unionByName(unlabelled, True)
     if training.isEmpty():
-        return keywords.limit(0).withColumns({"predicted_genre": F.lit(""), "confidence": F.lit(0.0)})
+        no_guess = {"predicted_genre": F.lit(""), "confidence": F.lit(0.0)}
+        return keywords.limit(0).withColumns(no_guess)
 
     folder = output_folder(spark, output, "genre_classifier")
     model = genre_classifier.train(training)
@@ -87,7 +106,12 @@ def next_genre_model(
     output: str | None = None,
     periods: Sequence[Period] = SEARCH_PERIODS,
 ) -> DataFrame:
-    """The predicted and true top genre of the later period, for users kept out of training."""
+    """The predicted and true top genre of the later period, for users kept out of training.
+
+    Users take part if their top genre is known in both periods, and those whose id ends in 0 or 5
+    are held out. Only searches from before the later period go into a prediction. The accuracy is
+    reported beside that of simply expecting the earlier genre again.
+    """
     folder = output_folder(spark, output, "next_genre_model")
     events, keyword_map = tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
     candidates = materialize(next_genre.candidates(events, keyword_map, periods))
@@ -102,7 +126,12 @@ def next_genre_model(
 def keyword_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, first_day: date = JULY.first
 ) -> DataFrame:
-    """Ten mapped titles for each user to try from ``first_day`` on, learned from the days before."""
+    """Ten mapped titles for each user to try from ``first_day`` on, learned from earlier days.
+
+    Only titles that somebody else has searched for, and the user has not, are offered. The list is
+    stored as a table. The titles that users went on to search for are reported as hits, beside the
+    hits of offering everyone the most popular titles.
+    """
     folder = output_folder(spark, output, "recommendations")
     events, keyword_map = tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
     is_earlier = F.col("folder_date") < first_day
@@ -111,7 +140,8 @@ def keyword_recommendations(
         for part in (is_earlier, ~is_earlier)
     )
     charts = recommendations.title_charts(history)
-    recommended = store(recommendations.recommend(history, charts), child(folder, "recommendations"))
+    path = child(folder, "recommendations")
+    recommended = store(recommendations.recommend(history, charts), path)
     popular = recommendations.recommend_popular(history, charts)
     hits = {
         "hits": recommendations.hits(recommended, later),
@@ -124,7 +154,13 @@ def keyword_recommendations(
 def search_topic_discovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Every unlabelled keyword with its theme, and whether that theme looks like a new genre."""
+    """Every unlabelled keyword with its theme, and whether that theme looks like a new genre.
+
+    ``theme`` shows the leading words of the keyword's ``topic``. ``closest_genre`` is the commonest
+    genre among the labelled titles in that topic, and ``genre_share`` its part of them. Where no
+    genre prevails, ``suggests_new_genre`` is true. A keyword whose words nobody else used has no
+    topic.
+    """
     events = tables.search_log(spark, data_dir)
     labels = materialize(folded_labels(tables.keyword_map(spark, data_dir)))
     model = topics.train(topics.searcher_words(events, labels))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.text import words
 from viewlens.operators import search
+from viewlens.operators.partitions import spread
 from viewlens.operators.ranking import leader
 from viewlens.storage.workspace import materialize
 
@@ -45,11 +46,13 @@ def train(user_words: DataFrame, topics: int = TOPICS, seed: int = 0) -> Pipelin
     if not vocabulary:
         return None
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    documents = vectorizer.transform(
+    texts = (
         user_words.join(known, "word", "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list("word").alias("words"))
     )
+    # The fit draws documents by position, so a fixed order makes it repeatable.
+    documents = vectorizer.transform(spread(texts, "user_id").sortWithinPartitions("user_id"))
     lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0)
     return PipelineModel([vectorizer, lda.fit(documents)])
 
@@ -90,7 +93,7 @@ def themes(model: PipelineModel | None, keywords: DataFrame, labels: DataFrame)
     )
     is_new = F.when(F.col("topic").isNotNull(), F.zeroifnull("genre_share") < PREVAILING_SHARE)
     return (
-        _with_topic(model, keywords)
+        _with_topic(model, spread(keywords, "keyword"))
         .join(F.broadcast(closest), "topic", "left")
         .select(
             *keywords.columns,

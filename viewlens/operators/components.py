@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links never
-grows, and a chain of any length closes in a number of passes that is polylogarithmic in it.
+grows, and a chain of any length closes in a number of passes that is polylogarithmic in it. A link
+is always written as (high, low), its greater node first.
 """
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,22 @@ from viewlens.operators.joins import with_group_figures
 from viewlens.storage.workspace import materialize
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours over to its smallest neighbour."""
-    seen_from = [
+def _from_both_ends(links: DataFrame) -> DataFrame:
+    """Every link twice, as (node, neighbour)."""
+    ends = [
         F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
         for node, neighbour in (("high", "low"), ("low", "high"))
     ]
-    around = links.select(F.inline(F.array(*seen_from)))
+    return links.select(F.inline(F.array(*ends)))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its greater neighbours over to its smallest neighbour."""
+    around = _from_both_ends(links)
     return (
         with_group_figures(around, "node", "neighbour", smallest=(F.min, "neighbour"))
         .where(F.col("neighbour") > F.col("node"))
-        .select(
-            F.col("neighbour").alias("high"),
-            F.least("node", "smallest").alias("low"),
-            (F.col("smallest") < F.col("node")).alias("moved"),
-        )
+        .select(F.col("neighbour").alias("high"), F.least("node", "smallest").alias("low"))
     )
 
 
@@ -35,12 +37,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     return with_group_figures(links, "high", "low", smallest=(F.min, "low")).select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
-        (F.col("moved") | handed_over).alias("moved"),
     )
 
 
-def _stored_once(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+def _forms_stars(links: DataFrame) -> bool:
+    """Whether every node that is linked to a smaller one has no other link."""
+    nodes = (
+        _from_both_ends(links)
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("links"),
+            F.bool_or(F.col("neighbour") < F.col("node")).alias("has_smaller"),
+        )
+    )
+    return nodes.where("has_smaller AND links > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -49,16 +59,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     A component is named after its smallest node. That node and nodes without links have no row:
     they are their own component.
     """
-    links = _stored_once(
-        edges.where(F.col(left) != F.col(right)).select(
-            F.greatest(left, right).alias("high"),
-            F.least(left, right).alias("low"),
-            F.lit(True).alias("moved"),
-        )
-    )
-    while not links.where("moved").isEmpty():
-        links = _stored_once(_small_star(_stored_once(_large_star(links))))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    links = materialize(edges.where(F.col(left) != F.col(right)).select(*ends).distinct())
+    while not _forms_stars(links):
+        for step in (_small_star, _large_star):
+            links = materialize(step(links).distinct())
+    return links.toDF("node", "component")
 
 
 def with_component(nodes: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

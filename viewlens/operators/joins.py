@@ -7,6 +7,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlens.operators.partitions import shuffle_width
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 32
 
@@ -55,7 +57,7 @@ def with_group_figures(
     group is salted by ``member`` into as many shares as there are shuffle partitions. Only the
     shares' partial figures meet, and every share is joined back on its own.
     """
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shuffle_width(rows.sparkSession)
     salted = rows.withColumn("_share", F.pmod(F.xxhash64(member), F.lit(shares)))
     partial = salted.groupBy(group, "_share").agg(
         *[combine(value).alias(name) for name, (combine, value) in figures.items()]

@@ -13,6 +13,7 @@ from viewlens.functions.content import ACTIVENESS_THRESHOLD, TYPE_COLUMNS
 from viewlens.functions.times import month_start
 
 FIGURES = (*TYPE_COLUMNS.values(), "Log_count")
+KEY_FIGURES = ("seconds", "most_watch", "log_count")
 
 
 def unnest_source(log: DataFrame) -> DataFrame:
@@ -65,8 +66,13 @@ def type_totals(views: DataFrame) -> DataFrame:
     return views.groupBy("Contract").agg(*seconds_per_type())
 
 
-def monthly_figures(views: DataFrame) -> DataFrame:
-    """Viewing time per type and ``Log_count``, the distinct (type, day) pairs, per contract month.
+def month_of_view() -> Column:
+    """The grouping column ``month`` that ``figures_within_month`` goes with."""
+    return month_start("Date").alias("month")
+
+
+def figures_within_month() -> list[Column]:
+    """Aggregates over one month's views: time per type and ``Log_count``, the (type, day) pairs.
 
     The days on which a type was watched in a month are the bits of one number. That makes the
     distinct count an ordinary aggregate: each task sends one short row per contract, even for a
@@ -77,9 +83,12 @@ def monthly_figures(views: DataFrame) -> DataFrame:
         F.bit_count(F.bit_or(F.when(F.col("Type") == kind, day_bit).otherwise(0)))
         for kind in TYPE_COLUMNS
     ]
-    return views.groupBy(month_start("Date").alias("month"), "Contract").agg(
-        *seconds_per_type(), sum(days_per_type).cast("long").alias("Log_count")
-    )
+    return [*seconds_per_type(), sum(days_per_type).cast("long").alias("Log_count")]
+
+
+def monthly_figures(views: DataFrame) -> DataFrame:
+    """Viewing time per type and ``Log_count`` for each contract and calendar month."""
+    return views.groupBy(month_of_view(), "Contract").agg(*figures_within_month())
 
 
 def add_up_figures(figures: DataFrame) -> DataFrame:
@@ -107,3 +116,30 @@ def label_profile(figures: DataFrame, threshold: int = ACTIVENESS_THRESHOLD) ->
 def contract_profiles(views: DataFrame, threshold: int = ACTIVENESS_THRESHOLD) -> DataFrame:
     """One labelled profile per contract."""
     return label_profile(watch_profile(views), threshold)
+
+
+def key_figures(log: DataFrame) -> DataFrame:
+    """Each contract's total seconds, favourite type and number of (type, day) pairs."""
+    figures = content.total_seconds(), content.most_watch(), F.col("Log_count")
+    return watch_profile(views_of(log)).select("Contract", *figures).toDF("Contract", *KEY_FIGURES)
+
+
+def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The contracts whose key figures differ, as an 'insert', 'update' or 'delete' of each."""
+    old, new = (
+        figures.select("Contract", F.struct(*KEY_FIGURES).alias(side))
+        for figures, side in ((old, "old"), (new, "new"))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
+    )
+    side_by_side = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in KEY_FIGURES for side in ("old", "new")
+    ]
+    return (
+        old.join(new, "Contract", "full")
+        .where("old IS DISTINCT FROM new")
+        .select("Contract", change.alias("change"), *side_by_side)
+    )

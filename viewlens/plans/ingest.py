@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.times import utc_date
+from viewlens.operators.search_deliveries import distinct_events
 from viewlens.operators.viewing_lines import is_ok, parse_viewing_lines
 from viewlens.sinks.tables import store
 from viewlens.sources.daily import read_search_log, union_days
 from viewlens.storage.files import child
 from viewlens.storage.workspace import materialize
 
-EVENT_IDENTITY = ("event_id", "event_time", "user_id", "keyword", "category")
-# A device's clock is believed for events that arrive up to this many days late.
-MAX_DELAY_DAYS = 7
-
 
 def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store good lines as typed ``records`` by day, and all others unchanged in ``quarantine``.
@@ -35,19 +31,6 @@ def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def distinct_events(deliveries: DataFrame) -> DataFrame:
-    """Each search event once, with its first folder, its deliveries and the day it happened."""
-    events = deliveries.groupBy(*EVENT_IDENTITY).agg(
-        F.min("folder_date").alias("first_folder"), F.count("*").alias("deliveries")
-    )
-    clock_date = utc_date(F.col("event_time"))
-    believable = F.datediff("first_folder", clock_date).between(0, MAX_DELAY_DAYS)
-    event_date = F.when(believable, clock_date).otherwise(F.col("first_folder"))
-    return events.select(
-        *EVENT_IDENTITY, "first_folder", event_date.alias("event_date"), "deliveries"
-    )
-
-
 def compact_search_log(spark: SparkSession, input_folder: str, table_path: str) -> DataFrame:
     """Replace the table by the distinct events of all daily folders, filed by ``event_date``."""
     events = distinct_events(read_search_log(spark, input_folder))

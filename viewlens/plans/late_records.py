@@ -1,15 +1,14 @@
 """Bring late, corrected and withdrawn viewing records into stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.content import most_watch, total_seconds
+from viewlens.operators.joins import broadcast_if_small
 from viewlens.operators.ranking import first_per_group
-from viewlens.operators.viewing import views_of, watch_profile
+from viewlens.operators.viewing import KEY_FIGURES, figure_changes, key_figures
 from viewlens.sinks.tables import KeyedTable, StoredTable
 from viewlens.storage.workspace import materialize
 
-KEY_FIGURES = ("seconds", "most_watch", "log_count")
 _DELIVERY_TYPE = "struct<received_at: timestamp, delivery_id: bigint>"
 
 
@@ -18,15 +17,25 @@ def newest_deliveries(late: DataFrame) -> DataFrame:
     return first_per_group(late, ["_id"], [F.desc("received_at"), F.desc("delivery_id")])
 
 
+def _delivered_ids(deliveries: DataFrame) -> DataFrame:
+    """The ids to look for in the log. For a batch that measures small, the log is not shuffled."""
+    return broadcast_if_small(deliveries.select("_id"))
+
+
 def replace_records(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Swap all rows of each delivered ``_id`` for the delivery, or for nothing if it is empty."""
     replacements = deliveries.where(F.col("_source").isNotNull()).select(*log.columns)
-    return log.join(deliveries, "_id", "left_anti").unionByName(replacements)
+    return log.join(_delivered_ids(deliveries), "_id", "left_anti").unionByName(replacements)
+
+
+def viewing_log_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored viewing log, partitioned by day."""
+    return StoredTable(spark, path, partition_by="Date")
 
 
 def store_viewing_log(log: DataFrame, path: str) -> StoredTable:
     """Store the log by day. Each row notes its ``origin`` and the ``delivery`` it came from."""
-    table = StoredTable(log.sparkSession, path, partition_by="Date")
+    table = viewing_log_table(log.sparkSession, path)
     table.overwrite(
         log.select(
             "_id",
@@ -42,7 +51,7 @@ def store_viewing_log(log: DataFrame, path: str) -> StoredTable:
 def _pending_deliveries(stored: DataFrame, late: DataFrame) -> DataFrame:
     """The deliveries that change the stored log, each with the ``old_days`` its record lies in."""
     present = (
-        stored.join(late, "_id", "left_semi")
+        stored.join(_delivered_ids(late), "_id", "left_semi")
         .groupBy("_id")
         .agg(
             F.collect_set("Date").alias("old_days"),
@@ -75,33 +84,6 @@ def merge_late_records(table: StoredTable, late: DataFrame) -> None:
         table.replace_partitions(replace_records(table.read(days), pending), days)
 
 
-def key_figures(log: DataFrame) -> DataFrame:
-    """Each contract's total seconds, favourite type and number of (type, day) pairs."""
-    figures = total_seconds(), most_watch(), F.col("Log_count")
-    return watch_profile(views_of(log)).select("Contract", *figures).toDF("Contract", *KEY_FIGURES)
-
-
-def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The contracts whose key figures differ, as an 'insert', 'update' or 'delete' of each."""
-    old, new = (
-        figures.select("Contract", F.struct(*KEY_FIGURES).alias(side))
-        for figures, side in ((old, "old"), (new, "new"))
-    )
-    change = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .otherwise("update")
-    )
-    side_by_side = [
-        F.col(side)[name].alias(f"{side}_{name}") for name in KEY_FIGURES for side in ("old", "new")
-    ]
-    return (
-        old.join(new, "Contract", "full")
-        .where("old IS DISTINCT FROM new")
-        .select("Contract", change.alias("change"), *side_by_side)
-    )
-
-
 def apply_figure_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Write only the changed contracts. Changes hold whole new values, so a repeat is harmless."""
     new_values = [F.col(f"new_{name}").alias(name) for name in KEY_FIGURES]
@@ -117,7 +99,7 @@ def correct_key_figures(log: DataFrame, late: DataFrame, path: str) -> DataFrame
     table = KeyedTable(log.sparkSession, path, ["Contract"])
     if not table.exists():
         table.overwrite(key_figures(log))
-    corrected = key_figures(replace_records(log, newest_deliveries(late)))
+    corrected = key_figures(replace_records(log, materialize(newest_deliveries(late))))
     changes = materialize(figure_changes(table.read(), corrected))
     apply_figure_changes(table, changes)
     return changes

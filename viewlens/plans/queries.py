@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlens.operators import viewing
 from viewlens.operators.flatten import flatten_structs
 from viewlens.periods import SEARCH_PERIODS, Period
-from viewlens.plans import genre_history, ingest, labelling, late_records, viewing_loads, warehouse
+from viewlens.plans import (
+    genre_history,
+    ingest,
+    labelling,
+    late_records,
+    star_schema,
+    viewing_loads,
+    warehouse,
+)
 from viewlens.search import households
 from viewlens.sinks.tables import store
 from viewlens.sources import tables
@@ -22,10 +30,26 @@ RELOADED_WEEK = Period("reloaded", date(2022, 4, 10), date(2022, 4, 16))
 HISTORY_BACKFILL_END = date(2022, 6, 26)
 
 
+def _both_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """Views and search events, with the keyword map and the links that connect them."""
+    return (
+        viewing.views_of(tables.content_log(spark, data_dir)),
+        tables.search_log(spark, data_dir),
+        tables.keyword_map(spark, data_dir),
+        tables.user_contracts(spark, data_dir),
+    )
+
+
 def warehouse_refresh_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Refresh the warehouse in two sittings, pausing after the profile, and report the loads."""
+    """Refresh the warehouse in two sittings, pausing after the profile, and report the loads.
+
+    The tables are April's viewing profile, and the keyword popularity and search trend of the two
+    search periods. The second sitting skips what the first has finished. For each table,
+    ``source_rows`` are all log rows in its date ranges, and ``row_count`` is counted in the stored
+    table.
+    """
     folder = output_folder(spark, output, "warehouse")
     sources = (
         tables.content_log(spark, data_dir),
@@ -41,7 +65,11 @@ def warehouse_refresh_restart(
 def daily_type_duration_load(
     spark: SparkSession, data_dir: str, output: str | None = None, reload: Period = RELOADED_WEEK
 ) -> DataFrame:
-    """Load the daily fact table in full, then load one range again without touching other days."""
+    """Load the daily fact table in full, then load one range again without touching other days.
+
+    The table holds viewing time per contract, content type and day, and is partitioned by day. It
+    is returned as read back; while the log is unchanged, so is the table after any reload.
+    """
     path = output_folder(spark, output, "daily_type_duration")
     log = tables.content_log(spark, data_dir)
     viewing_loads.load_daily_durations(log, path)
@@ -51,14 +79,23 @@ def daily_type_duration_load(
 def viewing_profile_monthly(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the history of profiles: one per contract and calendar month, partitioned by month."""
+    """Store the history of profiles: one per contract and calendar month, partitioned by month.
+
+    Each profile is built like ``viewing_profile``, from that month's views alone. ``month`` is the
+    month's first day.
+    """
     figures = viewing.monthly_figures(viewing.views_of(tables.content_log(spark, data_dir)))
     path = output_folder(spark, output, "monthly_profile")
     return store(viewing.label_profile(figures), path, partition_by="month")
 
 
 def late_viewing_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the viewing log, merge the late deliveries into it, and return the merged log."""
+    """Store the viewing log, merge the late deliveries into it, and return the merged log.
+
+    Only the newest delivery of a record counts. It takes the place of all rows with that id,
+    possibly on another day; if it is empty, it withdraws them. ``origin`` is 'log' for untouched
+    rows, else 'updated' or 'inserted'. Days without any change are not rewritten.
+    """
     path = output_folder(spark, output, "viewing_log")
     table = late_records.store_viewing_log(tables.content_log(spark, data_dir), path)
     late_records.merge_late_records(table, tables.content_late(spark, data_dir))
@@ -68,7 +105,12 @@ def late_viewing_merge(spark: SparkSession, data_dir: str, output: str | None =
 def viewing_profile_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Update the contracts whose key figures late records change, and return those changes."""
+    """Update the contracts whose key figures late records change, and return those changes.
+
+    The figures are a contract's seconds, favourite type and (type, day) pairs, each given as
+    ``old_`` and ``new_``. ``change`` is 'insert' for a contract that had no views before, 'delete'
+    for one that has none left, and otherwise 'update'. Only these rows are written.
+    """
     return late_records.correct_key_figures(
         tables.content_log(spark, data_dir),
         tables.content_late(spark, data_dir),
@@ -77,7 +119,12 @@ def viewing_profile_changes(
 
 
 def content_json_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse raw viewing lines into a typed table and a quarantine; return every line's outcome."""
+    """Parse raw viewing lines into a typed table and a quarantine; return every line's outcome.
+
+    Lines with the status 'ok' go to ``records``, by day. All others go unchanged to ``quarantine``
+    as 'bad_name', 'blank', 'malformed', 'no_source' or 'bad_duration'. The run fails unless the two
+    tables add up to the input.
+    """
     folder = output_folder(spark, output, "viewing_ingest")
     return ingest.ingest_viewing_lines(tables.content_lines(spark, data_dir), folder)
 
@@ -85,29 +132,52 @@ def content_json_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def search_log_flat_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the search log with its structs flattened, for tools that need plain columns."""
+    """Store the search log with its structs flattened, for tools that need plain columns.
+
+    A nested field is named by its path, as in ``client_network_isp``. Rows, arrays and all other
+    values stay as they are.
+    """
     flat = flatten_structs(tables.search_log(spark, data_dir))
     return store(flat, output_folder(spark, output, "flat_search_log"))
 
 
 def contract_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the customer dashboard's table: viewing and search in one row per contract."""
-    overview = households.overview(
-        viewing.views_of(tables.content_log(spark, data_dir)),
-        tables.search_log(spark, data_dir),
-        tables.keyword_map(spark, data_dir),
-        tables.user_contracts(spark, data_dir),
-    )
+    """Store the customer dashboard's table: viewing and search in one row per contract.
+
+    A search account belongs to the contract that it was linked to last. A contract that only
+    watches or only searches has zeros and a null favourite on the other side. ``top_genre`` is the
+    genre that its accounts submitted most.
+    """
+    overview = households.overview(*_both_logs(spark, data_dir))
     return store(overview, output_folder(spark, output, "contract_overview"))
 
 
+def dashboard_star_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load both logs into a star schema for BI tools, and sum it up by week and favourite type.
+
+    The tables are described in ``viewlens.plans.star_schema``. The summary is read from them through
+    all three dimensions. ``most_watch`` is null for searches that belong to no watching contract,
+    and ``labelled_submits`` are those whose keyword has a genre.
+    """
+    folder = output_folder(spark, output, "star_schema")
+    star_schema.load_star_schema(*_both_logs(spark, data_dir), folder)
+    return star_schema.weekly_summary(spark, folder)
+
+
 def user_genre_history(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     backfill_end: date = HISTORY_BACKFILL_END,
 ) -> DataFrame:
-    """Backfill each user's leading-genre history up to a Sunday, then merge the later weeks."""
+    """Backfill each user's leading-genre history up to a Sunday, then merge the later weeks.
+
+    A row is a run of weeks in which one genre had most of the user's submits. It is valid from its
+    first Monday until the next run begins; ``valid_to`` is null for the current one. Weeks without
+    searches neither end a run nor count in its ``weeks``.
+    """
     path = output_folder(spark, output, "genre_history")
     events, keyword_map = tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
     genre_history.merge_weeks(events, keyword_map, path, through=backfill_end)
@@ -120,7 +190,12 @@ def unmapped_keywords(
     output: str | None = None,
     periods: Sequence[Period] = SEARCH_PERIODS,
 ) -> DataFrame:
-    """Export the labellers' worklist: the keywords that the map lacks, most searched first."""
+    """Export the labellers' worklist: the keywords that the map lacks, most searched first.
+
+    Keywords are lower-cased, and events of every action count as ``searches``. ``cumulative_share``
+    tells how much of the gap is closed by labelling down to that rank. The list is written as CSV
+    and returned as read back.
+    """
     return labelling.export_worklist(
         tables.search_log(spark, data_dir),
         tables.keyword_map(spark, data_dir),
@@ -130,14 +205,24 @@ def unmapped_keywords(
 
 
 def label_sheet_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check returned label sheets, file their faults, and return each line's status and fields."""
+    """Check returned label sheets, file their faults, and return each line's status and fields.
+
+    A line below the header is 'blank', 'malformed', 'no_keyword', 'no_category' or 'ok'. Those that
+    are not 'ok' go to ``rejected_lines``, and sheets with an unexpected header are listed in
+    ``wrong_headers``.
+    """
     folder = output_folder(spark, output, "label_sheets")
     parsed = labelling.ingest_sheets(tables.label_lines(spark, data_dir), folder)
     return parsed.select("line_id", "file_name", "status", "entry_no", "keyword", "category")
 
 
 def keyword_map_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge returned label sheets into a clean map that has one genre per keyword."""
+    """Merge returned label sheets into a clean map that has one genre per keyword.
+
+    Keywords are folded and genres trimmed. The label handed in last wins over earlier ones and over
+    the map. ``change`` tells whether an entry was 'inserted', 'updated' or left 'unchanged'. The
+    new map is also exported as CSV.
+    """
     return labelling.upsert_sheets(
         tables.keyword_map(spark, data_dir),
         tables.label_lines(spark, data_dir),
@@ -151,7 +236,11 @@ def search_labelling_round(
     output: str | None = None,
     periods: Sequence[Period] = SEARCH_PERIODS,
 ) -> DataFrame:
-    """Export keywords for labelling, take the returned sheets in, and publish the user trend."""
+    """Export keywords for labelling, take the returned sheets in, and publish the user trend.
+
+    The job stops after the export and resumes once the sheets are back. Their labels enter the map
+    exactly as typed, the last one winning. The result is ``search_trend`` under the new map.
+    """
     folder = output_folder(spark, output, "labelling")
     events, keyword_map = tables.search_log(spark, data_dir), tables.keyword_map(spark, data_dir)
     labelling.run_labelling(events, keyword_map, folder, periods=periods)

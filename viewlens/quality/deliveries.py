@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import is_blank
 from viewlens.functions.times import utc_date
 from viewlens.operators.search import ENTER, QUIT
+from viewlens.operators.search_deliveries import delay_days, distinct_events
 from viewlens.periods import Period, date_spine, within
 
 
@@ -38,6 +39,20 @@ def search_folder_checks(events: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(deliveries: DataFrame) -> DataFrame:
+    """Each day's distinct events by how many days later they first arrived."""
+    counts = (
+        distinct_events(deliveries)
+        .groupBy("event_date", delay_days().alias("delay_days"))
+        .agg(F.count("*").alias("events"))
+    )
+    is_dated = F.col("delay_days").isNotNull()
+    dated_events = F.sum(F.when(is_dated, F.col("events")))
+    same_day = Window.partitionBy("event_date")
+    arrived = dated_events.over(same_day.orderBy("delay_days")) / dated_events.over(same_day)
+    return counts.withColumn("arrived_share", F.when(is_dated, arrived))
+
+
 def day_coverage(source: str, rows: DataFrame, day: Column, periods: Sequence[Period]) -> DataFrame:
     """Each day of a source that is requested or has rows: 'present', 'missing' or 'unrequested'."""
     delivered = rows.select(day.alias("Date"), F.lit(1).alias("rows")).dropna()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.functions.times import named_day
+from viewlens.operators.viewing import figure_changes, key_figures
 from viewlens.periods import APRIL, SEARCH_PERIODS, Period
 from viewlens.quality import deliveries, viewing_log
 from viewlens.sources import tables
@@ -13,32 +14,77 @@ from viewlens.sources.daily import VIEWING_SUFFIX, union_days
 
 
 def viewing_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every viewing record accounted for per day: kept, or dropped by which rule."""
+    """Every viewing record accounted for per day: kept, or dropped by which rule.
+
+    The ``outcome`` is the first that applies of 'no_source', 'null_contract', 'zero_contract',
+    'unknown_app' and 'kept'. Fewer ``distinct_ids`` than rows mean repeats. Durations that are
+    missing, negative or longer than a day are counted, but are no reason to drop a record.
+    """
     return viewing_log.record_outcomes(tables.content_log(spark, data_dir))
 
 
+def viewing_repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose figures would differ if repeated viewing records counted once.
+
+    Profiles count every delivered row. Here rows with the same id and content count once, on their
+    first day. The ``old_`` columns hold the figures as published, the ``new_`` ones those without
+    repeats.
+    """
+    log = tables.content_log(spark, data_dir)
+    once = log.groupBy("_id", "_source").agg(F.min("file_date").alias("file_date"))
+    return figure_changes(key_figures(log), key_figures(once)).drop("change")
+
+
 def unknown_app_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App codes that have no content type, with the viewing that profiles lose to each."""
+    """App codes that have no content type, with the viewing that profiles lose to each.
+
+    Only customers' records count. A recent ``first_date`` points to a new app. ``suggested_type``
+    is filled where the code is a known one in another case or with spaces around it.
+    """
     return viewing_log.unknown_apps(tables.content_log(spark, data_dir))
 
 
 def content_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and value types of each viewing file, to see drift before it breaks a load."""
+    """The fields and value types of each viewing file, to see drift before it breaks a load.
+
+    One row per file, direct field of ``_source`` and JSON type, with integers told from decimals.
+    ``share`` is taken of the file's readable records. ``first_seen`` marks the first file, by name,
+    that has the field with that type.
+    """
     return viewing_log.schema_drift(tables.content_lines(spark, data_dir))
 
 
 def search_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated, late and incomplete events in each daily search folder."""
+    """Repeated, late and incomplete events in each daily search folder.
+
+    A row is repeated unless it is the first delivery of its event id. It is late or from the future
+    if its UTC date differs from the folder's. Rows without a time, a user, a keyword or a known
+    action are counted as well, and one row can have several faults.
+    """
     return deliveries.search_folder_checks(tables.search_log(spark, data_dir))
 
 
+def search_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's search events take to arrive, to choose when a period can be closed.
+
+    ``arrived_share`` is the part of the day's events that were in after ``delay_days``. Events with
+    no time, or one that is ahead of their folder or over a week behind it, are listed under their
+    folder's day with a null delay.
+    """
+    return deliveries.arrival_delays(tables.search_log(spark, data_dir))
+
+
 def log_day_coverage(
     spark: SparkSession,
     data_dir: str,
     viewing_period: Period = APRIL,
     search_periods: Sequence[Period] = SEARCH_PERIODS,
 ) -> DataFrame:
-    """The days that a run asks for against those delivered, to find missing and stray ones."""
+    """The days that a run asks for against those delivered, to find missing and stray ones.
+
+    For each of the three logs, a day is 'present', 'missing' (asked for, but without rows) or
+    'unrequested' (with rows, but not asked for).
+    """
     file_day = named_day(F.col("file_name"), VIEWING_SUFFIX)
     sources = (
         ("content_log", tables.content_log, F.col("file_date"), [viewing_period]),

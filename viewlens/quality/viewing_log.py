@@ -52,18 +52,22 @@ def unknown_apps(log: DataFrame) -> DataFrame:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """The fields of ``_source`` in each file by JSON type, marking where each first appears."""
+    """The fields of ``_source`` in each file by JSON type, marking where each first appears.
+
+    A file's lines have few different layouts. These are counted, and only they are parsed.
+    """
+    layouts = lines.groupBy("file_name", json_values.layout(F.col("line")).alias("layout")).count()
     source = json_values.marked("_source")
     schema = struct_of(**{source: MapType(StringType(), StringType())})
-    record = json_values.strict_object(json_values.mark_strings(F.col("line")), schema)
-    # Every line also gets one entry without a field, which counts the lines in the same pass.
+    record = json_values.strict_object(json_values.mark_strings(F.col("layout")), schema)
+    # Every layout also gets one entry without a field, which counts the lines in the same pass.
     entries = F.array_append(json_values.field_types(F.col("payload")), None)
     counts = materialize(
-        lines.select("file_name", F.explode(F.array(record[source])).alias("payload"))
+        layouts.withColumn("payload", F.explode(F.array(record[source])))
         .where(F.col("payload").isNotNull())
-        .select("file_name", F.inline(entries))
+        .select("file_name", "count", F.inline(entries))
         .groupBy("file_name", "field", "json_type")
-        .agg(F.count("*").alias("line_count"))
+        .agg(F.sum("count").alias("line_count"))
     )
     file_sizes = counts.where(F.col("field").isNull()).select(
         "file_name", F.col("line_count").alias("file_lines")

@@ -54,6 +54,24 @@ def genre_charts(
     )
 
 
+def plan_demand(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
+    """Each genre's submits among the holders of each plan, against its share of all submits."""
+    submits = search.with_known_genre(search.search_submits(events), keyword_map)
+    usual = with_grand_totals(submits.groupBy("genre").count(), total=F.sum("count")).select(
+        "genre", (F.col("count") / F.col("total")).alias("usual_share")
+    )
+    share = F.col("submits") / F.sum("submits").over(Window.partitionBy("plan"))
+    return (
+        submits.withColumn("plan", F.explode_outer(F.array_distinct(F.array_compact("plans"))))
+        .groupBy("plan", "genre")
+        .agg(F.count("*").alias("submits"), F.count_distinct("user_id").alias("users"))
+        .withColumn("share", share)
+        .join(usual, "genre")
+        .withColumn("lift", F.col("share") / F.col("usual_share"))
+        .select("plan", "genre", "submits", "users", "share", "lift")
+    )
+
+
 def _places(counts: DataFrame, submits: str, place: str) -> DataFrame:
     """The chart place that goes with each positive count; equal counts share one.
 
@@ -131,7 +149,8 @@ def abandonment(events: DataFrame, min_searches: int = 20) -> DataFrame:
             F.count_if(search.is_action(search.QUIT)).alias("quits"),
         )
     )
-    keywords = cells.groupingSets([["keyword", "platform"], ["keyword"]], "keyword", "platform").agg(
+    finest = ["keyword", "platform"]
+    keywords = cells.groupingSets([finest, ["keyword"]], *finest).agg(
         F.grouping("platform").cast("boolean").alias("overall"),
         F.sum("searches").alias("searches"),
         F.sum("quits").alias("quits"),

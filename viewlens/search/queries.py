@@ -1,4 +1,9 @@
-"""The search reports, run on the archived tables in ``data_dir``."""
+"""The search reports, run on the archived tables in ``data_dir``.
+
+A *submit* is an event whose action is exactly 'enter' and that has a keyword. An event belongs to
+the day of the folder it came in. A keyword is *mapped* if the map holds exactly that text, and its
+*genre* is then the smallest that the map gives it. Ties between texts go to the smaller one.
+"""
 
 from collections.abc import Sequence
 
@@ -16,7 +21,11 @@ def _log_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def keyword_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lower-cased keyword with its count per action, the most frequent first."""
+    """Every lower-cased keyword with its count per action, the most frequent first.
+
+    All events count, signed in or not. ``category`` is the action as it was logged, not a genre.
+    Events without a keyword are listed with a count of 0.
+    """
     return search.popularity(tables.search_log(spark, data_dir)).orderBy(*search.popularity_order())
 
 
@@ -26,119 +35,221 @@ def keyword_popularity_top(spark: SparkSession, data_dir: str, limit: int = 30)
 
 
 def monthly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each user submitted each exact keyword in each calendar month."""
+    """How often each user submitted each exact keyword in each calendar month.
+
+    ``month`` is the month's first day, so the same month of another year stays apart.
+    """
     submits = trends.monthly_submits(tables.search_log(spark, data_dir))
     return search.keyword_counts(submits, "user_id", "month")
 
 
 def mapped_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's monthly submits of the keywords that the map knows, with their genre."""
+    """Each user's monthly submits of the keywords that the map knows, with their genre.
+
+    A keyword that the map lists several times is still counted once per submit.
+    """
     events, keyword_map = _log_and_map(spark, data_dir)
     mapped = search.map_keywords(trends.monthly_submits(events), keyword_map)
     return search.keyword_counts(mapped, "user_id", "month", "genre")
 
 
 def top_mapped_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most submitted mapped keyword of every calendar month."""
+    """Each user's most submitted mapped keyword of every calendar month.
+
+    Unmapped keywords do not compete, however often they were submitted.
+    """
     return search.top_keyword_per_period(mapped_keyword_counts(spark, data_dir), "month")
 
 
 def search_trend(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """Each user's top keyword and genre in two periods, and whether the genre changed."""
+    """Each user's top keyword and genre in two periods, and whether the genre changed.
+
+    Only users who submitted a mapped keyword in both periods have a row. ``Trending_type`` is
+    'Unchanged' if both genres are known and equal, else 'Changed'. ``Previous`` spells a change out
+    as 'earlier-later', and is null if either genre is unknown.
+    """
     return search.user_trends(*_log_and_map(spark, data_dir), periods)
 
 
 def search_trend_folded(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """The user trend after repairing case, spacing and Unicode form, so more searches match."""
+    """The user trend after repairing case, spacing and Unicode form, so more searches match.
+
+    Keywords are folded in both the log and the map and are returned that way. Genres lose their
+    surrounding spaces. All else is as in ``search_trend``.
+    """
     return search.user_trends(*_log_and_map(spark, data_dir), periods, folded=True)
 
 
 def genre_transition_matrix(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """How many users moved from each top genre to each other one."""
+    """How many users moved from each top genre to each other one.
+
+    This sums up ``search_trend``; an unknown genre counts as one of its own. The two shares tell
+    where a genre's earlier users went, and where its later users came from.
+    """
     return trends.genre_transitions(search_trend(spark, data_dir, periods), periods)
 
 
+def genre_trend_significance(
+    spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
+) -> DataFrame:
+    """Which genres won or lost more users between two periods than chance explains.
+
+    Most users' top genre rests on a few searches, so many switch without any shift in taste. Per
+    genre this counts the users kept, gained and lost, and marks the net move as ``significant``
+    from three standard errors on.
+    """
+    return trends.genre_net_moves(search_trend(spark, data_dir, periods), periods)
+
+
 def trend_user_funnel(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """Why users are missing from the trend: absent, never submitting, or only unmapped keywords."""
+    """Why users are missing from the trend: absent, never submitting, or only unmapped keywords.
+
+    Every user seen in either period counts once, under their pair of states: 'absent', 'no_submit',
+    'unmapped' or 'mapped'. Only those who are 'mapped' twice are in ``search_trend``.
+    """
     return trends.user_funnel(*_log_and_map(spark, data_dir), periods)
 
 
 def top_keywords_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's three most submitted keywords of every month, mapped or not."""
+    """Each user's three most submitted keywords of every month, mapped or not.
+
+    Keywords are lower-cased before they are counted and looked up. ``share`` is the keyword's part
+    of the user's submits that month, and ``genre`` is null where the map has none.
+    """
     return trends.monthly_favourites(*_log_and_map(spark, data_dir))
 
 
 def genre_period_summary(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """Search demand per genre in two periods."""
+    """Search demand per genre in two periods.
+
+    For each period: the genre's submits, anonymous ones included, their distinct users, and their
+    share of all submits that have a genre. ``growth`` is the later submits over the earlier.
+    """
     return demand.genre_demand(*_log_and_map(spark, data_dir), periods)
 
 
+def genre_demand_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that the holders of each subscription search for.
+
+    A submit counts once for every plan that its user held, or under a null plan if there was none.
+    A ``lift`` above 1 means that the plan's holders ask for the genre more than all searchers do.
+    """
+    return demand.plan_demand(*_log_and_map(spark, data_dir))
+
+
 def top_keywords_per_genre(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """The ten most submitted titles of each genre in each period."""
+    """The ten most submitted titles of each genre in each period.
+
+    ``users`` beside ``submits`` shows whether many people or a few accounts drive a title, and
+    ``genre_share`` how much of its genre's demand it makes up.
+    """
     return demand.genre_charts(*_log_and_map(spark, data_dir), periods)
 
 
 def keyword_movers(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """The fifty biggest risers and the fifty biggest fallers among keywords."""
+    """The fifty biggest risers and the fifty biggest fallers among keywords.
+
+    Lower-cased keywords are ranked by the ``change`` in their submits. Each comes with its place
+    among all keywords in both periods, which equal counts share and which is null without submits.
+    """
     return demand.movers(tables.search_log(spark, data_dir), periods)
 
 
 def keyword_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a keyword is suddenly submitted far more often than in the week before."""
+    """Days on which a keyword is suddenly submitted far more often than in the week before.
+
+    A spike has at least five submits and four times the ``baseline``, the keyword's daily mean over
+    the delivered days of the week before. It needs three such days. Few ``users`` point to a stuck
+    device rather than to real interest.
+    """
     return demand.daily_spikes(tables.search_log(spark, data_dir))
 
 
 def search_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords on which users give up, overall and per platform."""
+    """The keywords on which users give up, overall and per platform.
+
+    A search ends in 'enter' or 'quit', and a row needs twenty of them. Compare its ``quit_rate``
+    with ``usual_rate``, that of all keywords on the platform. ``overall`` tells the rows over all
+    platforms from those whose platform is unknown.
+    """
     return demand.abandonment(tables.search_log(spark, data_dir))
 
 
 def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits to the search box; half an hour of silence ends one."""
+    """Each user's visits to the search box; more than half an hour of silence ends one.
+
+    Repeated deliveries count once, and events without a user or a time are left out. A visit has
+    its first and last time, its events, enters and quits, and its distinct lower-cased keywords.
+    """
     return sessions.sessions(tables.search_log(spark, data_dir))
 
 
 def keyword_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five keywords to suggest after each two to ten typed characters."""
+    """The five keywords to suggest after each two to ten typed characters.
+
+    Folded keywords are ranked by their distinct users, so that one account cannot push its own.
+    They need three users, which also keeps private searches out of the suggestions.
+    """
     return suggestions.completions(tables.search_log(spark, data_dir))
 
 
 def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What users type within two minutes after a keyword, for did-you-mean suggestions."""
+    """What users type within two minutes after a keyword, for did-you-mean suggestions.
+
+    A move is a change of lower-cased keyword between a user's neighbouring events, of any action.
+    Pairs need two users. ``share`` is the pair's part of all moves away from the first keyword.
+    """
     return suggestions.reformulations(tables.search_log(spark, data_dir))
 
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each mapped title, the five whose searchers overlap most with its own."""
+    """For each mapped title, the five whose searchers overlap most with its own.
+
+    ``jaccard`` is the users who submitted both titles over those who submitted either. A pair needs
+    two shared users.
+    """
     return suggestions.related_titles(*_log_and_map(spark, data_dir))
 
 
 def similar_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three look-alikes per user: users who share at least a fifth of their joint keywords."""
+    """Up to three look-alikes per user, who share at least a fifth of their joint keywords.
+
+    Users with three or more distinct lower-cased keywords take part. Every pair is checked and has
+    its exact ``jaccard``. At least nine in ten users who have a look-alike are listed.
+    """
     return look_alikes.similar_users(look_alikes.keyword_sets(tables.search_log(spark, data_dir)))
 
 
 def genre_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form: users who search for these genres also search for that one."""
+    """Rules of the form: users who search for these genres also search for that one.
+
+    A rule must hold for five users and for 5% of all who searched any genre, and for half of those
+    who searched its ``antecedent``. ``lift`` compares that ``confidence`` with the share of all
+    users who searched the ``consequent``.
+    """
     return baskets.genre_rules(baskets.genre_baskets(*_log_and_map(spark, data_dir)))
 
 
 def watch_type_by_search_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What households search for, by the content type they watch most."""
+    """What households search for, by the content type they watch most.
+
+    A search account belongs to the contract that it was linked to last. ``share`` is the genre's
+    part of all submits made under contracts with that favourite type.
+    """
     return households.genres_by_favourite_type(
         views_of(tables.content_log(spark, data_dir)),
         *_log_and_map(spark, data_dir),

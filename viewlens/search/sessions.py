@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.times import MICROS_PER_SECOND, micros_between, time_slot
 from viewlens.operators.search import ENTER, QUIT, is_action
+from viewlens.operators.search_deliveries import EVENT_IDENTITY
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -31,7 +32,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     the cluster like any other data.
     """
     slotted = (
-        events.select("event_id", "event_time", "user_id", "keyword", "category")
+        events.select(*EVENT_IDENTITY)
         .dropna(subset=["user_id", "event_time"])
         .distinct()
         .withColumn("slot", time_slot(F.col("event_time"), gap_seconds))

@@ -13,6 +13,8 @@ from viewlens.periods import Period, assign_period
 
 # How far a user got towards a row in the trend table, from least to most.
 FUNNEL_STATES = ("absent", "no_submit", "unmapped", "mapped")
+# Chance alone reaches this score in about one genre out of 370.
+SIGNIFICANT_Z = 3
 
 
 def monthly_submits(events: DataFrame) -> DataFrame:
@@ -43,6 +45,28 @@ def genre_transitions(trends: DataFrame, periods: Sequence[Period]) -> DataFrame
     return moves
 
 
+def genre_net_moves(trends: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The users that each top genre kept, gained and lost, and whether the net move is real.
+
+    Without a real shift, a user who switches is as likely to join a genre as to leave it.
+    ``z_score`` measures the net move against that (McNemar's test).
+    """
+    before, after = (F.col(f"category_{suffix}") for suffix in search.column_suffixes(periods))
+    genre, gained, lost = F.col("genre"), F.col("gained"), F.col("lost")
+    return (
+        trends.where(before.isNotNull() & after.isNotNull())
+        .withColumn("genre", F.explode(F.array_distinct(F.array(before, after))))
+        .groupBy("genre")
+        .agg(
+            F.count_if(before == after).alias("kept"),
+            F.count_if(before != genre).alias("gained"),
+            F.count_if(after != genre).alias("lost"),
+        )
+        .withColumn("z_score", F.try_divide(gained - lost, F.sqrt(gained + lost)))
+        .withColumn("significant", F.abs(F.zeroifnull("z_score")) >= SIGNIFICANT_Z)
+    )
+
+
 def user_funnel(events: DataFrame, keyword_map: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Users by the furthest of ``FUNNEL_STATES`` that they reached in each period."""
     mapped = search.genre_lookup(keyword_map).select("keyword", F.lit(True).alias("is_mapped"))

@@ -8,8 +8,8 @@ names the folders that make up the table::
     <table>/versions/00000001.json
 
 Until that file exists, readers see the previous version. It also carries the job's ``notes``, such
-as the days loaded so far, which therefore never disagree with the data. Nothing is ever deleted,
-and a table has one writer at a time.
+as the days loaded so far, which therefore never disagree with the data. A table has one writer at a
+time. Nothing is ever deleted; ``superseded_folders`` tells a retention policy what may go.
 """
 
 import json
@@ -56,6 +56,17 @@ class StoredTable:
         """The folder below ``data`` that holds each partition. Others belong to old versions."""
         return self._current().get("folders", {})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version does not use, as of a moment without a load."""
+        used, unused = set(self.folders().values()), []
+        for load in files.list_names(self.spark, self._data):
+            if load in used:
+                continue
+            names = files.list_names(self.spark, files.child(self._data, load))
+            partitions = {files.child(load, name) for name in names if "=" in name}
+            unused += sorted(partitions - used) if partitions & used else [load]
+        return [files.child(self._data, folder) for folder in unused]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named. Later loads do not affect them."""
         version = self._current()
@@ -138,6 +149,7 @@ class KeyedTable:
         return self._changes.exists()
 
     def notes(self) -> dict:
+        """What the writers recorded along with the data, and under 'key' the key columns."""
         return self._changes.notes()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -157,13 +169,23 @@ class KeyedTable:
         """
         numbers = [int(number) for number in self._changes.folders()]
         number = max(numbers, default=0) + 1
-        self._changes.replace_partitions(_as_changes(rows, number), [number], notes)
+        self._changes.replace_partitions(_as_changes(rows, number), [number], self._with_key(notes))
         if len(numbers) + 1 >= self.compact_after:
             self.overwrite(self.read(), self.notes())
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and all notes."""
-        self._changes.overwrite(_as_changes(rows, 1), notes)
+        self._changes.overwrite(_as_changes(rows, 1), self._with_key(notes))
+
+    def _with_key(self, notes: Mapping | None) -> dict:
+        return {**(notes or {}), "key": self.key}
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job or stream has stored at ``path``."""
+    table = StoredTable(spark, path)
+    key = table.notes().get("key")
+    return KeyedTable(spark, path, key).read() if key else table.read()
 
 
 def _as_changes(rows: DataFrame, number: int) -> DataFrame:

@@ -17,7 +17,12 @@ from viewlens.storage.workspace import output_folder
 
 
 def approx_viewer_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Distinct viewers per content type and day, week or month, from stored daily summaries."""
+    """Distinct viewers per content type and day, week or month, from stored daily summaries.
+
+    Daily counts cannot be added up, because a contract watches on many days; daily sketches can.
+    ``grain`` names the length of the period, and the type 'ALL' stands for all types together.
+    ``reach`` is typically within 1% of the exact count.
+    """
     sketches = audiences.viewer_sketches(views_of(tables.content_log(spark, data_dir)))
     return audiences.viewer_reach(store(sketches, output_folder(spark, output, "viewer_sketches")))
 
@@ -28,7 +33,12 @@ def approx_genre_audience_overlap(
     output: str | None = None,
     periods: Sequence[Period] = SEARCH_PERIODS,
 ) -> DataFrame:
-    """How many of each genre's searchers search for each genre in the next period."""
+    """How many of each genre's searchers search for each genre in the next period.
+
+    There is a row for every genre of the first period with every genre of the second. All three
+    figures are estimated from one stored sketch per genre and period. The error of ``users_both``
+    is relative to the two audiences together, so small overlaps of large genres are rough.
+    """
     submits = search.with_known_genre(
         search.period_submits(tables.search_log(spark, data_dir), periods),
         tables.keyword_map(spark, data_dir),
@@ -39,13 +49,21 @@ def approx_genre_audience_overlap(
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of record durations per day and content type."""
+    """The median, 90th and 99th percentile of record durations per day and content type.
+
+    All views that have a duration count, and ``records`` is their exact number. Each percentile is
+    a duration that occurs, and whose rank is off by at most a thousandth of the records.
+    """
     return distributions.duration_quantiles(views_of(tables.content_log(spark, data_dir)))
 
 
 def approx_frequent_keywords(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = SEARCH_PERIODS
 ) -> DataFrame:
-    """The keywords with at least half a percent of a period's submits."""
+    """The keywords with at least half a percent of a period's submits.
+
+    Keywords are lower-cased. None above that share is missed, and none below 0.4% is listed. Each
+    ``estimate`` is within a thousandth of ``period_submits`` of the true count.
+    """
     submits = search.period_submits(tables.search_log(spark, data_dir), periods)
     return distributions.frequent_keywords(search.lower_keywords(submits))

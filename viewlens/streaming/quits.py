@@ -68,7 +68,11 @@ def _changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
 def start_unrecovered_quits(
     events: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of unrecovered quits current. A late 'enter' takes its quits out again."""
+    """Keep the table of unrecovered quits current. A late 'enter' takes its quits out again.
+
+    The table is ``<folder>/quits``. A quit is recovered by any 'enter' of the same user at the same
+    moment or up to five minutes later. Repeated deliveries count once.
+    """
 
     def update(batch: DataFrame, _number: int) -> None:
         table = _table(batch.sparkSession, folder)

@@ -38,7 +38,11 @@ def trend_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_search_dedup(
     events: DataFrame, keyword_map: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each submitted search exactly once, with its genre, however late it is repeated."""
+    """Append each submitted search exactly once, with its genre, however late it is repeated.
+
+    The Parquet files go to ``<folder>/submits``. Two submits are the same if their event id, time,
+    user and keyword are, nulls included. The genre is null for keywords that the map lacks.
+    """
     submits = search.search_submits(events).select("event_id", "event_time", "user_id", "keyword")
     labelled = search.map_keywords(submits.dropDuplicates(), keyword_map, "left")
     writer = labelled.select(*submits.columns, "genre").writeStream.format("parquet")
@@ -49,7 +53,11 @@ def start_search_dedup(
 def start_hourly_top_keywords(
     events: DataFrame, folder: str, interval: str | None = None, limit: int = 10
 ) -> StreamingQuery:
-    """Keep a board of the most submitted lower-cased keywords of every UTC hour."""
+    """Keep a board of the most submitted lower-cased keywords of every UTC hour.
+
+    The table is ``<folder>/board``, and a batch rewrites only the hours that it touched. A submit
+    counts in the hour of its own clock, so a wrong clock disturbs no other hour.
+    """
     submits = search.lower_keywords(search.search_submits(events)).dropna(subset=["event_time"])
     hourly = submits.withColumn("hour_start", utc_hour(F.col("event_time")))
 
@@ -83,7 +91,11 @@ def _with_monthly_trend(tops: DataFrame) -> DataFrame:
 def start_search_trend(
     events: DataFrame, keyword_map: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's top mapped keyword per month current, and its trend on the month before."""
+    """Keep each user's top mapped keyword per month current, and its trend on the month before.
+
+    The table is ``<folder>/trend``, and a batch rewrites only the users that it touched.
+    ``Trending_type`` is null unless the user also has a row for the previous calendar month.
+    """
     mapped = search.map_keywords(monthly_submits(events), keyword_map)
     counts = mapped.groupBy("user_id", "month", "keyword", "genre").agg(
         F.count("*").alias("submits")

@@ -34,52 +34,60 @@ def add_lines(lines: DataFrame, batch: int, folder: str) -> None:
     daily = daily_table(lines.sparkSession, folder)
     if batch <= daily.notes().get("batch", -1):
         return
-    with cached(viewing_lines.tally_lines(lines)) as tally:
+    duration = F.sum("TotalDuration").alias("TotalDuration")
+    with cached(viewing_lines.tally_lines(lines, ["Type", "Date"], [duration])) as tally:
         rejected = viewing_lines.rejected_lines(tally).withColumn("batch", F.lit(batch))
         quarantine_table(lines.sparkSession, folder).replace_partitions(rejected, [batch])
 
-        parts = viewing_lines.tallied_views(tally).select(
-            *DAILY_KEY, F.col("lines").alias("records"), "TotalDuration"
-        )
+        parts = viewing_lines.tallied_views(tally).withColumnRenamed("lines", "records")
         days = [row.Date for row in parts.select("Date").distinct().collect()]
         if daily.exists():
             parts = parts.unionByName(daily.read(days))
-        sums = parts.groupBy(*DAILY_KEY).agg(
-            F.sum("records").alias("records"), F.sum("TotalDuration").alias("TotalDuration")
-        )
+        sums = parts.groupBy(*DAILY_KEY).agg(F.sum("records").alias("records"), duration)
         daily.replace_partitions(sums, days, {"batch": batch})
 
 
 def start_content_ingest(
     lines: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep records and viewing time per contract, type and day current; quarantine bad lines."""
+    """Keep records and viewing time per contract, type and day current; quarantine bad lines.
+
+    The tables are ``<folder>/daily`` and ``<folder>/quarantine``. Lines for a day that is long past
+    are added to it like any others.
+    """
     return start_batches(lines, lambda rows, no: add_lines(rows, no, folder), folder, interval)
 
 
 def running_profiles(log: DataFrame) -> DataFrame:
-    """Profiles with ``high_since``, from one aggregate whose state is bounded by the calendar."""
-    days_per_type = [
-        F.collect_set(F.when(F.col("Type") == kind, F.col("Date"))) for kind in CONTENT_TYPES
-    ]
-    pair_days = F.sort_array(F.concat(*days_per_type))
+    """Profiles with ``high_since``, from one aggregate whose state is bounded by the calendar.
+
+    Each (type, day) pair is kept as one number, chosen so that the numbers sort by day.
+    """
+    types = len(CONTENT_TYPES)
+    type_no = F.array_position(F.lit(list(CONTENT_TYPES)), F.col("Type")).cast("int") - 1
+    pairs = F.collect_set(F.unix_date("Date") * types + type_no)
+    deciding_pair = F.get(F.sort_array(pairs), ACTIVENESS_THRESHOLD)
     figures = (
         viewing.views_of(log)
         .groupBy("Contract")
         .agg(
             *viewing.seconds_per_type(),
-            F.size(pair_days).cast("long").alias("Log_count"),
-            F.get(pair_days, ACTIVENESS_THRESHOLD).alias("high_since"),
+            F.size(pairs).cast("long").alias("Log_count"),
+            F.date_from_unix_date(F.floor(deciding_pair / types).cast("int")).alias("high_since"),
         )
     )
     profiles = viewing.label_profile(figures)
     return profiles.select(*profiles.drop("high_since").columns, "high_since")
 
 
-def start_viewing_profile(log: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_viewing_profile(
+    log: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep every contract's profile current, with the day on which it became highly active.
 
-    Each batch yields whole new profiles for the contracts it touched, so a replay is harmless.
+    The table is ``<folder>/profile``. ``high_since`` is the day of the contract's fifth (type, day)
+    pair, and moves back if earlier views arrive late. Each batch yields whole new profiles for the
+    contracts it touched, so a replay is harmless.
     """
 
     def upsert(changed: DataFrame, _batch: int) -> None:

@@ -1,4 +1,4 @@
-"""The audience over time: daily series, rolling actives and retention."""
+"""The audience over time: daily series, rolling actives, retention and turnover."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from viewlens.operators.viewing import seconds_watched
 from viewlens.viewing.habits import active_days
 
 ACTIVE_SPANS = (1, 7, 28)
+LIFECYCLE_STATES = ("new", "retained", "returned", "lapsed")
 
 
 def daily_audience(views: DataFrame) -> DataFrame:
@@ -90,3 +91,27 @@ def retention_cohorts(views: DataFrame) -> DataFrame:
         )
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))
     )
+
+
+def lifecycle(views: DataFrame) -> DataFrame:
+    """Each week's active contracts as new, retained or returned, and those that lapsed in it."""
+    week, week_no = F.col("week"), F.col("week_no")
+    since_last = F.datediff(week, F.get("days", week_no - 1))
+    until_next = F.datediff(F.get("days", week_no + 1), week)
+    arrival = F.when(week_no == 0, "new").when(since_last == 7, "retained").otherwise("returned")
+    stay = F.struct(week, arrival.alias("state"))
+    lapse = F.struct(F.date_add(week, 7).alias("week"), F.lit("lapsed").alias("state"))
+    changes = F.when(until_next == 7, F.array(stay)).otherwise(F.array(stay, lapse))
+    weeks = (
+        active_days(views.withColumn("Date", week_start("Date")))
+        .select("days", F.posexplode("days").alias("week_no", "week"))
+        .select(F.inline(changes))
+        .groupBy("week")
+        .agg(
+            F.count_if(F.col("state") != "lapsed").alias("active_contracts"),
+            *[F.count_if(F.col("state") == s).alias(f"{s}_contracts") for s in LIFECYCLE_STATES],
+        )
+    )
+    last_logged = F.max(F.when(F.col("active_contracts") > 0, week))
+    logged = with_grand_totals(weeks, last_week=last_logged).where("week <= last_week")
+    return logged.drop("last_week")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewlens.operators.components import connected_components, with_component
 from viewlens.operators.joins import with_group_figures
 from viewlens.operators.ranking import leader
+from viewlens.operators.viewing import contract_profiles, daily_type_duration
 from viewlens.storage.workspace import materialize
 
 
@@ -79,3 +80,14 @@ def households(records: DataFrame) -> DataFrame:
         group_contracts=(F.sum, F.lit(1)),
         group_boxes=(F.sum, "boxes"),
     ).select("Contract", "group_id", "group_contracts", "group_boxes")
+
+
+def profiles_by_household(views: DataFrame, groups: DataFrame) -> DataFrame:
+    """One profile per ``group_id``, as if all views of its contracts belonged to one.
+
+    Views are summed per day before they meet their group, so the calendar bounds the rows that any
+    contract brings into the join.
+    """
+    daily = daily_type_duration(views).join(groups, "Contract")
+    pooled = daily.withColumn("Contract", F.col("group_id"))
+    return contract_profiles(pooled).withColumnRenamed("Contract", "group_id")

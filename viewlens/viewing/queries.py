@@ -1,4 +1,9 @@
-"""The viewing reports, run on the archived tables in ``data_dir``."""
+"""The viewing reports, run on the archived tables in ``data_dir``.
+
+A *view* is a viewing record with a known app code and a contract that is neither null nor '0'. Its
+day is that of the file it came in. Repeated records all count. Wherever ``seconds`` are summed, a
+missing duration adds nothing and a negative one is subtracted.
+"""
 
 from collections.abc import Sequence
 
@@ -15,88 +20,190 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of a customer with a known app, with its content type."""
+    """Every record of a customer with a known app, with its content type.
+
+    This is the cleaned log that all viewing reports start from. App codes must match exactly;
+    ``viewing_reject_audit`` accounts for the records that are left out.
+    """
     return _views(spark, data_dir).select("Contract", "Date", "Type", "TotalDuration")
 
 
 def daily_type_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewing time per contract, content type and day."""
+    """Viewing time per contract, content type and day.
+
+    ``TotalDuration`` is null where none of the day's records has a duration.
+    """
     return viewing.daily_type_duration(_views(spark, data_dir))
 
 
 def viewing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per contract: time per content type, favourite type, taste and activeness."""
+    """One profile per contract: time per content type, favourite type, taste and activeness.
+
+    ``most_watch`` is the type with most time; ties go to Television, then Feature film,
+    Entertainment, Kid and Sport. ``customer_taste`` lists the types whose time is not zero.
+    ``Log_count`` counts the distinct (type, day) pairs, and more than four of them make
+    ``customer_activeness`` 'high' instead of 'low'.
+    """
     return viewing.contract_profiles(_views(spark, data_dir))
 
 
 def viewing_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts and viewing time by favourite, taste and activeness, with all subtotals."""
+    """Contracts and viewing time by favourite, taste and activeness, with all subtotals.
+
+    A dashboard can slice by any of the three profile labels without adding anything up itself: a
+    label that is rolled up reads 'ALL'. Each cell also has its mean time per contract and its share
+    of all contracts.
+    """
     return segments.segment_cube(viewing_profile(spark, data_dir))
 
 
+def activeness_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contracts each possible activeness threshold would label 'high'.
+
+    The longer the log, the more contracts pass a fixed threshold. This table helps to choose one:
+    for every ``Log_count`` that occurs it gives the contracts above it, and their shares of all
+    contracts and of all viewing time.
+    """
+    return segments.threshold_sweep(viewing_profile(spark, data_dir))
+
+
 def most_watch_shift(
     spark: SparkSession, data_dir: str, periods: Sequence[Period] = APRIL_HALVES
 ) -> DataFrame:
-    """Whose favourite content type changed from one period to the next."""
+    """Whose favourite content type changed from one period to the next.
+
+    One row per contract that watched in both periods, whose columns end in ``_a`` and ``_b``. As in
+    the search trend, ``Trending_type`` says whether the favourite changed, and ``Previous`` how.
+    """
     return segments.favourite_shift(_views(spark, data_dir), periods)
 
 
 def type_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which content types the same contracts watch, as a guide to bundles."""
+    """Which content types the same contracts watch, as a guide to bundles.
+
+    One row per ordered pair of types that share some contract's taste. ``confidence`` is the share
+    of the first type's contracts that also watch the second. A ``lift`` above 1 means that they do
+    so more often than contracts in general.
+    """
     return segments.affinities(_views(spark, data_dir))
 
 
 def dashboard_contract_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted twentieth of the contracts in which every segment is present."""
+    """A repeatable, weighted twentieth of the contracts in which every segment is present.
+
+    It is meant for desktop tools that cannot hold all profiles. A segment is a favourite type with
+    an activeness. Multiply by ``weight`` to estimate totals; the same seed draws the same rows.
+    """
     return segments.stratified_sample(viewing_profile(spark, data_dir), seed=seed)
 
 
 def daily_viewing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audience, time, share, month to date and weekly change per day and content type."""
+    """Audience, time, share, month to date and weekly change per day and content type.
+
+    ``viewers`` are distinct contracts. ``day_share`` is the type's part of the day's seconds.
+    ``week_change`` compares with exactly seven days earlier, and is null if the type had no view
+    on that day.
+    """
     return audience.daily_measures(_views(spark, data_dir))
 
 
 def rolling_active_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts active in the last 1, 7 and 28 days, with newcomers and stickiness."""
+    """Contracts active in the last 1, 7 and 28 days, with newcomers and stickiness.
+
+    The counts are exact, and every calendar day from the first view to the last has a row.
+    ``stickiness`` is the share of the 28-day audience that watched on the day itself.
+    """
     return audience.rolling_actives(_views(spark, data_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many contracts still watch in each week after their first."""
+    """How many contracts still watch in each week after their first.
+
+    A cohort is named by the Monday of the week in which its contracts first appear. It has a row
+    for every ``week_offset`` up to the end of the log, also where nobody was ``retained``.
+    """
     return audience.retention_cohorts(_views(spark, data_dir))
 
 
+def viewer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each week's change in audience comes from: new, returned and lapsed contracts.
+
+    An active contract is new in its first week, retained if it also watched the week before, and
+    otherwise returned. A contract lapses in a week without views that follows one with views. So
+    the audience grows each week by the new and returned contracts less the lapsed ones.
+    """
+    return audience.lifecycle(_views(spark, data_dir))
+
+
 def viewing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's active days, longest run and longest break."""
+    """Each contract's active days, longest run and longest break.
+
+    These tell daily viewers from occasional ones with the same total time. ``streak_start`` is the
+    first day of the earliest longest run. A break is counted only between two active days.
+    """
     return habits.streaks(_views(spark, data_dir))
 
 
 def viewing_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a contract watched far more than usual, as when a box is left running."""
+    """Days on which a contract watched far more than usual, as when a box is left running.
+
+    Contracts with at least seven active days are held to their own median day. ``score`` is the
+    excess in median absolute deviations (``mad_seconds``), and days above 15 are listed.
+    """
     return habits.outlier_days(_views(spark, data_dir))
 
 
 def top_viewers_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred contracts that spend most time on each content type."""
+    """The hundred contracts that spend most time on each content type.
+
+    Equal times are ranked by contract. ``type_share`` is the contract's part of all time spent on
+    the type, which shows how far a few large customers carry it.
+    """
     return value.heaviest_contracts(_views(spark, data_dir))
 
 
 def viewer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contract scored from 1 to 5 on how recently, how often and how long it watches."""
+    """Every contract scored from 1 to 5 on how recently, how often and how long it watches.
+
+    A score is 1 plus the number of whole fifths of all contracts that do strictly worse, so equal
+    figures score alike. Recency is counted back from the last day of the log.
+    """
     return value.value_scores(_views(spark, data_dir))
 
 
 def viewing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each content type's viewing its heaviest tenths of contracts account for."""
+    """How much of each content type's viewing its heaviest tenths of contracts account for.
+
+    Only contracts with positive time in the type take part. Decile 1 is the heaviest, and
+    ``cumulative_share`` reaches 1 in the last.
+    """
     return value.concentration(_views(spark, data_dir))
 
 
 def contract_device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set-top boxes behind each contract, which reveal shared or commercial use."""
+    """The set-top boxes behind each contract, which reveal shared or commercial use.
+
+    Per contract: its distinct boxes, the most it used on one day, how many of them another contract
+    also watched on, and the box with most of its views.
+    """
     return devices.device_usage(_views(spark, data_dir))
 
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts grouped by shared boxes, so that a household counts as one customer."""
+    """Contracts grouped by shared boxes, so that a household counts as one customer.
+
+    Records of any app count here. Contracts belong together if a chain of shared boxes of any
+    length connects them. Each has a row with the size of its group and the group's id, which is its
+    smallest contract.
+    """
     records = viewing.unnest_source(tables.content_log(spark, data_dir))
     return devices.households(viewing.valid_contracts(records))
+
+
+def household_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewing profile of each household, pooled over all its contracts.
+
+    A family that changes contracts in mid-month looks like two half-active customers in
+    ``viewing_profile``. Here it has one row, under its ``group_id`` from ``household_groups``.
+    """
+    return devices.profiles_by_household(_views(spark, data_dir), household_groups(spark, data_dir))

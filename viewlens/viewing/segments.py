@@ -39,6 +39,26 @@ def segment_cube(profiles: DataFrame) -> DataFrame:
     )
 
 
+def threshold_sweep(profiles: DataFrame) -> DataFrame:
+    """For each ``Log_count`` that occurs, who would be highly active with it as the threshold.
+
+    The windows run over the distinct counts, of which there are at most five per day of the log.
+    """
+    counts = profiles.groupBy(F.col("Log_count").alias("threshold")).agg(
+        F.count("*").alias("contracts"), F.sum(total_seconds()).alias("seconds")
+    )
+    ascending = Window.orderBy("threshold")
+    above = ascending.rowsBetween(1, Window.unboundedFollowing)
+    everyone = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    high = {name: F.zeroifnull(F.sum(name).over(above)) for name in ("contracts", "seconds")}
+    return counts.select(
+        "threshold",
+        high["contracts"].alias("high_contracts"),
+        (high["contracts"] / F.sum("contracts").over(everyone)).alias("contract_share"),
+        F.try_divide(high["seconds"], F.sum("seconds").over(everyone)).alias("time_share"),
+    )
+
+
 def favourite_shift(views: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The favourite type in each of two periods, for contracts that watched in both."""
     sides = dict(zip("ab", periods, strict=True))
