@@ -1,10 +1,20 @@
 import pytest
 
-from tests.builders import bag, land_searches, view, view_line, write_lines, write_tables
+from tests.builders import (
+    april,
+    at,
+    bag,
+    csv_files,
+    land_searches,
+    view,
+    view_line,
+    write_lines,
+    write_tables,
+)
 from tests.test_jobs import write_map
 from tests.test_search_trend import EVENTS, MAP, RANKING, TRENDS
 from viewlens import catalog, cli
-from viewlens.sinks.tables import KeyedTable, StoredTable
+from viewlens.sinks.tables import KeyedTable, StoredTable, read_table
 from viewlens.streaming.search import trend_table
 
 PERIODS = ("--before", "20220601", "20220614", "--after", "20220701", "20220714")
@@ -21,9 +31,13 @@ def searches(spark, tmp_path):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    records = [view("c", "VOD", 1, 5), view("d", "VOD", 2, 5)]
-    folder = tmp_path / "archive"
-    return "--data", write_tables(folder, content_log=records, search_log=EVENTS, keyword_category=MAP)
+    rows = {
+        "content_log": [view("c", "VOD", 1, 5, record_id="withdrawn"), view("d", "VOD", 2, 5)],
+        "content_late": [(1, at(0), "withdrawn", april(1), None)],
+        "search_log": EVENTS,
+        "keyword_category": MAP,
+    }
+    return "--data", write_tables(tmp_path / "archive", **rows)
 
 
 def test_the_three_daily_jobs(spark, tmp_path, database, searches, capsys):
@@ -61,6 +75,43 @@ def test_the_storing_jobs(spark, tmp_path, searches, archive):
     assert StoredTable(spark, tmp_path / "events").read().count() == 12
 
 
+def test_the_viewing_loads(spark, tmp_path, archive):
+    write_lines(tmp_path / "viewing" / "20220402.json", view_line("c", "SPORT", 5), "")
+    days = "--days", "20220402", "20220402"
+    run("ingest-viewing-files", "--input", tmp_path / "viewing", *days, "--output", tmp_path)
+    run("load-daily-durations", *archive, *days, "--output", tmp_path / "daily")
+    for _ in range(2):
+        run("merge-late-records", *archive, "--output", tmp_path / "log")
+    assert bag(read_table(spark, tmp_path / "records")) == bag([(april(2), "ok", "c", "SPORT", 5)])
+    assert read_table(spark, tmp_path / "quarantine").first().status == "blank"
+    assert bag(read_table(spark, tmp_path / "daily")) == bag([("d", "Feature film", april(2), 5)])
+    assert bag(read_table(spark, tmp_path / "log").select("_source.Contract")) == bag([("d",)])
+
+
+def test_the_search_loads(spark, tmp_path, archive):
+    run("update-genre-history", *archive, "--through", "20220605", "--output", tmp_path / "history")
+    assert read_table(spark, tmp_path / "history").where("valid_to IS NULL").count() == 4
+    write_lines(tmp_path / "sheets" / "1.csv", "No,keyword,category", "1,ZZZ,Quiz")
+    sheets = "--sheets", tmp_path / "sheets"
+    run("upsert-map", "--map", write_map(tmp_path / "map.csv"), *sheets, "--output", tmp_path)
+    assert ("zzz", "Quiz") in bag(read_table(spark, tmp_path / "keyword_map"))
+
+
+def test_a_stored_table_is_exported_and_its_old_loads_are_listed(
+    spark, tmp_path, archive, database, capsys
+):
+    for _ in range(2):
+        run("load-daily-durations", *archive, "--output", tmp_path / "daily")
+    stored, target = ("--stored", tmp_path / "daily"), ("--jdbc-url", database.url)
+    with pytest.raises(SystemExit, match="--table"):
+        run("export-table", *stored, *target)
+    run("export-table", *stored, *target, "--table", "t", "--output", tmp_path / "csv", "--files", 1)
+    assert bag(database.read(spark, "t")) == bag(read_table(spark, tmp_path / "daily"))
+    assert [len(file) for file in csv_files(tmp_path / "csv")] == [3]
+    run("superseded-folders", *stored)
+    assert len(capsys.readouterr().out.splitlines()) == 1
+
+
 def test_a_stream(spark, tmp_path, searches):
     command = "stream", "search-trend", *searches, "--output", tmp_path
     with pytest.raises(SystemExit, match="--map"):
@@ -73,5 +124,7 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, archive, capsys):
     run("list")
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog.queries().keys()
+    run("describe", "search_trend")
+    assert "Trending_type" in capsys.readouterr().out
     run("query", "search_trend", *archive, "--output", tmp_path)
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(TRENDS)

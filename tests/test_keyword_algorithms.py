@@ -1,6 +1,8 @@
 """The matching and graph queries against brute force."""
 
+import unicodedata
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, count
 from random import Random
 
@@ -57,6 +59,69 @@ def test_fuzzy_labels_miss_no_keyword(spark, keyword_dir):
     assert bag(queries.keyword_fuzzy_labels(spark, keyword_dir)) == bag(expected)
 
 
+def without_accents(text):
+    letters = [c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn"]
+    return " ".join("".join(letters).replace("đ", "d").split())
+
+
+@cache
+def titles_meant(folder):
+    """(title, genre, way, submits) for each folded keyword, from trying it against every label."""
+    labels = dict(sql_rows("SELECT * FROM folded_labels", folder))
+    plain_forms = {label: without_accents(label) for label in labels}
+    meant = {}
+    for keyword, submits in sql_rows("SELECT * FROM folded_counts", folder):
+        plain = without_accents(keyword)
+        near = [label for label in labels if len(keyword) >= 6 and within_edits(keyword, label, 2)]
+        ways = {
+            "same": [(0, label) for label in labels if label == keyword],
+            "accents": [(0, label) for label in labels if plain and plain_forms[label] == plain],
+            "typo": [(not within_edits(keyword, label, 1), label) for label in near],
+            "phrase": [(-len(label), label) for label in labels if f" {label} " in f" {keyword} "],
+        }
+        if way := next(filter(ways.get, ways), None):
+            _, title = min(ways[way])
+            meant[keyword] = title, labels[title], way, submits
+    return meant
+
+
+def test_every_keyword_gets_its_title_by_the_first_way_that_finds_one(spark, keyword_dir):
+    expected = [(keyword, *match) for keyword, match in titles_meant(keyword_dir).items()]
+    assert bag(queries.keyword_title_matches(spark, keyword_dir)) == bag(expected)
+
+
+def test_the_trend_by_title_pools_all_spellings_of_a_title(spark, data_dir):
+    meant, counts = titles_meant(data_dir), defaultdict(lambda: defaultdict(Counter))
+    statement = "SELECT user_id, period, folded FROM submitted WHERE user_id IS NOT NULL"
+    for user, period, keyword in sql_rows(statement, data_dir):
+        if period and keyword in meant:
+            counts[user][period][meant[keyword][:2]] += 1
+    expected = [
+        (user, *max(sorted(june), key=june.get), *max(sorted(july), key=july.get))
+        for user, periods in counts.items()
+        if (june := periods["June"]) and (july := periods["July"])
+    ]
+    trends = queries.search_trend_by_title(spark, data_dir)
+    assert expected
+    assert bag(trends.drop("Trending_type", "Previous")) == bag(expected)
+
+
+def test_a_title_filed_under_the_wrong_genre_is_the_only_suspect(spark, tmp_path):
+    shelves = {genre: [f"{genre} {n}" for n in range(8)] for genre in ("Drama", "Quiz", "Sport")}
+    events = [
+        event(f"{genre} fan {n}", title)
+        for genre, titles in shelves.items()
+        for n in range(12)
+        for title in titles
+    ]
+    events += [event(user, row["keyword"]) for user in ("shared account", None) for row in events]
+    genres = {title: genre for genre, titles in shelves.items() for title in titles}
+    keyword_map = entries(*(genres | {"Quiz 3": "Sport"}).items())
+    folder = write_tables(tmp_path, search_log=events, keyword_category=keyword_map)
+    suspects = queries.keyword_label_suspects(spark, folder).select("keyword", "suggested_genre")
+    assert bag(suspects) == bag([("Quiz 3", "Quiz")])
+
+
 def test_typo_clusters_follow_chains_of_single_edits(spark, keyword_dir):
     submits = dict(sql_rows("SELECT * FROM folded_counts WHERE length(keyword) >= 8", keyword_dir))
     cluster_of = smallest_connected(p for p in combinations(submits, 2) if within_edits(*p, 1))

@@ -3,6 +3,7 @@
 import json
 import re
 import unicodedata
+from collections import Counter
 from random import Random
 
 import regex
@@ -120,6 +121,22 @@ def test_drift_tells_json_types_apart_and_takes_the_last_of_a_repeated_name(spar
     )
 
 
+def test_drift_sees_the_same_fields_as_a_strict_json_parser_in_damaged_lines(spark):
+    kinds = {str: "string", int: "integer", float: "decimal", bool: "boolean"}
+    kinds |= {dict: "object", list: "array", type(None): "null"}
+    lines = ['{"_source":{"a12" \t:"34", ":56":10.05, "b\\":78":"\\u1234", "":-900}}']
+    lines += ['{"_source":{"a":"\t"}}', '{"_source":{"a":012}}', '{"_source":{"a":"\\u12"}}']
+    lines += ['{"_source":{"a":"' + '\\"' * 50_000, *damaged_lines(4_000)]
+    expected = Counter(
+        (field, kinds[type(value)])
+        for line in lines
+        if parsed_by_python(line)[0] in ("ok", "bad_duration")
+        for field, value in json.loads(line)["_source"].items()
+    )
+    drift = schema_drift(viewing_lines(spark, lines)).collect()
+    assert {(row.field, row.json_type): row.line_count for row in drift} == expected
+
+
 def test_sheet_lines_follow_rfc_4180(spark):
     expected = {
         '1,"a, ""b""",Quiz': ("ok", "1", 'a, "b"', "Quiz"),

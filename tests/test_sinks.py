@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from tests.builders import april, bag, csv_files, frame
 from viewlens.operators.flatten import flatten_structs
 from viewlens.sinks.csv_files import write_csv
 from viewlens.sinks.database import Database
-from viewlens.sinks.tables import KeyedTable, StoredTable
+from viewlens.sinks.tables import KeyedTable, StoredTable, read_table
 from viewlens.sources.csv_files import read_csv
 
 AWKWARD_TEXT = [None, "", " a ", "a\nb", "a\r\nb", '"', "a\\", '\\"', "x,y", "\\N", "#a", "\U0001f3ac"]
@@ -105,6 +107,22 @@ def test_failed_loads_leave_the_table_as_it_was(spark, tmp_path):
     assert table.notes() == {"run": 1}
 
 
+@pytest.mark.parametrize("partition_by", [None, "Date"])
+def test_superseded_folders_hold_exactly_the_files_no_longer_read(spark, tmp_path, partition_by):
+    table = StoredTable(spark, tmp_path, partition_by)
+    table.overwrite(days(spark, (1, 0)))
+    table.overwrite(days(spark, (1, 1), (2, 2)))
+    if partition_by:
+        table.replace_partitions(days(spark, (2, 3)), [april(2)])
+
+    def files_in(*folders):
+        return {f"file://{file}" for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+    in_use = set(table.read().inputFiles())
+    assert in_use < files_in(tmp_path)
+    assert files_in(*table.superseded_folders()) == files_in(tmp_path) - in_use
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
@@ -118,4 +136,5 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         table.merge(frame(spark, "key string, n int, is_deleted boolean", rows))
         expected = {key: n for key, n in (expected | changes).items() if n is not None}
         assert bag(table.read()) == bag(expected.items())
+        assert bag(read_table(spark, tmp_path)) == bag(expected.items())
     assert bag(table.read(matching=frame(spark, "key string", [("b",)] * 2))) == bag([("b", 3)])

@@ -13,7 +13,10 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 
 def check(spark, name, folder):
     query = QUERIES[name]
-    assert_same_rows(query(spark, folder).toArrow(), sql_result(statement_of(query), folder))
+    rows = query(spark, folder)
+    assert_same_rows(rows.toArrow(), sql_result(statement_of(query), folder))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize("name", STATED)
