@@ -190,8 +190,12 @@ def test_look_alikes_are_similar_and_few_users_are_missed(spark, data_dir):
 
 
 @pytest.mark.parametrize("max_missed", [0, 0.1])
-def test_look_alikes_among_twins_a_hot_keyword_and_a_giant_account(spark, monkeypatch, max_missed):
-    monkeypatch.setattr(look_alikes, "_SEEKERS_PER_SHARE", 50)
+@pytest.mark.parametrize("small_group", [2, look_alikes.SMALL_GROUP])
+def test_look_alikes_among_twins_a_hot_keyword_and_a_giant_account(
+    spark, monkeypatch, max_missed, small_group
+):
+    monkeypatch.setattr(look_alikes, "_MEMBERS_PER_SHARE", 50)
+    monkeypatch.setattr(look_alikes, "SMALL_GROUP", small_group)
     random, titles = Random(7), range(2_000)
     rows = {(f"twin{n}", keyword) for n in range(400) for keyword in ("hot", "x", "y")}
     rows |= {("giant", str(title)) for title in titles}

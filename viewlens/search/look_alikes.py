@@ -1,21 +1,22 @@
 """Find users whose sets of keywords overlap, by exact Jaccard similarity.
 
-A user looks for partners among the other holders of their keywords: first among a few per keyword,
-then among ever more, and stops as soon as one is found. Nothing is cut off. The search goes on until
-every holder has been tried, or until so few users are still looking that the misses provably stay
-within ``max_missed``. The more users there are, the sooner each finds a partner.
+Keywords are ordered from rare to common, and two users meet in the group of the rarest keyword that
+they share. Members of a small group are checked against each other. A crowded group never is: its
+members are checked against two anchors only, and it is then split by the next keyword that they
+share, and so on. This loses nobody. A similar pair either stays together until its group is small,
+or shares nothing more, and then both are also similar to the anchor with the smallest set.
 
-Two filters, which never reject a similar pair, keep the candidates few:
+Users stop looking once they have a partner, and groups in which nobody is looking are dropped. Two
+filters, which never reject a similar pair, keep groups and candidates few:
 
-* Taken from rare to common, a keyword can be a pair's first shared one only if enough of both sets
-  comes after it. This removes most holders of popular keywords (Xiao et al., PPJoin, 2008).
+* A user joins a group only if enough of their set comes after its keywords to reach the threshold.
+  This removes most holders of popular keywords (Xiao et al., PPJoin, 2008).
 * Each bit in which two fingerprints differ stands for a keyword that is not shared.
 """
 
 import logging
 from fractions import Fraction
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ from viewlens.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Up to about this size, checking a member against the whole group is cheaper than splitting it.
+SMALL_GROUP = 512
 _FINGERPRINT = [f"bits{number}" for number in range(8)]
-# Each pass tries about this many times as many holders of a keyword as the one before.
-_WIDENING = 32
-# The users who look through one keyword's holders are spread over tasks in shares of this size.
-_SEEKERS_PER_SHARE = 4_096
+# The members of a crowded group are spread over tasks in shares of this size.
+_MEMBERS_PER_SHARE = 4_096
 
 
 def keyword_sets(events: DataFrame) -> DataFrame:
@@ -55,11 +56,11 @@ def _fingerprint_bits() -> list[Column]:
     ]
 
 
-def _holdings(sets: DataFrame, threshold: Fraction, min_keywords: int) -> DataFrame:
-    """The (user_id, keyword) rows that could be the rarest shared keyword of a similar pair.
+def _holdings(sets: DataFrame, min_keywords: int) -> DataFrame:
+    """The (user_id, keyword) rows whose keyword someone else holds too.
 
-    Each carries the set's ``size`` and fingerprint, the ``rest`` of the set that is at least as
-    common as the keyword, and the pass in which others try this holder.
+    Each carries the set's ``size`` and fingerprint, the keyword's ``grade`` of commonness, and the
+    ``rest`` of the set that is at least as common. The windows see a user's grades, not keywords.
     """
     graded = with_group_figures(sets, "keyword", "user_id", holders=(F.sum, F.lit(1)))
     graded = materialize(graded.withColumn("grade", F.floor(4 * F.log2("holders"))))
@@ -74,33 +75,70 @@ def _holdings(sets: DataFrame, threshold: Fraction, min_keywords: int) -> DataFr
             F.sum("keywords").over(whole_set).alias("size"),
             *[F.bit_or(name).over(whole_set).alias(name) for name in _FINGERPRINT],
         )
+        .where(F.col("size") >= min_keywords)
     )
-    best_partner = F.greatest("rest", F.lit(min_keywords))
-    useful = grades.where(F.col("size") >= min_keywords).where(
-        _is_similar(F.col("rest"), F.col("size") + best_partner, threshold)
+    return graded.where("holders > 1").drop("holders").join(grades, ["user_id", "grade"])
+
+
+def _grouped(members: DataFrame) -> DataFrame:
+    """The members of groups worth a look, marking who ``meets_all`` others and who ``moves_on``.
+
+    One anchor has the smallest set. The other is drawn by lot, and so finds a crowd of near copies
+    at once. A giant set meets all members too, as that takes fewer rows than splitting it would.
+    """
+    lot = F.pmod(F.xxhash64("user_id", "group"), F.lit(2**31))
+    smallness = F.col("size") * 2**31 + lot
+    groups = with_group_figures(
+        members,
+        "group",
+        "user_id",
+        members=(F.sum, F.lit(1)),
+        anyone_looking=(F.bool_or, "looking"),
+        first_lot=(F.min, lot),
+        smallest=(F.min, smallness),
+    )
+    is_anchor = (lot == F.col("first_lot")) | (smallness == F.col("smallest"))
+    moves_on = F.col("members") > F.greatest("rest", F.lit(SMALL_GROUP))
+    return groups.where("members > 1 AND anyone_looking").select(
+        *members.columns,
+        F.ceil(F.col("members") / _MEMBERS_PER_SHARE).alias("shares"),
+        (is_anchor | ~moves_on).alias("meets_all"),
+        moves_on.alias("moves_on"),
+    )
+
+
+def _split(crowded: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Put each member into one new group for each of their keywords that comes later."""
+    current = crowded.select(
+        "user_id",
+        "group",
+        F.struct("grade", "keyword").alias("last_shared"),
+        (F.col("most_shared") - F.col("rest") + 1).alias("shared"),
     )
-    lot = F.pmod(F.xxhash64("user_id", "keyword"), "holders") + 1
     return (
-        graded.where("holders > 1")
-        .join(useful, ["user_id", "grade"])
-        .withColumn("tried_in", F.floor(F.log(float(_WIDENING), lot)))
-        .withColumn("last_pass", F.floor(F.log(float(_WIDENING), "holders")))
-        .withColumn("shares", F.ceil(F.col("holders") / _SEEKERS_PER_SHARE))
+        current.join(holdings, "user_id")
+        .where(F.struct("grade", "keyword") > F.col("last_shared"))
+        .select(
+            *holdings.columns,
+            F.xxhash64("group", "keyword").alias("group"),
+            (F.col("shared") + F.col("rest")).alias("most_shared"),
+        )
     )
 
 
-def _candidates(seekers: DataFrame, holders: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct (smaller, larger, sizes) pairs of users that pass both filters."""
-    a = seekers.withColumn("share", F.pmod(F.xxhash64("user_id"), "shares")).alias("a")
-    b = holders.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("b")
+def _candidates(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct (smaller, larger, sizes) pairs of users that meet and pass both filters."""
+    a = groups.withColumn("share", F.pmod(F.xxhash64("user_id"), "shares")).alias("a")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    b = groups.where("meets_all").withColumn("share", every_share).alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     unshared = sum(F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _FINGERPRINT)
-    most_shared = F.least("a.rest", "b.rest", F.shiftright(sizes - unshared, 1))
+    most_shared = F.least("a.most_shared", "b.most_shared", F.shiftright(sizes - unshared, 1))
     ends = [F.struct(f"{side}.size", f"{side}.user_id") for side in "ab"]
     return (
-        a.join(b, ["keyword", "share"])
+        a.join(b, ["group", "share"])
         .where(_is_similar(most_shared, sizes, threshold))
-        .where("a.user_id <> b.user_id")
+        .where("(a.looking OR b.looking) AND a.user_id <> b.user_id")
         .select(
             F.least(*ends)["user_id"].alias("smaller"),
             F.greatest(*ends)["user_id"].alias("larger"),
@@ -113,6 +151,7 @@ def _candidates(seekers: DataFrame, holders: DataFrame, threshold: Fraction) ->
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The similar candidates, listed from both ends. No set is ever gathered into one row."""
     shared = F.col("count")
+    jaccard = shared / (F.col("sizes") - shared)
     ends = F.col("smaller"), F.col("larger")
     both_ways = [
         F.struct(a.alias("user_id"), b.alias("similar_user_id")) for a, b in (ends, ends[::-1])
@@ -123,7 +162,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         .groupBy("smaller", "larger", "sizes")
         .count()
         .where(_is_similar(shared, F.col("sizes"), threshold))
-        .select(F.inline(F.array(*both_ways)), (shared / (F.col("sizes") - shared)).alias("jaccard"))
+        .select(F.inline(F.array(*both_ways)), jaccard.alias("jaccard"))
     )
 
 
@@ -136,20 +175,35 @@ def similar_users(
 ) -> DataFrame:
     """Up to ``limit`` similar users for each user who has any, with their exact ``jaccard``.
 
-    Of the users who have a similar one, at most the share ``max_missed`` is absent; with 0, none.
+    Splitting ends once so few users are still looking that, even if all of them had a partner, at
+    most the share ``max_missed`` of such users would be absent. With 0, none is.
     """
     sets = materialize(sets.select("user_id", "keyword"))
-    holdings = materialize(_holdings(sets, threshold, min_keywords))
-    seekers, found = holdings, []
-    for number in count():
-        holders = holdings.where(F.col("tried_in") == number)
-        found.append(materialize(_verified(_candidates(seekers, holders, threshold), sets, threshold)))
+    holdings = materialize(_holdings(sets, min_keywords))
+    members = holdings.withColumns(
+        {"group": F.xxhash64("keyword"), "most_shared": F.col("rest"), "looking": F.lit(True)}
+    )
+    best_partner = F.greatest("most_shared", F.lit(min_keywords))
+    can_match = _is_similar(F.col("most_shared"), F.col("size") + best_partner, threshold)
+    found = []
+    while True:
+        groups = materialize(_grouped(members.where(can_match)))
+        found.append(materialize(_verified(_candidates(groups, threshold), sets, threshold)))
         pairs = reduce(DataFrame.union, found)
-
         matched = pairs.select("user_id").distinct()
-        seekers = holdings.where(F.col("last_pass") > number).join(matched, "user_id", "left_anti")
+
+        crowded = groups.where("moves_on")
+        seekers = crowded.join(matched, "user_id", "left_anti")
         looking = seekers.select("user_id").distinct().count()
-        log.info("After pass %d, %d users are still looking for a partner", number + 1, looking)
+        log.info("At %d shared keywords, %d users are still looking", len(found), looking)
         if not looking or looking <= max_missed * (looking + matched.count()):
             best_first = [F.desc("jaccard"), "similar_user_id"]
             return top_per_group(pairs.distinct(), ["user_id"], best_first, limit).drop("rank")
+
+        unsettled = materialize(seekers.select("group").distinct())
+        members = materialize(
+            _split(crowded.join(unsettled, "group"), holdings)
+            .where(can_match)
+            .join(matched.withColumn("looking", F.lit(False)), "user_id", "left")
+            .fillna(True, ["looking"])
+        )
