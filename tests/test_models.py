@@ -5,13 +5,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.builders import april, bag, entries, event, frame, july, read_tables, view, write_tables
 from tests.comparison import sql_rows
 from viewlens.functions.content import CONTENT_TYPES
-from viewlens.models import genre_classifier, lapse, queries, taste_clusters
+from viewlens.keywords.matching import folded_labels
+from viewlens.models import genre_classifier, lapse, queries, taste_clusters, topics
 from viewlens.models.artefacts import load_json
 from viewlens.models.logistic import LogisticModel
+from viewlens.operators.search import folded_keyword_counts
 from viewlens.operators.viewing import views_of
 from viewlens.sources import tables
 from viewlens.viewing.habits import active_days
@@ -240,6 +243,21 @@ def test_topics_separate_audiences_and_flag_the_one_without_labels(spark, tmp_pa
         assert row.suggests_new_genre == (row.closest_genre is None)
 
 
+def test_a_genre_taken_out_of_the_map_is_discovered_again(spark, large_dir):
+    sizes = sql_rows("SELECT genre FROM folded_labels GROUP BY 1 ORDER BY -count(*), 1", large_dir)
+    is_hidden = F.col("genre") == sizes[3][0]
+    all_labels = folded_labels(tables.keyword_map(spark, large_dir))
+    events, labels = tables.search_log(spark, large_dir), all_labels.where(~is_hidden)
+    model = topics.train(topics.searcher_terms(events, labels))
+    listed = topics.themes(model, folded_keyword_counts(events), labels)
+
+    def share_flagged(rows):
+        return np.mean([bool(row.suggests_new_genre) for row in rows.collect()])
+
+    assert share_flagged(listed.join(all_labels.where(is_hidden), "keyword")) > 0.6
+    assert share_flagged(listed) < 0.25
+
+
 def test_every_unlabelled_keyword_is_listed_with_the_topics(spark, awkward_dir):
     statement = "SELECT * FROM folded_counts ANTI JOIN folded_labels USING (keyword)"
     listed = queries.search_topic_discovery(spark, awkward_dir).select("keyword", "submits")

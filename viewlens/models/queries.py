@@ -21,6 +21,7 @@ from viewlens.models import (
     topics,
 )
 from viewlens.models.artefacts import report_quality
+from viewlens.operators.search import folded_keyword_counts
 from viewlens.operators.viewing import views_of
 from viewlens.periods import APRIL, JULY, SEARCH_PERIODS, Period
 from viewlens.sinks.tables import store
@@ -156,14 +157,14 @@ def search_topic_discovery(
 ) -> DataFrame:
     """Every unlabelled keyword with its theme, and whether that theme looks like a new genre.
 
-    ``theme`` shows the leading words of the keyword's ``topic``. ``closest_genre`` is the commonest
-    genre among the labelled titles in that topic, and ``genre_share`` its part of them. Where no
-    genre prevails, ``suggests_new_genre`` is true. A keyword whose words nobody else used has no
-    topic.
+    ``theme`` shows the typical words of the keyword's ``topic``, and ``closest_genre`` is the
+    commonest genre among the labelled titles in it. ``map_coverage`` is the share of the topic's
+    submits that have a label. Where that is far below the usual, ``suggests_new_genre`` is true.
+    A keyword whose words nobody else used has no topic.
     """
     events = tables.search_log(spark, data_dir)
     labels = materialize(folded_labels(tables.keyword_map(spark, data_dir)))
-    model = topics.train(topics.searcher_words(events, labels))
+    model = topics.train(topics.searcher_terms(events, labels))
     if model is not None:
         model.save(child(output_folder(spark, output, "search_topics"), "model"))
-    return topics.themes(model, unlabelled_keywords(events, labels), labels)
+    return topics.themes(model, folded_keyword_counts(events), labels)

@@ -2,106 +2,126 @@
 
 Keywords are too short to show which words belong together, but their searchers do. So a topic model
 (LDA) is fitted to the words that each user searched for, and every keyword then takes the topic of
-its words. Labelled titles are put through the same model: a topic in which no known genre prevails
-is a candidate for a new one.
+its words. Labelled titles are put through the same model. A topic in which they account for far
+fewer submits than elsewhere is a candidate for a new genre.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import words
 from viewlens.operators import search
+from viewlens.operators.joins import with_grand_totals
 from viewlens.operators.partitions import spread
-from viewlens.operators.ranking import leader
+from viewlens.operators.ranking import leader, top_per_group
 from viewlens.storage.workspace import materialize
 
 TOPICS = 16
-VOCABULARY_SIZE = 50_000
+# Words are hashed into this many terms. That bounds the model, and the busiest account's document.
+TERMS = 2**17
 THEME_WORDS = 5
-# A known genre prevails in a topic if it has at least this share of the topic's labelled titles.
-PREVAILING_SHARE = 0.4
+# A topic suggests a new genre if the map covers it at most this well, relative to all topics.
+POOR_COVERAGE = 0.4
 
 
-def searcher_words(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct (user_id, word) of submitted keywords that have no label."""
+def _terms() -> Column:
+    def term(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string")
+
+    return F.transform(words(F.col("keyword")), term)
+
+
+def searcher_terms(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct (user_id, term) of submitted keywords that have no label."""
     submits = search.fold_keywords(search.signed_in(search.search_submits(events)))
     unmapped = submits.join(labels, "keyword", "left_anti")
-    return unmapped.select("user_id", F.explode(words(F.col("keyword"))).alias("word")).distinct()
-
+    return unmapped.select("user_id", F.explode(_terms()).alias("term")).distinct()
 
-def train(user_words: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
-    """Fit the topic model, or return None if no word was searched for by two users.
 
-    The model knows the ``VOCABULARY_SIZE`` words with most users. That bounds its size, and that of
-    the document made of even the busiest account.
-    """
-    user_words = materialize(user_words)
-    common = user_words.groupBy("word").count().where("count > 1")
-    known = materialize(common.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
-    vocabulary = sorted(row.word for row in known.collect())
+def train(user_terms: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+    """Fit the model on the terms that several users searched for; None if there are none."""
+    user_terms = materialize(user_terms)
+    shared = user_terms.groupBy("term").count().where("count > 1")
+    vocabulary = sorted(row.term for row in shared.collect())
     if not vocabulary:
         return None
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    texts = (
-        user_words.join(known, "word", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("word").alias("words"))
-    )
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    texts = user_terms.groupBy("user_id").agg(F.collect_list("term").alias("terms"))
     # The fit draws documents by position, so a fixed order makes it repeatable.
     documents = vectorizer.transform(spread(texts, "user_id").sortWithinPartitions("user_id"))
     lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0)
     return PipelineModel([vectorizer, lda.fit(documents)])
 
 
-def _with_topic(model: PipelineModel, keywords: DataFrame) -> DataFrame:
+def _with_topic(model: PipelineModel | None, keywords: DataFrame) -> DataFrame:
     """Add each keyword's leading ``topic`` and its weight; null if none of its words is known."""
-    mixed = model.transform(keywords.withColumn("words", words(F.col("keyword"))))
-    mixes = mixed.withColumn("mix", F.explode(F.array(vector_to_array("topicDistribution"))))
+    if model is None:
+        mixes = keywords.withColumn("mix", F.lit([0.0]))
+    else:
+        mixed = model.transform(spread(keywords, "keyword").withColumn("terms", _terms()))
+        # Behind a generator the model runs once per row, however often its result is used.
+        mixes = mixed.withColumn("mix", F.explode(F.array(vector_to_array("topicDistribution"))))
     weight = F.nullif(F.array_max("mix"), F.lit(0.0))
     topic = (F.array_position("mix", weight) - 1).cast("int")
     return mixes.select(*keywords.columns, topic.alias("topic"), weight.alias("topic_weight"))
 
 
-def themes(model: PipelineModel | None, keywords: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each keyword its topic, the topic's words, and the known genre closest to it."""
-    if model is None:
-        blank = F.lit(None).cast(
-            "struct<topic: int, topic_weight: double, theme: string, closest_genre: string, "
-            "genre_share: double, suggests_new_genre: boolean>"
-        )
-        return keywords.withColumn("blank", blank).select(*keywords.columns, "blank.*")
-
-    vectorizer, lda = model.stages
-    vocabulary = vectorizer.vocabulary
-    names = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(lda.describeTopics(THEME_WORDS).collect())
-    ]
-    closest = (
-        _with_topic(model, labels)
-        .groupBy("topic", "genre")
+def _names(placed: DataFrame) -> DataFrame:
+    """Each topic's ``theme``: the words that many of its keywords have, and few others do."""
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    uses = (
+        placed.select("topic", F.explode(F.array_distinct(words(F.col("keyword")))).alias("word"))
+        .groupBy("topic", "word")
         .count()
+        .withColumn("typical", F.col("count") * own_share)
+    )
+    best = top_per_group(uses, ["topic"], [F.desc("typical"), "word"], THEME_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("theme"))
+
+
+def _fit_with_map(placed: DataFrame) -> DataFrame:
+    """Each topic's commonest known genre, and how many of its submits the map covers."""
+    is_labelled = F.col("genre").isNotNull()
+    topics = (
+        placed.groupBy("topic", "genre")
+        # A label that nobody has submitted yet still counts once.
+        .agg(F.count("*").alias("titles"), F.sum(F.coalesce("submits", F.lit(1))).alias("demand"))
         .groupBy("topic")
         .agg(
-            leader("count", "genre")["genre"].alias("closest_genre"),
-            (F.max("count") / F.sum("count")).alias("genre_share"),
+            leader("titles", "genre", among=is_labelled)["genre"].alias("closest_genre"),
+            F.sum(F.when(is_labelled, F.col("demand")).otherwise(0)).alias("covered"),
+            F.sum("demand").alias("demand"),
         )
     )
-    is_new = F.when(F.col("topic").isNotNull(), F.zeroifnull("genre_share") < PREVAILING_SHARE)
+    coverage = F.col("covered") / F.col("demand")
+    return with_grand_totals(topics, usual=F.sum("covered") / F.sum("demand")).select(
+        "topic",
+        "closest_genre",
+        coverage.alias("map_coverage"),
+        (coverage <= POOR_COVERAGE * F.col("usual")).alias("suggests_new_genre"),
+    )
+
+
+def themes(model: PipelineModel | None, keywords: DataFrame, labels: DataFrame) -> DataFrame:
+    """Of the folded (keyword, submits), those without a label, with their topic and its traits."""
+    placed = materialize(_with_topic(model, keywords.join(labels, "keyword", "full")))
+    # Both descriptions have one row per topic.
     return (
-        _with_topic(model, spread(keywords, "keyword"))
-        .join(F.broadcast(closest), "topic", "left")
+        placed.where(F.col("genre").isNull())
+        .join(F.broadcast(_names(placed)), "topic", "left")
+        .join(F.broadcast(_fit_with_map(placed)), "topic", "left")
         .select(
             *keywords.columns,
             "topic",
             "topic_weight",
-            F.get(F.lit(names), "topic").alias("theme"),
+            "theme",
             "closest_genre",
-            "genre_share",
-            is_new.alias("suggests_new_genre"),
+            "map_coverage",
+            "suggests_new_genre",
         )
     )
