@@ -89,7 +89,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     records = [_viewing_record(random, ids=2_000) for _ in range(900)]
     late = [
-        _viewing_record(random, ids=300) | {"delivery_id": n, "received_at": at(random.randrange(2))}
+        _viewing_record(random, ids=300)
+        | {"delivery_id": n, "received_at": at(random.randrange(2))}
         for n in range(250)
     ]
     lines = [

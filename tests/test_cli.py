@@ -47,7 +47,8 @@ def test_the_three_daily_jobs(spark, tmp_path, database, searches, capsys):
     days = "--days", "20220401", "20220402", "--skip-missing-days"
     run("viewing-profile", "--input", tmp_path / "viewing", *days, "--output", tmp_path, *target)
     run("keyword-popularity", *searches, *PERIODS, "--output", tmp_path, *target, "--table", "top")
-    run("search-trend", *searches, *PERIODS, "--map", write_map(tmp_path / "m"), *target, "--show", 5)
+    map_file = write_map(tmp_path / "map.csv")
+    run("search-trend", *searches, *PERIODS, "--map", map_file, *target, "--show", 5)
     assert database.read(spark, "viewing_profile").first().most_watch == "Sport"
     assert bag(database.read(spark, "top")) == bag(RANKING)
     assert bag(database.read(spark, "search_trend")) == bag(TRENDS)
@@ -105,7 +106,8 @@ def test_a_stored_table_is_exported_and_its_old_loads_are_listed(
     stored, target = ("--stored", tmp_path / "daily"), ("--jdbc-url", database.url)
     with pytest.raises(SystemExit, match="--table"):
         run("export-table", *stored, *target)
-    run("export-table", *stored, *target, "--table", "t", "--output", tmp_path / "csv", "--files", 1)
+    as_csv = "--output", tmp_path / "csv", "--files", 1
+    run("export-table", *stored, *target, "--table", "t", *as_csv)
     assert bag(database.read(spark, "t")) == bag(read_table(spark, tmp_path / "daily"))
     assert [len(file) for file in csv_files(tmp_path / "csv")] == [3]
     run("superseded-folders", *stored)

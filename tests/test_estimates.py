@@ -31,7 +31,8 @@ def test_viewer_reach(spark, data_dir):
 
 def test_genre_audience_overlap(spark, data_dir):
     statement = """
-        SELECT period, genre, list(user_id) FROM genre_submits WHERE user_id IS NOT NULL GROUP BY ALL
+        SELECT period, genre, list(user_id) FROM genre_submits
+        WHERE user_id IS NOT NULL GROUP BY ALL
     """
     rows = sql_rows(statement, data_dir)
     june, july = ({g: set(users) for p, g, users in rows if p == name} for name in ("June", "July"))
@@ -61,7 +62,8 @@ def test_audience_sketches_stay_small_and_close_for_large_audiences(spark):
 
 def test_duration_quantiles(spark, data_dir):
     statement = """
-        SELECT Date, Type, list(TotalDuration) FROM views WHERE TotalDuration IS NOT NULL GROUP BY ALL
+        SELECT Date, Type, list(TotalDuration) FROM views
+        WHERE TotalDuration IS NOT NULL GROUP BY ALL
     """
     exact = {(day, kind): sorted(values) for day, kind, values in sql_rows(statement, data_dir)}
     estimates = queries.approx_duration_quantiles(spark, data_dir).collect()

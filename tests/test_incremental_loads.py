@@ -35,7 +35,8 @@ def test_reloading_a_range_replaces_its_days_and_no_others(spark, tmp_path):
     )
     untouched = StoredTable(spark, tmp_path).folders()["2022-04-01"]
     corrected = log(spark, view("c", "VOD", 1, 99), view("c", "VOD", 2, 7))
-    stored = viewing_loads.load_daily_durations(corrected, tmp_path, Period("x", april(2), april(3)))
+    reloaded = Period("reloaded", april(2), april(3))
+    stored = viewing_loads.load_daily_durations(corrected, tmp_path, reloaded)
     assert bag(stored.select("Date", "TotalDuration")) == bag([(april(1), 5), (april(2), 7)])
     assert StoredTable(spark, tmp_path).folders()["2022-04-01"] == untouched
 

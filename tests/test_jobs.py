@@ -38,7 +38,8 @@ def test_the_viewing_job_publishes_and_a_second_run_replaces(spark, tmp_path, da
         spark, "20220401", "20220403", logs, out, database, skip_missing_days=True, files=3
     )
     assert run.bad_lines == {"malformed": 2, "bad_duration": 1}
-    assert ("20220401.json", "malformed", "{", 2) in bag(StoredTable(spark, out / "bad_lines").read())
+    set_aside = StoredTable(spark, out / "bad_lines").read()
+    assert ("20220401.json", "malformed", "{", 2) in bag(set_aside)
     assert ("c1", 0, 1, 0, 7, 0, "Sport", "Feature film-Sport", 2, "low") in bag(run.profile)
     assert [file[0] for file in csv_files(out / "viewing_profile")] == [run.profile.columns] * 3
     assert bag(read_csv(spark, out / "viewing_profile", run.profile.schema)) == bag(run.profile)
@@ -76,7 +77,9 @@ def test_a_failed_refresh_keeps_old_tables_and_a_restart_does_the_rest(spark, tm
     events, keyword_map = frame(spark, "search_log", EVENTS), frame(spark, "keyword_category", MAP)
 
     def refresh(searches, run_id, **options):
-        return warehouse.refresh_warehouse(records, searches, keyword_map, tmp_path, run_id, **options)
+        return warehouse.refresh_warehouse(
+            records, searches, keyword_map, tmp_path, run_id, **options
+        )
 
     assert refresh(events, "monday", stop_after="viewing_profile") == ["viewing_profile"]
     assert refresh(events, "monday") == ["keyword_popularity", "search_trend"]
@@ -98,7 +101,8 @@ def test_labelling_pauses_after_the_export_and_resumes_without_repeating_it(spar
     export = sorted((tmp_path / "to_label").iterdir())
 
     lines = sheet("s.csv", "No,keyword,category", "1,zzz,Quiz", "2,zzz,Romantic", "3,oops")
-    trends = labelling.run_labelling(events, keyword_map, tmp_path, frame(spark, "label_lines", lines))
+    sheets = frame(spark, "label_lines", lines)
+    trends = labelling.run_labelling(events, keyword_map, tmp_path, sheets)
     relabelled = ("u4", "zzz", "Romantic", "sweethearts", "Romantic", "Unchanged", "Unchanged")
     assert bag(trends) == bag([*TRENDS[:2], relabelled])
     assert sorted((tmp_path / "to_label").iterdir()) == export
@@ -135,7 +139,7 @@ def test_compaction_files_each_event_once_under_a_believable_day(spark, tmp_path
     def delivery(event_id, day, time):
         return event(None, "a", june(day), time=time, event_id=event_id)
 
-    deliveries = [delivery(1, 8, at(86_399)), delivery(1, 8, at(86_399)), delivery(1, 9, at(86_399))]
+    deliveries = [delivery(1, day, at(86_399)) for day in (8, 8, 9)]
     deliveries += [delivery(2, 9, at(0)), delivery(3, 9, None), delivery(4, 0, at(0))]
     logs = land_searches(tmp_path / "logs", deliveries)
     for _ in range(2):

@@ -89,7 +89,8 @@ def test_lapse_probabilities_ignore_later_days(spark, awkward_dir, tmp_path):
     """
     full = queries.viewer_lapse_model(spark, awkward_dir)
     assert bag(full.select("Contract", "lapsed")) == bag(sql_rows(statement, awkward_dir))
-    cut = queries.viewer_lapse_model(spark, altered(awkward_dir, tmp_path, "content_log", without_may))
+    cut_dir = altered(awkward_dir, tmp_path, "content_log", without_may)
+    cut = queries.viewer_lapse_model(spark, cut_dir)
     assert bag(cut.drop("lapsed")) == bag(full.drop("lapsed"))
 
 
@@ -122,7 +123,8 @@ def test_a_type_last_seen_before_the_history_is_forecast_at_zero(spark, tmp_path
 
 def test_the_classifier_doubles_the_accuracy_of_the_commonest_genre(spark, sample_dir, tmp_path):
     labels = dict(sql_rows("SELECT * FROM folded_labels", sample_dir))
-    ((commonest, _),) = Counter(g for keyword, g in labels.items() if len(keyword) % 5).most_common(1)
+    training = Counter(genre for keyword, genre in labels.items() if len(keyword) % 5)
+    commonest = max(training, key=training.get)
     rows = queries.keyword_genre_classifier(spark, sample_dir, str(tmp_path)).collect()
     held_out = [row for row in rows if row.known_genre]
     accuracy = np.mean([row.predicted_genre == row.known_genre for row in held_out])
@@ -134,14 +136,17 @@ def test_the_classifier_doubles_the_accuracy_of_the_commonest_genre(spark, sampl
     assert bag(again) == bag(held_out)
 
 
-def test_the_classifier_covers_all_keywords_and_ignores_held_out_genres(spark, awkward_dir, tmp_path):
+def test_the_classifier_covers_all_keywords_and_ignores_held_out_genres(
+    spark, awkward_dir, tmp_path
+):
     labels = dict(sql_rows("SELECT * FROM folded_labels", awkward_dir))
     submitted = dict(sql_rows("SELECT keyword, NULL FROM folded_counts", awkward_dir))
     training = {keyword: genre for keyword, genre in labels.items() if len(keyword) % 5}
     predictions = queries.keyword_genre_classifier(spark, awkward_dir)
     rows = predictions.collect()
     assert bag(row[:2] for row in rows) == bag((submitted | labels).items() - training.items())
-    assert all(row.predicted_genre in training.values() and 0 <= row.confidence <= 1 for row in rows)
+    assert all(row.predicted_genre in training.values() for row in rows)
+    assert all(0 <= row.confidence <= 1 for row in rows)
 
     def relabel(row):
         return row | {"category": "Other"} if row["keyword"] in labels.keys() - training else row
@@ -176,7 +181,8 @@ def test_next_genres_cover_held_out_users_and_ignore_their_july(spark, data_dir,
     """
     predictions = queries.next_genre_model(spark, data_dir)
     assert bag(predictions.drop("predicted_genre")) == bag(sql_rows(statement, data_dir))
-    known = sql_rows("SELECT keyword, category FROM keyword_category WHERE category <> ''", data_dir)
+    labelled = "SELECT keyword, category FROM keyword_category WHERE category <> ''"
+    known = sql_rows(labelled, data_dir)
     assert {row.predicted_genre for row in predictions.collect()} <= {genre for _, genre in known}
 
     def retype(row):
@@ -236,7 +242,8 @@ def test_topics_separate_audiences_and_flag_the_one_without_labels(spark, tmp_pa
         for n in range(60)
         for other in range(4)
     ]
-    keyword_map = entries(*[(f"{word} {word} {word} show", "Cooking") for word in themes["Cooking"]])
+    titles = [f"{word} {word} {word} show" for word in themes["Cooking"]]
+    keyword_map = entries(*[(title, "Cooking") for title in titles])
     folder = write_tables(tmp_path, search_log=events, keyword_category=keyword_map)
     for row in queries.search_topic_discovery(spark, folder).collect():
         assert row.keyword.split()[0] in themes[row.closest_genre]

@@ -6,10 +6,10 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.brute_force import smallest_connected
-from tests.builders import bag, frame
-from viewlens.operators import joins
+from tests.builders import at, bag, event, frame, read_tables
+from viewlens.operators import joins, search_order
 from viewlens.operators.components import connected_components
-from viewlens.operators.ranking import with_running_totals
+from viewlens.operators.ranking import with_predecessor, with_running_totals
 
 
 def skewed_rows(count=600):
@@ -33,6 +33,24 @@ def test_a_rank_over_all_rows_has_no_gaps(spark, scattered):
     assert bag(ranked) == bag([(n, 1_000 - n, 1_000) for n in range(1_000)])
 
 
+def test_every_row_finds_its_predecessor_across_block_borders(spark, scattered):
+    rows = sorted(row for row in skewed_rows() if row[0])
+    chained = with_predecessor(frame(spark, "g string, n int, w int", rows[::-1]), ["g", "n"])
+    assert bag(chained) == bag([(*row, before) for row, before in zip(rows, [None, *rows])])
+
+
+def test_moves_are_the_same_when_a_stuck_clock_is_spread_over_tasks(
+    spark, scattered, monkeypatch, awkward_dir
+):
+    stuck = [event("bot", f"word {n}", time=at(0)) for n in range(1_000)]
+    events = frame(spark, "search_log", read_tables(awkward_dir)["search_log"] + stuck)
+    by_slots = search_order.keyword_moves(events)
+    monkeypatch.setattr(search_order, "CROWDED_SLOT", 100)
+    by_ranges = search_order.keyword_moves(events)
+    assert bag(by_ranges) == bag(by_slots)
+    assert max(bag(by_ranges.select(F.spark_partition_id())).values()) < len(stuck) / 2
+
+
 def test_group_figures_reach_every_row_while_a_hot_group_is_split(spark, scattered):
     rows = [row for row in skewed_rows() if row[0]]
     sizes = Counter(group for group, _, _ in rows)
@@ -50,12 +68,14 @@ def test_components_of_long_chains_stars_and_random_graphs(spark, scattered):
     edges += [(2_500, leaf) for leaf in range(2_400, 2_600)] * 2 + [(9_000, 9_000)]
     edges += [(random.randrange(3_000, 3_400), random.randrange(3_000, 3_400)) for _ in range(220)]
     found = connected_components(frame(spark, "a int, b int", [*edges, (1, None)]), "a", "b")
-    assert bag(found) == bag([pair for pair in smallest_connected(edges).items() if pair[0] != pair[1]])
+    smallest = smallest_connected(edges)
+    assert bag(found) == bag([(node, root) for node, root in smallest.items() if node != root])
 
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
     def is_hinted(rows):
-        return "broadcast" in joins.broadcast_if_small(rows)._jdf.queryExecution().logical().toString()
+        plan = joins.broadcast_if_small(rows)._jdf.queryExecution().logical()
+        return "broadcast" in plan.toString()
 
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1_000)
     assert is_hinted(frame(spark, "k string", [("a",), (None,)]))

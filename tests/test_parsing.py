@@ -77,7 +77,7 @@ def damaged_lines(count):
         yield "".join(pieces)
 
 
-def test_lines_are_judged_like_a_strict_json_parser_would(spark):
+def test_lines_get_the_status_that_a_strict_json_parser_gives(spark):
     durations = ["-0", "12.0", "1e2", '"12"', '""', "null", "NaN", "012", "[1]", '{"a":1,"a":2}']
     durations += [str(number) for number in (2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**50)]
     contracts = ["0", "true", '{"b": [1, "é"]}', '"\\u0043 \\\\"', '"a\tb"', '"\\q"']
@@ -93,8 +93,8 @@ def test_lines_are_judged_like_a_strict_json_parser_would(spark):
 
 
 def test_only_files_named_exactly_for_a_real_day_have_a_date(spark):
-    bad = ["20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.json\n", "20220401xjson"]
-    bad += ["00000000.json", "20221301.json", "20220229.json"]
+    bad = ["20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.json\n"]
+    bad += ["20220401xjson", "00000000.json", "20221301.json", "20220229.json"]
     rows = [(0, name, '{"_source":{}}') for name in ["20220401.json", *bad]]
     outcomes = parse_viewing_lines(frame(spark, "content_lines", rows)).select("Date", "status")
     assert bag(outcomes) == {(april(1), "ok"): 1, (None, "bad_name"): len(bad)}
@@ -149,8 +149,8 @@ def test_sheet_lines_follow_rfc_4180(spark):
     for line in ("1,a", "1,a,b,", '1,"a,b', '1,a"b,c', '1, "a",c', '1,"a\\"b",c'):
         expected[line] = ("malformed", None, None, None)
     parsed = label_sheets.parse_label_lines(frame(spark, "label_lines", sheet("s", "", *expected)))
-    fields = {row.line: (row.status, row.entry_no, row.keyword, row.category) for row in parsed.collect()}
-    assert fields == expected
+    rows = parsed.select("line", "status", "entry_no", "keyword", "category").collect()
+    assert {row.line: row[1:] for row in rows} == expected
 
 
 def test_wrong_and_absent_headers_are_reported(spark):

@@ -37,7 +37,9 @@ def test_rows_get_their_period_and_other_years_stay_out(spark):
     )
 
 
-@pytest.mark.parametrize("other", [Period("x", june(14), june(20)), Period("June", july(1), july(2))])
+@pytest.mark.parametrize(
+    "other", [Period("x", june(14), june(20)), Period("June", july(1), july(2))]
+)
 def test_ambiguous_periods_are_refused(spark, other):
     with pytest.raises(ValueError):
         assign_period(frame(spark, "day date", []), "day", [JUNE, other])

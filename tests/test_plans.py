@@ -29,7 +29,7 @@ def plan(spark, name, folder):
         ("viewing_streaks", 1),
         ("viewing_profile", 2),
         ("keyword_popularity_top", 1),
-        ("approx_frequent_keywords", 1),
+        ("approx_frequent_keywords", 2),
     ],
 )
 def test_the_log_is_scanned_once_and_shuffled_only_as_partial_sums(

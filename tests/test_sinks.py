@@ -11,7 +11,8 @@ from viewlens.sinks.database import Database
 from viewlens.sinks.tables import KeyedTable, StoredTable, read_table
 from viewlens.sources.csv_files import read_csv
 
-AWKWARD_TEXT = [None, "", " a ", "a\nb", "a\r\nb", '"', "a\\", '\\"', "x,y", "\\N", "#a", "\U0001f3ac"]
+AWKWARD_TEXT = [None, "", " a ", "a\nb", "a\r\nb", '"', "a\\", '\\"']
+AWKWARD_TEXT += ["x,y", "\\N", "#a", "\U0001f3ac"]
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
@@ -75,7 +76,8 @@ def test_a_load_in_which_a_task_ran_twice_is_repeated(spark, database, monkeypat
 
 def test_a_database_does_not_print_its_secrets():
     # The password is made up for this test.
-    assert "made-up" not in repr(Database("jdbc:x://host?password=made-up", {"password": "made-up"}))
+    database = Database("jdbc:x://host?password=made-up", {"password": "made-up"})
+    assert "made-up" not in repr(database)
 
 
 def days(spark, *rows):
@@ -98,7 +100,8 @@ def test_replacing_partitions_fills_empties_and_keeps(spark, tmp_path):
 def test_failed_loads_leave_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by="Date")
     table.overwrite(days(spark, (1, 1)), {"run": 1})
-    failing = days(spark, (1, 2)).repartition(2).withColumn("n", F.raise_error("broken").cast("int"))
+    error = F.raise_error("broken").cast("int")
+    failing = days(spark, (1, 2)).repartition(2).withColumn("n", error)
     with pytest.raises(PySparkException, match="broken"):
         table.overwrite(failing, {"run": 2})
     with pytest.raises(ValueError, match="outside"):

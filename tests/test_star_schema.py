@@ -21,7 +21,8 @@ def test_members_keep_their_keys_and_newcomers_take_the_next(spark, tmp_path, sc
 
 def test_facts_refer_to_dimensions_and_the_calendar_has_no_gaps(spark, tmp_path):
     records = [view("both", "VOD", 30, 5), view("both", "FIMS", 30, 2), view("0", "VOD", 1, 9)]
-    events = [event("u", "Lake"), event("u", "lake"), event("v", "new"), event(None, "new", june(2))]
+    events = [event("u", "Lake"), event("u", "lake")]
+    events += [event("v", "new"), event(None, "new", june(2))]
     links = [("u", "earlier", None), ("u", "both", at(0)), ("v", "searches only", at(0))]
     star_schema.load_star_schema(
         views_of(frame(spark, "content_log", records)),

@@ -8,12 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, bag, event, land_searches, read_tables, write_lines
+from tests.builders import (
+    arrow_table,
+    at,
+    bag,
+    event,
+    july,
+    land_searches,
+    read_tables,
+    write_lines,
+)
 from tests.comparison import sql_rows
 from viewlens import schemas
 from viewlens.sinks.tables import StoredTable
 from viewlens.sources import tables
-from viewlens.streaming import quits, search, sources, viewing
+from viewlens.streaming import quits, running, search, sources, viewing
 
 
 def rows_of(frame):
@@ -73,7 +82,10 @@ def test_content_ingest(spark, tmp_path, awkward_dir):
     )
     sums = "SELECT Contract, Type, Date, count(*), sum(TotalDuration) FROM line_views GROUP BY ALL"
     assert bag(viewing.daily_table(spark, tmp_path).read()) == bag(sql_rows(sums, awkward_dir))
-    bad = "SELECT file_name, status, line, count(*) FROM line_statuses WHERE status <> 'ok' GROUP BY ALL"
+    bad = """
+        SELECT file_name, status, line, count(*) FROM line_statuses
+        WHERE status <> 'ok' GROUP BY ALL
+    """
     quarantine = viewing.quarantine_table(spark, tmp_path).read()
     totals = quarantine.groupBy("file_name", "status", "line").sum("lines")
     assert bag(totals) == bag(sql_rows(bad, awkward_dir))
@@ -82,19 +94,25 @@ def test_content_ingest(spark, tmp_path, awkward_dir):
 def test_viewing_profile(spark, tmp_path, awkward_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
+
+    def land(number, records):
+        pq.write_table(arrow_table(schemas.CONTENT_LOG, records), landing / f"{number}.parquet")
+
     run_with_a_failure(
         lambda: viewing.start_viewing_profile(sources.viewing_log(spark, landing), tmp_path),
-        lambda n, rows: pq.write_table(arrow_table(schemas.CONTENT_LOG, rows), landing / f"{n}.parquet"),
+        land,
         shuffled_parts(awkward_dir, "content_log"),
         "profile",
     )
     statement = """
         SELECT * EXCLUDE (scope, total_seconds) FROM profiles JOIN (
-            SELECT Contract, list_sort(list(DISTINCT (Date, Type)))[5][1] FROM views GROUP BY Contract
+            SELECT Contract, list_sort(list(DISTINCT (Date, Type)))[5][1]
+            FROM views GROUP BY Contract
         ) USING (Contract)
         WHERE scope = 'all'
     """
-    assert bag(viewing.profile_table(spark, tmp_path).read()) == bag(sql_rows(statement, awkward_dir))
+    profiles = viewing.profile_table(spark, tmp_path).read()
+    assert bag(profiles) == bag(sql_rows(statement, awkward_dir))
 
 
 def test_search_dedup(spark, tmp_path, awkward_dir):
@@ -170,7 +188,7 @@ def test_unrecovered_quits(spark, tmp_path, awkward_dir):
 
 
 def test_a_running_stream_withdraws_a_quit_when_its_enter_comes_late(spark, tmp_path):
-    abandoned = [event("u", "a", action="quit", time=at(0)), event("u", "b", action="quit", time=at(1))]
+    abandoned = [event("u", typed, action="quit", time=at(n)) for n, typed in enumerate("ab")]
     landing = land_searches(tmp_path / "landing", abandoned)
     stream = quits.start_unrecovered_quits(sources.search_log(spark, landing), tmp_path, "1 second")
     try:
@@ -183,3 +201,18 @@ def test_a_running_stream_withdraws_a_quit_when_its_enter_comes_late(spark, tmp_
         assert bag(quits.unrecovered_quits(spark, tmp_path).select("keyword")) == bag([("a",)])
     finally:
         stream.stop()
+
+
+def test_batches_run_adaptively_and_the_session_keeps_its_settings(spark, tmp_path):
+    landing = land_searches(tmp_path / "landing", [event("u", "a"), event("u", "a", july(1))])
+    counts = sources.search_log(spark, landing, files_per_batch=1).groupBy("keyword").count()
+    settings, seen = spark.conf.getAll, []
+
+    def note(batch, _number):
+        seen.append((batch.sparkSession.conf.get("spark.sql.adaptive.enabled"), bag(batch)))
+
+    stream = running.start_batches(counts, note, tmp_path, None)
+    stream.awaitTermination()
+    assert seen == [("true", bag([("a", 1)])), ("true", bag([("a", 2)]))]
+    assert "rocksdb" in stream.lastProgress.json
+    assert spark.conf.getAll == settings

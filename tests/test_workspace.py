@@ -33,7 +33,8 @@ def test_a_local_session_gets_one_temporary_folder():
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(10))
     assert stored.count() == 10
-    assert all(workspace.shared_folder(spark).split(":")[-1] in file for file in stored.inputFiles())
+    folder = workspace.shared_folder(spark).split(":")[-1]
+    assert all(folder in file for file in stored.inputFiles())
 
 
 def test_a_text_file_is_never_replaced(spark, tmp_path):

@@ -105,7 +105,7 @@ def search_trend_by_title(
     """The user trend with every search counted for the title that it most likely means.
 
     Users who type without accents, with typos or with extra words drop out of ``search_trend``.
-    Here their searches count for the title from ``keyword_title_matches``. The columns are the same.
+    Here their searches count for the title from ``keyword_title_matches``, in the same columns.
     """
     events, keyword_map = _log_and_map(spark, data_dir)
     events = search.signed_in(events).where(within("folder_date", periods))

@@ -24,7 +24,8 @@ def _calendar(audience: DataFrame, history: Period) -> DataFrame:
         )
         .where(F.col("first_seen") <= history.last)
         .withColumn("Date", F.explode(days))
-        .select("Type", "Date", F.zeroifnull(F.try_element_at("viewers_on", "Date")).alias("viewers"))
+        .withColumn("viewers", F.zeroifnull(F.try_element_at("viewers_on", "Date")))
+        .select("Type", "Date", "viewers")
     )
 
 

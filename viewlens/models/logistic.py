@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlens.models.artefacts import load_json, save_json
 
-# Task order changes the last bits of a fit. Cut to this many decimals, equal data gives equal scores.
+# Task order changes the last bits of a fit. Cut to this many decimals, it is repeatable.
 _DECIMALS = 5
 
 

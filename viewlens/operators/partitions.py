@@ -1,8 +1,10 @@
 """How widely rows are spread over the cluster."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_TASK_GROUPS = 256
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -17,3 +19,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """
     # Asked for the key itself, Spark may keep an earlier shuffle on it that it has since merged.
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*unique_key))
+
+
+def task_group() -> Column:
+    """One of a few hundred groups that the task reading a row belongs to.
+
+    An aggregate with few keys would merge the summaries of all scanning tasks in a handful of
+    tasks. Grouping by this as well, and then merging once more, shares that work out.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS)).alias("task_group")

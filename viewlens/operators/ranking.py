@@ -1,4 +1,4 @@
-"""Ranks and running totals that never sort a whole group in one task."""
+"""Ranks, running totals and predecessors that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.operators.joins import join_null_safe
+from viewlens.operators.partitions import shuffle_width
 from viewlens.storage.workspace import materialize
 
 
@@ -38,6 +39,34 @@ def leader(weight: str, *columns: str, among: Column | None = None) -> Column:
     return F.min(entry if among is None else F.when(among, entry))
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows along an order into blocks of similar size, numbered in the column ``_block``.
+
+    The blocks are stored because their borders come from a sample, and would differ if they were
+    drawn again.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
+def with_predecessor(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the row just before each row, as the struct ``previous``. ``order`` must leave no ties.
+
+    Each block is sorted by its own task, together with a copy of the previous block's last row.
+    """
+    blocks = _in_blocks(rows, order)
+    last_rows = first_per_group(blocks, ["_block"], [F.desc(name) for name in order])
+    copies = last_rows.withColumn("_block", F.lead("_block").over(Window.orderBy("_block")))
+    in_order = Window.partitionBy("_block").orderBy(*order)
+    return (
+        blocks.withColumn("_is_copy", F.lit(False))
+        .union(copies.dropna(subset=["_block"]).withColumn("_is_copy", F.lit(True)))
+        .repartitionById(shuffle_width(rows.sparkSession), "_block")
+        .withColumn("previous", F.lag(F.struct(*rows.columns)).over(in_order))
+        .where("NOT _is_copy")
+        .select(*rows.columns, "previous")
+    )
+
+
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Column
 ) -> DataFrame:
@@ -45,13 +74,10 @@ def with_running_totals(
 
     A running total of ``lit(1)`` is a rank. ``order`` must leave no ties within a group.
 
-    The rows are cut into blocks of similar size along the order. Each block is summed by its own
-    task and then shifted by the sums of the blocks before it; only those sums, one row per block,
-    meet in one place. The blocks are stored first because their borders come from a sample and
-    would differ if they were drawn again.
+    Each block is summed by its own task and then shifted by the sums of the blocks before it. Only
+    those sums, one row per block, meet in one place.
     """
-    in_ranges = rows.repartitionByRange(*group, *order)
-    blocks = materialize(in_ranges.withColumn("_block", F.spark_partition_id()))
+    blocks = _in_blocks(rows, [*group, *order])
     block_key = [*group, "_block"]
 
     sums = blocks.groupBy(*block_key).agg(*[F.sum(m).alias(name) for name, m in measures.items()])

@@ -157,9 +157,9 @@ def dashboard_star_schema(
 ) -> DataFrame:
     """Load both logs into a star schema for BI tools, and sum it up by week and favourite type.
 
-    The tables are described in ``viewlens.plans.star_schema``. The summary is read from them through
-    all three dimensions. ``most_watch`` is null for searches that belong to no watching contract,
-    and ``labelled_submits`` are those whose keyword has a genre.
+    The tables are described in ``viewlens.plans.star_schema``. The summary is read from them
+    through all three dimensions. ``most_watch`` is null for searches that belong to no watching
+    contract, and ``labelled_submits`` are those whose keyword has a genre.
     """
     folder = output_folder(spark, output, "star_schema")
     star_schema.load_star_schema(*_both_logs(spark, data_dir), folder)

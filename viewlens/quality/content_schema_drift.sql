@@ -13,7 +13,8 @@ typed AS (
         CASE
             WHEN value IS NULL THEN 'null'
             WHEN json_type(value) = 'VARCHAR' THEN 'string'
-            WHEN json_type(value) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN lower(json_type(value))
+            WHEN json_type(value) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN lower(json_type(value))
             WHEN regexp_full_match(value::VARCHAR, '-?[0-9]+') THEN 'integer'
             ELSE 'decimal'
         END AS json_type

@@ -7,7 +7,8 @@ SELECT
     max(Date) AS last_date,
     (
         SELECT min(Type) FROM app_types t
-        WHERE upper(t.AppName) = upper(trim(r.AppName, ' ')) AND strlen(r.AppName) = length(r.AppName)
+        WHERE upper(t.AppName) = upper(trim(r.AppName, ' '))
+            AND strlen(r.AppName) = length(r.AppName)
     ) AS suggested_type
 FROM records r ANTI JOIN app_types USING (AppName)
 WHERE Contract <> '0'

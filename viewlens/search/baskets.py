@@ -27,7 +27,7 @@ def genre_rules(
     baskets = materialize(baskets.select("genres"))
     everyone = baskets.count()
     needed = max(min_users, math.ceil(min_support * everyone))
-    # FP-growth rounds its threshold up; half a user of slack keeps float error from raising it.
+    # FP-growth takes the ceiling of its threshold; half a user of slack absorbs float error.
     support = min(1.0, (needed - 0.5) / max(everyone, 1))
     model = FPGrowth(itemsCol="genres", minSupport=support).fit(baskets)
     frequent = materialize(

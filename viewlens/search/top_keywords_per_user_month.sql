@@ -2,7 +2,8 @@ WITH ranked AS (
     SELECT
         user_id,
         month,
-        row_number() OVER (PARTITION BY user_id, month ORDER BY count(*) DESC, lowered)::INT AS rank,
+        row_number() OVER (PARTITION BY user_id, month ORDER BY count(*) DESC, lowered)::INT
+            AS rank,
         lowered AS keyword,
         count(*) AS submits,
         count(*) / sum(count(*)) OVER (PARTITION BY user_id, month) AS share

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewlens.operators.joins import broadcast_if_small
 from viewlens.operators.ranking import first_per_group
 from viewlens.storage import files
 
@@ -157,7 +158,7 @@ class KeyedTable:
         rows = self._changes.read()
         columns = [name for name in rows.columns if name not in ("change_no", "is_deleted")]
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
         if len(self._changes.folders()) > 1:
             rows = first_per_group(rows, self.key, [F.desc("change_no")])
         return rows.where(~F.col("is_deleted")).select(*columns)

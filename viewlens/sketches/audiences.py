@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.times import month_start, week_start
+from viewlens.operators.partitions import task_group
 from viewlens.operators.search import signed_in
 
 # 2^14 entries give both kinds of sketch a standard error of about 0.8%.
@@ -36,13 +37,22 @@ def viewer_reach(sketches: DataFrame) -> DataFrame:
 
 
 def searcher_sketches(submits: DataFrame) -> DataFrame:
-    """One theta sketch of users, 256 KiB at most, per period and genre. These can be intersected."""
-    sketch = F.theta_sketch_agg(F.xxhash64("user_id"), LOG2_ENTRIES)
-    return signed_in(submits).groupBy("period", "genre").agg(sketch.alias("sketch"))
+    """One theta sketch of users, 256 KiB at most, per period and genre, for intersecting."""
+    return (
+        signed_in(submits)
+        .select("period", "genre", "user_id", task_group())
+        .groupBy("period", "genre", "task_group")
+        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), LOG2_ENTRIES).alias("sketch"))
+        .groupBy("period", "genre")
+        .agg(F.theta_union_agg("sketch", LOG2_ENTRIES).alias("sketch"))
+    )
 
 
 def audience_overlap(sketches: DataFrame, first: str, second: str) -> DataFrame:
-    """The grid of one period's genres by another's, with the users that each cell shares."""
+    """The grid of one period's genres by another's, with the users that each cell shares.
+
+    The grid is the result itself. Its size depends on the list of genres, and not on the log.
+    """
     a, b = first.lower(), second.lower()
     rows, columns = (
         sketches.where(F.col("period") == period).select(

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlens.operators.partitions import task_group
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -30,9 +32,18 @@ def frequent_keywords(submits: DataFrame, share: float = 0.005, slack: float = 0
     """
     counters = math.ceil(3.5 / (slack / 2))
     most_possible = math.ceil(1 / (share - slack))
-    sketched = submits.groupBy("period").agg(
-        F.expr(f"approx_top_k(keyword, {most_possible}, {counters})").alias("top"),
-        F.count("*").alias("period_submits"),
+    parts = (
+        submits.select("period", "keyword", task_group())
+        .groupBy("period", "task_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(keyword, {counters})").alias("sketch"),
+            F.count("*").alias("submits"),
+        )
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    sketched = parts.groupBy("period").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_possible})").alias("top"),
+        F.sum("submits").alias("period_submits"),
     )
     return sketched.select(
         "period", F.inline("top").alias("keyword", "estimate"), "period_submits"

@@ -1,6 +1,6 @@
 """How streams are started."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +9,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from viewlens.storage.files import child
 
 # State without a watermark outgrows the heap, so it lives in RocksDB. Each batch then saves only
-# its changes to the checkpoint.
+# its changes to the checkpoint. A session that has chosen otherwise keeps its choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just while a stream is started."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(
@@ -40,13 +44,24 @@ def start(
     through what has landed, batch by batch, and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+    with _applied(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
 
 
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a stream that gives each batch's new or changed rows, and its number, to ``handle``."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    """Start a stream that gives each batch's new or changed rows, and its number, to ``handle``.
+
+    Spark turns adaptive execution off for a stream with state. What ``handle`` does is ordinary
+    batch work, so it gets the caller's setting back, and with it the splitting of skewed joins.
+    """
+    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+
+    def handle_as_batch(batch: DataFrame, number: int) -> None:
+        with _applied(batch.sparkSession, adaptive):
+            handle(batch, number)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_as_batch)
     return start(rows.sparkSession, writer, folder, interval)

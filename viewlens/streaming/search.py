@@ -1,8 +1,8 @@
 """Streams over search events.
 
-The two leader boards rest on one fact: counts only rise. A keyword that a batch did not touch cannot
-overtake any other, so the new leaders are among the stored leaders and the batch's new totals. No
-other count is read, and a replayed batch arrives at the same board.
+The two leader boards rest on one fact: counts only rise. A keyword that a batch did not touch
+cannot overtake any other, so the new leaders are among the stored leaders and the batch's new
+totals. No other count is read, and a replayed batch arrives at the same board.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -1,4 +1,4 @@
-"""Streams over the folders where deliveries land. ``files_per_batch`` bounds the size of a batch."""
+"""Streams over the folders where deliveries land. ``files_per_batch`` bounds a batch's size."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def viewing_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def viewing_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The (file_name, line) rows of every viewing file that lands in a folder."""
     reader = _reader(spark, files_per_batch).options(**daily.TEXT_OPTIONS)
     return daily.with_file_name(reader.text(str(folder)))
