@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.builders import (
@@ -130,3 +132,20 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, archive, capsys):
     assert "Trending_type" in capsys.readouterr().out
     run("query", "search_trend", *archive, "--output", tmp_path)
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(TRENDS)
+
+
+def test_a_query_takes_other_periods_and_names_its_columns_for_them(spark, tmp_path, archive):
+    periods = "periods=July:20220701-20220714,Spring:20220301-20220630"
+    run("query", "keyword_movers", *archive, "--set", periods, "--output", tmp_path)
+    movers = spark.read.parquet(str(tmp_path / "result"))
+    assert ("zzz", 0, 5) in bag(movers.select("keyword", "submits_july", "submits_spring"))
+    for wrong in ("period=x:20220701-20220714", "periods=20220701"):
+        with pytest.raises(SystemExit, match="no setting|not written as"):
+            run("query", "keyword_movers", *archive, "--set", wrong)
+
+
+def test_the_described_settings_parse_back_to_the_defaults():
+    for query in catalog.queries().values():
+        described = re.findall(r"^--set (.*)", catalog.description(query), re.MULTILINE)
+        defaults = [value for value in query.__defaults__ or () if value is not None]
+        assert list(catalog.parse_settings(query, described).values()) == defaults

@@ -20,7 +20,7 @@ from tests.builders import (
     write_lines,
 )
 from tests.test_search_trend import EVENTS, MAP, RANKING, TRENDS
-from viewlens.periods import SEARCH_PERIODS
+from viewlens.periods import SEARCH_PERIODS, Period
 from viewlens.plans import ingest, jobs, labelling, warehouse
 from viewlens.sinks.tables import StoredTable
 from viewlens.sources.csv_files import read_csv, read_keyword_map
@@ -135,6 +135,21 @@ def test_ingest_files_good_lines_by_day_and_keeps_bad_ones_unchanged(spark, tmp_
     )
 
 
+def test_ingesting_a_day_again_replaces_its_records_and_faults_only(spark, tmp_path):
+    def ingest_day(day, *texts):
+        lines = [(n, f"{april(day):%Y%m%d}.json", text) for n, text in enumerate(texts)]
+        period = Period("day", april(day), april(day))
+        return ingest.ingest_viewing_lines(frame(spark, "content_lines", lines), tmp_path, period)
+
+    ingest_day(1, view_line("c", "VOD", 1), "{cut")
+    ingest_day(2, view_line("c", "VOD", 2), "{cut")
+    assert ingest_day(2, view_line("c", "VOD", 3)).count() == 1
+    records = StoredTable(spark, tmp_path / "records").read()
+    assert bag(records.select("Date", "TotalDuration")) == bag([(april(1), 1), (april(2), 3)])
+    quarantine = StoredTable(spark, tmp_path / "quarantine").read()
+    assert bag(quarantine.select("Date")) == bag([(april(1),)])
+
+
 def test_compaction_files_each_event_once_under_a_believable_day(spark, tmp_path):
     def delivery(event_id, day, time):
         return event(None, "a", june(day), time=time, event_id=event_id)

@@ -1,11 +1,14 @@
 """Every query that runs on the archived tables, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from viewlens.periods import Period, day_name, parse_day
+
 AREAS = ("viewing", "search", "keywords", "quality", "sketches", "models", "plans")
 
 
@@ -23,3 +26,37 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 def summary(query: Callable) -> str:
     """What a query returns, in one line."""
     return inspect.getdoc(query).splitlines()[0]
+
+
+def description(query: Callable) -> str:
+    """What a query returns and by which rules, followed by its settings and their defaults."""
+    settings = [f"--set {name}={_as_text(value)}" for name, value in _defaults(query).items()]
+    return "\n".join([inspect.getdoc(query), "", *settings]).rstrip()
+
+
+def parse_settings(query: Callable, assignments: Iterable[str]) -> dict:
+    """Turn ``name=value`` texts into arguments for a query, each of the type of its default."""
+    defaults, arguments = _defaults(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no setting {name!r}")
+        arguments[name] = _from_text(text, like=defaults[name])
+    return arguments
+
+
+def _defaults(query: Callable) -> dict:
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.default not in (p.empty, None)}
+
+
+def _as_text(value: object) -> str:
+    if isinstance(value, tuple):
+        return ",".join(map(_as_text, value))
+    return day_name(value) if isinstance(value, date) else str(value)
+
+
+def _from_text(text: str, like: object) -> object:
+    if isinstance(like, tuple):
+        return tuple(_from_text(part, like[0]) for part in text.split(","))
+    return {Period: Period.from_text, date: parse_day, int: int}[type(like)](text)

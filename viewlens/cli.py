@@ -1,6 +1,5 @@
 """Run the jobs, streams and reports over a TV service's viewing and search logs."""
 
-import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -37,6 +36,12 @@ _OPTIONS = {
     "--run-id": {"help": "name of the run; repeat it to continue after a stop"},
     "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
     "--files-per-batch": {"help": "most files to take in one batch", "type": int},
+    "--set": {
+        "help": "another period, day or number for the query; see 'describe'",
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+    },
     "--show": {"help": "print the schema and this many rows", "type": int, "metavar": "ROWS"},
 }
 
@@ -60,13 +65,14 @@ _COMMANDS = {
     commands.ingest_viewing_files: ("--input --days --output", "--skip-missing-days --show"),
     commands.compact_search_log: ("--input --output", "--show"),
     commands.stream: ("--input --output", "--map --interval --files-per-batch"),
-    commands.query: ("--data", "--output --show"),
+    commands.query: ("--data", "--output --set --show"),
     commands.export_table: ("--stored", f"--output --files --jdbc-url {_LOADING}"),
     commands.superseded_folders: ("--stored", ""),
 }
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands and their options."""
     parser = ArgumentParser(prog="viewlens", description=__doc__)
     parsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, (required, optional) in _COMMANDS.items():
@@ -88,13 +94,14 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one given to the process."""
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         for name, function in catalog.queries().items():
             print(f"{name}: {catalog.summary(function)}")
         return
     if args.command == "describe":
-        print(inspect.getdoc(catalog.queries()[args.name]))
+        print(catalog.description(catalog.queries()[args.name]))
         return
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

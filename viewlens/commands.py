@@ -148,10 +148,10 @@ def upsert_map(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def ingest_viewing_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Daily JSON viewing files to a typed table, with bad lines in a quarantine."""
+    """Load a range of daily JSON viewing files into a typed table and a quarantine."""
     period = Period.parse("requested", *args.days)
     lines = read_viewing_lines(spark, args.input, [period], args.skip_missing_days)
-    return ingest.ingest_viewing_lines(lines, args.output)
+    return ingest.ingest_viewing_lines(lines, args.output, period)
 
 
 def compact_search_log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,8 +173,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on the archive. With --output, its rows go to <output>/result."""
     run = catalog.queries()[args.name]
-    stores_tables = "output" in inspect.signature(run).parameters
-    rows = run(spark, args.data, output=args.output) if stores_tables else run(spark, args.data)
+    try:
+        settings = catalog.parse_settings(run, args.set)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    if "output" in inspect.signature(run).parameters:
+        settings["output"] = args.output
+    rows = run(spark, args.data, **settings)
     if not args.output:
         return rows
     rows.write.mode("overwrite").parquet(child(args.output, "result"))

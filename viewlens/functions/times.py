@@ -16,14 +16,17 @@ def time_slot(time: Column, seconds: int) -> Column:
 
 
 def utc_date(time: Column) -> Column:
+    """The calendar day of a time in UTC."""
     return F.date_from_unix_date(time_slot(time, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(time: Column) -> Column:
+    """The start of the UTC hour that holds a time."""
     return F.timestamp_seconds(time_slot(time, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
+    """The exact microseconds from one time to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

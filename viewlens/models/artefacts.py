@@ -16,6 +16,7 @@ def save_json(spark: SparkSession, folder: str, name: str, content: dict) -> Non
 
 
 def load_json(spark: SparkSession, folder: str, name: str) -> dict:
+    """Read ``<folder>/<name>.json``."""
     return json.loads(files.read_text(spark, files.child(folder, f"{name}.json")))
 
 

@@ -45,6 +45,7 @@ def train(active_days: DataFrame, cutoff: date) -> LogisticModel:
 
 
 def predict(model: LogisticModel, active_days: DataFrame, cutoff: date) -> DataFrame:
+    """Each contract's chance of lapsing after ``cutoff``, beside whether it did."""
     chance = model.probability().alias("lapse_probability")
     return examples(active_days, cutoff).select("Contract", "lapsed", chance)
 

@@ -18,6 +18,8 @@ _DECIMALS = 5
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """An intercept, and a weight for each feature column."""
+
     intercept: float
     weights: dict[str, float]
 
@@ -39,11 +41,14 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
+        """Read a model that ``save`` wrote."""
         return cls(**load_json(spark, folder, "model"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to ``<folder>/model.json``."""
         save_json(spark, folder, "model", asdict(self))
 
     def probability(self) -> Column:
+        """The chance of the outcome, for rows that have the feature columns."""
         margin = self.intercept + sum(F.col(name) * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-margin))

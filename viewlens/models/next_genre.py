@@ -57,6 +57,7 @@ def candidates(events: DataFrame, keyword_map: DataFrame, periods: Sequence[Peri
 
 
 def train(rows: DataFrame) -> LogisticModel:
+    """Learn which candidates become the top genre, from the users that are not held out."""
     return LogisticModel.fit(rows.where(~is_held_out()), FEATURES, "becomes_top")
 
 

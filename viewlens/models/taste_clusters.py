@@ -35,10 +35,12 @@ class Centres:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Centres:
+        """Read centres that ``save`` wrote."""
         saved = load_json(spark, folder, "centres")
         return cls({int(number): [mix[name] for name in SHARES] for number, mix in saved.items()})
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the centres to ``<folder>/centres.json``, with each share under its type."""
         named = {number: dict(zip(SHARES, mix)) for number, mix in self.mixes.items()}
         save_json(spark, folder, "centres", named)
 

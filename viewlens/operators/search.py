@@ -20,26 +20,32 @@ QUIT = "quit"
 
 
 def is_action(action: str) -> Column:
+    """Whether an event's action is exactly this one; 'Enter' and 'enter ' are not 'enter'."""
     return F.col("category") == action
 
 
 def is_submit() -> Column:
+    """Whether an event is a submit. An empty keyword counts, a missing one does not."""
     return is_action(ENTER) & F.col("keyword").isNotNull()
 
 
 def search_submits(events: DataFrame) -> DataFrame:
+    """The submits among the events, repeated deliveries included."""
     return events.where(is_submit())
 
 
 def signed_in(events: DataFrame) -> DataFrame:
+    """The events that have a user. An empty id is a user like any other."""
     return events.where(F.col("user_id").isNotNull())
 
 
 def lower_keywords(rows: DataFrame) -> DataFrame:
+    """Lower-case keywords by Unicode rules, leaving spaces and accents as they are."""
     return rows.withColumn("keyword", F.lower("keyword"))
 
 
 def fold_keywords(rows: DataFrame) -> DataFrame:
+    """Bring keywords into the form in which those that look alike are equal."""
     return rows.withColumn("keyword", fold(F.col("keyword")))
 
 
@@ -67,6 +73,7 @@ def popularity(events: DataFrame) -> DataFrame:
 
 
 def popularity_order() -> list[Column]:
+    """The order of the ranking: the most frequent first, with every tie settled."""
     return [F.desc("count"), F.asc_nulls_last("keyword"), F.asc_nulls_last("category")]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -41,7 +42,19 @@ class Period:
         """The period between two ``yyyymmdd`` days."""
         return cls(name, parse_day(first), parse_day(last))
 
+    @classmethod
+    def from_text(cls, text: str) -> Period:
+        """The period written as ``name:yyyymmdd-yyyymmdd``, which is also how it prints."""
+        parts = re.fullmatch(r"(\w+):(\d{8})-(\d{8})", text)
+        if not parts:
+            raise ValueError(f"{text!r} is not written as name:yyyymmdd-yyyymmdd")
+        return cls.parse(*parts.groups())
+
+    def __str__(self) -> str:
+        return f"{self.name}:{day_name(self.first)}-{day_name(self.last)}"
+
     def days(self) -> list[date]:
+        """The period's days in ascending order."""
         length = (self.last - self.first).days + 1
         return [self.first + timedelta(days=offset) for offset in range(length)]
 

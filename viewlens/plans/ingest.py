@@ -5,25 +5,35 @@ from pyspark.sql import functions as F
 
 from viewlens.operators.search_deliveries import distinct_events
 from viewlens.operators.viewing_lines import is_ok, parse_viewing_lines
-from viewlens.sinks.tables import store
+from viewlens.periods import Period
+from viewlens.sinks.tables import StoredTable, store
 from viewlens.sources.daily import read_search_log, union_days
 from viewlens.storage.files import child
 from viewlens.storage.workspace import materialize
 
 
-def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store good lines as typed ``records`` by day, and all others unchanged in ``quarantine``.
+def _store_by_day(rows: DataFrame, path: str, period: Period | None) -> DataFrame:
+    """Replace the period's days of a table, or all of it, and return the new rows as stored."""
+    if period is None:
+        return store(rows, path, partition_by="Date")
+    table = StoredTable(rows.sparkSession, path, partition_by="Date")
+    table.replace_partitions(rows, period.days())
+    return table.read(period.days())
 
-    Returns every line as read back from the two tables, without its text. The run fails if they do
-    not add up to the input.
+
+def ingest_viewing_lines(lines: DataFrame, folder: str, period: Period | None = None) -> DataFrame:
+    """Store good lines as typed ``records``, and all others unchanged in ``quarantine``, by day.
+
+    If the lines are those of one ``period``, only its days are replaced. Returns every line as read
+    back from the two tables, without its text. The run fails if they do not add up to the input.
     """
     parsed = materialize(
         parse_viewing_lines(lines).withColumn("line", F.when(~is_ok(), F.col("line")))
     )
     good = parsed.where(is_ok()).drop("line", "file_name")
-    records = store(good, child(folder, "records"), partition_by="Date")
+    records = _store_by_day(good, child(folder, "records"), period)
     bad = parsed.where(~is_ok()).select(*lines.columns, "Date", "status")
-    quarantine = store(bad, child(folder, "quarantine"))
+    quarantine = _store_by_day(bad, child(folder, "quarantine"), period)
 
     stored = union_days(records, quarantine.drop("line", "file_name"))
     if (kept := stored.count()) != (delivered := lines.count()):

@@ -47,6 +47,7 @@ class StoredTable:
         self._versions = files.child(path, "versions")
 
     def exists(self) -> bool:
+        """Whether any load has been published."""
         return bool(self._version_names())
 
     def notes(self) -> dict:
@@ -147,6 +148,7 @@ class KeyedTable:
         self._changes = StoredTable(spark, path, partition_by="change_no", rebalance=False)
 
     def exists(self) -> bool:
+        """Whether any load has been published."""
         return self._changes.exists()
 
     def notes(self) -> dict:

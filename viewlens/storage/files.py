@@ -16,6 +16,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
@@ -29,6 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
 
@@ -44,6 +46,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:

@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session has no separate executors, so that all tasks see the same disk."""
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
 

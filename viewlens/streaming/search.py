@@ -28,10 +28,12 @@ def unique_submits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def board_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The board that ``start_hourly_top_keywords`` keeps."""
     return KeyedTable(spark, child(folder, "board"), ["hour_start", "rank"])
 
 
 def trend_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The monthly trends that ``start_search_trend`` keeps."""
     return KeyedTable(spark, child(folder, "trend"), ["user_id", "month"])
 
 

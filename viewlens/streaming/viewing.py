@@ -15,14 +15,17 @@ DAILY_KEY = ("Contract", "Type", "Date")
 
 
 def daily_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The sums per contract, type and day that ``start_content_ingest`` keeps."""
     return StoredTable(spark, child(folder, "daily"), partition_by="Date")
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The bad lines that ``start_content_ingest`` has set aside, by batch."""
     return StoredTable(spark, child(folder, "quarantine"), partition_by="batch", rebalance=False)
 
 
 def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The profiles that ``start_viewing_profile`` keeps."""
     return KeyedTable(spark, child(folder, "profile"), ["Contract"])
 
 
