@@ -22,7 +22,7 @@ from tests.builders import (
 from tests.test_search_trend import EVENTS, MAP, RANKING, TRENDS
 from viewlens.periods import SEARCH_PERIODS, Period
 from viewlens.plans import ingest, jobs, labelling, warehouse
-from viewlens.sinks.tables import StoredTable
+from viewlens.sinks.tables import StoredTable, read_table
 from viewlens.sources.csv_files import read_csv, read_keyword_map
 from viewlens.sources.daily import MissingDaysError
 
@@ -107,10 +107,20 @@ def test_labelling_pauses_after_the_export_and_resumes_without_repeating_it(spar
     assert bag(trends) == bag([*TRENDS[:2], relabelled])
     assert sorted((tmp_path / "to_label").iterdir()) == export
     assert ("zzz", "Romantic") in bag(StoredTable(spark, tmp_path / "updated_map").read())
+    exported_map = read_keyword_map(spark, tmp_path / "keyword_map_csv")
+    assert bag(exported_map.drop("entry_no")) == bag(read_table(spark, tmp_path / "updated_map"))
     rejected = StoredTable(spark, tmp_path / "rejected_lines").read()
     assert bag(rejected.select("status", "line")) == bag([("malformed", "3,oops")])
 
 
+def test_labelling_does_not_resume_on_an_export_of_other_periods(spark, tmp_path):
+    events, keyword_map = frame(spark, "search_log", EVENTS), frame(spark, "keyword_category", MAP)
+    labelling.run_labelling(events, keyword_map, tmp_path)
+    others = SEARCH_PERIODS[0], Period("later", june(15), june(30))
+    with pytest.raises(ValueError, match="another folder"):
+        labelling.run_labelling(events, keyword_map, tmp_path, periods=others)
+
+
 def test_merging_sheets_again_changes_no_genre(spark, tmp_path):
     keyword_map = frame(spark, "keyword_category", entries(("A,  b", "Quiz "), ("c", "Quiz")))
     lines = frame(spark, "label_lines", sheet("s", "", '1,"a, B",Drama', "2,d,Drama", "3, ,Drama"))

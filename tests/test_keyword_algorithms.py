@@ -136,6 +136,15 @@ def test_typo_clusters_follow_chains_of_single_edits(spark, keyword_dir):
     assert bag(queries.keyword_typo_clusters(spark, keyword_dir)) == bag(expected)
 
 
+def test_pasted_pages_are_clustered_by_their_whole_text(spark, tmp_path):
+    page = "".join(Random(9).choices("abcdé", k=10_000))
+    typed = [page, page, page[:-1], page[:5_000] + "x" + page[5_001:], page + "xy", "ab" * 50_000]
+    folder = write_tables(tmp_path, search_log=[event("u", keyword) for keyword in typed])
+    rows = queries.keyword_typo_clusters(spark, folder).collect()
+    heads = {typed.index(row.keyword): typed.index(row.head_keyword) for row in rows}
+    assert heads == {0: 0, 2: 0, 3: 0, 4: 4, 5: 5}
+
+
 def test_genres_spread_wave_by_wave(spark, keyword_dir):
     moves = sql_rows("SELECT from_keyword, to_keyword FROM keyword_moves", keyword_dir)
     genres = dict(sql_rows("SELECT * FROM genres WHERE genre IS NOT NULL", keyword_dir))

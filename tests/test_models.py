@@ -68,6 +68,14 @@ def test_every_cluster_is_used_if_there_are_enough_different_mixes(spark, tmp_pa
     assert len({(int(row.Contract[1:]) % mixes, row.cluster) for row in members}) == mixes
 
 
+def test_a_crowd_with_one_mix_forms_one_cluster_at_exactly_that_mix(spark):
+    mix = [0.1, 0.2, 0.3, 0.15, 0.25]
+    contracts = spark.range(0, 1_000_000, 1, 1).toDF("Contract")
+    mixes = contracts.withColumns(dict(zip(taste_clusters.SHARES, map(F.lit, mix))))
+    _, centres = taste_clusters.fit_clusters(mixes)
+    assert centres.mixes == {2: mix}
+
+
 def test_the_lapse_model_ranks_well_and_is_calibrated(spark, sample_dir, tmp_path):
     predictions = queries.viewer_lapse_model(spark, sample_dir, str(tmp_path))
     rows = predictions.collect()

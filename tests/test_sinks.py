@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,17 @@ def test_superseded_folders_hold_exactly_the_files_no_longer_read(spark, tmp_pat
     assert files_in(*table.superseded_folders()) == files_in(tmp_path) - in_use
 
 
+def test_the_newest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path)
+    table.overwrite(spark.range(1))
+    version = json.loads((tmp_path / "versions" / "00000001.json").read_text())
+    monkeypatch.delattr("viewlens.storage.files.list_names")
+    for number in range(2, 70):
+        text = json.dumps(version | {"notes": {"number": number}})
+        (tmp_path / "versions" / f"{number:08d}.json").write_text(text)
+        assert table.notes() == {"number": number}
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()

@@ -1,5 +1,6 @@
 """Streams get the awkward rows in random order, fail after storing a batch, and are restarted."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
@@ -216,3 +217,17 @@ def test_batches_run_adaptively_and_the_session_keeps_its_settings(spark, tmp_pa
     assert seen == [("true", bag([("a", 1)])), ("true", bag([("a", 2)]))]
     assert "rocksdb" in stream.lastProgress.json
     assert spark.conf.getAll == settings
+
+
+def test_a_late_file_counts_even_if_it_was_written_long_ago(spark, tmp_path):
+    def take_in():
+        search.start_hourly_top_keywords(events, tmp_path).awaitTermination()
+
+    landing = tmp_path / "landing"
+    events = sources.search_log(spark, land_searches(landing, [event("u", "a", time=at(0))]))
+    take_in()
+    land_searches(landing, [event("u", "a", july(1), time=at(1))])
+    for file in (landing / "20220701").iterdir():
+        os.utime(file, (at(0).timestamp(),) * 2)
+    take_in()
+    assert search.board_table(spark, tmp_path).read().first().submits == 2

@@ -1,6 +1,6 @@
 """Group the many spellings of one title, so that it has to be labelled only once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import plain_form
@@ -35,15 +35,16 @@ def _may_have_neighbours(keywords: DataFrame) -> DataFrame:
     """Leave out the long keywords that provably lie more than one edit from all others.
 
     One edit leaves the first or the last half of a text intact. Checking that first spares pasted
-    paragraphs their stems, whose total size is quadratic in their length.
+    paragraphs their stems, which take time that is quadratic in their length.
     """
     length = F.length("keyword")
     half = (F.col("shorter") / 2).cast("int")
+    ends = F.array(F.left("keyword", half), F.right("keyword", half))
     halves = (
         keywords.where(length >= _LONG_KEYWORD)
         .withColumn("shorter", F.explode(F.array(length, length - 1)))
-        .withColumn("half", F.explode(F.array(F.left("keyword", half), F.right("keyword", half))))
-        .select("keyword", F.xxhash64("shorter", "half").alias("half"))
+        .select("keyword", "shorter", F.posexplode(ends).alias("side", "half"))
+        .select("keyword", F.xxhash64("shorter", "side", "half").alias("half"))
     )
     shared = halves.groupBy("half").count().where("count > 1")
     return (
@@ -55,8 +56,14 @@ def _may_have_neighbours(keywords: DataFrame) -> DataFrame:
     )
 
 
+def _handle(text: Column) -> Column:
+    """A short stand-in for a text: itself, or if it is long, a digest that no short text equals."""
+    digest = F.concat(F.lit("#"), F.sha2(text, 256))
+    return F.when(F.octet_length(text) <= _LONG_KEYWORD, text).otherwise(digest)
+
+
 def one_edit_links(keywords: DataFrame) -> DataFrame:
-    """(keyword, neighbour) links that connect all distinct folded keywords one edit apart.
+    """(node, neighbour) links that connect the handles of all keywords one edit apart.
 
     A keyword's stems are the keyword itself and what is left when one character is dropped. Two
     keywords are one edit apart exactly if they yield the same stem by dropping the same position,
@@ -67,16 +74,18 @@ def one_edit_links(keywords: DataFrame) -> DataFrame:
     stem = F.when(dropped == 0, keyword).otherwise(F.overlay(keyword, F.lit(""), dropped, 1))
     stems = (
         spread(_may_have_neighbours(keywords.select("keyword")), "keyword")
+        .withColumn("node", _handle(keyword))
         .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length(keyword))))
         .withColumn("stem", stem)
+        .select("node", "dropped", _handle(F.col("stem")).alias("stem"))
     )
-    in_order = Window.partitionBy(F.xxhash64("stem"), "stem").orderBy(dropped, keyword)
+    in_order = Window.partitionBy(F.xxhash64("stem"), "stem").orderBy(dropped, "node")
     stem_is_keyword = F.first(dropped).over(in_order) == 0
     same_position = F.lag(dropped).over(in_order) == dropped
     neighbour = F.when(stem_is_keyword, F.col("stem")).when(
-        same_position, F.lag(keyword).over(in_order)
+        same_position, F.lag("node").over(in_order)
     )
-    return stems.select(keyword, neighbour.alias("neighbour")).where("keyword <> neighbour")
+    return stems.select("node", neighbour.alias("neighbour")).where("node <> neighbour")
 
 
 def typo_clusters(events: DataFrame, min_length: int = 8) -> DataFrame:
@@ -84,9 +93,10 @@ def typo_clusters(events: DataFrame, min_length: int = 8) -> DataFrame:
     counts = materialize(
         search.folded_keyword_counts(events).where(F.length("keyword") >= min_length)
     )
-    components = connected_components(one_edit_links(counts), "keyword", "neighbour")
+    components = connected_components(one_edit_links(counts), "node", "neighbour")
+    nodes = counts.withColumn("node", _handle(F.col("keyword")))
     return with_group_figures(
-        with_component(counts, "keyword", components, "cluster"),
+        with_component(nodes, "node", components, "cluster"),
         "cluster",
         "keyword",
         head=(F.min, F.struct(-F.col("submits"), "keyword")),

@@ -17,8 +17,6 @@ from viewlens.operators.viewing import type_totals
 
 SHARES = [TYPE_COLUMNS[kind] for kind in CONTENT_TYPES]
 CLUSTERS = range(len(SHARES))
-# Squared distances below this are the error of averaging equal mixes.
-_NEGLIGIBLE = 1e-24
 
 
 def taste_mixes(views: DataFrame) -> DataFrame:
@@ -57,13 +55,18 @@ class Centres:
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _mean(share: str) -> Column:
+    """Aggregate: the mean, kept within the values so that equal ones give exactly their value."""
+    return F.least(F.greatest(F.avg(share), F.min(share)), F.max(share))
+
+
 def _means(mixes: DataFrame, cluster: Column, earlier: Column) -> tuple[Centres, float]:
     """The mean mix of each cluster, and the share of contracts that ``earlier`` put elsewhere."""
     cells = (
         mixes.withColumn("cluster", cluster)
         .groupBy("cluster")
         .agg(
-            F.array(*[F.avg(name) for name in SHARES]).alias("mix"),
+            F.array(*map(_mean, SHARES)).alias("mix"),
             F.count("*").alias("members"),
             F.count_if(F.col("cluster") != earlier).alias("moved"),
         )
@@ -79,7 +82,7 @@ def _refilled(mixes: DataFrame, centres: Centres) -> Centres:
     if not empty:
         return centres
     gaps = mixes.select(F.array_min(centres.distances()).alias("gap"), *SHARES)
-    farthest = gaps.where(F.col("gap") > _NEGLIGIBLE).orderBy(F.desc("gap"), *SHARES).first()
+    farthest = gaps.where(F.col("gap") > 0).orderBy(F.desc("gap"), *SHARES).first()
     return Centres(centres.mixes | {empty[0]: list(farthest[1:])}) if farthest else centres
 
 

@@ -44,6 +44,13 @@ def clean_map(keyword_map: DataFrame) -> DataFrame:
     return search.keyword_genres(entries).withColumnRenamed("genre", "category")
 
 
+def _export_map(entries: DataFrame, folder: str) -> None:
+    """Write a map to ``<folder>/keyword_map_csv`` in the form that the trend job reads."""
+    numbered = with_running_totals(entries, [], ["keyword"], No=F.lit(1))
+    path = files.child(folder, "keyword_map_csv")
+    write_csv(numbered.select(*label_sheets.HEADER), path, order=["No"], mode="overwrite")
+
+
 def upsert_sheets(keyword_map: DataFrame, sheets: DataFrame, folder: str) -> DataFrame:
     """Merge sheets into the clean map in ``<folder>/keyword_map``, and tell what each entry was.
 
@@ -60,8 +67,7 @@ def upsert_sheets(keyword_map: DataFrame, sheets: DataFrame, folder: str) -> Dat
     table.merge(label_sheets.latest_labels(labels))
 
     after = table.read()
-    numbered = with_running_totals(after, [], ["keyword"], No=F.lit(1)).select(*label_sheets.HEADER)
-    write_csv(numbered, files.child(folder, "keyword_map_csv"), order=["No"], mode="overwrite")
+    _export_map(after, folder)
 
     change = (
         F.when(F.col("previous_category").isNull(), "inserted")
@@ -71,6 +77,19 @@ def upsert_sheets(keyword_map: DataFrame, sheets: DataFrame, folder: str) -> Dat
     return after.join(before, "keyword", "left").withColumn("change", change)
 
 
+def _export_ranking_once(events: DataFrame, folder: str, periods: Sequence[Period]) -> None:
+    """Write the ranking for the labellers, unless a finished export of these periods is there."""
+    spark, receipt = events.sparkSession, files.child(folder, "to_label.done")
+    days = ", ".join(f"{period.first} to {period.last}" for period in periods)
+    if not files.exists(spark, receipt):
+        ranking = search.popularity(events.where(within("folder_date", periods)))
+        path = files.child(folder, "to_label")
+        write_csv(ranking, path, order=search.popularity_order(), mode="overwrite")
+        files.create_text(spark, receipt, days)
+    elif (exported := files.read_text(spark, receipt)) != days:
+        raise ValueError(f"{folder} holds the export of {exported}; use another folder for {days}")
+
+
 def run_labelling(
     events: DataFrame,
     keyword_map: DataFrame,
@@ -82,15 +101,9 @@ def run_labelling(
 
     Without ``sheets``, the popularity ranking is exported to ``<folder>/to_label`` and the run ends
     there. Called again on the same folder with the returned sheets, it leaves that export alone,
-    stores the map with the labels exactly as typed, and publishes and returns the trend.
+    stores and exports the map with the labels exactly as typed, and publishes the trend.
     """
-    spark = events.sparkSession
-    exported = files.child(folder, "to_label.done")
-    if not files.exists(spark, exported):
-        ranking = search.popularity(events.where(within("folder_date", periods)))
-        path = files.child(folder, "to_label")
-        write_csv(ranking, path, order=search.popularity_order(), mode="overwrite")
-        files.create_text(spark, exported, ", ".join(f"{p.first} to {p.last}" for p in periods))
+    _export_ranking_once(events, folder, periods)
     if sheets is None:
         return None
 
@@ -98,5 +111,6 @@ def run_labelling(
     entries = search.keyword_genres(keyword_map).join(labels, "keyword", "full")
     updated = entries.select("keyword", F.coalesce("category", "genre").alias("category"))
     stored_map = store(updated, files.child(folder, "updated_map"))
+    _export_map(stored_map, folder)
     trends = search.user_trends(events, stored_map, periods)
     return store(trends, files.child(folder, "search_trend"))

@@ -13,6 +13,7 @@ time. Nothing is ever deleted; ``superseded_folders`` tells a retention policy w
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
@@ -44,11 +45,10 @@ class StoredTable:
         self.partition_by = partition_by
         self.rebalance = rebalance
         self._data = files.child(path, "data")
-        self._versions = files.child(path, "versions")
 
     def exists(self) -> bool:
         """Whether any load has been published."""
-        return bool(self._version_names())
+        return files.exists(self.spark, self._version_file(1))
 
     def notes(self) -> dict:
         """What the writers recorded along with the data."""
@@ -112,19 +112,27 @@ class StoredTable:
             if name.startswith(prefix)
         }
 
-    def _version_names(self) -> list[str]:
-        return [n for n in files.list_names(self.spark, self._versions) if n.endswith(".json")]
+    def _version_file(self, number: int) -> str:
+        return files.child(self.path, "versions", f"{number:08d}.json")
+
+    def _last_version(self) -> int:
+        """The current version's number, or 0. A stream makes too many versions to list them."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def _current(self) -> dict:
-        names = self._version_names()
-        if not names:
-            return {}
-        return json.loads(files.read_text(self.spark, files.child(self._versions, names[-1])))
+        number = self._last_version()
+        return json.loads(files.read_text(self.spark, self._version_file(number))) if number else {}
 
     def _commit(self, schema: StructType, folders: dict[str, str], notes: dict) -> None:
-        last = max((int(name.removesuffix(".json")) for name in self._version_names()), default=0)
         version = {"schema": schema.toNullable().jsonValue(), "folders": folders, "notes": notes}
-        path = files.child(self._versions, f"{last + 1:08d}.json")
+        path = self._version_file(self._last_version() + 1)
         files.create_text(self.spark, path, json.dumps(version))
 
 

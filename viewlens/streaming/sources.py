@@ -7,9 +7,13 @@ from pyspark.sql.streaming import DataStreamReader
 from viewlens import schemas
 from viewlens.sources import daily
 
+# By default Spark ignores a file that was written over a week before the newest one it has seen.
+# A late delivery that keeps its modification time would be lost that way.
+_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(**_OPTIONS)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
