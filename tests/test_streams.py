@@ -21,7 +21,7 @@ from tests.builders import (
 )
 from tests.comparison import sql_rows
 from viewlens import schemas
-from viewlens.sinks.tables import StoredTable
+from viewlens.sinks.tables import StoredTable, read_table
 from viewlens.sources import tables
 from viewlens.streaming import quits, running, search, sources, viewing
 
@@ -231,3 +231,18 @@ def test_a_late_file_counts_even_if_it_was_written_long_ago(spark, tmp_path):
         os.utime(file, (at(0).timestamp(),) * 2)
     take_in()
     assert search.board_table(spark, tmp_path).read().first().submits == 2
+
+
+def test_a_table_can_be_read_before_the_first_file_and_keeps_its_columns(spark, tmp_path):
+    def board():
+        search.start_hourly_top_keywords(events, tmp_path).awaitTermination()
+        return read_table(spark, tmp_path / "board")
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    events = sources.search_log(spark, landing)
+    before = board()
+    land_searches(landing, [event("u", "a", time=at(0))])
+    after = board()
+    assert (before.count(), after.count()) == (0, 1)
+    assert before.schema == after.schema

@@ -50,6 +50,12 @@ class StoredTable:
         """Whether any load has been published."""
         return files.exists(self.spark, self._version_file(1))
 
+    def create_if_absent(self, columns: str, notes: Mapping | None = None) -> None:
+        """Publish an empty table with these columns, written as DDL, unless there is a table."""
+        if not self.exists():
+            files.make_folder(self.spark, self._data)
+            self._commit(StructType.fromDDL(columns), {}, dict(notes or {}))
+
     def notes(self) -> dict:
         """What the writers recorded along with the data."""
         return self._current().get("notes", {})
@@ -159,6 +165,11 @@ class KeyedTable:
         """Whether any load has been published."""
         return self._changes.exists()
 
+    def create_if_absent(self, columns: str) -> None:
+        """Publish an empty table with these columns, written as DDL, unless there is a table."""
+        stored_columns = f"{columns}, is_deleted boolean, change_no int"
+        self._changes.create_if_absent(stored_columns, self._with_key(None))
+
     def notes(self) -> dict:
         """What the writers recorded along with the data, and under 'key' the key columns."""
         return self._changes.notes()

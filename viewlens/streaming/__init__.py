@@ -1,6 +1,7 @@
 """Streams that keep stored tables current while files land.
 
 Every ``start_*`` function takes a streaming DataFrame and an output folder, which holds both the
-stream's checkpoint and its tables. Started again on the same folder, a stream resumes where it
-stopped, and no row is lost or doubled. Rows count however late they come, so there is no watermark.
+stream's checkpoint and its tables. The tables can be read from the start, before any file has
+landed. Started again on the same folder, a stream resumes where it stopped, and no row is lost or
+doubled. Rows count however late they come, so there is no watermark.
 """

@@ -19,6 +19,7 @@ from viewlens.streaming.running import start_batches
 GRACE_SECONDS = 300
 QUIT_COLUMNS = ["event_id", "user_id", "event_time", "keyword"]
 _SLOT_KEY = ["user_id", "slot"]
+_SCHEMA = "event_id long, user_id string, event_time timestamp, keyword string, slot long"
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -52,13 +53,12 @@ def _changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
     time = F.col("event_time")
     slots = batch.where(time.isNull()).select(*_SLOT_KEY, "last_enter", "next_enter")
     quits = batch.where(time.isNotNull()).select(*table.key, F.lit(False).alias("is_stored"))
-    if table.exists():
-        stored = table.read(matching=slots.select(*_SLOT_KEY))
-        quits = quits.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    stored = table.read(matching=slots.select(*_SLOT_KEY)).withColumn("is_stored", F.lit(True))
     wait = micros_between(time, F.col("next_enter"))
     followed = (F.col("last_enter") >= time) | (wait <= GRACE_SECONDS * MICROS_PER_SECOND)
     return (
         quits.distinct()
+        .unionByName(stored)
         .join(slots, _SLOT_KEY)
         .where(F.col("is_stored") == followed.eqNullSafe(True))
         .select(*table.key, F.col("is_stored").alias("is_deleted"))
@@ -79,4 +79,5 @@ def start_unrecovered_quits(
         with cached(batch):
             table.merge(_changes(batch, table))
 
+    _table(events.sparkSession, folder).create_if_absent(_SCHEMA)
     return start_batches(_quits_and_slots(events), update, folder, interval)

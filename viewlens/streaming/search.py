@@ -20,6 +20,11 @@ from viewlens.storage.workspace import cached
 from viewlens.streaming.running import start, start_batches
 
 _SUBMIT_SCHEMA = "event_id long, event_time timestamp, user_id string, keyword string, genre string"
+_BOARD_SCHEMA = "hour_start timestamp, rank int, keyword string, submits long"
+_TREND_SCHEMA = (
+    "user_id string, month date, most_search string, genre string, submits long, "
+    "Trending_type string"
+)
 
 
 def unique_submits(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,14 +70,14 @@ def start_hourly_top_keywords(
 
     def update(totals: DataFrame, _batch: int) -> None:
         board = board_table(totals.sparkSession, folder)
-        with cached(totals) as contenders:
-            if board.exists():
-                leaders = board.read(matching=totals.select("hour_start").distinct()).drop("rank")
-                both = totals.unionByName(leaders).groupBy("hour_start", "keyword")
-                contenders = both.agg(F.max("submits").alias("submits"))
+        with cached(totals):
+            leaders = board.read(matching=totals.select("hour_start").distinct()).drop("rank")
+            both = totals.unionByName(leaders).groupBy("hour_start", "keyword")
+            contenders = both.agg(F.max("submits").alias("submits"))
             top = top_per_group(contenders, ["hour_start"], [F.desc("submits"), "keyword"], limit)
             board.merge(top.select("hour_start", "rank", "keyword", "submits"))
 
+    board_table(events.sparkSession, folder).create_if_absent(_BOARD_SCHEMA)
     return start_batches(search.keyword_counts(hourly, "hour_start"), update, folder, interval)
 
 
@@ -105,11 +110,11 @@ def start_search_trend(
 
     def update(totals: DataFrame, _batch: int) -> None:
         trend = trend_table(totals.sparkSession, folder)
-        with cached(totals) as contenders:
-            if trend.exists():
-                leaders = trend.read(matching=totals.select("user_id").distinct())
-                leaders = leaders.withColumnRenamed("most_search", "keyword")
-                contenders = totals.unionByName(leaders.drop("Trending_type"))
+        with cached(totals):
+            stored = trend.read(matching=totals.select("user_id").distinct())
+            leaders = stored.withColumnRenamed("most_search", "keyword").drop("Trending_type")
+            contenders = totals.unionByName(leaders)
             trend.merge(_with_monthly_trend(search.top_keyword_per_period(contenders, "month")))
 
+    trend_table(events.sparkSession, folder).create_if_absent(_TREND_SCHEMA)
     return start_batches(counts, update, folder, interval)

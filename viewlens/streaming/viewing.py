@@ -12,6 +12,8 @@ from viewlens.storage.workspace import cached
 from viewlens.streaming.running import start_batches
 
 DAILY_KEY = ("Contract", "Type", "Date")
+_DAILY_SCHEMA = "Contract string, Type string, Date date, records long, TotalDuration long"
+_QUARANTINE_SCHEMA = "file_name string, status string, line string, lines long, batch int"
 
 
 def daily_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -29,7 +31,7 @@ def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, child(folder, "profile"), ["Contract"])
 
 
-def add_lines(lines: DataFrame, batch: int, folder: str) -> None:
+def _add_lines(lines: DataFrame, batch: int, folder: str) -> None:
     """Add one batch of raw lines to the daily table, rewriting only the days it has views of.
 
     Sums must not be added twice, so the batch's number is stored in the same step as they are.
@@ -44,8 +46,7 @@ def add_lines(lines: DataFrame, batch: int, folder: str) -> None:
 
         parts = viewing_lines.tallied_views(tally).withColumnRenamed("lines", "records")
         days = [row.Date for row in parts.select("Date").distinct().collect()]
-        if daily.exists():
-            parts = parts.unionByName(daily.read(days))
+        parts = parts.unionByName(daily.read(days))
         sums = parts.groupBy(*DAILY_KEY).agg(F.sum("records").alias("records"), duration)
         daily.replace_partitions(sums, days, {"batch": batch})
 
@@ -58,7 +59,9 @@ def start_content_ingest(
     The tables are ``<folder>/daily`` and ``<folder>/quarantine``. Lines for a day that is long past
     are added to it like any others.
     """
-    return start_batches(lines, lambda rows, no: add_lines(rows, no, folder), folder, interval)
+    daily_table(lines.sparkSession, folder).create_if_absent(_DAILY_SCHEMA)
+    quarantine_table(lines.sparkSession, folder).create_if_absent(_QUARANTINE_SCHEMA)
+    return start_batches(lines, lambda rows, no: _add_lines(rows, no, folder), folder, interval)
 
 
 def running_profiles(log: DataFrame) -> DataFrame:
@@ -96,4 +99,6 @@ def start_viewing_profile(
     def upsert(changed: DataFrame, _batch: int) -> None:
         profile_table(changed.sparkSession, folder).merge(changed)
 
-    return start_batches(running_profiles(log), upsert, folder, interval)
+    profiles = running_profiles(log)
+    profile_table(log.sparkSession, folder).create_if_absent(profiles.schema.toDDL())
+    return start_batches(profiles, upsert, folder, interval)
