@@ -57,6 +57,14 @@ def test_the_three_daily_jobs(spark, tmp_path, database, searches, capsys):
     assert "Anime-Music" in capsys.readouterr().out
 
 
+def test_a_missing_day_ends_the_command_with_its_name(spark, tmp_path, database):
+    folders = "--input", tmp_path, "--output", tmp_path / "out"
+    days = "--days", "20220401", "20220401"
+    with pytest.raises(SystemExit, match="lacks 20220401.json"):
+        run("viewing-profile", *folders, *days, "--jdbc-url", database.url)
+    assert not (tmp_path / "out").exists()
+
+
 def test_labelling_from_files(spark, tmp_path, searches):
     map_file = write_map(tmp_path / "map.csv")
     command = "label-keywords", *searches, *PERIODS, "--map", map_file, "--output", tmp_path

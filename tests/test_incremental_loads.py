@@ -1,6 +1,7 @@
 """Loads that change a stored table: repeated, stopped midway, and in pieces."""
 
 from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 
@@ -14,11 +15,14 @@ from viewlens.storage import files
 
 
 @contextmanager
-def stopped_before_publishing():
-    """The load in this block writes its data and is then stopped."""
+def stopped_before_publishing(table_path):
+    """The load in this block writes its data for the table and is then stopped."""
+    rename = files.rename
 
-    def stop(*_):
-        raise InterruptedError
+    def stop(spark, source, target):
+        if target.startswith(str(table_path / "versions")):
+            raise InterruptedError
+        rename(spark, source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "rename", stop)
@@ -48,7 +52,7 @@ def test_overlapping_stopped_and_unordered_batches_equal_one_run(spark, tmp_path
         return viewing_loads.merge_days_into_profile(records.where(days), tmp_path)
 
     merge("file_date BETWEEN '2022-04-10' AND '2022-04-22'")
-    with stopped_before_publishing():
+    with stopped_before_publishing(tmp_path):
         merge("file_date <= '2022-04-16'")
     merge("file_date <= '2022-04-16'")
     merge("file_date <= '2022-04-16'")
@@ -75,7 +79,7 @@ def test_a_late_merge_rewrites_only_affected_days_and_only_once(spark, tmp_path)
         delivery(6, "never seen", 1, None),
     ]
     late = frame(spark, "content_late", deliveries)
-    with stopped_before_publishing():
+    with stopped_before_publishing(tmp_path):
         late_records.merge_late_records(table, late)
     assert table.read().count() == 8
 
@@ -96,6 +100,29 @@ def test_a_late_merge_rewrites_only_affected_days_and_only_once(spark, tmp_path)
     assert table.folders() == merged
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0), (1, 0, 2, 1)])
+def test_late_batches_give_the_same_records_in_any_order(spark, tmp_path, order):
+    records = [view("c", "VOD", 1, 5, record_id=name) for name in ("gone", "back")]
+    table = late_records.store_viewing_log(log(spark, *records), tmp_path)
+    batches = [{"gone": 6, "back": 6}, {"gone": None, "back": None}, {"back": 7}]
+    for hour in order:
+        rows = [delivery(hour, name, 2, seconds, hour) for name, seconds in batches[hour].items()]
+        late_records.merge_late_records(table, frame(spark, "content_late", rows))
+    assert bag(table.read().select("_id", "_source.TotalDuration")) == bag([("back", 7)])
+
+
+def test_a_withdrawal_that_was_noted_just_before_a_stop_is_still_applied(spark, tmp_path):
+    record = view("c", "VOD", 1, 5, record_id="gone")
+    table = late_records.store_viewing_log(log(spark, record), tmp_path)
+    late = frame(spark, "content_late", [delivery(1, "gone", 1, None)])
+    stop = mock.patch.object(table, "replace_partitions", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        late_records.merge_late_records(table, late)
+    assert table.read().count() == 1
+    late_records.merge_late_records(table, late)
+    assert table.read().count() == 0
+
+
 def test_figure_changes_can_be_applied_twice(spark, tmp_path):
     records = [view(name, "VOD", 1, 5, record_id=name) for name in ("same", "gone", "less")]
     old = log(spark, *records, view("less", "SPORT", 2, 1))

@@ -107,7 +107,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewlens").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"viewlens {args.command}")
-    rows = args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
+    try:
+        rows = args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
+    except FileNotFoundError as error:
+        raise SystemExit(f"viewlens {args.command}: {error}") from error
     if args.show and rows is not None:
         rows.printSchema()
         rows.show(args.show, truncate=60)

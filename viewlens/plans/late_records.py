@@ -7,6 +7,7 @@ from viewlens.operators.joins import broadcast_if_small
 from viewlens.operators.ranking import first_per_group
 from viewlens.operators.viewing import KEY_FIGURES, figure_changes, key_figures
 from viewlens.sinks.tables import KeyedTable, StoredTable
+from viewlens.storage.files import child
 from viewlens.storage.workspace import materialize
 
 _DELIVERY_TYPE = "struct<received_at: timestamp, delivery_id: bigint>"
@@ -48,10 +49,28 @@ def store_viewing_log(log: DataFrame, path: str) -> StoredTable:
     return table
 
 
-def _pending_deliveries(stored: DataFrame, late: DataFrame) -> DataFrame:
+def _after_withdrawals(late: DataFrame, path: str) -> DataFrame:
+    """Each record's newest ``delivery``, unless a later one has withdrawn it in an earlier merge.
+
+    A withdrawn record leaves no row in the log, so withdrawals are kept in the table at ``path``.
+    """
+    withdrawals = KeyedTable(late.sparkSession, path, ["_id"])
+    withdrawals.create_if_absent(f"_id string, withdrawn_by {_DELIVERY_TYPE}")
+    deliveries = materialize(
+        newest_deliveries(late)
+        .withColumn("delivery", F.struct("received_at", "delivery_id"))
+        .join(withdrawals.read(), "_id", "left")
+        .where("withdrawn_by IS NULL OR withdrawn_by <= delivery")
+    )
+    unrecorded = deliveries.where("_source IS NULL AND withdrawn_by IS DISTINCT FROM delivery")
+    withdrawals.merge(unrecorded.select("_id", F.col("delivery").alias("withdrawn_by")))
+    return deliveries
+
+
+def _pending_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries that change the stored log, each with the ``old_days`` its record lies in."""
     present = (
-        stored.join(_delivered_ids(late), "_id", "left_semi")
+        stored.join(_delivered_ids(deliveries), "_id", "left_semi")
         .groupBy("_id")
         .agg(
             F.collect_set("Date").alias("old_days"),
@@ -60,9 +79,7 @@ def _pending_deliveries(stored: DataFrame, late: DataFrame) -> DataFrame:
         )
     )
     return (
-        newest_deliveries(late)
-        .withColumn("delivery", F.struct("received_at", "delivery_id"))
-        .join(present, "_id", "left")
+        deliveries.join(present, "_id", "left")
         .where("applied IS NULL OR applied < delivery")
         .where("_source IS NOT NULL OR old_days IS NOT NULL")
         .withColumn("origin", F.when(F.col("was_logged"), "updated").otherwise("inserted"))
@@ -74,10 +91,11 @@ def _pending_deliveries(stored: DataFrame, late: DataFrame) -> DataFrame:
 def merge_late_records(table: StoredTable, late: DataFrame) -> None:
     """Apply deliveries to a stored log, rewriting only the days that gain or lose a record.
 
-    A delivery that is no newer than the stored record is skipped, so repeating a merge rewrites
-    nothing. A withdrawal leaves no trace, so batches must be merged in the order they arrived.
+    A delivery that is no newer than what the log already reflects is skipped. Batches can therefore
+    be merged in any order, and repeating one rewrites no day.
     """
-    pending = materialize(_pending_deliveries(table.read(), late))
+    deliveries = _after_withdrawals(late, child(table.path, "withdrawals"))
+    pending = materialize(_pending_deliveries(table.read(), deliveries))
     gaining = pending.where(F.col("_source").isNotNull()).select("Date")
     touched = gaining.union(pending.select(F.explode("old_days"))).distinct()
     if days := [row.Date for row in touched.collect()]:

@@ -40,7 +40,7 @@ def genre_charts(
 ) -> DataFrame:
     """The most submitted titles of each genre in each period."""
     chart = ["period", "genre"]
-    titles = (
+    titles = materialize(
         search.with_known_genre(search.period_submits(events, periods), keyword_map)
         .groupBy(*chart, "keyword")
         .agg(F.count("*").alias("submits"), F.count_distinct("user_id").alias("users"))
@@ -55,20 +55,26 @@ def genre_charts(
 
 
 def plan_demand(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
-    """Each genre's submits among the holders of each plan, against its share of all submits."""
-    submits = search.with_known_genre(search.search_submits(events), keyword_map)
-    usual = with_grand_totals(submits.groupBy("genre").count(), total=F.sum("count")).select(
-        "genre", (F.col("count") / F.col("total")).alias("usual_share")
-    )
+    """Each genre's submits among the holders of each plan, against its share of all submits.
+
+    The windows run over the result, which has one row per plan and genre.
+    """
+    plans = F.posexplode_outer(F.array_distinct(F.array_compact("plans")))
+    # Counted under its first plan only, every submit is counted exactly once.
+    once = F.sum("first_plan_submits")
+    usual_share = once.over(Window.partitionBy("genre")) / once.over(Window.partitionBy())
     share = F.col("submits") / F.sum("submits").over(Window.partitionBy("plan"))
     return (
-        submits.withColumn("plan", F.explode_outer(F.array_distinct(F.array_compact("plans"))))
+        search.with_known_genre(search.search_submits(events), keyword_map)
+        .select("genre", "user_id", plans.alias("plan_no", "plan"))
         .groupBy("plan", "genre")
-        .agg(F.count("*").alias("submits"), F.count_distinct("user_id").alias("users"))
-        .withColumn("share", share)
-        .join(usual, "genre")
-        .withColumn("lift", F.col("share") / F.col("usual_share"))
-        .select("plan", "genre", "submits", "users", "share", "lift")
+        .agg(
+            F.count("*").alias("submits"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(F.zeroifnull("plan_no") == 0).alias("first_plan_submits"),
+        )
+        .withColumns({"share": share, "lift": share / usual_share})
+        .drop("first_plan_submits")
     )
 
 
