@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from viewlens.operators.partitions import shuffle_width
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+ROWS_PER_SHARE = 100_000
 _BYTES_PER_FIELD = 32
+_SALTED_KEYS = 100_000
 
 # An aggregate such as ``F.sum`` or ``F.min`` that can be applied again to its own partial results.
 Combiner = Callable[[Column | str], Column]
@@ -41,6 +43,34 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    salt: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a lookup whose column ``weight`` says about how many rows hold each key.
+
+    The rows of a heavy key are dealt into shares by their ``salt`` columns, and its lookup row is
+    repeated for every share. Only the share counts of the 100,000 heaviest keys are broadcast. Any
+    other key holds under a 100,000th of the rows and is joined in one share.
+    """
+    wanted = F.ceil(F.col(weight) / ROWS_PER_SHARE)
+    shares = F.greatest(F.least(wanted, F.lit(shuffle_width(rows.sparkSession))), F.lit(1))
+    heavy = (
+        lookup.where(F.col(weight) > ROWS_PER_SHARE)
+        .orderBy(F.desc(weight), *keys)
+        .limit(_SALTED_KEYS)
+        .select(*keys, shares.alias("_shares"))
+    )
+    share = F.pmod(F.xxhash64(*salt), F.coalesce("_shares", F.lit(1)))
+    dealt = rows.join(F.broadcast(heavy), list(keys), "left").withColumn("_share", share)
+    repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("_shares").join(repeated, [*keys, "_share"], how).drop("_share")
+
+
 def with_grand_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates over all rows to each row, as a scalar subquery."""
     figures = F.struct(*[total.alias(name) for name, total in totals.items()])

@@ -55,18 +55,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new UTF-8 file that readers see either whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder inside ``parent`` that goes away when the application ends."""
     folder = child(parent, f"scratch-{uuid4().hex}")
