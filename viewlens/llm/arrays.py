@@ -3,7 +3,8 @@
 This is Arrow's own layout, so whole batches pass between Spark and NumPy without a loop over rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,22 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(points, "<u4"), offsets_of(pc.utf8_length(strings).to_numpy())
 
 
+def per_character(rule: Callable[[str], int]) -> Callable[[np.ndarray], np.ndarray]:
+    """Make a rule about one character apply to arrays of code points. It is asked once for each."""
+
+    @cache
+    def answers() -> np.ndarray:
+        return np.full(0x110000, -1, np.int32)
+
+    def look_up(points: np.ndarray) -> np.ndarray:
+        found = answers().take(points)
+        new = np.unique(points[found < 0])
+        answers()[new] = [rule(chr(point)) for point in new]
+        return answers().take(points) if len(new) else found
+
+    return wraps(rule)(look_up)
+
+
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Every sequence as the bytes that hold it."""
     edges = offsets.astype(np.int64) * values.itemsize
@@ -91,9 +108,10 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, filled up with zeros to ``width``."""
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, shorter ones filled up with zeros."""
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    width = lengths.max(initial=0)
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < lengths[:, None]] = values
     return matrix

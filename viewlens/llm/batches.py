@@ -62,6 +62,13 @@ def with_computed(
     )
 
 
+def rows_passing(rows: DataFrame, text: str, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text passes a test, with all their columns as they are."""
+    passes = spare_name()
+    tested = with_computed(rows, text_of(text), f"{passes} boolean", lambda t: {passes: test(t)})
+    return tested.where(F.col(passes)).drop(passes)
+
+
 def map_partitions(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:

@@ -4,16 +4,21 @@ import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import arrays, tables
+from viewlens.llm import arrays, language_id, tables, toxicity
 from viewlens.llm.batches import Columns, text_of, with_computed
+from viewlens.llm.jaccard_join import jaccard_classes
 from viewlens.llm.packing import pack_documents
+from viewlens.llm.passages import remove_passages
+from viewlens.llm.range_join import cosine_components
 from viewlens.llm.sentence_pieces import decode_pieces, encode_pieces
 from viewlens.llm.sharding import write_shards
 from viewlens.llm.token_counts import count_tokens
+from viewlens.llm.top_k import top_products
 from viewlens.llm.vocabularies import tokenizer_file
+from viewlens.operators.joins import broadcast_if_small
 from viewlens.storage.workspace import output_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -22,6 +27,85 @@ END_OF_DOCUMENT = 0
 SEQUENCE_LENGTH = 1024
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the quarter that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def language_model(spark: SparkSession, data_dir: str) -> language_id.LanguageModel:
+    """The language model learned from the documents that are not held out."""
+    return language_id.train_language_model(_for_training(tables.documents(spark, data_dir)))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model learned from the labels that are not held out.
+
+    A document that was labelled several times is toxic if any of its labels says so.
+    """
+    labels = _for_training(tables.labels(spark, data_dir)).select("doc_id", "toxic")
+    marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = tables.documents(spark, data_dir).select("doc_id", "text")
+    return toxicity.train_toxicity_model(texts.join(broadcast_if_small(marks, labels), "doc_id"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, its share of the words, and how often it switches."""
+    documents, model = tables.documents(spark, data_dir), language_model(spark, data_dir)
+    switches = F.greatest(F.size("lang_spans") - 1, F.lit(0)).alias("switches")
+    identified = language_id.identify_languages(documents, model)
+    return identified.select("doc_id", is_held_out(), "lang_pred", "score", switches)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and whether that is enough to reject it."""
+    documents, model = tables.documents(spark, data_dir), toxicity_model(spark, data_dir)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out(), "score", predicted)
+
+
+def best_inner_products(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For each vector whose id is a multiple of ``every``, the ``k`` best matches among all others.
+
+    Components are rounded down to whole 256ths first, which makes the scores exact integers.
+    """
+
+    def quantize(component: Column) -> Column:
+        scaled = 256 * component.cast("double")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+
+    quantized = F.transform("embedding", quantize).alias("embedding")
+    vectors = tables.embeddings(spark, data_dir).select("vec_id", quantized)
+    return top_products(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links at a cosine of 0.9 and the component that they put it in."""
+    return cosine_components(tables.embeddings(spark, data_dir), threshold=0.9)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its links and its class at a Jaccard similarity of 0.8 on five words."""
+    return jaccard_classes(tables.documents(spark, data_dir), shingle_words=5, threshold=0.8)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds.
+
+    ``shares_passage`` is true for both sides: the document that lost a passage, and its source.
+    """
+    cut = remove_passages(tables.documents(spark, data_dir), report="report")
+    passages = F.col("report.passages")
+    return cut.select(
+        "doc_id",
+        ((F.size(passages) > 0) | F.col("report.is_source")).alias("shares_passage"),
+        F.size(passages).alias("removed_passages"),
+        F.aggregate(passages["n_words"], F.lit(0), lambda total, n: total + n).alias("removed_words"),
+        passages,
+        "text",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     pieces = pack_documents(
@@ -90,6 +174,10 @@ def document_shards(
     )
 
 
+def _for_training(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("doc_id").isNotNull() & ~is_held_out())
+
+
 def _digest_ids(lists: pa.Array) -> Columns:
     ids = lists.flatten().to_numpy().astype("<u4")
     offsets = arrays.offsets_of(lists.value_lengths().to_numpy())

@@ -14,6 +14,7 @@ from functools import cache
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
+from viewlens.llm.arrays import per_character
 from viewlens.llm.transducer import Transducer
 
 Kind = IntEnum("Kind", "LETTER STMD RV L E DIGIT SIGN APOSTROPHE SPACE BLANK", start=0)
@@ -23,7 +24,6 @@ State = IntEnum(
     start=0,
 )
 _HERE, _BEFORE = 1, 2
-_UNKNOWN_KIND = 255
 
 _NAMED_CHARACTERS = {
     **dict.fromkeys("stmd", Kind.STMD),
@@ -65,7 +65,7 @@ _GIVES_BACK = {
 
 def word_starts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For every character of some texts, whether a word begins there."""
-    symbols = np.append(_kinds(points), np.uint8(Kind.SIGN))
+    symbols = np.append(_kind_of(points).astype(np.uint8), np.uint8(Kind.SIGN))
     symbols[offsets] += len(Kind)
     outputs = _machine().run(symbols)
     return ((outputs[:-1] & _HERE) | (outputs[1:] & _BEFORE)).astype(bool)
@@ -98,19 +98,7 @@ def _machine() -> Transducer:
     return Transducer(table[..., 0].copy(), table[..., 1].astype(np.uint8))
 
 
-@cache
-def _known_kinds() -> np.ndarray:
-    return np.full(0x110000, _UNKNOWN_KIND, np.uint8)
-
-
-def _kinds(points: np.ndarray) -> np.ndarray:
-    known = _known_kinds()
-    kinds = known.take(points)
-    new = np.unique(points[kinds == _UNKNOWN_KIND])
-    known[new] = [_kind_of(chr(point)) for point in new]
-    return known.take(points) if len(new) else kinds
-
-
+@per_character
 def _kind_of(character: str) -> Kind:
     """Ask the library itself, since its Unicode tables may be of another version than Python's."""
     if character in _NAMED_CHARACTERS:
