@@ -38,7 +38,9 @@ def test_the_kernel_equals_its_definition():
         marked, weights = f"^{word}$", Counter()
         for places in combinations(range(len(marked)), 3):
             weights[tuple(marked[n] for n in places)] += DECAY ** (places[2] - places[0] - 2)
-        return {triple: weight / math.hypot(*weights.values()) for triple, weight in weights.items()}
+        return {
+            triple: weight / math.hypot(*weights.values()) for triple, weight in weights.items()
+        }
 
     def similarity(one, other):
         return sum(weight * features(other).get(t, 0) for t, weight in features(one).items())
@@ -52,10 +54,13 @@ def test_the_kernel_equals_its_definition():
 
 
 def test_disguised_insults_go_and_harmless_and_odd_rows_stay(spark, model):
-    disguises = ["NITWIT!", "d.u.n.c.e", "n i t w i t", "blockkhead", "nitxwit", "dun4ce", "block-head"]
+    disguises = [
+        "NITWIT!", "d.u.n.c.e", "n i t w i t", "blockkhead", "nitxwit", "dun4ce", "block-head"
+    ]
     toxic = [f"you are such a nice {disguise} with the dance" for disguise in disguises]
     toxic.append("what a nice day " * 150_000 + "you dunce, you nitwit")
-    harmless = [None, "", "123", "knit the head", "knit the head", "dance" * 50_000, "a nice block " * 9_999]
+    harmless = [None, "", "123", "knit the head", "knit the head"]
+    harmless += ["dance" * 50_000, "a nice block " * 9_999]
     documents = numbered(spark, harmless + toxic)
     assert drop_toxic(documents, model).collect() == documents.limit(len(harmless)).collect()
     scores = [row.score for row in score_toxicity(documents, model).select("score").collect()]
@@ -76,5 +81,5 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, large_dir,
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     rows = queries.document_toxicity(spark, tmp_path).where("held_out").join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in rows.collect())
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.92
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.95

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm import arrays, words
@@ -27,6 +27,7 @@ THRESHOLD = 0.3
 
 _TERM_LETTERS = 20
 _TERM_STRIDE = 8
+_STEM_LETTERS = 5
 _MIN_PRECISION = 0.7
 _MINING_TURNS = 2
 _INSERTED = "#"
@@ -163,23 +164,26 @@ def _count_terms(sample: DataFrame) -> DataFrame:
 def _witnesses(sample: DataFrame, evidence: DataFrame, limit: int) -> dict[str, float]:
     """The terms that explain the toxic labels, each with the cost of getting it wrong.
 
-    A witness leans towards toxic texts more than any term would by chance. A small sample has no
-    such term, so it is also enough to be the strongest term of one in 200 toxic texts.
+    A witness leans towards toxic texts more than any term would by chance, alone or together with
+    the other forms of its stem. A small sample has no such term, so it is also enough to be the
+    strongest term of one in 200 toxic texts.
     """
     toxic, clean, terms = evidence.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not toxic or not clean:
         return {}
-    chance = toxic / (toxic + clean)
-    precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    log_likelihood_ratio = F.col("toxic") * F.log(precision / chance) + F.zeroifnull(
-        F.col("clean") * F.log((1 - precision) / (1 - chance))
+    strength = _strength(chance=toxic / (toxic + clean))
+    evidence = evidence.withColumn("stem", F.left("term", F.lit(_STEM_LETTERS)))
+    stems = evidence.groupBy("stem").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
+    suspects = materialize(
+        evidence.where(strength.isNotNull())
+        .join(stems.select("stem", strength.alias("of_stem")).dropna(), "stem", "left")
+        .select("term", "toxic", F.greatest(strength, "of_stem").alias("strength"))
     )
-    suspects = evidence.where(precision >= max(_MIN_PRECISION, chance))
-    suspects = suspects.select("term", "toxic", log_likelihood_ratio.alias("strength"))
 
     toxic_texts = sample.where("label = 1")
     held = toxic_texts.select("family", F.explode("terms").alias("term")).join(suspects, "term")
-    strongest = held.groupBy("family").agg(F.max(F.struct("strength", "term"))["term"].alias("term"))
+    strongest_term = F.max(F.struct("strength", "term"))["term"].alias("term")
+    strongest = held.groupBy("family").agg(strongest_term)
     explained = suspects.join(strongest.groupBy("term").count(), "term", "left")
     is_significant = F.col("strength") >= math.log(terms)
     chosen = explained.where(is_significant | (200 * F.col("count") >= toxic_texts.count()))
@@ -187,6 +191,15 @@ def _witnesses(sample: DataFrame, evidence: DataFrame, limit: int) -> dict[str,
     return {row.term: float(row.toxic) for row in rows}
 
 
+def _strength(chance: float) -> Column:
+    """The log-likelihood ratio of the counts against chance; null unless they are mostly toxic."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    precision = toxic / (toxic + clean)
+    of_clean = F.zeroifnull(clean * F.log((1 - precision) / (1 - chance)))
+    is_mostly_toxic = precision >= max(_MIN_PRECISION, chance)
+    return F.when(is_mostly_toxic, toxic * F.log(precision / chance) + of_clean)
+
+
 def _top_terms(terms: DataFrame, measure: str, limit: int) -> list[str]:
     return [row.term for row in terms.orderBy(F.desc(measure), "term").limit(limit).collect()]
 
@@ -195,7 +208,8 @@ def _hardest(machine: KernelMachine, harmless: DataFrame, limit: int) -> list[st
     def judge(terms: pa.Array) -> Columns:
         return {"margin": machine.margins(Strings.of(terms))}
 
-    return _top_terms(with_computed(harmless, F.col("term"), "margin float", judge), "margin", limit)
+    judged = with_computed(harmless, F.col("term"), "margin float", judge)
+    return _top_terms(judged, "margin", limit)
 
 
 def _calibrate(machine: KernelMachine, sample: DataFrame) -> np.ndarray:
