@@ -24,7 +24,8 @@ def tricky_texts(count: int) -> list[str | None]:
     """Null, empty, blank and very long texts, a repeated one, and random strings of odd pieces."""
     chance = random.Random(count)
     texts = ["".join(chance.choices(TRICKY_PIECES, k=chance.randint(0, 14))) for _ in range(count)]
-    return [None, "", " ", "same", "same", "ab" * 3000, " " * 700, "long, long text. " * 140_000, *texts]
+    long = ["ab" * 3000, " " * 700, "long, long text. " * 140_000]
+    return [None, "", " ", "same", "same", *long, *texts]
 
 
 def fresh_words(chance: random.Random, count: int) -> list[str]:

@@ -24,7 +24,7 @@ def expected(documents):
 
 
 def hard_corpus():
-    """Near copies around the threshold, a long chain, and many texts that share half their words."""
+    """Near copies around the threshold, a long chain, and texts that share half their words."""
     chance = random.Random(1)
     base, boilerplate, drifting = (fresh_words(chance, n) for n in (120, 40, 400))
     texts = [with_edits(chance, base, chance.randint(0, 4)) for _ in range(150)]

@@ -57,7 +57,8 @@ def test_spans_follow_the_switches_and_neighbours_settle_a_shared_word(spark, mo
     chance, languages = random.Random(1), ["lo", "ka", "шу", "ka"]
     parts = [phrase(chance, language, 10) for language in languages]
     (row,) = identify_languages(numbered(spark, [", ".join(parts)]), model).collect()
-    assert [(row.text[s.start : s.end], s.lang) for s in row.lang_spans] == list(zip(parts, languages))
+    spans = [(row.text[span.start : span.end], span.lang) for span in row.lang_spans]
+    assert spans == list(zip(parts, languages))
     assert (row.lang_pred, row.score) == ("ka", pytest.approx(0.5, abs=0.02))
 
 
@@ -66,7 +67,8 @@ def test_odd_texts_and_one_whose_main_language_begins_late(spark, model):
     late = phrase(chance, "lo", 100_000) + " " + phrase(chance, "шу", 200_000)
     mixed = " ".join(phrase(chance, language, 30 + n) for n, language in enumerate(SYLLABLES))
     documents = numbered(spark, [None, "", "12 - ́!", "KAKIKU", "KAKIKU", late, mixed])
-    rows = identify_languages(documents, model).orderBy("doc_id").select("lang_pred", "score").collect()
+    identified = identify_languages(documents, model).orderBy("doc_id")
+    rows = identified.select("lang_pred", "score").collect()
     assert [row.lang_pred for row in rows] == ["und"] * 3 + ["ka", "ka", "шу", "шу"]
     assert [row.score for row in rows[:3]] == [0, 0, 0]
     kept = keep_identified(documents, model)

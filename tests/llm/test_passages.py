@@ -22,7 +22,9 @@ def test_planted_passages_are_cut_exactly(spark, monkeypatch):
     planted = [(hot, False), *[(hot, True)] * 60, ([word.upper() for word in hot], True)]
     planted += [(short, False), (short, False), (fuzzy, False), (edited, True)]
     planted += [(pieced[:40], False), (pieced[15:], False), (pieced, False), (pieced, True)]
-    around = [(fresh_words(chance, n % 30), fresh_words(chance, n % 7)) for n in range(len(planted))]
+    around = [
+        (fresh_words(chance, n % 30), fresh_words(chance, n % 7)) for n in range(len(planted))
+    ]
 
     texts = [before + passage + after for (passage, _), (before, after) in zip(planted, around)]
     cut = remove_passages(numbered(spark, texts)).orderBy("doc_id").collect()
@@ -49,7 +51,9 @@ def test_odd_rows(spark):
     chance = random.Random(2)
     a, b, long = (" ".join(fresh_words(chance, n)) for n in (60, 60, 250_000))
     rows = [(1, a), (1, a), (2, a), (2, f"{b}\n{b}"), (None, f"é {a}\n\nend"), (3, None), (4, "")]
-    documents = table(spark, [*rows, (5, long), (6, f"{long} more"), (7, "la " * 900), (8, "la " * 70)])
+    documents = table(
+        spark, [*rows, (5, long), (6, f"{long} more"), (7, "la " * 900), (8, "la " * 70)]
+    )
     cut = remove_passages(documents)
     assert cut.columns == documents.columns
     wanted = [(1, a), (1, a), (2, ""), rows[3], (None, "é end"), (3, None), (4, "")]
@@ -71,7 +75,9 @@ def test_rules_must_leave_room_for_a_seed():
 @pytest.mark.parametrize("seed", range(5))
 def test_chain_scores_equal_the_quadratic_recurrence(seed):
     chance = random.Random(seed)
-    matches = sorted((chance.randrange(300), chance.randrange(300), chance.randint(5, 20)) for _ in range(80))
+    matches = sorted(
+        (chance.randrange(300), chance.randrange(300), chance.randint(5, 20)) for _ in range(80)
+    )
     wanted = []
     for at, source_at, length in matches:
         options = [

@@ -21,7 +21,9 @@ def test_components_equal_brute_force(spark, dimensions):
     chance = np.random.default_rng(dimensions)
     scattered = chance.normal(size=(300, dimensions))
     crowd = scattered[0] + 0.33 * chance.normal(size=(150, dimensions))
-    vectors = dict(enumerate(chance.permutation([*scattered, *crowd, *[crowd[0]] * 40, 7 * crowd[1]])))
+    vectors = dict(
+        enumerate(chance.permutation([*scattered, *crowd, *[crowd[0]] * 40, 7 * crowd[1]]))
+    )
     rows = table(spark, [(n, vector.tolist()) for n, vector in vectors.items()], VECTORS)
     found = {tuple(row) for row in cosine_components(rows, cell_size=25).collect()}
     assert found == brute_force.classes(vectors, are_close)
@@ -30,7 +32,7 @@ def test_components_equal_brute_force(spark, dimensions):
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = list(enumerate(unusable))
-    rows += [(20, [1e300, 0.0]), (21, [1e-300]), (None, [1.0, 0.1, 0.0]), (30, [0.0, 1.0]), (30, [0.0, 1.0])]
+    rows += [(20, [1e300, 0.0]), (21, [1e-300]), (None, [1.0, 0.1, 0.0]), *[(30, [0.0, 1.0])] * 2]
     found = [tuple(row) for row in cosine_components(table(spark, rows, VECTORS)).collect()]
     wanted = [(n, 0, n, True) for n in range(len(unusable))] + [(30, 1, 30, True)] * 2
     wanted += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False)]

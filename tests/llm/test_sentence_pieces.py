@@ -26,7 +26,8 @@ def other_rules(character_map: bool, prefix: bool, trimming: bool) -> bytes:
 
 
 @pytest.mark.parametrize(
-    "rules", [None, (False, True, True), (True, True, True), (True, True, False), (True, False, True)]
+    "rules",
+    [None, (False, True, True), (True, True, True), (True, True, False), (True, False, True)],
 )
 def test_ids_spans_and_decoded_texts_equal_the_library(spark, tmp_path, model_path, rules):
     model = tmp_path / "changed.model"
@@ -52,7 +53,9 @@ def test_digests_of_the_sample_equal_the_library(spark, sample_dir, model_path):
         text = texts.pop(doc_id)
         ids = library.encode(text, add_bos=True, add_eos=True)
         digests = sha256(np.array(ids, "<u4")), sha256(library.decode(ids).encode())
-        assert figures == [len(ids), *(digest.hexdigest() for digest in digests), len(text.encode())]
+        assert figures == [
+            len(ids), *(digest.hexdigest() for digest in digests), len(text.encode())
+        ]
     assert not texts
 
 

@@ -26,7 +26,9 @@ def imbalance(rows, position="position"):
 def test_the_sample_is_balanced_and_equal_texts_stay_together(spark, sample_dir):
     rows = queries.document_shards(spark, sample_dir).collect()
     texts = tables.documents(spark, sample_dir).select("doc_id", "text").collect()
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes") for n, text in texts]
+    expected = [
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes") for n, text in texts
+    ]
     assert bag(row[:4] for row in rows) == bag(expected)
     assert imbalance(rows, "slot") < 0.01 and len({row.shard for row in rows}) == 16
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({text for _, text in texts})

@@ -39,7 +39,9 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
     rows = tables.embeddings(spark, sample_dir).collect()
     vectors = {row.vec_id: [math.floor(256 * x) for x in row.embedding] for row in rows}
     asking = [number for number in vectors if number % 50 == 0]
-    assert rows_of(queries.best_inner_products(spark, sample_dir)) == brute_force(asking, vectors, 5)
+    assert rows_of(queries.best_inner_products(spark, sample_dir)) == brute_force(
+        asking, vectors, 5
+    )
 
 
 def test_odd_vectors_and_ids(spark):

@@ -13,6 +13,8 @@ Anchor = tuple[int, int]
 
 # A matched word is worth 1, and every word skipped in either text costs this much.
 GAP_COST = 0.15
+# An inserted, a replaced and a deleted word: the change of diagonal, and the text's words used.
+_EDITS = ((-1, 1), (0, 1), (1, 0))
 _LOOKAHEAD_EDITS = 6
 _MAX_BRIDGED_WORDS = 12
 
@@ -122,10 +124,7 @@ def align_chain(
         if at < settled or (at < last.end and source_at - at == diagonal):
             continue
         diagonal = source_at - at
-        back = _extend(text, source, (at - 1, source_at - 1), -1, (at - settled, source_at), error_rate)
-        room = len(text) - at, len(source) - source_at
-        on = _extend(text, source, (at, source_at), 1, room, error_rate)
-        new = Alignment(at - back[0], at + on[0], source_at - back[1], source_at + on[1], back[2] + on[2])
+        new = _grown(text, source, (at, source_at), settled, error_rate)
         if found and (joined := _bridged(last, new, error_rate)):
             found[-1] = joined
         else:
@@ -133,6 +132,20 @@ def align_chain(
     return [alignment for alignment in found if alignment.length >= min_words]
 
 
+def _grown(
+    text: Sequence, source: Sequence, anchor: Anchor, settled: int, error_rate: float
+) -> Alignment:
+    """An anchor extended both ways, but not back into the first ``settled`` words of the text."""
+    at, source_at = anchor
+    before, after = (at - settled, source_at), (len(text) - at, len(source) - source_at)
+    back, source_back, edits = _extend(
+        text, source, (at - 1, source_at - 1), -1, before, error_rate
+    )
+    on, source_on, more_edits = _extend(text, source, anchor, 1, after, error_rate)
+    source_range = source_at - source_back, source_at + source_on
+    return Alignment(at - back, at + on, *source_range, edits + more_edits)
+
+
 def _bridged(first: Alignment, second: Alignment, error_rate: float) -> Alignment | None:
     gap, source_gap = second.start - first.end, second.source_start - first.source_end
     cost = max(gap, source_gap, abs(gap - source_gap))
@@ -168,7 +181,8 @@ def _extend(
 
         wider: dict[int, int] = {}
         for diagonal, reach in front.items():
-            for other, further in ((diagonal - 1, reach + 1), (diagonal, reach + 1), (diagonal + 1, reach)):
+            for shift, used in _EDITS:
+                other, further = diagonal + shift, reach + used
                 if wider.get(other, -1) < further <= min(words, source_words - other):
                     wider[other] = further
         spent, front = spent + 1, wider

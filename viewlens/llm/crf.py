@@ -21,8 +21,8 @@ class Posterior:
         scores = np.ascontiguousarray(scores.T, np.float32)
         self._potentials = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_SCORE))
         self._forward = _messages(self._potentials, self._is_edge[:-1], self._moves)
-        reversed_messages = _messages(self._potentials[:, ::-1], self._is_edge[:0:-1], self._moves.T)
-        self._backward = reversed_messages[:, ::-1]
+        mirrored = _messages(self._potentials[:, ::-1], self._is_edge[:0:-1], self._moves.T)
+        self._backward = mirrored[:, ::-1]
 
     def marginals(self) -> np.ndarray:
         """For every position, the probability of each label."""

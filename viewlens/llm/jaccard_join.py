@@ -53,8 +53,8 @@ class SearchPlan:
         if not (0 < recall < 1 and 0.5 <= threshold <= 1):
             raise ValueError("recall must lie between 0 and 1, and threshold from 0.5 to 1")
         chances = [
-            math.comb(TOKENS, agreeing) * threshold**agreeing * (1 - threshold) ** (TOKENS - agreeing)
-            for agreeing in range(TOKENS + 1)
+            math.comb(TOKENS, same) * threshold**same * (1 - threshold) ** (TOKENS - same)
+            for same in range(TOKENS + 1)
         ]
         min_agreement = sum(lost <= (1 - recall) / 4 for lost in accumulate(chances))
 
@@ -78,8 +78,8 @@ def jaccard_classes(
     false, and each true one is found with probability ``recall`` or more.
 
     Words are split at white space and lower-cased. A text shorter than a shingle is one shingle. A
-    null or blank text links with nothing. Repeated rows link with each other like any copies. A null
-    id names a class only if there is no other. Only ``doc_id`` and ``text`` are read.
+    null or blank text links with nothing. Repeated rows link with each other like any copies. A
+    null id names a class only if there is no other. Only ``doc_id`` and ``text`` are read.
     """
     return _classify(documents, shingle_words, threshold, recall).select(
         F.col("id").alias("doc_id"),
@@ -115,7 +115,9 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), edition)
 
 
-def _classify(documents: DataFrame, shingle_words: int, threshold: float, recall: float) -> DataFrame:
+def _classify(
+    documents: DataFrame, shingle_words: int, threshold: float, recall: float
+) -> DataFrame:
     plan = SearchPlan.reaching(recall, threshold)
     texts = documents.select(_identity().alias("identity"), text_of("text").alias("text"))
     embed = partial(_embed, shingle_words)
@@ -123,8 +125,8 @@ def _classify(documents: DataFrame, shingle_words: int, threshold: float, recall
     sets = links.distinct_nodes(items, "shingles", "tokens", "sketch")
 
     buckets = _task_sized_buckets(sets, plan).join(sets.select("node", "copies", "sketch"), "node")
-    parts = F.ceil(F.col("sets") / TASK_SKETCHES)
-    close = links.compare_in_tiles(buckets, "path", partial(_search, plan), links.part_of(parts), parts)
+    parts, search = F.ceil(F.col("sets") / TASK_SKETCHES), partial(_search, plan)
+    close = links.compare_in_tiles(buckets, "path", search, links.part_of(parts), parts)
 
     candidates = texts.join(broadcast_if_small(_candidate_groups(sets, close)), "identity")
     verified = links.compare_in_tiles(
@@ -143,7 +145,8 @@ def _embed(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     tokens = np.empty((len(batch), TOKENS), np.uint32)
     for position, multiplier in enumerate(_MULTIPLIERS):
         tokens[:, position] = arrays.reduce_each(np.minimum, shingles * multiplier, offsets, 0)
-    sums = [arrays.reduce_each(np.add, hashes, offsets, 0) for hashes in (shingles, arrays.mix(shingles))]
+    two_hashes = shingles, arrays.mix(shingles)
+    sums = [arrays.reduce_each(np.add, hashes, offsets, 0) for hashes in two_hashes]
     rows_with_words = pa.array(np.arange(len(batch)), mask=np.diff(offsets) == 0)
     return {
         "id": batch["id"],
@@ -165,13 +168,9 @@ def _task_sized_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     growing, finished = tokens.select("*", roots, F.lit(None).cast("long").alias("sets")), None
     for depth in range(1, MAX_DEPTH + 1):
         members = _split(growing, plan)
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.max("sets").alias("before"))
-        has_shrunk = F.col("before").isNull() | (2 * F.col("size") <= F.col("before"))
-        goes_on = ((F.col("size") > TASK_SKETCHES) & has_shrunk & (depth < MAX_DEPTH)).alias("goes_on")
-        sizes = materialize(sizes.where("size > 1").select("path", F.col("size").alias("sets"), goes_on))
-
+        sizes = materialize(_bucket_sizes(members, may_split=depth < MAX_DEPTH))
         members = join_salted(members.drop("sets"), sizes, ["path"], "sets", ["node"])
-        done = members.where("NOT goes_on").select("node", "path", "sets", F.lit(depth).alias("depth"))
+        done = members.where("NOT goes_on").drop("goes_on").withColumn("depth", F.lit(depth))
         finished = done if finished is None else finished.union(done)
         if sizes.where("goes_on").isEmpty():
             break
@@ -179,8 +178,16 @@ def _task_sized_buckets(sets: DataFrame, plan: SearchPlan) -> DataFrame:
     return finished
 
 
+def _bucket_sizes(members: DataFrame, may_split: bool) -> DataFrame:
+    """The ``sets`` in each bucket that has several, and whether Spark ``goes_on`` splitting it."""
+    sizes = members.groupBy("path").agg(F.count("*").alias("sets"), F.max("sets").alias("before"))
+    has_shrunk = F.col("before").isNull() | (2 * F.col("sets") <= F.col("before"))
+    goes_on = (F.col("sets") > TASK_SKETCHES) & has_shrunk & may_split
+    return sizes.select("path", "sets", goes_on.alias("goes_on")).where("sets > 1")
+
+
 def _split(members: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Every bucket samples 1 / threshold positions on average, and sends its sets on by their token."""
+    """A bucket samples 1 / threshold positions on average, and divides its sets by their tokens."""
     has_two = F.pmod(F.xxhash64("path"), F.lit(2**20)) < (1 / plan.threshold - 1) * 2**20
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(0), has_two.cast("int"))))
     position = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS)).cast("int")
@@ -217,7 +224,7 @@ def _search(plan: SearchPlan, tile: pa.RecordBatch, *_sides: np.ndarray) -> Iter
 
 
 def _candidate_groups(sets: DataFrame, close: DataFrame) -> DataFrame:
-    """The sets that have a close one, with their group and the number of parts it is divided into."""
+    """The sets that have a close one, with their group and the number of its parts."""
     followers = connected_components(close, "node", "root")
     members = followers.union(followers.select("component", "component").distinct())
     members = materialize(sets.select("node", "copies", "first", "shingles").join(members, "node"))

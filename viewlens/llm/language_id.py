@@ -5,6 +5,7 @@ transitions let neighbours settle words that several languages share. Documents
 each, so the code-switched training text is made by splicing runs of words from different documents.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,8 @@ _MEAN_RUN_WORDS = 12
 _SEQUENCE_WORDS = 100
 _LEARNING_RATE = 0.1
 _L2_PENALTY = 1.0
-_PREDICTION = "lang_pred string, score double, lang_spans array<struct<start:int,end:int,lang:string>>"
+_SPAN = "struct<start: int, end: int, lang: string>"
+_PREDICTION = f"lang_pred string, score double, lang_spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,8 @@ class LanguageModel:
         marginals = Posterior(scores, found.offsets, self.transitions).marginals()
 
         expected = arrays.reduce_each(np.add, marginals.astype(np.float64), found.offsets, 1)
-        lettered = arrays.reduce_each(np.add, words.is_letter(vocabulary.points), vocabulary.offsets, 0)
+        letters = words.is_letter(vocabulary.points)
+        lettered = arrays.reduce_each(np.add, letters, vocabulary.offsets, 0)
         is_known = arrays.reduce_each(np.add, lettered[codes], found.offsets, 0) > 0
         is_known &= bool(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -171,7 +174,7 @@ def _feature(values: np.ndarray, kind: int) -> np.ndarray:
     return ((values + np.uint64(1)) * multiplier >> 64 - _FEATURE_BITS).view(np.int64)
 
 
-def _sums_by(groups: np.ndarray, columns, size: int) -> np.ndarray:
+def _sums_by(groups: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, size) for column in columns])
 
 
@@ -207,8 +210,9 @@ def _fit(
     for step in range(1, epochs + 1):
         posterior = Posterior(features.scores(weights).take(codes, axis=0), offsets, transitions)
         errors = _sums_by(codes, (posterior.marginals() - truth).T, 0)
-        gradient = np.vstack([features.gradient(errors), posterior.transition_counts() - true_moves])
-        gradient = gradient.astype(np.float32) + _L2_PENALTY * parameters
+        move_errors = posterior.transition_counts() - true_moves
+        gradient = np.vstack([features.gradient(errors), move_errors], dtype=np.float32)
+        gradient += _L2_PENALTY * parameters
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         spread = np.sqrt(square / (1 - 0.9**step)) + 1

@@ -97,7 +97,7 @@ class CharacterMap:
 
 @dataclass(frozen=True)
 class Normalizer:
-    """The normalisation rules of one model. Without a character map, characters stay as they are."""
+    """The normalisation rules of one model. Without a map, characters stay as they are."""
 
     character_map: CharacterMap | None
     add_dummy_prefix: bool
@@ -112,11 +112,13 @@ class Normalizer:
         else:
             origins, solid_starts = _character_starts(data), None
         points, offsets = arrays.code_points(texts)
-        aligned, starts = AlignedTexts(points, origins, offsets, source_offsets[1:]), source_offsets[:-1]
+        aligned = AlignedTexts(points, origins, offsets, source_offsets[1:])
 
+        starts = source_offsets[:-1]
         if self.remove_extra_whitespaces:
             aligned = _without_repeated_spaces(aligned)
-            starts = aligned.origins_at(aligned.offsets[:-1]) if solid_starts is None else solid_starts
+            first_origins = aligned.origins_at(aligned.offsets[:-1])
+            starts = solid_starts if self.character_map else first_origins
         aligned = _with_space_marks(aligned, starts, self.add_dummy_prefix)
         return _without_final_marks(aligned) if self.remove_extra_whitespaces else aligned
 

@@ -32,8 +32,9 @@ def pack_documents(
     """Cut the tokens of all documents, each followed by ``end_id``, into full sequences.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` and ``length`` within the
-    document's ``doc_tokens`` ids, the ``sequence_id`` and ``offset`` where it goes, and its ``ids``.
-    Documents follow one another as they lie in the table, and only the last sequence can be short.
+    document's ``doc_tokens`` ids, the ``sequence_id`` and ``offset`` where it goes, and its
+    ``ids``. Documents follow one another as they lie in the table, and only the last sequence can
+    be short.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is a
     document of its own, also if its id is null or repeated. Only ``doc_id`` and ``text`` are read.

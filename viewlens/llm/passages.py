@@ -11,6 +11,7 @@ are joined as well. Hence no such run is left whole in two documents.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -61,8 +62,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     ``char_end``, and the smallest ``source_id`` found. Passages that touch are merged.
 
     Words are split at white space and lower-cased. Null, empty and short texts have no passage, and
-    repeats within one document do not count. Rows that share an id are not compared with each other.
-    A null id comes after all others. Only ``doc_id`` and ``text`` are read.
+    repeats within one document do not count. Rows that share an id are not compared with each
+    other. A null id comes after all others. Only ``doc_id`` and ``text`` are read.
     """
     passages = _passages(documents, rules)
     doc_id = F.nullif("id", F.lit(_WITHOUT_ID)).alias("doc_id")
@@ -74,29 +75,38 @@ def remove_passages(
 ) -> DataFrame:
     """All rows, with what ``find_passages`` finds and the white space after it cut out of ``text``.
 
-    The first holder keeps its passage, and a whole copy is left with a blank text. Other texts, null
-    ones too, and all other columns stay as they are. If ``report`` names a column, it is added or
-    replaced, and holds the ``passages`` cut and whether the row ``is_source`` of any.
+    The first holder keeps its passage, and a whole copy is left with a blank text. Other texts,
+    null ones too, and all other columns stay as they are. If ``report`` names a column, it is added
+    or replaced, and holds the ``passages`` cut and whether the row ``is_source`` of any.
     """
     passages, key, found = _passages(documents, rules), spare_name(), spare_name()
-    cuts = passages.select(*_DOCUMENT, F.struct(*passages.drop(*_DOCUMENT).columns).alias("passage"))
-    cuts = cuts.groupBy(F.struct(*_DOCUMENT).alias(key))
-    cuts = cuts.agg(F.array_sort(F.collect_list("passage")).alias(found))
-    rows = documents.withColumn(key, _identity()).join(broadcast_if_small(cuts, passages), key, "left")
-
-    starts = F.concat(F.array(F.lit(0)), F.col(found)["char_end"])
-    ends = F.array_append(F.col(found)["char_start"], F.length(text_of("text")))
-    remains = F.zip_with(starts, ends, lambda start, end: F.substring(text_of("text"), start + 1, end - start))
-    rows = rows.withColumn("text", F.when(F.isnull(found), F.col("text")).otherwise(F.array_join(remains, "")))
+    passage = F.struct(*passages.drop(*_DOCUMENT).columns)
+    cuts = passages.groupBy(F.struct(*_DOCUMENT).alias(key))
+    cuts = broadcast_if_small(
+        cuts.agg(F.array_sort(F.collect_list(passage)).alias(found)), passages
+    )
+    rows = documents.withColumn(key, _identity()).join(cuts, key, "left")
+    rows = rows.withColumn("text", _text_without(F.col(found)))
     if report:
         source = spare_name()
         sources = broadcast_if_small(passages.select(F.col("source_id").alias(source)).distinct())
-        rows = rows.join(sources, F.col(key)["id"] == F.col(source), "left")
         listed = F.coalesce(found, F.array()).alias("passages")
-        rows = rows.withColumn(report, F.struct(listed, F.isnotnull(source).alias("is_source"))).drop(source)
+        rows = (
+            rows.join(sources, F.col(key)["id"] == F.col(source), "left")
+            .withColumn(report, F.struct(listed, F.isnotnull(source).alias("is_source")))
+            .drop(source)
+        )
     return rows.drop(key, found)
 
 
+def _text_without(passages: Column) -> Column:
+    text = text_of("text")
+    starts = F.concat(F.array(F.lit(0)), passages["char_end"])
+    ends = F.array_append(passages["char_start"], F.length(text))
+    remains = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    return F.when(passages.isNull(), F.col("text")).otherwise(F.array_join(remains, ""))
+
+
 def _identity() -> Column:
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(_WITHOUT_ID))
     return F.struct(identifier.alias("id"), F.hash(text_of("text")).alias("edition"))
@@ -133,7 +143,9 @@ def _pick_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     return _seed_columns(batch, found, picked, hashes[picked])
 
 
-def _seed_columns(batch: pa.RecordBatch, found: words.Words, firsts: np.ndarray, seeds: np.ndarray) -> dict:
+def _seed_columns(
+    batch: pa.RecordBatch, found: words.Words, firsts: np.ndarray, seeds: np.ndarray
+) -> dict:
     rows = np.searchsorted(found.offsets, firsts, "right") - 1
     return {
         "id": batch["id"].take(rows),
@@ -163,12 +175,13 @@ def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     """The stretches of closely spaced anchors in each document, and its chains worth aligning."""
     offsets = arrays.offsets_of(batch["anchors"].value_lengths().to_numpy())
     anchors = np.column_stack(batch["anchors"].flatten().flatten())
-    anchors = anchors[np.lexsort((anchors[:, 0], arrays.owners(offsets)))].tolist()
+    anchors = anchors[np.lexsort((anchors[:, 0], arrays.owners(offsets)))]
     rows, stretches, chains = [], [], []
-    for row, (identifier, (start, end)) in enumerate(zip(batch["id"].to_pylist(), pairwise(offsets))):
-        dense, in_stretch = _stretches([anchor[0] for anchor in anchors[start:end]], rules)
+    for row, identifier in enumerate(batch["id"].to_pylist()):
+        own = anchors[offsets[row] : offsets[row + 1]].tolist()
+        dense, in_stretch = _stretches([anchor[0] for anchor in own], rules)
         by_source = defaultdict(list)
-        for at, source_id, source_edition, source_at in anchors[start:end]:
+        for at, source_id, source_edition, source_at in own:
             if source_id != identifier:
                 by_source[source_id, source_edition].append((at, source_at))
         promising = [
@@ -225,25 +238,10 @@ def _chains_with_sources(texts: DataFrame, leads: DataFrame, rules: PassageRules
 def _align(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     """The aligned passages with their source, and then the unexplained runs with their hash."""
     found = words.between_spaces(batch["text"])
-    hashes, spans = found.hashes.astype(np.uint32), []
-    is_open, may_begin = np.ones(len(hashes), bool), np.zeros(len(hashes), bool)
-    for (start, end), stretches, chains in zip(
-        pairwise(found.offsets.tolist()), batch["stretches"].to_pylist(), batch["chains"].to_pylist()
-    ):
-        for first, stop in stretches:
-            may_begin[start:end][first : min(stop, max(end - start - rules.min_words + 1, 0))] = True
-        text = hashes[start:end].tolist()
-        for chain in chains or []:
-            source = np.frombuffer(chain["window"], np.uint32).tolist()
-            anchors = zip(chain["at"], (at - chain["window_start"] for at in chain["source_at"]))
-            for passage in align_chain(text, source, anchors, rules.min_words, rules.min_identity):
-                is_open[start + passage.start : start + passage.end] = False
-                spans.append((start + passage.start, passage.length, chain["source_id"]))
-
-    runs, open_before = np.flatnonzero(may_begin), arrays.offsets_of(is_open)
-    runs = runs[open_before[runs + rules.min_words] > open_before[runs]]
+    aligned = np.array(list(_aligned_spans(found, batch["chains"], rules)), np.int64).reshape(-1, 3)
+    runs = _unexplained_runs(found, batch["stretches"], aligned, rules)
     unexplained = np.column_stack([runs, np.full_like(runs, rules.min_words), np.zeros_like(runs)])
-    firsts, lengths, source_ids = np.vstack([unexplained, np.array(spans, np.int64).reshape(-1, 3)]).T
+    firsts, lengths, source_ids = np.vstack([unexplained, aligned]).T
     is_aligned = np.arange(len(firsts)) >= len(runs)
 
     rows = np.searchsorted(found.offsets, firsts, "right") - 1
@@ -258,6 +256,32 @@ def _align(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _aligned_spans(found: words.Words, chains: pa.Array, rules: PassageRules) -> Iterator[tuple]:
+    """The first word, counted from the start of the batch, the length and the source of each."""
+    hashes = found.hashes.astype(np.uint32)
+    for (start, end), own_chains in zip(pairwise(found.offsets), chains.to_pylist()):
+        text = hashes[start:end].tolist()
+        for chain in own_chains or []:
+            source = np.frombuffer(chain["window"], np.uint32).tolist()
+            anchors = zip(chain["at"], (at - chain["window_start"] for at in chain["source_at"]))
+            for passage in align_chain(text, source, anchors, rules.min_words, rules.min_identity):
+                yield start + passage.start, passage.length, chain["source_id"]
+
+
+def _unexplained_runs(
+    found: words.Words, stretches: pa.Array, aligned: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """The first words of the runs that begin in a stretch and are not wholly aligned."""
+    may_begin, is_open = np.zeros(found.offsets[-1], bool), np.ones(found.offsets[-1], bool)
+    for (start, end), own_stretches in zip(pairwise(found.offsets), stretches.to_pylist()):
+        beginnings = may_begin[start : max(start, end - rules.min_words + 1)]
+        for first, stop in own_stretches:
+            beginnings[first:stop] = True
+    is_open[arrays.ranges(aligned[:, 0], aligned[:, 1])] = False
+    runs, open_before = np.flatnonzero(may_begin), arrays.offsets_of(is_open)
+    return runs[open_before[runs + rules.min_words] > open_before[runs]]
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Merge the spans of a document that touch or overlap."""
     spans = spans.withColumn("end", F.col("at") + F.col("words"))

@@ -64,7 +64,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(), "score", predicted)
 
 
-def best_inner_products(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+def best_inner_products(
+    spark: SparkSession, data_dir: str, k: int = 5, every: int = 50
+) -> DataFrame:
     """For each vector whose id is a multiple of ``every``, the ``k`` best matches among all others.
 
     Components are rounded down to whole 256ths first, which makes the scores exact integers.
@@ -96,17 +98,20 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cut = remove_passages(tables.documents(spark, data_dir), report="report")
     passages = F.col("report.passages")
+    removed_words = F.aggregate(passages["n_words"], F.lit(0), lambda total, n: total + n)
     return cut.select(
         "doc_id",
         ((F.size(passages) > 0) | F.col("report.is_source")).alias("shares_passage"),
         F.size(passages).alias("removed_passages"),
-        F.aggregate(passages["n_words"], F.lit(0), lambda total, n: total + n).alias("removed_words"),
+        removed_words.alias("removed_words"),
         passages,
         "text",
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     pieces = pack_documents(
         tables.documents(spark, data_dir),
@@ -115,7 +120,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         SEQUENCE_LENGTH,
     )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def piece_round_trips(

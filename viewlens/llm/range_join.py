@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm import arrays, links
@@ -21,16 +21,11 @@ from viewlens.storage.workspace import materialize
 
 MAX_PIVOTS = 2048
 
-# Far above the rounding error of a single-precision cosine, and of a distance derived from a cosine.
+# Far above the rounding error of a single-precision cosine, and of a distance made from one.
 _SLACK = 1e-3
 _ROWS_AT_ONCE = 256
 
 
-def is_finite(vector: Column) -> Column:
-    """Whether a vector of doubles is there, and all its components are finite numbers."""
-    return F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True)).eqNullSafe(True)
-
-
 def cosine_components(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -50,11 +45,12 @@ def cosine_components(
     """
     vector = F.col("vector")
     fingerprint = F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), F.reverse(vector)))
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     items = vectors.select(
         F.col(id_column).cast("long").alias("id"),
         F.lit(0).alias("edition"),
         F.col(vector_column).cast("array<double>").alias("vector"),
-    ).withColumn("content", F.when(is_finite(vector) & F.exists(vector, lambda x: x != 0), fingerprint))
+    ).withColumn("content", F.when(is_finite & F.exists(vector, lambda x: x != 0), fingerprint))
     nodes = links.distinct_nodes(items, "vector")
 
     placed = _place_in_cells(nodes, math.sqrt(max(2 - 2 * threshold, 0)), cell_size)
@@ -82,8 +78,8 @@ def cosine_components(
 def _place_in_cells(nodes: DataFrame, radius: float, cell_size: int) -> DataFrame:
     """Every node in its own cell and as a guest in others. The pivots are a bounded sample."""
     cells = min(nodes.count() // cell_size + 1, MAX_PIVOTS)
-    sample = [row.vector for row in nodes.orderBy("content").limit(cells).select("vector").collect()]
-    pivots = _directions(_scaled(pa.array(sample, pa.list_(pa.float64()))))
+    sample = nodes.orderBy("content").limit(cells).select("vector").collect()
+    pivots = _directions(_scaled(pa.array([row.vector for row in sample], pa.list_(pa.float64()))))
     assign = partial(_assign_cells, pivots, radius)
     assigned = with_computed(nodes, F.col("vector"), "home int, cells array<int>", assign)
     assigned = materialize(assigned.select("node", "copies", "vector", "home", "cells"))
@@ -94,16 +90,17 @@ def _place_in_cells(nodes: DataFrame, radius: float, cell_size: int) -> DataFram
 def _assign_cells(pivots: np.ndarray, radius: float, vectors: pa.Array) -> Columns:
     """A partner of x in cell j means d(x, j) - d(x, home) <= 2 * radius.
 
-    On a sphere the bound shrinks by d(home, j) / (d(x, home) + d(x, j)), since x must lie within the
-    radius of the plane between the two cells. Of two cells only one sends guests to the other, so
-    that each pair meets once.
+    On a sphere the bound shrinks by d(home, j) / (d(x, home) + d(x, j)), since x must lie within
+    the radius of the plane between the two cells. Of two cells only one sends guests to the other,
+    so that each pair meets once.
     """
     directions, cell = _directions(_scaled(vectors)), np.arange(len(pivots))
     homes, counts, cells = [], [], []
     for first in range(0, len(directions), _ROWS_AT_ONCE):
         distance = _distances(directions[first : first + _ROWS_AT_ONCE], pivots)
         home, nearest = distance.argmin(axis=1), distance.min(axis=1, keepdims=True)
-        in_reach = distance**2 - nearest**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
+        bound = 2 * radius * _distances(pivots[home], pivots) + _SLACK
+        in_reach = (distance - nearest) * (distance + nearest) <= bound
         is_host = ((cell + home[:, None]) % 2 == 0) == (cell >= home[:, None])
         homes.append(home)
         counts.append((in_reach & is_host).sum(axis=1))

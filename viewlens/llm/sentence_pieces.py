@@ -66,7 +66,9 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
         if values.null_count:
             offsets = arrays.offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
         values, decoder = values.drop_null().to_numpy(), _decoder(model)
-        return {"decoded": [decoder.decode(values[a:b].tolist()) or "" for a, b in pairwise(offsets)]}
+        return {
+            "decoded": [decoder.decode(values[a:b].tolist()) or "" for a, b in pairwise(offsets)]
+        }
 
     source = F.coalesce(F.col(ids), F.array()).cast("array<int>")
     return with_computed(rows, source, "decoded string", decode)
@@ -130,7 +132,7 @@ class PieceEncoder:
         for text, ids in zip(texts, segmented):
             if unknown in ids:
                 pieces = self.segmenter.encode_as_pieces(text)
-                ids[:] = [-len(p) if number == unknown else number for number, p in zip(ids, pieces)]
+                ids[:] = [-len(piece) if n == unknown else n for n, piece in zip(ids, pieces)]
         return segmented
 
 
@@ -182,5 +184,6 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 def _varint(message: bytes, position: int) -> tuple[int, int]:
     value = shift = 0
     while message[position] & 0x80:
-        value, shift, position = value | (message[position] & 0x7F) << shift, shift + 7, position + 1
+        value |= (message[position] & 0x7F) << shift
+        shift, position = shift + 7, position + 1
     return value | message[position] << shift, position + 1

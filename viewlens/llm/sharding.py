@@ -48,12 +48,14 @@ def write_shards(
     only until all shards are within ``tolerance`` of the mean size.
 
     Equal texts share a slot, and so a shard, unless that slot alone outweighs a shard: then its
-    records are spread over all slots by ``doc_id``. A null text counts as empty. No text is divided,
-    and all rows are stored, also repeated ones and those without id. An empty table stores none.
+    records are spread over all slots by ``doc_id``. A null text counts as empty. No text is
+    divided, and all rows are stored, also repeated ones and those without id. An empty table stores
+    none.
     """
     if not 1 <= shards <= slots:
         raise ValueError("there must be at least one shard, and no more shards than slots")
-    previous = stored_slot_map(documents.sparkSession, path) or SlotMap(0, 0, [_UNOWNED] * slots, [])
+    spark = documents.sparkSession
+    previous = stored_slot_map(spark, path) or SlotMap(0, 0, [_UNOWNED] * slots, [])
     slots, text = len(previous.owners), F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.struct(
         F.xxhash64(text).alias("group"),
@@ -72,7 +74,7 @@ def write_shards(
     results, payload = ["size", "virtual_slot", "shard", "position"], spare_name()
     records = documents.drop(*results).select(key.alias("key"), F.struct("*").alias(payload))
     placed = _with_positions(records.select("key.*", payload), keys, slot_map, weights)
-    table = StoredTable(documents.sparkSession, path, partition_by="shard", rebalance=False)
+    table = StoredTable(spark, path, partition_by="shard", rebalance=False)
     table.overwrite(placed.select(f"{payload}.*", *results), {"slot_map": asdict(slot_map)})
     return table.read()
 
@@ -137,15 +139,16 @@ def _with_positions(
         slotted = rows.withColumn("virtual_slot", _slot(len(weights), slot_map.spread_slots))
         return slotted.withColumn("lane", F.pmod(F.xxhash64("record"), _of_slot(lanes_per_slot)))
 
-    totals = in_lanes(keys).groupBy(*lane_key).agg(F.count("*").alias("n"), F.sum("size").alias("b"))
+    figures = F.count("*").alias("records"), F.sum("size").alias("bytes")
+    totals = in_lanes(keys).groupBy(*lane_key).agg(*figures)
     whole_shard = Window.partitionBy("shard")
     earlier = whole_shard.orderBy(*lane_key).rowsBetween(Window.unboundedPreceding, -1)
     tasks_per_shard = -(-shuffle_width(keys.sparkSession) // slot_map.shards)
-    progress = F.zeroifnull(F.sum("b").over(earlier)) / F.sum("b").over(whole_shard)
+    progress = F.zeroifnull(F.sum("bytes").over(earlier)) / F.sum("bytes").over(whole_shard)
     lanes = totals.withColumn("shard", _of_slot(slot_map.owners)).select(
         *lane_key,
         "shard",
-        F.zeroifnull(F.sum("n").over(earlier)).alias("first_position"),
+        F.zeroifnull(F.sum("records").over(earlier)).alias("first_position"),
         ((F.col("shard") + progress) * tasks_per_shard).cast("int").alias("task"),
     )
 

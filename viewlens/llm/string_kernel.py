@@ -95,7 +95,7 @@ class KernelMachine:
 
 
 def fit_machine(examples: dict[str, float], landmarks: list[str]) -> KernelMachine:
-    """Fit a machine in the span of the landmarks. An example's sign is its class, its size its cost."""
+    """Fit a machine in the landmarks' span. An example's sign is its class, its size its cost."""
     kernel = SubsequenceKernel(Strings.of(landmarks))
     variances, directions = np.linalg.eigh(kernel.matrix(Strings.of(landmarks)).astype(np.float64))
     whitening = directions[:, variances > 1e-4] / np.sqrt(variances[variances > 1e-4])

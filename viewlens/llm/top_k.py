@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -45,19 +45,20 @@ def top_products(
 ) -> DataFrame:
     """For each query, the ``k`` vectors of other ids with the greatest inner product, or all.
 
-    Returns ``query_id``, ``rank`` from 1, the vector's id, and ``score``. Ties go to the smaller id.
-    If both sides hold integers, scores are exact longs, and otherwise doubles. The two sizes bound
-    the work of a task and do not affect the result.
+    Returns ``query_id``, ``rank`` from 1, the vector's id, and ``score``. Ties go to the smaller
+    id. If both sides hold integers, scores are exact longs, and otherwise doubles. The two sizes
+    bound the work of a task and do not affect the result.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the square
-    of its length overflows the score's type. A shorter vector counts as filled up with zeros. A
-    repeated id counts once, with its smallest vector. No other column is read.
+    A row takes no part if its id or vector is null, a component is null or not finite, or the
+    square of its length overflows the score's type. A shorter vector counts as filled up with
+    zeros. A repeated id counts once, with its smallest vector. No other column is read.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    kinds = [side.select(vector_column).schema[0].dataType.elementType for side in (queries, vectors)]
+    sides = [s.select(id_column, vector_column).toDF("id", "vector") for s in (queries, vectors)]
+    kinds = [side.schema["vector"].dataType.elementType for side in sides]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, vectors = (_usable(side, id_column, vector_column, number) for side in (queries, vectors))
+    queries, vectors = (_usable(side, number) for side in sides)
 
     queries = materialize(queries)
     block = F.pmod(F.xxhash64("id"), F.lit(queries.count() // block_size + 1))
@@ -80,14 +81,10 @@ def top_products(
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
-    def square(vector: Column) -> Column:
-        return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-
-    rows = rows.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast(f"array<{number}>").alias("vector"),
-    ).withColumn("square", square(F.col("vector")))
+def _usable(rows: DataFrame, number: str) -> DataFrame:
+    square = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
+    typed = F.col("id").cast("long"), F.col("vector").cast(f"array<{number}>")
+    rows = rows.select(*typed, square.alias("square"))
     limit = 2.0**63 * (1 - _SLACK) if number == "long" else np.inf
     rows = rows.where(F.col("id").isNotNull() & (F.col("square") < limit))
     smallest = F.min(F.struct("vector", F.sqrt("square").alias("norm"))).alias("smallest")
@@ -117,7 +114,8 @@ def _search_stripes(visits: DataFrame, stripes: DataFrame, k: int, number: str)
 
 def _search_tile(k: int, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Walk through a stripe's buckets, raising each query's floor as better scores turn up."""
-    matrix, ids, norms = arrays.as_matrix(tile["vector"]), tile["id"].to_numpy(), tile["norm"].to_numpy()
+    matrix = arrays.as_matrix(tile["vector"])
+    ids, norms = tile["id"].to_numpy(), tile["norm"].to_numpy()
     floors = tile["floor"].to_numpy(zero_copy_only=False, writable=True)
     queries, stripe = np.flatnonzero(~np.isnan(floors)), np.flatnonzero(np.isnan(floors))
     stripe = stripe[np.argsort(-norms[stripe])]
@@ -146,7 +144,7 @@ def _retrieve(
     bucket: np.ndarray,
     wanted: int,
 ) -> list[tuple[np.ndarray, ...]]:
-    """Query, member and score for all of a bucket's products that may be among the ``wanted`` best."""
+    """Query, member and score of each product that may be among the bucket's ``wanted`` best."""
     needed = np.zeros(len(queries))
     np.divide(floors[queries], norms[queries] * (1 + _SLACK), out=needed, where=floors[queries] > 0)
     long_enough = np.searchsorted(-norms[bucket], -needed, "right")
@@ -156,17 +154,19 @@ def _retrieve(
     if len(selective):
         members, asking = bucket[: long_enough[selective].max()], queries[selective]
         index = CoordinateIndex(matrix[members] / norms[members, None])
-        cosines, budgets = needed[selective] / norms[bucket[0]], long_enough[selective] / _SCATTER_COST
-        served, query, member = index.candidates(matrix[asking] / norms[asking, None], cosines, budgets)
+        served, query, member = index.candidates(
+            matrix[asking] / norms[asking, None],
+            cosines=needed[selective] / norms[bucket[0]],
+            budgets=long_enough[selective] / _SCATTER_COST,
+        )
         query, member = asking[query], members[member]
         found.append((query, member, np.einsum("ij,ij->i", matrix[query], matrix[member])))
         long_enough[selective[served]] = 0
 
     members, asking = bucket[: long_enough.max()], queries[long_enough > 0]
     # Floating point is exact for integers up to 2 ** 53, and much faster.
-    is_exact = norms[asking].max(initial=0) * norms[bucket[0]] < 2**52
-    left, right = (matrix[rows].astype(float if is_exact else matrix.dtype) for rows in (asking, members))
-    scores, bar = left @ right.T, floors[asking]
+    kind = float if norms[asking].max(initial=0) * norms[bucket[0]] < 2**52 else matrix.dtype
+    scores, bar = matrix[asking].astype(kind) @ matrix[members].astype(kind).T, floors[asking]
     crowded = np.flatnonzero((scores >= bar[:, None]).sum(axis=1) > wanted)
     if len(crowded):
         bar[crowded] = np.partition(scores[crowded], -wanted, axis=1)[:, -wanted]
