@@ -37,6 +37,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(folder in file for file in stored.inputFiles())
 
 
+def test_a_superseded_scratch_table_is_removed_but_a_given_folder_never(spark, tmp_path):
+    first = workspace.materialize(spark.range(10))
+    file = first.inputFiles()[0]
+    assert workspace.supersede(first, first.where("id < 3")).count() == 3
+    assert not files.exists(spark, file)
+    assert not files.remove_if_own(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_text_file_is_never_replaced(spark, tmp_path):
     files.create_text(spark, tmp_path / "note", "đỏ")
     with pytest.raises(FileExistsError):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.operators.joins import with_group_figures
-from viewlens.storage.workspace import materialize
+from viewlens.storage.workspace import materialize, supersede
 
 
 def _from_both_ends(links: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = materialize(edges.where(F.col(left) != F.col(right)).select(*ends).distinct())
     while not _forms_stars(links):
         for step in (_small_star, _large_star):
-            links = materialize(step(links).distinct())
+            links = supersede(links, step(links).distinct())
     return links.toDF("node", "component")
 
 

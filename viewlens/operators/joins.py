@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.operators.partitions import shuffle_width
+from viewlens.storage.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_SHARE = 100_000
@@ -57,18 +58,48 @@ def join_salted(
     repeated for every share. Only the share counts of the 100,000 heaviest keys are broadcast. Any
     other key holds under a 100,000th of the rows and is joined in one share.
     """
-    wanted = F.ceil(F.col(weight) / ROWS_PER_SHARE)
-    shares = F.greatest(F.least(wanted, F.lit(shuffle_width(rows.sparkSession))), F.lit(1))
-    heavy = (
-        lookup.where(F.col(weight) > ROWS_PER_SHARE)
-        .orderBy(F.desc(weight), *keys)
-        .limit(_SALTED_KEYS)
-        .select(*keys, shares.alias("_shares"))
-    )
-    share = F.pmod(F.xxhash64(*salt), F.coalesce("_shares", F.lit(1)))
-    dealt = rows.join(F.broadcast(heavy), list(keys), "left").withColumn("_share", share)
-    repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("_shares").join(repeated, [*keys, "_share"], how).drop("_share")
+    shares = _shares(lookup, weight)
+    dealt = _dealt(rows, _heavy_keys(lookup, keys, weight), keys, salt)
+    return dealt.join(_repeated(lookup, shares), [*keys, "_share"], how).drop("_share")
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which any key or null may hold a large part, to a flat lookup of any size.
+
+    A lookup that measures small is broadcast. Otherwise the keys of the rows are counted, and the
+    heavy ones are dealt into shares as in ``join_salted``. Both sides may be read twice.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    heavy = materialize(_heavy_keys(rows.groupBy(key).count(), [key], "count"))
+    shares = F.coalesce("_shares", F.lit(1))
+    repeated = _repeated(lookup.join(F.broadcast(heavy), key, "left"), shares).drop("_shares")
+    dealt = _dealt(rows, heavy, [key], rows.columns)
+    return dealt.join(repeated, [key, "_share"], how).drop("_share")
+
+
+def _shares(rows: DataFrame, weight: str) -> Column:
+    wanted = F.greatest(F.ceil(F.col(weight) / ROWS_PER_SHARE), F.lit(1))
+    return F.least(wanted, F.lit(shuffle_width(rows.sparkSession)))
+
+
+def _heavy_keys(weighed: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    heavy = weighed.where(F.col(weight) > ROWS_PER_SHARE).orderBy(F.desc(weight), *keys)
+    return heavy.limit(_SALTED_KEYS).select(*keys, _shares(weighed, weight).alias("_shares"))
+
+
+def _dealt(
+    rows: DataFrame, heavy: DataFrame, keys: Sequence[str], salt: Sequence[str]
+) -> DataFrame:
+    """Give each row its ``_share``. A row without a key matches nothing, and may go anywhere."""
+    lot = F.xxhash64(*salt)
+    share = F.when(F.isnull(keys[0]), lot).otherwise(F.pmod(lot, F.coalesce("_shares", F.lit(1))))
+    weighed = rows.join(F.broadcast(heavy), list(keys), "left")
+    return weighed.withColumn("_share", share).drop("_shares")
+
+
+def _repeated(lookup: DataFrame, shares: Column) -> DataFrame:
+    return lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
 
 
 def with_grand_totals(rows: DataFrame, **totals: Column) -> DataFrame:

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has named itself. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 def child(folder: str, *names: str) -> str:
     """Join a folder, given as a path or a URI, with names below it."""
@@ -72,10 +75,33 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_file(spark, path, text.encode())
 
 
+def new_folder_path(parent: str, prefix: str) -> str:
+    """A path in ``parent`` that nothing has used before, and that this run may later remove."""
+    folder = child(parent, f"{prefix}{uuid4().hex}")
+    _own_folders.add(folder)
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder inside ``parent`` that goes away when the application ends."""
-    folder = child(parent, f"scratch-{uuid4().hex}")
+    folder = new_folder_path(parent, "scratch-")
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this run has made, or one directly inside it. Tell if it went."""
+    if _own_folders.isdisjoint((folder, folder.rpartition("/")[0])):
+        return False
+    _own_folders.discard(folder)
+    file_system, location = _resolve(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()

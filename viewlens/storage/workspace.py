@@ -2,16 +2,22 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from viewlens.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has no separate executors, so that all tasks see the same disk."""
@@ -37,16 +43,39 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or files.child(shared_folder(spark), f"{job}-{uuid4().hex}")
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a table. They go through Arrow, so no executor has to start Python for them."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, and read them from there.
 
     This cuts the lineage in a way that outlives any executor. It also gives later joins the true
-    size of the rows and lets them read single columns. The table lasts as long as the application.
+    size of the rows and lets them read single columns. The table lasts until it is released or the
+    application ends.
     """
     spark = rows.sparkSession
     folder = files.make_temporary_folder(spark, shared_folder(spark))
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables, as ``materialize`` returned them, that nothing will read again."""
+    for table in tables:
+        files.remove_if_own(table.sparkSession, _scratch_folders.pop(table))
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the scratch table of the last one."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
