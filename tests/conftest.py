@@ -10,6 +10,11 @@ from viewlens.operators import joins
 from viewlens.sinks.database import Database
 
 
+def pytest_sessionstart(session):
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, so that no result can depend on it unnoticed."""
@@ -53,8 +58,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark, monkeypatch):
-    """Make small data behave like large data: many partitions, and nothing is broadcast."""
+    """Make small data behave like large data: many partitions, salted keys, no lookup broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 20)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -193,16 +193,13 @@ def share_missed(reported, rows):
     return 1 - len(partners) / len({user for user, _ in truth})
 
 
-def test_look_alikes_are_similar_and_few_users_are_missed(spark, data_dir):
+def test_look_alikes_are_similar_and_no_user_is_missed(spark, data_dir):
     rows = sql_rows("SELECT user_id, lowered FROM submitted WHERE user_id IS NOT NULL", data_dir)
-    assert share_missed(similar_searchers(spark, data_dir).collect(), rows) <= 0.1
+    assert share_missed(similar_searchers(spark, data_dir).collect(), rows) == 0
 
 
-@pytest.mark.parametrize("max_missed", [0, 0.1])
 @pytest.mark.parametrize("small_group", [2, look_alikes.SMALL_GROUP])
-def test_look_alikes_among_twins_a_hot_keyword_and_a_giant_account(
-    spark, monkeypatch, max_missed, small_group
-):
+def test_look_alikes_among_twins_a_hot_keyword_and_a_giant_account(spark, monkeypatch, small_group):
     monkeypatch.setattr(look_alikes, "_MEMBERS_PER_SHARE", 50)
     monkeypatch.setattr(look_alikes, "SMALL_GROUP", small_group)
     random, titles = Random(7), range(2_000)
@@ -212,5 +209,18 @@ def test_look_alikes_among_twins_a_hot_keyword_and_a_giant_account(
         chosen = random.choices(titles, [1 / (title + 5) for title in titles], k=1 + n % 30)
         rows |= {(f"u{n}", str(keyword)) for keyword in ("hot", *chosen)}
     sets = frame(spark, "user_id string, keyword string", rows)
-    reported = look_alikes.similar_users(sets, max_missed=max_missed).collect()
-    assert share_missed(reported, rows) <= max_missed
+    reported = look_alikes.similar_users(sets).collect()
+    assert share_missed(reported, rows) == 0
+
+
+def test_a_pair_that_shares_only_popular_keywords_is_found_beside_many_twins(spark, monkeypatch):
+    monkeypatch.setattr(look_alikes, "SMALL_GROUP", 8)
+    rows = [(f"twin{n}", f"{n // 2} {word}") for n in range(4_000) for word in "xyz"]
+    rows += [(user, word) for user in "AB" for word in ("p", "q", "r", *(user + n for n in "1234"))]
+    for popular in "pqr":
+        for n in range(40):
+            others = [popular, f"hot{popular}{n}", f"warm{popular}{n}"]
+            rows += [(f"{popular}{n}", word) for word in (*others, f"own{popular}{n}")]
+            rows += [(f"passer{popular}{n} {k}", word) for k in range(60) for word in others[1:]]
+    found = look_alikes.similar_users(frame(spark, "user_id string, keyword string", rows))
+    assert bag(found.where("user_id = 'A'")) == bag([("A", "B", 3 / 11)])

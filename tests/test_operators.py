@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import smallest_connected
-from tests.builders import at, bag, event, frame, read_tables
+from tests.builders import at, bag, event, frame
 from viewlens.operators import joins, search_order
 from viewlens.operators.components import connected_components
 from viewlens.operators.ranking import with_predecessor, with_running_totals
@@ -39,16 +40,28 @@ def test_every_row_finds_its_predecessor_across_block_borders(spark, scattered):
     assert bag(chained) == bag([(*row, before) for row, before in zip(rows, [None, *rows])])
 
 
-def test_moves_are_the_same_when_a_stuck_clock_is_spread_over_tasks(
-    spark, scattered, monkeypatch, awkward_dir
-):
+def test_the_moves_of_a_stuck_clock_are_all_found_and_spread_over_tasks(spark, scattered):
     stuck = [event("bot", f"word {n}", time=at(0)) for n in range(1_000)]
-    events = frame(spark, "search_log", read_tables(awkward_dir)["search_log"] + stuck)
-    by_slots = search_order.keyword_moves(events)
-    monkeypatch.setattr(search_order, "CROWDED_SLOT", 100)
-    by_ranges = search_order.keyword_moves(events)
-    assert bag(by_ranges) == bag(by_slots)
-    assert max(bag(by_ranges.select(F.spark_partition_id())).values()) < len(stuck) / 2
+    moves = search_order.keyword_moves(frame(spark, "search_log", stuck))
+    assert bag(moves) == bag(("bot", f"word {n}", f"word {n + 1}", 0) for n in range(999))
+    assert max(bag(moves.select(F.spark_partition_id())).values()) < len(stuck) / 2
+
+
+@pytest.mark.parametrize("heavy", ["hot", "unlisted", None])
+def test_a_skewed_join_spreads_a_heavy_key_and_changes_no_row(spark, scattered, heavy):
+    rows = frame(spark, "g string, n int", [(heavy if n % 9 else "rare", n) for n in range(600)])
+    lookup = frame(spark, "g string, label string", [("hot", "h"), ("rare", "r"), (None, "n")])
+    joined = joins.join_skewed(rows, lookup, "g", "left")
+    assert bag(joined) == bag(rows.join(lookup, "g", "left"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 300
+
+
+def test_a_salted_join_spreads_a_heavy_key_and_changes_no_row(spark, scattered):
+    rows = frame(spark, "g string, n int, w int", skewed_rows())
+    lookup = frame(spark, "g string, uses int", [("hot", 480), ("warm", 0), ("rare", None)])
+    joined = joins.join_salted(rows, lookup, ["g"], "uses", ["n"])
+    assert bag(joined) == bag(rows.join(lookup, "g"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 300
 
 
 def test_group_figures_reach_every_row_while_a_hot_group_is_split(spark, scattered):

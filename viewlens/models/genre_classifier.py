@@ -25,13 +25,15 @@ def _with_terms(keywords: DataFrame) -> DataFrame:
 
 
 def train(labels: DataFrame) -> PipelineModel:
-    """Fit a model on at least one (keyword, genre) row."""
+    """Fit a model on at least one (keyword, genre) row. It knows every term of the labels."""
+    examples = _with_terms(labels)
+    terms = examples.select(F.explode("terms")).distinct().count()
     stages = [
         StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms, binary=True),
         NaiveBayes(smoothing=0.5),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(labels))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict(model: PipelineModel, keywords: DataFrame) -> DataFrame:

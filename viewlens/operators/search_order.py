@@ -1,60 +1,24 @@
 """What a user typed next: the moves between neighbouring searches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.functions.times import MICROS_PER_SECOND, micros_between, time_slot
-from viewlens.operators.partitions import shuffle_width
+from viewlens.functions.times import MICROS_PER_SECOND, micros_between
 from viewlens.operators.ranking import with_predecessor
 from viewlens.operators.search import lower_keywords
 
 MOVE_SECONDS = 120
-# A slot with fewer searches than this is never worth splitting.
-CROWDED_SLOT = 10_000
-_GAPS_PER_SLOT = 5
 _ORDER = ("user_id", "event_time", "event_id", "keyword")
 
 
-def _has_crowded_slot(events: DataFrame, slot_seconds: int) -> bool:
-    """Whether one user's time slot holds more than a task's share, as with a stuck clock."""
-    slot = F.xxhash64("user_id", time_slot(F.col("event_time"), slot_seconds))
-    sizes = events.dropna(subset=["user_id", "event_time"]).groupBy(slot).count()
-    fair_share = F.sum("count") / shuffle_width(events.sparkSession)
-    is_crowded = F.max("count") > F.greatest(fair_share, F.lit(CROWDED_SLOT))
-    return bool(sizes.agg(is_crowded).collect()[0][0])
-
-
-def _with_recent_predecessor(searches: DataFrame, slot_seconds: int, gap_seconds: int) -> DataFrame:
-    """Add the user's ``previous`` search, at least where it lies within the gap.
-
-    A search near the end of its slot is also copied into the next one, where it serves only as a
-    predecessor. No move is lost at a border, and none is counted twice.
-    """
-    time = F.col("event_time")
-    own_slot = time_slot(time, slot_seconds)
-    last_slot_in_reach = F.floor((F.unix_seconds(time) + gap_seconds) / slot_seconds)
-    in_order = Window.partitionBy("user_id", "slot").orderBy(*_ORDER)
-    previous = [F.lag(name).over(in_order).alias(name) for name in ("event_time", "keyword")]
-    return (
-        searches.withColumn("slot", F.explode(F.sequence(own_slot, last_slot_in_reach)))
-        .withColumn("previous", F.struct(*previous))
-        .where(F.col("slot") == own_slot)
-    )
-
-
 def keyword_moves(events: DataFrame, max_gap_seconds: int = MOVE_SECONDS) -> DataFrame:
     """(user_id, from_keyword, to_keyword, gap_micros) for each change of keyword within the gap.
 
-    Searches are ordered per user and short time slot, which spreads a shared account over many
-    tasks. If even one slot is too much for a task, they are cut into ranges instead, at the price
-    of another shuffle.
+    All searches are cut into ranges of their order, which spreads a shared account, and even a
+    stuck clock, over many tasks.
     """
     searches = lower_keywords(events.select(*_ORDER).dropna()).distinct()
-    slot_seconds = _GAPS_PER_SLOT * max_gap_seconds
-    if _has_crowded_slot(events, slot_seconds):
-        neighbours = with_predecessor(searches, _ORDER).where("previous.user_id = user_id")
-    else:
-        neighbours = _with_recent_predecessor(searches, slot_seconds, max_gap_seconds)
+    neighbours = with_predecessor(searches, _ORDER).where("previous.user_id = user_id")
     steps = neighbours.select(
         "user_id",
         F.col("previous.keyword").alias("from_keyword"),

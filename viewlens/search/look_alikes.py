@@ -171,13 +171,8 @@ def similar_users(
     threshold: Fraction = Fraction(1, 5),
     min_keywords: int = 3,
     limit: int = 3,
-    max_missed: float = 0.1,
 ) -> DataFrame:
-    """Up to ``limit`` similar users for each user who has any, with their exact ``jaccard``.
-
-    Splitting ends once so few users are still looking that, even if all of them had a partner, at
-    most the share ``max_missed`` of such users would be absent. With 0, none is.
-    """
+    """Up to ``limit`` similar users for each user who has any, with their exact ``jaccard``."""
     sets = materialize(sets.select("user_id", "keyword"))
     holdings = materialize(_holdings(sets, min_keywords))
     members = holdings.withColumns(
@@ -196,7 +191,7 @@ def similar_users(
         seekers = crowded.join(matched, "user_id", "left_anti")
         looking = seekers.select("user_id").distinct().count()
         log.info("At %d shared keywords, %d users are still looking", len(found), looking)
-        if not looking or looking <= max_missed * (looking + matched.count()):
+        if not looking:
             best_first = [F.desc("jaccard"), "similar_user_id"]
             return top_per_group(pairs.distinct(), ["user_id"], best_first, limit).drop("rank")
 
