@@ -16,15 +16,7 @@ from pyspark.sql.types import StructType
 
 from viewlens import schemas
 
-SCHEMAS = {
-    "content_log": schemas.CONTENT_LOG,
-    "content_late": schemas.CONTENT_LATE,
-    "content_lines": schemas.CONTENT_LINES,
-    "search_log": schemas.SEARCH_LOG,
-    "keyword_category": schemas.KEYWORD_MAP,
-    "label_lines": schemas.LABEL_LINES,
-    "user_contracts": schemas.USER_CONTRACTS,
-}
+SCHEMAS = schemas.ARCHIVE
 _ids = count(1)
 
 
@@ -137,11 +129,14 @@ def bag(rows) -> Counter:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -13,10 +13,15 @@ from tests.builders import (
     arrow_table,
     at,
     bag,
+    entries,
     event,
+    frame,
     july,
+    june,
     land_searches,
     read_tables,
+    session_settings,
+    view_line,
     write_lines,
 )
 from tests.comparison import sql_rows
@@ -41,8 +46,8 @@ def run_with_a_failure(start, land, parts, table_name):
     """Land the parts one by one. The second batch is stored, then fails, and so is replayed."""
     replace = StoredTable.replace_partitions
 
-    def store_then_fail(table, *arguments):
-        replace(table, *arguments)
+    def store_then_fail(table, *arguments, **options):
+        replace(table, *arguments, **options)
         if table.path.endswith(table_name):
             raise InterruptedError("stopped after storing")
 
@@ -246,3 +251,77 @@ def test_a_table_can_be_read_before_the_first_file_and_keeps_its_columns(spark,
     after = board()
     assert (before.count(), after.count()) == (0, 1)
     assert before.schema == after.schema
+
+
+def assert_other_periods_stay_shut(spark, table, take_in, touched):
+    """Damage every stored file outside the touched periods, so that reading one would fail."""
+    stored = StoredTable(spark, table)
+    others = {k: v for k, v in stored.folders().items() if not k.endswith(touched)}
+    assert len(others) >= 57
+    for folder in others.values():
+        for file in (table / "data" / folder).glob("*.parquet"):
+            file.write_bytes(b"damaged for this test")
+    take_in()
+    assert others.items() < stored.folders().items()
+
+
+@pytest.mark.parametrize(
+    "start, table",
+    [(search.start_hourly_top_keywords, "board"), (quits.start_unrecovered_quits, "quits")],
+)
+def test_a_batch_of_searches_opens_no_other_day(spark, tmp_path, start, table):
+    def take_in(days=(30,)):
+        times = {"enter": 1_000, "quit": 5_000}
+        rows = [
+            event("u", "a", action=a, time=at(86_400 * d + times[a])) for d in days for a in times
+        ]
+        events = sources.search_log(spark, land_searches(tmp_path / "landing", rows))
+        start(events, tmp_path).awaitTermination()
+
+    take_in(range(60))
+    assert_other_periods_stay_shut(spark, tmp_path / table, take_in, "2022-07-01")
+
+
+def test_a_batch_of_lines_opens_no_other_day(spark, tmp_path):
+    def take_in(days=(1,)):
+        for day in days:
+            file = tmp_path / "landing" / f"{june(day):%Y%m%d}.json" / f"part-{len(days)}"
+            write_lines(file, view_line("c", "VOD", 5))
+        lines = sources.viewing_lines(spark, tmp_path / "landing")
+        viewing.start_content_ingest(lines, tmp_path).awaitTermination()
+
+    take_in(range(60))
+    assert_other_periods_stay_shut(spark, tmp_path / "daily", take_in, "2022-06-01")
+    assert viewing.daily_table(spark, tmp_path).read(periods=[june(1)]).first().records == 2
+
+
+def test_a_relabelled_title_keeps_its_count_and_far_months_stay_shut(spark, tmp_path):
+    def take_in(rows, genre):
+        keyword_map = frame(spark, "keyword_category", entries(("a", genre), ("b", "Quiz")))
+        events = sources.search_log(spark, land_searches(tmp_path / "landing", rows))
+        search.start_search_trend(events, keyword_map, tmp_path).awaitTermination()
+
+    later = [event("u", "b", july(1 + 31 * month)) for month in range(60)]
+    take_in([*later, *[event("u", keyword) for keyword in "aaaaabbb"]], "Drama")
+    assert_other_periods_stay_shut(
+        spark,
+        tmp_path / "trend",
+        lambda: take_in([event("u", keyword) for keyword in "aabbb"], "Quiz"),
+        ("2022-06-01", "2022-07-01"),
+    )
+    trend = search.trend_table(spark, tmp_path).read(periods=[june(1), july(1)])
+    assert bag(trend) == bag(
+        [("u", june(1), "a", "Quiz", 7, None), ("u", july(1), "b", "Quiz", 1, "Unchanged")]
+    )
+
+
+def test_a_stream_removes_its_own_superseded_loads_if_asked_to(spark, tmp_path):
+    landing = land_searches(tmp_path / "landing", [event("u", "a"), event("u", "b", july(1))])
+    events, table = sources.search_log(spark, landing, 1), StoredTable(spark, tmp_path / "latest")
+
+    def keep_latest(batch, _number):
+        table.overwrite(batch)
+
+    with session_settings(spark, {running.TIDY_SETTING: "true"}):
+        running.start_batches(events, keep_latest, tmp_path, None, "latest").awaitTermination()
+    assert table.read().count() == len(list((tmp_path / "latest" / "data").iterdir())) == 1

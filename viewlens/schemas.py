@@ -64,3 +64,13 @@ LABEL_LINES = struct_of(
 )
 
 USER_CONTRACTS = struct_of(user_id=StringType(), contract=StringType(), linked_at=TimestampType())
+
+ARCHIVE = {
+    "content_log": CONTENT_LOG,
+    "content_late": CONTENT_LATE,
+    "content_lines": CONTENT_LINES,
+    "search_log": SEARCH_LOG,
+    "keyword_category": KEYWORD_MAP,
+    "label_lines": LABEL_LINES,
+    "user_contracts": USER_CONTRACTS,
+}

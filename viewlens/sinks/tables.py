@@ -9,15 +9,17 @@ names the folders that make up the table::
 
 Until that file exists, readers see the previous version. It also carries the job's ``notes``, such
 as the days loaded so far, which therefore never disagree with the data. A table has one writer at a
-time. Nothing is ever deleted; ``superseded_folders`` tells a retention policy what may go.
+time. Old loads stay until a caller asks to remove them, and even then a run removes only its own.
+``superseded_folders`` tells a retention policy what else may go.
 """
 
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from uuid import uuid4
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,6 +77,16 @@ class StoredTable:
             unused += sorted(partitions - used) if partitions & used else [load]
         return [files.child(self._data, folder) for folder in unused]
 
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        unused = self.superseded_folders()
+        return [folder for folder in unused if not files.remove_if_own(self.spark, folder)]
+
+    def sizes(self, partitions: Iterable[str]) -> list[int]:
+        """The bytes of each of these partitions."""
+        folders = self.folders()
+        return [files.size_of(self.spark, files.child(self._data, folders[p])) for p in partitions]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named. Later loads do not affect them."""
         version = self._current()
@@ -92,20 +104,33 @@ class StoredTable:
         self._commit(rows.schema, self._write(rows), dict(notes or {}))
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable,
+        notes: Mapping | None = None,
+        may_add: bool = False,
     ) -> None:
-        """Replace the named partitions, emptying those that get no rows, and add to the notes."""
-        replaced = set(map(str, partitions))
-        written = self._write(rows)
-        if strays := written.keys() - replaced:
+        """Replace the named partitions, emptying those that get no rows, and add to the notes.
+
+        Rows of any other partition are an error, unless it is a new one and ``may_add`` is set.
+        """
+        replaced, written = set(map(str, partitions)), self._write(rows)
+        strays = written.keys() - replaced
+        if strays := strays & self.folders().keys() if may_add else strays:
             raise ValueError(f"rows lie outside the replaced partitions: {sorted(strays)}")
         before = self._current()
         kept = {k: v for k, v in before.get("folders", {}).items() if k not in replaced}
         self._commit(rows.schema, kept | written, before.get("notes", {}) | dict(notes or {}))
 
+    def add_notes(self, notes: Mapping) -> None:
+        """Publish a version with the same rows and more notes."""
+        before = self._current()
+        schema = StructType.fromJson(before["schema"])
+        self._commit(schema, before["folders"], before["notes"] | dict(notes))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        load = f"load=v{uuid4().hex}"
-        folder = files.child(self._data, load)
+        folder = files.new_folder_path(self._data, "load=v")
+        load = folder.rpartition("/")[2]
         if self.partition_by is None:
             rows.write.parquet(folder)
             return {"": load}
@@ -153,13 +178,25 @@ class KeyedTable:
     """A table with one row per key, in which a merge writes only the rows that change.
 
     Each merge is stored as a numbered set of changes, and readers take the latest row of each key.
-    Once there are ``compact_after`` sets they are folded into one.
+    ``period`` is a date that follows from a row's key. Every period has sets of its own, so a merge
+    or a read of some periods opens no file of the others.
+
+    Once a period has ``compact_after`` sets, the newest are folded into one. An older set joins
+    them only if they outweigh it, so a row is rewritten only a few times however often merges come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        period: Column | None = None,
+        compact_after: int = 16,
+    ):
         self.key = list(key)
         self.compact_after = compact_after
-        self._changes = StoredTable(spark, path, partition_by="change_no", rebalance=False)
+        self._period = F.lit("all") if period is None else period.cast("string")
+        self._changes = StoredTable(spark, path, "change_set", rebalance=period is not None)
 
     def exists(self) -> bool:
         """Whether any load has been published."""
@@ -167,21 +204,27 @@ class KeyedTable:
 
     def create_if_absent(self, columns: str) -> None:
         """Publish an empty table with these columns, written as DDL, unless there is a table."""
-        stored_columns = f"{columns}, is_deleted boolean, change_no int"
+        stored_columns = f"{columns}, is_deleted boolean, change_no int, change_set string"
         self._changes.create_if_absent(stored_columns, self._with_key(None))
 
     def notes(self) -> dict:
         """What the writers recorded along with the data, and under 'key' the key columns."""
         return self._changes.notes()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns equal a row of ``matching``."""
-        rows = self._changes.read()
-        columns = [name for name in rows.columns if name not in ("change_no", "is_deleted")]
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The distinct periods that rows fall into."""
+        return [row[0] for row in rows.select(self._period).distinct().collect()]
+
+    def read(self, matching: DataFrame | None = None, periods: Iterable | None = None) -> DataFrame:
+        """The current rows of some or all periods, or those that match a row of ``matching``."""
+        sets = self._sets()
+        chosen = list(sets.values()) if periods is None else [sets[str(p)] for p in periods]
+        rows = self._changes.read(name for names in chosen for name in names)
+        columns = rows.drop("is_deleted", "change_no", "change_set").columns
         if matching is not None:
             rows = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
-        if len(self._changes.folders()) > 1:
-            rows = first_per_group(rows, self.key, [F.desc("change_no")])
+        if any(len(names) > 1 for names in chosen):
+            rows = self._latest(rows)
         return rows.where(~F.col("is_deleted")).select(*columns)
 
     def merge(self, rows: DataFrame, notes: Mapping | None = None) -> None:
@@ -189,15 +232,51 @@ class KeyedTable:
 
         If they have a column ``is_deleted``, the keys for which it is true are deleted instead.
         """
-        numbers = [int(number) for number in self._changes.folders()]
-        number = max(numbers, default=0) + 1
-        self._changes.replace_partitions(_as_changes(rows, number), [number], self._with_key(notes))
-        if len(numbers) + 1 >= self.compact_after:
-            self.overwrite(self.read(), self.notes())
+        self._add_sets(rows, [], notes)
+        crowded = [names for names in self._sets().values() if len(names) >= self.compact_after]
+        if crowded:
+            self._compact(crowded)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and all notes."""
-        self._changes.overwrite(_as_changes(rows, 1), self._with_key(notes))
+        self._changes.overwrite(self._as_changes(rows, 1), self._with_key(notes))
+
+    def _sets(self) -> dict[str, list[str]]:
+        """The names of each period's sets, oldest first."""
+        sets = defaultdict(list)
+        for name in sorted(self._changes.folders(), key=_change_number):
+            sets[unquote(name.partition("_")[2])].append(name)
+        return sets
+
+    def _compact(self, crowded: list[list[str]]) -> None:
+        folded, without_base = [], []
+        for names in crowded:
+            sizes = self._changes.sizes(names)
+            outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            first = next(outweighed, len(names) - 2)
+            folded += names[first:]
+            without_base += [] if first else names
+        latest = self._latest(self._changes.read(folded))
+        is_spent = F.col("is_deleted") & F.col("change_set").isin(without_base)
+        self._add_sets(latest.where(~is_spent), folded, None)
+
+    def _add_sets(self, rows: DataFrame, replaced: list[str], notes: Mapping | None) -> None:
+        number = max(map(_change_number, self._changes.folders()), default=0) + 1
+        changes = self._as_changes(rows, number)
+        self._changes.replace_partitions(changes, replaced, self._with_key(notes), may_add=True)
+
+    def _as_changes(self, rows: DataFrame, number: int) -> DataFrame:
+        deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
+        return rows.withColumns(
+            {
+                "is_deleted": deleted.eqNullSafe(True),
+                "change_no": F.lit(number),
+                "change_set": F.concat(F.lit(f"{number}_"), self._period),
+            }
+        )
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc("change_no")])
 
     def _with_key(self, notes: Mapping | None) -> dict:
         return {**(notes or {}), "key": self.key}
@@ -210,6 +289,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, key).read() if key else table.read()
 
 
-def _as_changes(rows: DataFrame, number: int) -> DataFrame:
-    deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
-    return rows.withColumns({"is_deleted": deleted.eqNullSafe(True), "change_no": F.lit(number)})
+def _change_number(change_set: str) -> int:
+    return int(change_set.partition("_")[0])

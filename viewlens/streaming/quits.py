@@ -2,14 +2,16 @@
 
 Time is cut into slots as long as the grace period. Whether a quit was followed up then depends on
 just two times: the user's last 'enter' in the quit's slot and their first in the next one. Only
-these are kept as state, and quits are never joined with the enters themselves.
+these are kept as state, and quits are never joined with the enters themselves. They are stored by
+day, and a batch opens only the days of the slots that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlens.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from viewlens.functions.times import MICROS_PER_SECOND, micros_between, time_slot, utc_date
+from viewlens.operators.joins import join_salted
 from viewlens.operators.search import ENTER, QUIT, is_action
 from viewlens.sinks.tables import KeyedTable
 from viewlens.storage.files import child
@@ -23,7 +25,8 @@ _SCHEMA = "event_id long, user_id string, event_time timestamp, keyword string,
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, "quits"), [*QUIT_COLUMNS, "slot"])
+    day = utc_date(F.timestamp_seconds(F.col("slot") * GRACE_SECONDS))
+    return KeyedTable(spark, child(folder, "quits"), [*QUIT_COLUMNS, "slot"], period=day)
 
 
 def unrecovered_quits(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +45,7 @@ def _quits_and_slots(events: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(is_enter & (own_slot == F.col("slot")), time)).alias("last_enter"),
             F.min(F.when(is_enter & (own_slot > F.col("slot")), time)).alias("next_enter"),
+            F.count_if(~is_enter).alias("quits"),
         )
     )
     quits = timed.where(is_action(QUIT)).select(*QUIT_COLUMNS, own_slot.alias("slot"))
@@ -51,15 +55,14 @@ def _quits_and_slots(events: DataFrame) -> DataFrame:
 def _changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
     """New quits that nothing follows, to insert, and stored ones now followed, to delete."""
     time = F.col("event_time")
-    slots = batch.where(time.isNull()).select(*_SLOT_KEY, "last_enter", "next_enter")
+    slots = batch.where(time.isNull()).select(*_SLOT_KEY, "last_enter", "next_enter", "quits")
     quits = batch.where(time.isNotNull()).select(*table.key, F.lit(False).alias("is_stored"))
-    stored = table.read(matching=slots.select(*_SLOT_KEY)).withColumn("is_stored", F.lit(True))
+    stored = table.read(slots.select(*_SLOT_KEY), table.periods_of(slots))
+    both = quits.distinct().unionByName(stored.withColumn("is_stored", F.lit(True)))
     wait = micros_between(time, F.col("next_enter"))
     followed = (F.col("last_enter") >= time) | (wait <= GRACE_SECONDS * MICROS_PER_SECOND)
     return (
-        quits.distinct()
-        .unionByName(stored)
-        .join(slots, _SLOT_KEY)
+        join_salted(both, slots, _SLOT_KEY, "quits", QUIT_COLUMNS)
         .where(F.col("is_stored") == followed.eqNullSafe(True))
         .select(*table.key, F.col("is_stored").alias("is_deleted"))
     )
@@ -80,4 +83,4 @@ def start_unrecovered_quits(
             table.merge(_changes(batch, table))
 
     _table(events.sparkSession, folder).create_if_absent(_SCHEMA)
-    return start_batches(_quits_and_slots(events), update, folder, interval)
+    return start_batches(_quits_and_slots(events), update, folder, interval, "quits")

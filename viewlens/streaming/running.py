@@ -6,8 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from viewlens.sinks.tables import StoredTable
 from viewlens.storage.files import child
 
+TIDY_SETTING = "spark.viewlens.streams.removeSuperseded"
+
 # State without a watermark outgrows the heap, so it lives in RocksDB. Each batch then saves only
 # its changes to the checkpoint. A session that has chosen otherwise keeps its choice.
 _STATE_SETTINGS = {
@@ -50,18 +53,29 @@ def start(
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that gives each batch's new or changed rows, and its number, to ``handle``.
 
     Spark turns adaptive execution off for a stream with state. What ``handle`` does is ordinary
     batch work, so it gets the caller's setting back, and with it the splitting of skewed joins.
+
+    If the session sets ``spark.viewlens.streams.removeSuperseded`` to true, the stream removes from
+    ``<folder>/<table>`` the loads that it has itself written and superseded. Whoever is still
+    reading an older version may then fail.
     """
     adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+    tidies = rows.sparkSession.conf.get(TIDY_SETTING, "false").lower() == "true"
 
     def handle_as_batch(batch: DataFrame, number: int) -> None:
         with _applied(batch.sparkSession, adaptive):
             handle(batch, number)
+        if tidies and table:
+            StoredTable(batch.sparkSession, child(folder, table)).remove_superseded()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_as_batch)
     return start(rows.sparkSession, writer, folder, interval)

@@ -2,14 +2,17 @@
 
 The two leader boards rest on one fact: counts only rise. A keyword that a batch did not touch
 cannot overtake any other, so the new leaders are among the stored leaders and the batch's new
-totals. No other count is read, and a replayed batch arrives at the same board.
+totals. No other count is read, and a replayed batch arrives at the same board. The boards are
+stored by day and by month, and a batch opens only the periods that it can change.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlens.functions.times import utc_hour
+from viewlens.functions.times import utc_date, utc_hour
 from viewlens.functions.trend import trending_type
 from viewlens.operators import search
 from viewlens.operators.ranking import top_per_group
@@ -34,12 +37,13 @@ def unique_submits(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The board that ``start_hourly_top_keywords`` keeps."""
-    return KeyedTable(spark, child(folder, "board"), ["hour_start", "rank"])
+    day = utc_date(F.col("hour_start"))
+    return KeyedTable(spark, child(folder, "board"), ["hour_start", "rank"], period=day)
 
 
 def trend_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The monthly trends that ``start_search_trend`` keeps."""
-    return KeyedTable(spark, child(folder, "trend"), ["user_id", "month"])
+    return KeyedTable(spark, child(folder, "trend"), ["user_id", "month"], period=F.col("month"))
 
 
 def start_search_dedup(
@@ -71,14 +75,16 @@ def start_hourly_top_keywords(
     def update(totals: DataFrame, _batch: int) -> None:
         board = board_table(totals.sparkSession, folder)
         with cached(totals):
-            leaders = board.read(matching=totals.select("hour_start").distinct()).drop("rank")
+            hours = totals.select("hour_start").distinct()
+            leaders = board.read(hours, board.periods_of(totals)).drop("rank")
             both = totals.unionByName(leaders).groupBy("hour_start", "keyword")
             contenders = both.agg(F.max("submits").alias("submits"))
             top = top_per_group(contenders, ["hour_start"], [F.desc("submits"), "keyword"], limit)
             board.merge(top.select("hour_start", "rank", "keyword", "submits"))
 
     board_table(events.sparkSession, folder).create_if_absent(_BOARD_SCHEMA)
-    return start_batches(search.keyword_counts(hourly, "hour_start"), update, folder, interval)
+    counts = search.keyword_counts(hourly, "hour_start")
+    return start_batches(counts, update, folder, interval, "board")
 
 
 def _with_monthly_trend(tops: DataFrame) -> DataFrame:
@@ -102,19 +108,33 @@ def start_search_trend(
 
     The table is ``<folder>/trend``, and a batch rewrites only the users that it touched.
     ``Trending_type`` is null unless the user also has a row for the previous calendar month.
+
+    Counts do not depend on the map, so they survive a restart with a corrected one. A row takes its
+    new genre when its user is next touched in that month or the one before.
     """
-    mapped = search.map_keywords(monthly_submits(events), keyword_map)
-    counts = mapped.groupBy("user_id", "month", "keyword", "genre").agg(
-        F.count("*").alias("submits")
-    )
+    genres = search.genre_lookup(keyword_map)
 
     def update(totals: DataFrame, _batch: int) -> None:
         trend = trend_table(totals.sparkSession, folder)
         with cached(totals):
-            stored = trend.read(matching=totals.select("user_id").distinct())
-            leaders = stored.withColumnRenamed("most_search", "keyword").drop("Trending_type")
-            contenders = totals.unionByName(leaders)
-            trend.merge(_with_monthly_trend(search.top_keyword_per_period(contenders, "month")))
+            mapped = totals.join(genres, "keyword", "left_semi")
+            touched = [date.fromisoformat(month) for month in trend.periods_of(totals)]
+            changing = {*touched, *(_next_month(month) for month in touched)}
+            needed = {*changing, *(_previous_month(month) for month in touched)}
+            stored = trend.read(mapped.select("user_id").distinct(), needed)
+            leaders = stored.withColumnRenamed("most_search", "keyword").select(*mapped.columns)
+            tops = search.top_keyword_per_period(mapped.union(leaders), "month")
+            rows = _with_monthly_trend(tops.join(genres, "keyword", "left"))
+            trend.merge(rows.where(F.col("month").isin(changing)))
 
     trend_table(events.sparkSession, folder).create_if_absent(_TREND_SCHEMA)
-    return start_batches(counts, update, folder, interval)
+    counts = search.keyword_counts(monthly_submits(events), "user_id", "month")
+    return start_batches(counts, update, folder, interval, "trend")
+
+
+def _next_month(month: date) -> date:
+    return (month + timedelta(days=31)).replace(day=1)
+
+
+def _previous_month(month: date) -> date:
+    return (month - timedelta(days=1)).replace(day=1)

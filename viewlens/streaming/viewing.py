@@ -1,5 +1,7 @@
 """Streams over viewing data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,9 @@ _DAILY_SCHEMA = "Contract string, Type string, Date date, records long, TotalDur
 _QUARANTINE_SCHEMA = "file_name string, status string, line string, lines long, batch int"
 
 
-def daily_table(spark: SparkSession, folder: str) -> StoredTable:
+def daily_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The sums per contract, type and day that ``start_content_ingest`` keeps."""
-    return StoredTable(spark, child(folder, "daily"), partition_by="Date")
+    return KeyedTable(spark, child(folder, "daily"), DAILY_KEY, period=F.col("Date"))
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -32,7 +34,7 @@ def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _add_lines(lines: DataFrame, batch: int, folder: str) -> None:
-    """Add one batch of raw lines to the daily table, rewriting only the days it has views of.
+    """Add one batch of raw lines to the daily table, reading only the days it has views of.
 
     Sums must not be added twice, so the batch's number is stored in the same step as they are.
     """
@@ -45,10 +47,9 @@ def _add_lines(lines: DataFrame, batch: int, folder: str) -> None:
         quarantine_table(lines.sparkSession, folder).replace_partitions(rejected, [batch])
 
         parts = viewing_lines.tallied_views(tally).withColumnRenamed("lines", "records")
-        days = [row.Date for row in parts.select("Date").distinct().collect()]
-        parts = parts.unionByName(daily.read(days))
+        parts = parts.unionByName(daily.read(parts.select(*DAILY_KEY), daily.periods_of(parts)))
         sums = parts.groupBy(*DAILY_KEY).agg(F.sum("records").alias("records"), duration)
-        daily.replace_partitions(sums, days, {"batch": batch})
+        daily.merge(sums, {"batch": batch})
 
 
 def start_content_ingest(
@@ -61,7 +62,7 @@ def start_content_ingest(
     """
     daily_table(lines.sparkSession, folder).create_if_absent(_DAILY_SCHEMA)
     quarantine_table(lines.sparkSession, folder).create_if_absent(_QUARANTINE_SCHEMA)
-    return start_batches(lines, lambda rows, no: _add_lines(rows, no, folder), folder, interval)
+    return start_batches(lines, partial(_add_lines, folder=folder), folder, interval, "daily")
 
 
 def running_profiles(log: DataFrame) -> DataFrame:
@@ -101,4 +102,4 @@ def start_viewing_profile(
 
     profiles = running_profiles(log)
     profile_table(log.sparkSession, folder).create_if_absent(profiles.schema.toDDL())
-    return start_batches(profiles, upsert, folder, interval)
+    return start_batches(profiles, upsert, folder, interval, "profile")
