@@ -13,7 +13,7 @@ from viewlens.sinks.tables import KeyedTable, StoredTable, read_table
 from viewlens.sources.csv_files import read_csv
 
 AWKWARD_TEXT = [None, "", " a ", "a\nb", "a\r\nb", '"', "a\\", '\\"']
-AWKWARD_TEXT += ["x,y", "\\N", "#a", "\U0001f3ac"]
+AWKWARD_TEXT += ["x,y", "\\N", "#a", "\U0001f3ac", "\uffff"]
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
@@ -75,6 +75,16 @@ def test_a_load_in_which_a_task_ran_twice_is_repeated(spark, database, monkeypat
     assert bag(database.read(spark, "target")) == bag(spark.range(5))
 
 
+def test_a_load_that_fails_midway_leaves_the_database_table_as_it_was(spark, database):
+    database.overwrite(spark.range(5), "target")
+    failing = F.when(F.col("id") < 50, F.col("id")).otherwise(F.raise_error("broken")).alias("id")
+    with pytest.raises(PySparkException, match="broken"):
+        database.overwrite(spark.range(0, 100, 1, 1).select(failing), "target")
+    assert bag(database.read(spark, "target")) == bag(spark.range(5))
+    database.overwrite(spark.range(2), "target")
+    assert bag(database.read(spark, "target")) == bag(spark.range(2))
+
+
 def test_a_database_does_not_print_its_secrets():
     # The password is made up for this test.
     database = Database("jdbc:x://host?password=made-up", {"password": "made-up"})
@@ -127,6 +137,17 @@ def test_superseded_folders_hold_exactly_the_files_no_longer_read(spark, tmp_pat
     assert files_in(*table.superseded_folders()) == files_in(tmp_path) - in_use
 
 
+def test_a_run_removes_only_the_superseded_loads_that_it_wrote(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path, partition_by="Date")
+    table.overwrite(days(spark, (1, 1), (2, 2)))
+    earlier = str(tmp_path / "data" / table.folders()["2022-04-01"])
+    monkeypatch.setattr("viewlens.storage.files._own_folders", set())
+    table.replace_partitions(days(spark, (1, 3), (3, 3)), [april(1), april(3)])
+    table.replace_partitions(days(spark, (1, 4)), [april(1)])
+    assert table.remove_superseded() == table.superseded_folders() == [earlier]
+    assert bag(table.read()) == bag(days(spark, (1, 4), (2, 2), (3, 3)))
+
+
 def test_the_newest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, tmp_path)
     table.overwrite(spark.range(1))
@@ -153,3 +174,14 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert bag(table.read()) == bag(expected.items())
         assert bag(read_table(spark, tmp_path)) == bag(expected.items())
     assert bag(table.read(matching=frame(spark, "key string", [("b",)] * 2))) == bag([("b", 3)])
+
+
+def test_small_merges_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=3)
+    table.overwrite(spark.range(100_000))
+    base = set(table.read().inputFiles())
+    for number in range(4):
+        table.merge(frame(spark, "id long, is_deleted boolean", [(number, True)]))
+    assert base < set(table.read().inputFiles())
+    assert len(StoredTable(spark, tmp_path).folders()) == 2
+    assert tuple(table.read().agg(F.min("id"), F.count("*")).first()) == (4, 99_996)
