@@ -9,8 +9,8 @@ from random import Random
 import regex
 from pyspark.sql import functions as F
 
-from tests.builders import april, bag, frame, sheet
-from viewlens.functions import text
+from tests.builders import april, bag, frame, sheet, view_line
+from viewlens.functions import json_values, text
 from viewlens.operators import label_sheets
 from viewlens.operators.viewing_lines import parse_viewing_lines
 from viewlens.quality.viewing_log import schema_drift
@@ -92,6 +92,28 @@ def test_lines_get_the_status_that_a_strict_json_parser_gives(spark):
         assert (row.status, row.Contract, row.TotalDuration) == parsed_by_python(row.line), row.line
 
 
+def test_numbers_keep_their_notation_and_may_be_of_any_length(spark):
+    long = "7" * 1_200
+    contracts = ["100000000.5", "1e400", "-0", "0.10000000000000000001", long, '{"a":[1.50,"2"]}']
+    expected = {f'{{"_source":{{"Contract": {text}}}}}': ("ok", text, None) for text in contracts}
+    for duration, outcome in {"12": 12, '"12"': None, "1.0": None, long: None}.items():
+        line = f'{{"extra":0.{long},"_source":{{"Contract":"c1","TotalDuration":{duration}}}}}'
+        expected[line] = ("ok", "c1", outcome) if outcome else ("bad_duration", None, None)
+    for broken in (f"0{long}", f"{long}.", f"{{{long}:1}}", f"{long} 1", f"[{long},-]"):
+        expected[f'{{"extra":{broken},"_source":{{}}}}'] = ("malformed", None, None)
+    parsed = parse_viewing_lines(viewing_lines(spark, expected)).collect()
+    assert {row.line: (row.status, row.Contract, row.TotalDuration) for row in parsed} == expected
+
+
+def test_ordinary_lines_are_parsed_only_once(spark, monkeypatch):
+    def refuse(line):
+        return F.raise_error(line).cast("string")
+
+    monkeypatch.setattr(json_values, "quote_numbers", refuse)
+    lines = [view_line("c", "VOD", 12), view_line("0", None, None), view_line(0, "x", 1), "broken"]
+    assert len(parse_viewing_lines(viewing_lines(spark, lines)).collect()) == len(lines)
+
+
 def test_only_files_named_exactly_for_a_real_day_have_a_date(spark):
     bad = ["20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.json\n"]
     bad += ["20220401xjson", "00000000.json", "20221301.json", "20220229.json"]

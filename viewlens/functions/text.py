@@ -9,9 +9,10 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def _normalized(text: Column, method: str) -> Column:
+    """ASCII text is in every normal form already, and is spared the reflective call."""
     compatibility_forms = F.lit(False)
     call = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, compatibility_forms)
-    return F.when(text.isNotNull(), call)
+    return F.when(F.octet_length(text) > F.length(text), call).otherwise(text)
 
 
 def nfc(text: Column) -> Column:
