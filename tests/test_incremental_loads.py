@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import april, at, bag, frame, june, payload, view
+from tests.builders import april, at, bag, entries, event, frame, june, payload, view
 from viewlens.operators import viewing
 from viewlens.periods import Period
 from viewlens.plans import genre_history, late_records, viewing_loads
@@ -141,6 +141,48 @@ def test_figure_changes_can_be_applied_twice(spark, tmp_path):
     assert late_records.correct_key_figures(old, late, tmp_path).collect() == []
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_late_batches_one_by_one_give_the_figures_of_one_batch(spark, tmp_path, order):
+    old = log(spark, *[view(name, "VOD", 1, 1, record_id=name) for name in "abc"])
+    batches = [("a", payload("a", "VOD", 100)), ("b", None), ("b", payload("a", "SPORT", 7))]
+    for hour in order:
+        record, source = batches[hour]
+        late = frame(spark, "content_late", [(hour, at(3_600 * hour), record, april(1), source)])
+        late_records.correct_key_figures(old, late, tmp_path)
+    figures = KeyedTable(spark, tmp_path, ["Contract"]).read()
+    assert bag(figures) == bag([("a", 107, "Feature film", 2), ("c", 1, "Feature film", 1)])
+
+
+def test_only_the_contracts_that_a_batch_touches_are_added_up_again(spark, tmp_path):
+    late = frame(spark, "content_late", [delivery(1, "new", 1, 5)])
+    late_records.correct_key_figures(
+        log(spark, view("other", "VOD", 1, 1)), late.limit(0), tmp_path
+    )
+    changes = late_records.correct_key_figures(
+        log(spark, view("other", "VOD", 1, 9)), late, tmp_path
+    )
+    assert bag(changes.select("Contract", "change")) == bag([("c", "insert")])
+
+
+def test_a_history_merged_day_by_day_equals_one_built_at_once(spark, tmp_path):
+    keyword_map = frame(spark, "keyword_category", entries(("a", "Action"), ("d", "Drama")))
+    days = [june(1), june(6), june(7), june(9), june(13)]
+    typed = {
+        "returns": ["a", "d", "", "aa", ""],
+        "leaves": ["a", "a", "dd", "", "d"],
+        "wavers": ["a", "a", "dd", "aa", "d"],
+        "joins": ["", "", "", "d", ""],
+    }
+    events = [
+        event(u, k, day) for u, texts in typed.items() for day, t in zip(days, texts) for k in t
+    ]
+    for day in days:
+        so_far = frame(spark, "search_log", [row for row in events if row["folder_date"] <= day])
+        daily = genre_history.merge_weeks(so_far, keyword_map, tmp_path / "daily")
+    assert bag(daily) == bag(genre_history.merge_weeks(so_far, keyword_map, tmp_path / "once"))
+    assert ("returns", june(-1), None, "Action", 2) in bag(daily)
+
+
 def test_a_history_built_week_by_week_equals_one_built_at_once(spark, tmp_path, awkward_dir):
     sources = tables.search_log(spark, awkward_dir), tables.keyword_map(spark, awkward_dir)
     for sunday in (june(5), june(12), june(12), june(5), june(26), None):

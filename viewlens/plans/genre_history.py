@@ -1,7 +1,7 @@
 """Each user's leading search genre over time, kept as periods of validity."""
 
 from calendar import SUNDAY
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,46 +21,61 @@ def weekly_leaders(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
         .count()
         .groupBy("user_id", "valid_from")
         .agg(leader("count", "genre")["genre"].alias("genre"), F.lit(1).alias("weeks"))
+        .withColumn("latest_week", F.col("valid_from"))
     )
 
 
 def join_periods(periods: DataFrame) -> DataFrame:
-    """Fuse a user's neighbouring periods of one genre, and end each where the next begins."""
+    """Fuse a user's neighbouring periods of one genre, and end each where the next begins.
+
+    Only the open period keeps the ``latest_week`` that counted for it.
+    """
     in_order = Window.partitionBy("user_id").orderBy("valid_from")
     continues = F.col("genre").eqNullSafe(F.lag("genre").over(in_order))
     return (
         periods.withColumn("new_start", F.when(~continues, F.col("valid_from")))
         .withColumn("valid_from", F.max("new_start").over(in_order))
         .groupBy("user_id", "valid_from", "genre")
-        .agg(F.sum("weeks").cast("int").alias("weeks"))
+        .agg(F.sum("weeks").cast("int").alias("weeks"), F.max("latest_week").alias("latest_week"))
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .select("user_id", "valid_from", "valid_to", "genre", "weeks")
+        .withColumn("latest_week", F.when(F.isnull("valid_to"), F.col("latest_week")))
+        .select("user_id", "valid_from", "valid_to", "genre", "weeks", "latest_week")
     )
 
 
+def _changes(stored: DataFrame, weeks: DataFrame, open_week: date) -> DataFrame:
+    """Take the open week out of the users' stored periods, and continue them by the new weeks."""
+    recent = stored.where(F.isnull("valid_to") | (F.col("valid_to") == open_week))
+    had_open_week = F.col("latest_week").eqNullSafe(open_week).cast("int")
+    reopened = recent.drop("valid_to").withColumn("weeks", F.col("weeks") - had_open_week)
+    periods = materialize(join_periods(weeks.unionByName(reopened.where("weeks > 0"))))
+    gone = reopened.where("weeks = 0").join(periods, ["user_id", "valid_from"], "left_anti")
+    return periods.unionByName(gone.withColumn("is_deleted", F.lit(True)), allowMissingColumns=True)
+
+
 def merge_weeks(
     events: DataFrame, keyword_map: DataFrame, path: str, through: date | None = None
 ) -> DataFrame:
     """Add the weeks that the stored history lacks, and return the history.
 
-    A week is merged once and then counts as complete, so pass the last finished Sunday as
-    ``through`` while a week is still arriving. Only the open periods of users who searched in the
-    new weeks are touched.
+    The last week merged may still be arriving, so it is counted afresh by the next merge, whose
+    events must hold all of it. Earlier weeks are final. ``through`` leaves out what comes after a
+    Sunday. Only the latest periods of users who searched in the merged weeks are touched.
     """
     if through is not None:
         if through.weekday() != SUNDAY:
             raise ValueError(f"{through} is not a Sunday")
         events = events.where(F.col("folder_date") <= through)
     table = KeyedTable(events.sparkSession, path, ["user_id", "valid_from"])
-    if next_week := table.notes().get("next_week"):
-        events = events.where(F.col("folder_date") >= date.fromisoformat(next_week))
+    if open_week := table.notes().get("open_week"):
+        open_week = date.fromisoformat(open_week)
+        events = events.where(F.col("folder_date") >= open_week)
 
-    periods = materialize(weekly_leaders(events, keyword_map))
-    last_week = periods.agg(F.max("valid_from")).collect()[0][0]
-    notes = {"next_week": (last_week + timedelta(weeks=1)).isoformat()} if last_week else {}
-    if not table.exists():
-        table.overwrite(join_periods(periods), notes)
+    weeks = materialize(weekly_leaders(events, keyword_map))
+    last_week = weeks.agg(F.max("valid_from")).collect()[0][0]
+    notes = {"open_week": last_week.isoformat()} if last_week else {}
+    if not open_week:
+        table.overwrite(join_periods(weeks), notes)
     elif last_week:
-        still_open = table.read(matching=periods.select("user_id")).where("valid_to IS NULL")
-        table.merge(join_periods(periods.unionByName(still_open.drop("valid_to"))), notes)
-    return table.read()
+        table.merge(_changes(table.read(matching=weeks.select("user_id")), weeks, open_week), notes)
+    return table.read().drop("latest_week")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators.joins import broadcast_if_small
+from viewlens.operators.joins import broadcast_if_small, join_skewed
 from viewlens.operators.ranking import first_per_group
 from viewlens.operators.viewing import KEY_FIGURES, figure_changes, key_figures
 from viewlens.sinks.tables import KeyedTable, StoredTable
@@ -112,12 +112,26 @@ def apply_figure_changes(table: KeyedTable, changes: DataFrame) -> None:
 def correct_key_figures(log: DataFrame, late: DataFrame, path: str) -> DataFrame:
     """Bring the stored key figures in line with late records, and return what changed.
 
-    On its first run this stores the figures of ``log`` alone to start from.
+    On its first run this stores the figures of ``log`` alone to start from. The deliveries applied
+    so far are kept beside them, so batches can come one by one and in any order. Only the contracts
+    that gain or lose a record are added up again. A batch that was stopped must be offered again.
     """
     table = KeyedTable(log.sparkSession, path, ["Contract"])
     if not table.exists():
         table.overwrite(key_figures(log))
-    corrected = key_figures(replace_records(log, materialize(newest_deliveries(late))))
-    changes = materialize(figure_changes(table.read(), corrected))
+    applied = KeyedTable(log.sparkSession, child(path, "deliveries"), ["_id"])
+    applied.create_if_absent(late.schema.toDDL())
+
+    contenders = late.unionByName(applied.read(matching=late.select("_id")))
+    newest = materialize(newest_deliveries(contenders))
+    logged = log.join(_delivered_ids(newest), "_id", "left_semi")
+    contracts = logged.select("_source.Contract").union(contenders.select("_source.Contract"))
+    touched = materialize(contracts.dropna().distinct())
+
+    others = applied.read().join(_delivered_ids(newest), "_id", "left_anti")
+    records = replace_records(log, others.unionByName(newest)).select("*", "_source.Contract")
+    corrected = key_figures(join_skewed(records, touched, "Contract", "left_semi").drop("Contract"))
+    changes = materialize(figure_changes(table.read(matching=touched), corrected))
     apply_figure_changes(table, changes)
+    applied.merge(newest)
     return changes
