@@ -5,10 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlens.operators.joins import join_skewed
 from viewlens.operators.ranking import first_per_group
 from viewlens.operators.search import keyword_genres
 from viewlens.operators.search_order import keyword_moves
-from viewlens.storage.workspace import materialize
+from viewlens.storage.workspace import materialize, release, supersede
 
 
 def keyword_links(events: DataFrame) -> DataFrame:
@@ -23,34 +24,34 @@ def keyword_links(events: DataFrame) -> DataFrame:
     )
 
 
-def _next_wave(links: DataFrame, wave: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The unlabelled neighbours of a wave, each with the genre that weighs most among its links."""
+def _next_wave(links: DataFrame, wave: DataFrame) -> DataFrame:
+    """The keywords linked to a wave, each with the genre that weighs most among those links."""
+    neighbours = wave.select(F.col("keyword").alias("neighbour"), "genre")
     votes = (
-        links.join(wave.select(F.col("keyword").alias("neighbour"), "genre"), "neighbour")
+        join_skewed(links, neighbours, "neighbour")
         .groupBy("keyword", "genre")
         .agg(F.sum("weight").alias("support"))
-        .join(labelled, "keyword", "left_anti")
     )
     return first_per_group(votes, ["keyword"], [F.desc("support"), "genre"])
 
 
+def _still_open(links: DataFrame, wave: DataFrame) -> DataFrame:
+    return join_skewed(links, wave.select("keyword"), "keyword", "left_anti")
+
+
 def propagate_genres(links: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """Label keywords outward from the map, wave by wave, until no more can be reached.
 
-    A wave's labelled neighbours all lie in that wave or the one before it. Each step therefore
-    reads just those two, not everything labelled so far.
+    A keyword's links are dropped once it has its label, so each wave reads fewer than the last.
     """
-    links = materialize(links)
     wave = keyword_genres(keyword_map).where(F.col("genre").isNotNull())
-    recent = wave.select("keyword")
+    links = materialize(_still_open(links, wave))
     stored_files = []
     for number in count(1):
-        reached = materialize(
-            _next_wave(links, wave, recent).select(
-                "keyword", "genre", F.lit(number).alias("round_no"), "support"
-            )
-        )
-        if reached.isEmpty():
-            return links.sparkSession.read.schema(reached.schema).parquet(*stored_files)
-        stored_files += reached.inputFiles()
-        wave, recent = reached, reached.select("keyword").union(wave.select("keyword"))
+        reached = _next_wave(links, wave).withColumn("round_no", F.lit(number))
+        wave = materialize(reached.select("keyword", "genre", "round_no", "support"))
+        if wave.isEmpty():
+            release(links)
+            return wave.sparkSession.read.schema(wave.schema).parquet(*stored_files)
+        stored_files += wave.inputFiles()
+        links = supersede(links, _still_open(links, wave))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.times import month_start, week_start
 from viewlens.operators import search, viewing
+from viewlens.operators.joins import join_skewed
 from viewlens.operators.ranking import with_running_totals
 from viewlens.search.households import current_contracts
 from viewlens.sinks.tables import StoredTable, store
@@ -36,15 +37,14 @@ def load_dimension(members: DataFrame, path: str, name: str, key: str) -> DataFr
         known = members.select(F.lit(0).cast("long").alias(key), "*").limit(0)
     last_key = known.agg(F.zeroifnull(F.max(key))).collect()[0][0]
 
-    newcomers = members.join(known, name, "left_anti")
-    numbered = with_running_totals(newcomers, [], [name], number=F.lit(1))
-    parts = (
-        numbered.withColumn(key, F.col("number") + last_key),
-        members.join(known.select(name, key), name),
-        known.join(members, name, "left_anti"),
-    )
-    new, updated, absent = (part.select(*known.columns) for part in parts)
-    table.overwrite(new.union(updated).union(absent))
+    attributes = [column for column in members.columns if column != name]
+    new = members.select(name, F.struct(*attributes).alias("_new"))
+    old = known.select(name, key, F.struct(*attributes).alias("_old"))
+    everyone = new.join(old, name, "full").withColumn("_now", F.coalesce("_new", "_old"))
+    everyone = materialize(everyone.select(key, name, "_now.*"))
+    numbered = with_running_totals(everyone.where(F.isnull(key)), [], [name], number=F.lit(1))
+    newcomers = numbered.withColumn(key, F.col("number") + last_key).select(*everyone.columns)
+    table.overwrite(newcomers.union(everyone.dropna(subset=[key])))
     return table.read().select(name, key)
 
 
@@ -61,9 +61,9 @@ def _load_calendar(days: DataFrame, path: str) -> None:
 def _daily_submits(events: DataFrame, links: DataFrame) -> DataFrame:
     """Submits per day, contract and lower-cased keyword, counted before users meet contracts."""
     submits = search.lower_keywords(search.search_submits(events))
+    counts = search.keyword_counts(submits, "folder_date", "user_id")
     return (
-        search.keyword_counts(submits, "folder_date", "user_id")
-        .join(materialize(current_contracts(links)), "user_id", "left")
+        join_skewed(counts, materialize(current_contracts(links)), "user_id", "left")
         .groupBy(F.col("folder_date").alias("Date"), "Contract", "keyword")
         .agg(F.sum("submits").alias("submits"))
     )
@@ -92,10 +92,9 @@ def load_star_schema(
         "Date", "contract_key", "Type", F.zeroifnull("TotalDuration").alias("seconds")
     )
     store(fact_viewing, child(folder, "fact_viewing"), partition_by="Date")
-    fact_search = (
-        searched.join(keyword_keys, "keyword")
-        .join(contract_keys, "Contract", "left")
-        .select("Date", "contract_key", "keyword_key", "submits")
+    with_keyword_keys = join_skewed(searched, keyword_keys, "keyword")
+    fact_search = join_skewed(with_keyword_keys, contract_keys, "Contract", "left").select(
+        "Date", "contract_key", "keyword_key", "submits"
     )
     store(fact_search, child(folder, "fact_search"), partition_by="Date")
 
@@ -106,7 +105,8 @@ def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     def read(table: str) -> DataFrame:
         return StoredTable(spark, child(folder, table)).read()
 
-    searches = read("fact_search").join(read("dim_keyword"), "keyword_key")
+    genres = read("dim_keyword").select("keyword_key", "genre").dropna()
+    searches = join_skewed(read("fact_search"), genres, "keyword_key", "left")
     labelled = F.when(F.col("genre").isNotNull(), F.col("submits"))
     measures = ("seconds", "submits", "labelled_submits")
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]

@@ -1,9 +1,6 @@
 """Tables behind the search box: completions, did-you-mean and related titles."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.times import MICROS_PER_SECOND
@@ -53,16 +50,6 @@ def reformulations(events: DataFrame, min_users: int = 2) -> DataFrame:
     )
 
 
-def _tiled_titles(audiences: DataFrame, tiles: int) -> DataFrame:
-    """Each title with its number of users and a fixed (tile, cell) address."""
-    return (
-        audiences.groupBy("keyword")
-        .agg(F.count("*").alias("users"))
-        .withColumn("tile", F.pmod(F.xxhash64("keyword"), F.lit(tiles)))
-        .withColumn("cell", F.row_number().over(Window.partitionBy("tile").orderBy("keyword")) - 1)
-    )
-
-
 def related_titles(
     events: DataFrame,
     keyword_map: DataFrame,
@@ -72,38 +59,32 @@ def related_titles(
 ) -> DataFrame:
     """For each mapped title, those whose audience overlaps most with its own, by exact Jaccard.
 
-    A user's titles form a sparse vector, and the sum of the vectors of a title's users holds its
-    overlap with every other title. So no row per user and pair of titles is ever made. Vectors are
-    cut into tiles, which bounds their length however large the map becomes.
+    Each of a user's titles meets that user's basket, and the overlaps are added up within the task.
+    So only overlaps that occur are counted, and no row per user and pair of titles is shuffled or
+    stored. Baskets are cut into tiles, which bounds their length however large the map becomes.
     """
     mapped = search.map_keywords(search.signed_in(search.search_submits(events)), keyword_map)
     audiences = materialize(mapped.select("user_id", "keyword").distinct())
-    tiles = keyword_map.count() // titles_per_tile + 1
-    titles = broadcast_if_small(materialize(_tiled_titles(audiences, tiles)))
-    last_cell = titles.agg(F.max("cell")).collect()[0][0] or 0
+    titles = audiences.groupBy("keyword").agg(F.count("*").alias("users"))
+    titles = titles.where(F.col("users") >= min_shared)
+    titles = materialize(titles.withColumn("title", F.monotonically_increasing_id()))
+    holdings = join_skewed(audiences, titles, "keyword").select("user_id", "title")
 
-    to_vector = CountVectorizerModel.from_vocabulary(
-        [str(cell) for cell in range(last_cell + 1)], inputCol="cells", outputCol="titles"
-    )
-    baskets = to_vector.transform(
-        audiences.join(titles, "keyword")
-        .groupBy("user_id", "tile")
-        .agg(F.collect_list(F.col("cell").cast("string")).alias("cells"))
-    )
+    tile = F.pmod(F.xxhash64("title"), F.lit(titles.count() // titles_per_tile + 1))
+    baskets = holdings.groupBy("user_id", tile).agg(F.collect_list("title").alias("basket"))
     overlaps = (
-        audiences.join(baskets, "user_id")
-        .groupBy("keyword", "tile")
-        .agg(vector_to_array(Summarizer.sum(F.col("titles"))).alias("overlaps"))
-        .select("keyword", "tile", F.posexplode("overlaps").alias("cell", "shared_users"))
-        .withColumn("shared_users", F.rint("shared_users").cast("long"))
+        holdings.join(baskets, "user_id")
+        .select("title", F.explode("basket").alias("related_title"))
+        .where("title <> related_title")
+        .groupBy("title", "related_title")
+        .agg(F.count("*").alias("shared_users"))
         .where(F.col("shared_users") >= min_shared)
     )
-    related = titles.withColumnsRenamed({"keyword": "related_keyword", "users": "related_users"})
+    titles = broadcast_if_small(titles)
     either = F.col("users") + F.col("related_users") - F.col("shared_users")
     scored = (
-        overlaps.join(related, ["tile", "cell"])
-        .where("keyword <> related_keyword")
-        .join(titles.select("keyword", "users"), "keyword")
+        overlaps.join(titles, "title")
+        .join(titles.toDF(*[f"related_{name}" for name in titles.columns]), "related_title")
         .withColumn("jaccard", F.col("shared_users") / either)
     )
     best = top_per_group(scored, ["keyword"], [F.desc("jaccard"), "related_keyword"], limit)
