@@ -14,14 +14,17 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 def check(spark, name, folder):
     query = QUERIES[name]
     rows = query(spark, folder)
-    assert_same_rows(rows.toArrow(), sql_result(statement_of(query), folder))
+    expected = sql_result(statement_of(query), folder)
+    assert_same_rows(rows.toArrow(), expected)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    return len(expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, name, data_dir):
-    check(spark, name, data_dir)
+def test_query_matches_its_statement(spark, name, data_dir, sample_dir):
+    compared = check(spark, name, data_dir)
+    assert compared > 0 or data_dir != sample_dir
 
 
 @pytest.mark.parametrize("name", STATED)

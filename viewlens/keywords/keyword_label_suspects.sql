@@ -1,5 +1,5 @@
 WITH
-titles AS (SELECT DISTINCT user_id, keyword, genre FROM genre_submits),
+titles AS (SELECT DISTINCT user_id, keyword, lower(trim(genre, ' ')) AS genre FROM genre_submits),
 ballots AS (
     SELECT
         user_id,

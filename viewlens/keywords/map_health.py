@@ -109,9 +109,12 @@ def doubtful_genres(
     """Titles whose searchers lean to another genre than the one in the map.
 
     The leaning to a genre is its share of a title's votes less its share of all titles' votes. A
-    title is listed if the strongest leaning exceeds that to its own genre by ``margin``.
+    title is listed if the strongest leaning exceeds that to its own genre by ``margin``. Genres
+    are trimmed and lower-cased, so that two spellings of one do not count as a disagreement.
     """
-    tastes = materialize(_audience_tastes(events, keyword_map))
+    entries = search.keyword_genres(keyword_map)
+    entries = entries.select("keyword", F.lower(F.trim("genre")).alias("category"))
+    tastes = materialize(_audience_tastes(events, entries))
     overall = tastes.groupBy("liked").agg(F.sum("votes").alias("votes"))
     usual = with_grand_totals(overall, total=F.sum("votes")).select(
         "liked", (F.col("votes") / F.col("total")).alias("usual_share")
