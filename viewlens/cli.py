@@ -9,16 +9,22 @@ from pyspark.sql import SparkSession
 from viewlens import catalog, commands
 from viewlens.functions.content import ACTIVENESS_THRESHOLD
 from viewlens.periods import parse_day
+from viewlens.sources.csv_files import BrokenMapError
 
 _DAY_RANGE = {"nargs": 2, "metavar": ("FIRST", "LAST")}
 _OPTIONS = {
-    "--data": {"help": "folder of the archived <table>.parquet tables"},
+    "--data": {"help": "folder of the archived tables"},
+    "--viewing": {"help": "folder where the daily viewing files land"},
+    "--search": {"help": "folder where the daily search folders land"},
+    "--late": {"help": "folder that holds content_late, if the archive does not"},
+    "--requests": {"help": "Parquet table with the column Contract"},
     "--input": {"help": "folder where the daily files or folders land"},
     "--output": {"help": "folder to write to"},
     "--stored": {"help": "folder of a table that a job or stream keeps"},
-    "--map": {"help": "CSV file with the header No,keyword,category"},
+    "--map": {"help": "CSV file whose header names the columns keyword and category"},
     "--sheets": {"help": "folder of returned label sheets"},
     "--days": {"help": "range of days, as yyyymmdd", **_DAY_RANGE},
+    "--search-days": {"help": "range of search days, as yyyymmdd", **_DAY_RANGE},
     "--before": {"help": "earlier range of search days, as yyyymmdd", **_DAY_RANGE},
     "--after": {"help": "later range of search days, as yyyymmdd", **_DAY_RANGE},
     "--through": {"help": "Sunday of the last finished week, as yyyymmdd", "type": parse_day},
@@ -57,11 +63,18 @@ _COMMANDS = {
     commands.search_trend: (f"{_SEARCHES} --map --jdbc-url", f"{_LOADING} --folded"),
     commands.label_keywords: (f"{_SEARCHES} --map --output", "--sheets --show"),
     commands.upsert_map: ("--map --sheets --output", "--show"),
+    commands.archive_deliveries: ("--viewing --search --data", "--days --search-days --map --show"),
+    commands.import_tables: ("--input --data", ""),
+    commands.erase_customers: ("--data --requests", "--show"),
+    commands.publish_warehouse: (
+        "--data --map --days --before --after --output --run-id --jdbc-url",
+        "--jdbc-options --show",
+    ),
     commands.refresh_warehouse: ("--data --days --before --after --output --run-id", "--show"),
     commands.update_profile: ("--data --days --output", "--show"),
     commands.load_daily_durations: ("--data --output", "--days --show"),
-    commands.merge_late_records: ("--data --output", "--show"),
-    commands.update_genre_history: ("--data --through --output", "--show"),
+    commands.merge_late_records: ("--data --output", "--late --show"),
+    commands.update_genre_history: ("--data --output", "--through --show"),
     commands.ingest_viewing_files: ("--input --days --output", "--skip-missing-days --show"),
     commands.compact_search_log: ("--input --output", "--show"),
     commands.stream: ("--input --output", "--map --interval --files-per-batch"),
@@ -109,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"viewlens {args.command}")
     try:
         rows = args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, BrokenMapError) as error:
         raise SystemExit(f"viewlens {args.command}: {error}") from error
     if args.show and rows is not None:
         rows.printSchema()

@@ -10,6 +10,8 @@ from viewlens import catalog
 from viewlens.operators.flatten import collections_as_json, flatten_structs
 from viewlens.periods import Period
 from viewlens.plans import (
+    archive,
+    erasure,
     genre_history,
     ingest,
     jobs,
@@ -98,6 +100,42 @@ def label_keywords(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return labelling.run_labelling(events, keyword_map, args.output, sheets, periods)
 
 
+def archive_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take daily viewing files and search folders into the archive; without ranges, all days."""
+    ranges = [days and [Period.parse("requested", *days)] for days in (args.days, args.search_days)]
+    return archive.archive_deliveries(
+        spark, args.viewing, args.search, args.data, *ranges, args.map
+    )
+
+
+def erase_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase contracts and their search accounts from the archive; list what you must delete."""
+    outcome = erasure.erase_customers(args.data, spark.read.parquet(args.requests))
+    if outcome.folders_to_delete:
+        print(*outcome.folders_to_delete, sep="\n")
+    return outcome.account
+
+
+def publish_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh the three tables from the archive and a CSV map, and swap them into the database."""
+    warehouse.publish_warehouse(
+        tables.content_log(spark, args.data),
+        tables.search_log(spark, args.data),
+        args.map,
+        args.output,
+        _database(args),
+        args.run_id,
+        viewing_period=Period.parse("viewing", *args.days),
+        search_periods=_search_periods(args),
+    )
+    return warehouse.database_report(spark, _database(args))
+
+
+def import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Copy each <table>.parquet of a folder into the archive as a stored table."""
+    archive.import_tables(spark, args.input, args.data)
+
+
 def refresh_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the profile, popularity and trend tables from the archive, in a restartable run."""
     warehouse.refresh_warehouse(
@@ -131,12 +169,12 @@ def merge_late_records(spark: SparkSession, args: Namespace) -> DataFrame:
     table = late_records.viewing_log_table(spark, args.output)
     if not table.exists():
         late_records.store_viewing_log(tables.content_log(spark, args.data), args.output)
-    late_records.merge_late_records(table, tables.content_late(spark, args.data))
+    late_records.merge_late_records(table, tables.content_late(spark, args.late or args.data))
     return table.read()
 
 
 def update_genre_history(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge the finished weeks that it lacks into the history of each user's leading genre."""
+    """Merge the weeks that it lacks into the history of each user's leading genre."""
     events, keyword_map = tables.search_log(spark, args.data), tables.keyword_map(spark, args.data)
     return genre_history.merge_weeks(events, keyword_map, args.output, args.through)
 

@@ -1,46 +1,55 @@
-"""The archived tables: one Parquet file or folder named ``<table>.parquet`` for each."""
+"""The archived tables.
+
+Each is either a stored table named ``<table>``, as the intake job keeps it, or else a Parquet file
+or folder named ``<table>.parquet``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from viewlens import schemas
+from viewlens.sinks.tables import StoredTable
 from viewlens.storage.files import child
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any of the archived tables, under its declared schema."""
+    schema = schemas.ARCHIVE[table]
+    stored = StoredTable(spark, child(data_dir, table))
+    if stored.exists():
+        return stored.read().select(*schema.names)
     return spark.read.schema(schema).parquet(child(data_dir, f"{table}.parquet"))
 
 
 def content_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed viewing records, with the day of the file they came in."""
-    return _read(spark, data_dir, "content_log", schemas.CONTENT_LOG)
+    return read(spark, data_dir, "content_log")
 
 
 def content_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing records that were added, corrected or withdrawn after their day was loaded."""
-    return _read(spark, data_dir, "content_late", schemas.CONTENT_LATE)
+    return read(spark, data_dir, "content_late")
 
 
 def content_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed lines of daily viewing files."""
-    return _read(spark, data_dir, "content_lines", schemas.CONTENT_LINES)
+    return read(spark, data_dir, "content_lines")
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search box events, with the day of the folder they came in."""
-    return _read(spark, data_dir, "search_log", schemas.SEARCH_LOG)
+    return read(spark, data_dir, "search_log")
 
 
 def keyword_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept map from keyword to genre."""
-    return _read(spark, data_dir, "keyword_category", schemas.KEYWORD_MAP)
+    return read(spark, data_dir, "keyword_category")
 
 
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed lines of the sheets that labellers handed back."""
-    return _read(spark, data_dir, "label_lines", schemas.LABEL_LINES)
+    return read(spark, data_dir, "label_lines")
 
 
 def user_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link ever made between a search account and a contract."""
-    return _read(spark, data_dir, "user_contracts", schemas.USER_CONTRACTS)
+    return read(spark, data_dir, "user_contracts")
