@@ -263,7 +263,7 @@ def test_a_genre_taken_out_of_the_map_is_discovered_again(spark, large_dir):
     is_hidden = F.col("genre") == sizes[3][0]
     all_labels = folded_labels(tables.keyword_map(spark, large_dir))
     events, labels = tables.search_log(spark, large_dir), all_labels.where(~is_hidden)
-    model = topics.train(topics.searcher_terms(events, labels))
+    model = topics.train(topics.searcher_terms(topics.folded_searches(events), labels))
     listed = topics.themes(model, folded_keyword_counts(events), labels)
 
     def share_flagged(rows):
@@ -273,6 +273,24 @@ def test_a_genre_taken_out_of_the_map_is_discovered_again(spark, large_dir):
     assert share_flagged(listed) < 0.25
 
 
+def test_topics_know_exactly_the_shared_words_however_many_there_are(spark):
+    shared = spark.range(300_000).selectExpr("id % 997 AS user_id", "string(id DIV 2) AS term")
+    private = spark.range(300_000).selectExpr("id % 997 AS user_id", "concat('own', id) AS term")
+    model = topics.train(shared.union(private), topics=2)
+    assert model.counts.count() == 150_000
+    keywords = frame(spark, "keyword string, submits long", [("own7", 1), ("7", 2)])
+    listed = topics.themes(model, keywords, frame(spark, "keyword string, genre string", []))
+    assert {row.keyword for row in listed.collect() if row.topic is None} == {"own7"}
+
+
+def test_the_classifier_keeps_every_term_of_a_large_map(spark):
+    keyword = "concat_ws(' ', transform(sequence(1, 70), n -> concat(id, 'x', n))) AS keyword"
+    model = genre_classifier.train(
+        spark.range(2_000).selectExpr(keyword, "string(id % 2) AS genre")
+    )
+    assert len(model.stages[1].vocabulary) == 2 * 70 * 2_000 + 1
+
+
 def test_every_unlabelled_keyword_is_listed_with_the_topics(spark, awkward_dir):
     statement = "SELECT * FROM folded_counts ANTI JOIN folded_labels USING (keyword)"
     listed = queries.search_topic_discovery(spark, awkward_dir).select("keyword", "submits")

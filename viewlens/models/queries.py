@@ -21,7 +21,6 @@ from viewlens.models import (
     topics,
 )
 from viewlens.models.artefacts import report_quality
-from viewlens.operators.search import folded_keyword_counts
 from viewlens.operators.viewing import views_of
 from viewlens.periods import APRIL, JULY, SEARCH_PERIODS, Period
 from viewlens.sinks.tables import store
@@ -162,9 +161,9 @@ def search_topic_discovery(
     submits that have a label. Where that is far below the usual, ``suggests_new_genre`` is true.
     A keyword whose words nobody else used has no topic.
     """
-    events = tables.search_log(spark, data_dir)
+    searches = topics.folded_searches(tables.search_log(spark, data_dir))
     labels = materialize(folded_labels(tables.keyword_map(spark, data_dir)))
-    model = topics.train(topics.searcher_terms(events, labels))
-    if model is not None:
-        model.save(child(output_folder(spark, output, "search_topics"), "model"))
-    return topics.themes(model, folded_keyword_counts(events), labels)
+    model = topics.train(topics.searcher_terms(searches, labels))
+    store(model.counts, child(output_folder(spark, output, "search_topics"), "model"))
+    keywords = searches.groupBy("keyword").agg(F.sum("submits").alias("submits"))
+    return topics.themes(model, keywords, labels)

@@ -1,73 +1,138 @@
 """Discover themes among unmapped keywords, to propose genres that the map lacks.
 
-Keywords are too short to show which words belong together, but their searchers do. So a topic model
-(LDA) is fitted to the words that each user searched for, and every keyword then takes the topic of
-its words. Labelled titles are put through the same model. A topic in which they account for far
-fewer submits than elsewhere is a candidate for a new genre.
+Keywords are too short to show which words belong together, but their searchers do. So a mixture of
+word distributions is fitted to the words that each user searched for, and every keyword then takes
+the topic of its words. Labelled titles are put through the same model. A topic in which they
+account for far fewer submits than elsewhere is a candidate for a new genre.
+
+The model is a table with one row per word. It is fitted by joins, so no vocabulary is too large.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.text import words
 from viewlens.operators import search
-from viewlens.operators.joins import with_grand_totals
-from viewlens.operators.partitions import spread
+from viewlens.operators.joins import join_salted, with_grand_totals, with_group_figures
 from viewlens.operators.ranking import leader, top_per_group
-from viewlens.storage.workspace import materialize
+from viewlens.storage.workspace import materialize, release, supersede
 
 TOPICS = 16
-# Words are hashed into this many terms. That bounds the model, and the busiest account's document.
-TERMS = 2**17
 THEME_WORDS = 5
 # A topic suggests a new genre if the map covers it at most this well, relative to all topics.
 POOR_COVERAGE = 0.4
-
-
-def _terms() -> Column:
-    def term(word: Column) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string")
-
-    return F.transform(words(F.col("keyword")), term)
-
-
-def searcher_terms(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct (user_id, term) of submitted keywords that have no label."""
-    submits = search.fold_keywords(search.signed_in(search.search_submits(events)))
-    unmapped = submits.join(labels, "keyword", "left_anti")
-    return unmapped.select("user_id", F.explode(_terms()).alias("term")).distinct()
-
-
-def train(user_terms: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
-    """Fit the model on the terms that several users searched for; None if there are none."""
-    user_terms = materialize(user_terms)
-    shared = user_terms.groupBy("term").count().where("count > 1")
-    vocabulary = sorted(row.term for row in shared.collect())
-    if not vocabulary:
-        return None
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    texts = user_terms.groupBy("user_id").agg(F.collect_list("term").alias("terms"))
-    # The fit draws documents by position, so a fixed order makes it repeatable.
-    documents = vectorizer.transform(spread(texts, "user_id").sortWithinPartitions("user_id"))
-    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0)
-    return PipelineModel([vectorizer, lda.fit(documents)])
-
-
-def _with_topic(model: PipelineModel | None, keywords: DataFrame) -> DataFrame:
-    """Add each keyword's leading ``topic`` and its weight; null if none of its words is known."""
-    if model is None:
-        mixes = keywords.withColumn("mix", F.lit([0.0]))
-    else:
-        mixed = model.transform(spread(keywords, "keyword").withColumn("terms", _terms()))
-        # Behind a generator the model runs once per row, however often its result is used.
-        mixes = mixed.withColumn("mix", F.explode(F.array(vector_to_array("topicDistribution"))))
-    weight = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = (F.array_position("mix", weight) - 1).cast("int")
-    return mixes.select(*keywords.columns, topic.alias("topic"), weight.alias("topic_weight"))
+# The fit has settled once a pass raises the log-likelihood of a word by less than this on average.
+_SETTLED = 0.003
+# A user's terms count as evidence from at most so many. Users with mixed tastes then stay divided
+# between topics, and the fit does not freeze in the first arrangement that it finds.
+_TELLING_TERMS = 12
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """For each ``term``, its ``users`` and their summed shares ``in_topic<n>`` of each topic.
+
+    Every topic is smoothed by one more use of each term, shared out by the terms' popularity.
+    """
+
+    counts: DataFrame
+    uses: list[float]
+    terms: int
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "TopicModel":
+        in_topics = counts.drop("term", "users").columns
+        terms, *uses = counts.agg(F.count("*"), *map(F.sum, in_topics)).first()
+        return cls(counts, [n or 0 for n in uses], max(terms, 1))
+
+    def log_chances(self) -> list[Column]:
+        """The logarithm of a term's probability in each topic."""
+        prior = F.col("users") * (self.terms / max(sum(self.uses), 1))
+        return [
+            F.log((F.col(f"in_topic{topic}") + prior) / (uses + self.terms))
+            for topic, uses in enumerate(self.uses)
+        ]
+
+    def scores(self, rows: DataFrame, by: str) -> DataFrame:
+        """For each ``by``, the number of its known ``terms`` and their log-likelihood per topic."""
+        likelihoods = F.array(*map(F.sum, self.log_chances())).alias("scores")
+        joined = join_salted(rows, self.counts, ["term"], "users", [by])
+        return joined.groupBy(by).agg(F.count("*").alias("terms"), likelihoods)
+
+    def fit_per_use(self) -> float:
+        """The mean log-likelihood of a term in the topic of its user."""
+        weighed = [F.col(f"in_topic{n}") * chance for n, chance in enumerate(self.log_chances())]
+        return self.counts.agg(F.sum(sum(weighed)) / F.sum("users")).first()[0] or 0.0
+
+
+def folded_searches(events: DataFrame) -> DataFrame:
+    """The ``submits`` of each user and non-empty folded keyword, perhaps in several rows."""
+    counts = search.keyword_counts(search.search_submits(events), "user_id")
+    return materialize(search.fold_keywords(counts)).where("keyword <> ''")
+
+
+def searcher_terms(searches: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct (user_id, term) of the ``folded_searches`` that have no label."""
+    unmapped = search.signed_in(searches).join(labels, "keyword", "left_anti")
+    return unmapped.select("user_id", _each_term()).distinct()
+
+
+def train(user_terms: DataFrame, topics: int = TOPICS, seed: int = 0) -> TopicModel:
+    """Fit the model to the terms that several users searched for, by tempered EM.
+
+    Users start in random topics, and are shared out again by their terms until the fit settles. The
+    first pass is all or nothing, which drives the nearly equal topics apart.
+    """
+    shared = with_group_figures(user_terms, "term", "user_id", users=(F.sum, F.lit(1)))
+    uses = materialize(shared.where("users > 1").drop("users"))
+
+    def counted(placed: DataFrame) -> DataFrame:
+        in_topics = [F.sum(F.col("shares")[n]).alias(f"in_topic{n}") for n in range(topics)]
+        return placed.groupBy("term").agg(F.count("*").alias("users"), *in_topics)
+
+    def improved(model: TopicModel, sharpness: Column) -> TopicModel:
+        users = _with_shares(model.scores(uses, "user_id"), sharpness)
+        placed = join_salted(uses, users, ["user_id"], "terms", ["term"])
+        return TopicModel.of(supersede(model.counts, counted(placed)))
+
+    by_lot = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(topics))
+    drawn = F.array(*[(by_lot == topic).cast("double") for topic in range(topics)])
+    model = TopicModel.of(materialize(counted(uses.withColumn("shares", drawn))))
+    model, before = improved(model, sharpness=F.lit(100.0)), -math.inf
+    while True:
+        model = improved(model, sharpness=F.least(F.lit(1.0), _TELLING_TERMS / F.col("terms")))
+        if (fit := model.fit_per_use()) < before + _SETTLED:
+            break
+        before = fit
+    release(uses)
+    return model
+
+
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(words(F.col("keyword")))).alias("term")
+
+
+def _with_shares(scored: DataFrame, sharpness: Column) -> DataFrame:
+    """Turn the ``scores`` of the topics into ``shares`` that add up to 1."""
+    odds = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) * sharpness))
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, more: so_far + more)
+    weighed = scored.withColumn("odds", odds).withColumn("total", total)
+    shares = F.transform("odds", lambda one: one / F.col("total"))
+    return weighed.withColumn("shares", shares).drop("scores", "odds", "total")
+
+
+def _with_topic(model: TopicModel, keywords: DataFrame) -> DataFrame:
+    """Add each keyword's likeliest ``topic`` and its probability; null if no word is known."""
+    priors = F.lit([math.log(uses + 1e-9) for uses in model.uses])
+    scored = model.scores(keywords.select("keyword", _each_term()), "keyword")
+    scored = scored.withColumn("scores", F.zip_with("scores", priors, lambda a, b: a + b))
+    weight = F.array_max("shares")
+    topic = (F.array_position("shares", weight) - 1).cast("int").alias("topic")
+    placed = _with_shares(scored, F.lit(1.0)).select("keyword", topic, weight.alias("topic_weight"))
+    return keywords.join(placed, "keyword", "left")
 
 
 def _names(placed: DataFrame) -> DataFrame:
@@ -107,7 +172,7 @@ def _fit_with_map(placed: DataFrame) -> DataFrame:
     )
 
 
-def themes(model: PipelineModel | None, keywords: DataFrame, labels: DataFrame) -> DataFrame:
+def themes(model: TopicModel, keywords: DataFrame, labels: DataFrame) -> DataFrame:
     """Of the folded (keyword, submits), those without a label, with their topic and its traits."""
     placed = materialize(_with_topic(model, keywords.join(labels, "keyword", "full")))
     # Both descriptions have one row per topic.
