@@ -46,6 +46,18 @@ def test_a_superseded_scratch_table_is_removed_but_a_given_folder_never(spark, t
     assert tmp_path.exists()
 
 
+def test_only_the_scratch_tables_made_on_the_way_to_a_result_are_removed(spark):
+    given, on_the_way = workspace.materialize(spark.range(10)), []
+
+    def build():
+        half = workspace.materialize(given.where("id < 5"))
+        on_the_way.extend(half.inputFiles())
+        return half.where("id > 1")
+
+    assert (workspace.materialize_only(build).count(), given.count()) == (3, 10)
+    assert on_the_way and not any(files.exists(spark, file) for file in on_the_way)
+
+
 def test_a_text_file_is_never_replaced(spark, tmp_path):
     files.create_text(spark, tmp_path / "note", "đỏ")
     with pytest.raises(FileExistsError):

@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ from viewlens.storage import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -59,12 +61,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.make_temporary_folder(spark, shared_folder(spark))
+    _made_on_the_way.get([]).append(folder)
     rows.write.mode("append").parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_folders[table] = folder
     return table
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    token = _made_on_the_way.set(folders := [])
+    try:
+        rows = build()
+    finally:
+        _made_on_the_way.reset(token)
+    table = materialize(rows)
+    for folder in folders:
+        files.remove_if_own(table.sparkSession, folder)
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove scratch tables, as ``materialize`` returned them, that nothing will read again."""
     for table in tables:
