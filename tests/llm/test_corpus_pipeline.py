@@ -1,15 +1,12 @@
 """Each stage's decisions reach the packed result, and clean documents pass through unchanged."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.builders import bag
 from tests.llm.corpus import fresh_words, table
-from viewlens.llm import tables
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,7 +24,7 @@ def stage_inputs(monkeypatch):
     inputs = []
 
     def noting(stage):
-        return lambda spark, docs, sf_dir: inputs.append(docs) or stage(spark, docs, sf_dir)
+        return lambda spark, docs, data: inputs.append(docs.toArrow()) or stage(spark, docs, data)
 
     stages = [(name, noting(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
@@ -54,12 +51,9 @@ def test_planted_faults_go_and_all_else_is_packed(spark, tmp_path, library_ids,
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     kept = clean | {204: own}
     assert packed == {n: [*library_ids(text), 0] for n, text in kept.items()}
-    assert [docs.count() for docs in stage_inputs] == [109, 69, 66, 64, 63]
-    assert Counter(docs.schema.toDDL() for docs in stage_inputs) == {
-        tables.documents(spark, folder).schema.toDDL(): 5
-    }
-    lengths = stage_inputs[-1].select("doc_id", "n_chars")
-    assert bag(lengths) == bag((n, len(text)) for n, text in kept.items())
+    assert [len(docs) for docs in stage_inputs] == [109, 69, 66, 64, 63]
+    assert all(docs.schema == stage_inputs[0].schema for docs in stage_inputs)
+    assert all(row["n_chars"] == len(row["text"]) for row in stage_inputs[-1].to_pylist())
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from viewlens.llm import arrays, byte_bpe
 from viewlens.llm.batches import Columns, text_of, with_computed
 
+# With fewer unfinished words than this, a step on arrays costs more than taking them one by one.
+_WORDS_IN_STEP = 64
+
 
 class MergeTransducer(dict):
     """BPE as a transducer, each of whose transitions is compiled when it is first taken.
@@ -48,7 +51,7 @@ class MergeTransducer(dict):
             self._restart()
         states, positions = np.zeros_like(counts), offsets[:-1].copy()
         active = np.flatnonzero(np.diff(offsets))
-        while len(active):
+        while len(active) >= _WORDS_IN_STEP:
             taken, which = np.unique(
                 states[active] << 8 | data[positions[active]], return_inverse=True
             )
@@ -57,8 +60,17 @@ class MergeTransducer(dict):
             counts[active] += targets & 0xFFFF
             positions[active] += 1
             active = active[positions[active] < offsets[active + 1]]
+        for word in active:
+            rest = data[positions[word] : offsets[word + 1]].tobytes()
+            states[word], counts[word] = self._follow(int(states[word]), int(counts[word]), rest)
         return counts + np.array(self._tokens_at_end)[states]
 
+    def _follow(self, state: int, tokens: int, text: bytes) -> tuple[int, int]:
+        for byte in text:
+            state, emitted = divmod(self[state << 8 | byte], 1 << 16)
+            tokens += emitted
+        return state, tokens
+
     def __missing__(self, transition: int) -> int:
         open_bytes, *readings = self._states[transition >> 8]
         open_bytes += byte_bpe.BYTE_SPELLING[transition & 0xFF]
