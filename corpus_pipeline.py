@@ -5,6 +5,9 @@ is the folder of the corpus tables, from which the two classifiers learn. All st
 return the columns that they were given. An empty table passes through all of them as an empty one.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from viewlens.llm.packing import pack_documents
 from viewlens.llm.passages import remove_passages
 from viewlens.llm.toxicity import drop_toxic
 from viewlens.llm.vocabularies import tokenizer_file
-from viewlens.storage.workspace import materialize
+from viewlens.storage.workspace import materialize_only, release
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +76,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each reads its predecessor's result from Parquet."""
-    docs = tables.documents(spark, sf_dir)
+    """Apply all stages to the documents.
+
+    Each reads its predecessor's result from Parquet, which is removed once its own is written.
+    """
+    docs, spent = tables.documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(partial(stage, spark, docs, sf_dir))
+        release(*spent)
+        spent = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
