@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.times import MICROS_PER_SECOND
 from viewlens.operators import search
-from viewlens.operators.joins import broadcast_if_small, with_group_figures
+from viewlens.operators.joins import broadcast_if_small, join_skewed, with_group_figures
 from viewlens.operators.ranking import top_per_group
 from viewlens.operators.search_order import keyword_moves
 from viewlens.storage.workspace import materialize
