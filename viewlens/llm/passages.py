@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from viewlens.llm import arrays, words
 from viewlens.llm.batches import Columns, map_batches, spare_name, text_of, with_computed
-from viewlens.llm.chaining import align_chain, chain_anchors
+from viewlens.llm.chaining import Anchor, align_chain, chain_anchors
 from viewlens.operators.joins import broadcast_if_small, join_salted
 from viewlens.storage.workspace import materialize
 
@@ -176,19 +176,22 @@ def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     offsets = arrays.offsets_of(batch["anchors"].value_lengths().to_numpy())
     anchors = np.column_stack(batch["anchors"].flatten().flatten())
     anchors = anchors[np.lexsort((anchors[:, 0], arrays.owners(offsets)))]
+    seed_words, spacing = rules.seed_words, rules.seed_spacing
     rows, stretches, chains = [], [], []
     for row, identifier in enumerate(batch["id"].to_pylist()):
         own = anchors[offsets[row] : offsets[row + 1]].tolist()
-        dense, in_stretch = _stretches([anchor[0] for anchor in own], rules)
-        by_source = defaultdict(list)
+        places, by_source = {anchor[0] for anchor in own}, defaultdict(list)
         for at, source_id, source_edition, source_at in own:
-            if source_id != identifier:
+            if source_id == identifier:
+                places.add(source_at)
+            else:
                 by_source[source_id, source_edition].append((at, source_at))
+        dense, in_stretch = _stretches(sorted(places), rules)
         promising = [
             (*source, *zip(*chain))
             for source, shared in by_source.items()
-            for chain in chain_anchors(shared, rules.seed_words, rules.seed_spacing)
-            if 3 * (chain[-1][0] + rules.seed_words - chain[0][0]) >= rules.min_words
+            for chain in chain_anchors(_ends_of_stutters(shared, spacing), seed_words, spacing)
+            if 3 * (chain[-1][0] + seed_words - chain[0][0]) >= rules.min_words
             or any(at in in_stretch for at, _ in chain)
         ]
         if dense or promising:
@@ -199,6 +202,23 @@ def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     return {"id": keys["id"], "edition": keys["edition"], "stretches": stretches, "chains": chains}
 
 
+def _ends_of_stutters(anchors: list[Anchor], spacing: int) -> list[Anchor]:
+    """Of a seed that keeps recurring, as in "la la la", keep only the first and the last anchor.
+
+    Each of the others would be a chain of its own. A stutter is a stretch in both of its documents,
+    so the join of whole runs finds it.
+    """
+    kept: list[Anchor] = []
+    is_recurring = False
+    for at, source_at in sorted(anchors, key=lambda anchor: anchor[::-1]):
+        recurs = bool(kept) and kept[-1][1] == source_at and at - kept[-1][0] <= spacing
+        if recurs and is_recurring:
+            kept.pop()
+        kept.append((at, source_at))
+        is_recurring = recurs
+    return kept
+
+
 def _stretches(places: list[int], rules: PassageRules) -> tuple[list[list[int]], set[int]]:
     """The ranges of words in which an exact passage can begin, and the anchors that say so."""
     breaks = [n for n in range(1, len(places)) if places[n] - places[n - 1] > rules.seed_spacing]
