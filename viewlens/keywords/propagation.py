@@ -45,13 +45,12 @@ def propagate_genres(links: DataFrame, keyword_map: DataFrame) -> DataFrame:
     A keyword's links are dropped once it has its label, so each wave reads fewer than the last.
     """
     wave = keyword_genres(keyword_map).where(F.col("genre").isNotNull())
-    links = materialize(_still_open(links, wave))
-    stored_files = []
+    links, stored_files = materialize(links), []
     for number in count(1):
+        links = supersede(links, _still_open(links, wave))
         reached = _next_wave(links, wave).withColumn("round_no", F.lit(number))
         wave = materialize(reached.select("keyword", "genre", "round_no", "support"))
         if wave.isEmpty():
             release(links)
             return wave.sparkSession.read.schema(wave.schema).parquet(*stored_files)
         stored_files += wave.inputFiles()
-        links = supersede(links, _still_open(links, wave))

@@ -59,13 +59,13 @@ def _load_calendar(days: DataFrame, path: str) -> None:
 
 
 def _daily_submits(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Submits per day, contract and lower-cased keyword, counted before users meet contracts."""
+    """Submits per day, contract and lower-cased keyword."""
     submits = search.lower_keywords(search.search_submits(events))
-    counts = search.keyword_counts(submits, "folder_date", "user_id")
+    submits = submits.select("folder_date", "user_id", "keyword")
     return (
-        join_skewed(counts, materialize(current_contracts(links)), "user_id", "left")
+        join_skewed(submits, materialize(current_contracts(links)), "user_id", "left")
         .groupBy(F.col("folder_date").alias("Date"), "Contract", "keyword")
-        .agg(F.sum("submits").alias("submits"))
+        .agg(F.count("*").alias("submits"))
     )
 
 
