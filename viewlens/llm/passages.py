@@ -7,7 +7,8 @@ aligned on the words themselves. Only a window of the source travels with a chai
 
 The first holders of a passage's seeds may each have only a fragment of it. So where shared seeds
 follow closely on one another and alignment has explained nothing, all runs of the minimum length
-are joined as well. Hence no such run is left whole in two documents.
+are joined as well. Hence no such run is left whole in two documents. Runs that a cut newly forms, of
+the words before and after it, are not looked at again.
 """
 
 from collections import defaultdict
