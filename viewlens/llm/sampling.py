@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.batches import text_of
-from viewlens.operators.ranking import first_per_group, top_per_group
+from viewlens.operators.ranking import first_per_group, with_running_totals
 from viewlens.storage.workspace import materialize
 
 MAX_CLASSES = 256
@@ -23,7 +23,8 @@ def sample_classes(rows: DataFrame, text: str, label: str, sample_size: int) ->
     classes = lots.select("label").distinct().count()
     if classes > min(MAX_CLASSES, sample_size):
         raise ValueError(f"{label} has {classes} values, too many to learn")
-    drawn = top_per_group(lots, ["label"], ["lot"], sample_size // max(classes, 1))
+    ranked = with_running_totals(lots, ["label"], ["lot"], rank=F.lit(1))
+    drawn = ranked.where(F.col("rank") <= sample_size // max(classes, 1))
     last_lots = drawn.groupBy("label").agg(F.max("lot").alias("last_lot"))
     chosen = labelled.join(F.broadcast(last_lots), "label").where("lot <= last_lot")
     return first_per_group(chosen, ["label", "lot"], ["text"]).select("label", "text")
