@@ -24,6 +24,7 @@ from viewlens.llm import arrays, links, words
 from viewlens.llm.batches import Columns, map_batches, spare_name, text_of
 from viewlens.operators.components import connected_components
 from viewlens.operators.joins import broadcast_if_small, join_salted, with_group_figures
+from viewlens.operators.partitions import shuffle_width
 from viewlens.operators.ranking import first_per_group
 from viewlens.storage.workspace import materialize
 
@@ -125,7 +126,7 @@ def _classify(
     sets = links.distinct_nodes(items, "shingles", "tokens", "sketch")
 
     buckets = _task_sized_buckets(sets, plan).join(sets.select("node", "copies", "sketch"), "node")
-    parts, search = F.ceil(F.col("sets") / TASK_SKETCHES), partial(_search, plan)
+    parts, search = F.ceil(F.col("sets") / _sketches_per_part(sets)), partial(_search, plan)
     close = links.compare_in_tiles(buckets, "path", search, links.part_of(parts), parts)
 
     candidates = texts.join(broadcast_if_small(_candidate_groups(sets, close)), "identity")
@@ -139,6 +140,12 @@ def _classify(
     return links.with_classes(items, sets, verified)
 
 
+def _sketches_per_part(sets: DataFrame) -> int:
+    """At most what a task can hold, and not much more than a task's share of all sets."""
+    share = sets.count() // shuffle_width(sets.sparkSession)
+    return min(max(share, TASK_SKETCHES // 16), TASK_SKETCHES)
+
+
 def _embed(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     """Each text's tokens, their low bytes as a sketch, and a fingerprint of all its shingles."""
     shingles, offsets = words.shingles(batch["text"], shingle_words)
