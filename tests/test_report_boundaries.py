@@ -124,4 +124,4 @@ def test_another_spelling_of_a_genre_makes_no_label_suspect(report):
     ]
     keyword_map = entries(*dramas, *quizzes)
     suspects = report("keyword_label_suspects", search_log=events, keyword_category=keyword_map)
-    assert bag(suspects.select("keyword", "suggested_genre")) == bag([("wrong", "drama")])
+    assert bag(suspects.select("keyword", "suggested_genre")) == bag([("wrong", "Drama")])

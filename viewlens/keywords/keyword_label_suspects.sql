@@ -1,5 +1,12 @@
 WITH
-titles AS (SELECT DISTINCT user_id, keyword, lower(trim(genre, ' ')) AS genre FROM genre_submits),
+spelled AS (
+    SELECT keyword, min(trim(genre, ' ')) OVER (PARTITION BY lower(trim(genre, ' '))) AS spelling
+    FROM genres
+    WHERE genre IS NOT NULL
+),
+titles AS (
+    SELECT DISTINCT user_id, keyword, spelling AS genre FROM submitted JOIN spelled USING (keyword)
+),
 ballots AS (
     SELECT
         user_id,

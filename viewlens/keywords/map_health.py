@@ -103,6 +103,13 @@ def _audience_tastes(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     )
 
 
+def _with_one_spelling_per_genre(keyword_map: DataFrame) -> DataFrame:
+    """Each keyword with the smallest trimmed spelling that its genre has in any case."""
+    entries = search.keyword_genres(keyword_map).withColumn("plain", F.lower(F.trim("genre")))
+    spellings = entries.groupBy("plain").agg(F.min(F.trim("genre")).alias("category"))
+    return entries.join(spellings, "plain").select("keyword", "category")
+
+
 def doubtful_genres(
     events: DataFrame, keyword_map: DataFrame, min_users: int = 10, margin: float = 0.15
 ) -> DataFrame:
@@ -110,11 +117,9 @@ def doubtful_genres(
 
     The leaning to a genre is its share of a title's votes less its share of all titles' votes. A
     title is listed if the strongest leaning exceeds that to its own genre by ``margin``. Genres
-    are trimmed and lower-cased, so that two spellings of one do not count as a disagreement.
+    that differ only in case or outer spaces count as one.
     """
-    entries = search.keyword_genres(keyword_map)
-    entries = entries.select("keyword", F.lower(F.trim("genre")).alias("category"))
-    tastes = materialize(_audience_tastes(events, entries))
+    tastes = materialize(_audience_tastes(events, _with_one_spelling_per_genre(keyword_map)))
     overall = tastes.groupBy("liked").agg(F.sum("votes").alias("votes"))
     usual = with_grand_totals(overall, total=F.sum("votes")).select(
         "liked", (F.col("votes") / F.col("total")).alias("usual_share")
