@@ -1,19 +1,15 @@
 """The corpus operators applied to whole tables, with the settings used in production."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import arrays, language_id, tables, toxicity
-from viewlens.llm.batches import Columns, text_of, with_computed
+from viewlens.llm import language_id, tables, toxicity
+from viewlens.llm.batches import text_of
 from viewlens.llm.jaccard_join import jaccard_classes
 from viewlens.llm.packing import pack_documents
 from viewlens.llm.passages import remove_passages
 from viewlens.llm.range_join import cosine_components
-from viewlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from viewlens.llm.sentence_pieces import round_trip_pieces
 from viewlens.llm.sharding import write_shards
 from viewlens.llm.token_counts import count_tokens
 from viewlens.llm.top_k import top_products
@@ -134,16 +130,12 @@ def piece_round_trips(
     """
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     spanned = F.element_at("byte_offsets", -1) - F.element_at("byte_offsets", 1)
-    encoded = encode_pieces(tables.documents(spark, data_dir), model).select(
-        "doc_id", "ids", spanned.cast("long").alias("spanned_bytes")
-    )
-    digested = with_computed(encoded, F.col("ids"), "ids_sha256 string", _digest_ids)
-    return decode_pieces(digested, model).select(
+    return round_trip_pieces(tables.documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "spanned_bytes",
+        spanned.cast("long").alias("spanned_bytes"),
     )
 
 
@@ -183,9 +175,3 @@ def document_shards(
 
 def _for_training(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull() & ~is_held_out())
-
-
-def _digest_ids(lists: pa.Array) -> Columns:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
-    return {"ids_sha256": [hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)]}

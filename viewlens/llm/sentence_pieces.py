@@ -6,7 +6,7 @@ projected back through the alignment.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +21,8 @@ from viewlens.llm.batches import Columns, text_of, with_computed
 from viewlens.llm.normalizer import SPACE_MARK, AlignedTexts, CharacterMap, Normalizer
 from viewlens.llm.vocabularies import WordIds
 
+_ENCODED = "ids array<int>, byte_offsets array<int>"
+
 # Field numbers of the model file, which is a protocol buffer.
 _TRAINER_SPEC, _NORMALIZER_SPEC = 2, 3
 _WHITESPACE_AS_SUFFIX = 24
@@ -44,34 +46,36 @@ def encode_pieces(
     A null text counts as empty, and has no ids but those two. Every row is encoded whole and on its
     own, without a shuffle. Existing columns named like the results are replaced.
     """
-    model = Path(model_path).read_bytes()
-    segmenter = _encoder(model).segmenter
-    if add_begin_and_end and min(segmenter.bos_id(), segmenter.eos_id()) < 0:
-        raise ValueError(f"{model_path} has no begin or no end id")
-    return with_computed(
-        documents,
-        text_of(text),
-        "ids array<int>, byte_offsets array<int>",
-        lambda texts: _encoder(model).encode(texts, add_begin_and_end),
-    )
+    model = _read_model(model_path, add_begin_and_end)
+
+    def encode(texts: pa.Array) -> Columns:
+        return _encoder(model).encode(texts, add_begin_and_end)
+
+    return with_computed(documents, text_of(text), _ENCODED, encode)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     """Add or replace ``decoded``: the library's text for the ids. Null ids decode to nothing."""
     model = Path(model_path).read_bytes()
+    source = F.coalesce(F.col(ids), F.array()).cast("array<int>")
+    return with_computed(rows, source, "decoded string", partial(_decode, model))
 
-    def decode(lists: pa.Array) -> Columns:
-        values = lists.flatten()
-        offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
-        if values.null_count:
-            offsets = arrays.offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        values, decoder = values.drop_null().to_numpy(), _decoder(model)
-        return {
-            "decoded": [decoder.decode(values[a:b].tolist()) or "" for a, b in pairwise(offsets)]
-        }
 
-    source = F.coalesce(F.col(ids), F.array()).cast("array<int>")
-    return with_computed(rows, source, "decoded string", decode)
+def round_trip_pieces(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces`` in one pass, which needs only one Python worker.
+
+    Also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers.
+    """
+    model = _read_model(model_path, needs_begin_and_end=True)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoded = _encoder(model).encode(texts, add_begin_and_end=True)
+        ids = encoded["ids"]
+        packed = arrays.as_binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return {**encoded, **_decode(model, ids), "packed_ids": packed}
+
+    fields = f"{_ENCODED}, decoded string, packed_ids binary"
+    return with_computed(documents, text_of(text), fields, there_and_back)
 
 
 class PieceEncoder:
@@ -146,6 +150,22 @@ def _decoder(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+def _read_model(path: str, needs_begin_and_end: bool) -> bytes:
+    model = Path(path).read_bytes()
+    segmenter = _encoder(model).segmenter
+    if needs_begin_and_end and min(segmenter.bos_id(), segmenter.eos_id()) < 0:
+        raise ValueError(f"{path} has no begin or no end id")
+    return model
+
+
+def _decode(model: bytes, lists: pa.Array) -> Columns:
+    ids, offsets = lists.flatten(), arrays.offsets_of(lists.value_lengths().to_numpy())
+    if ids.null_count:
+        offsets = arrays.offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))[offsets]
+    ids, decoder = ids.drop_null().to_numpy(), _decoder(model)
+    return {"decoded": [decoder.decode(ids[a:b].tolist()) or "" for a, b in pairwise(offsets)]}
+
+
 def _enclosed(values: np.ndarray, offsets: np.ndarray, first, last) -> np.ndarray:
     """Every sequence with one more value at its start and one more at its end."""
     added = np.empty((len(offsets) - 1, 2), values.dtype)
