@@ -99,12 +99,12 @@ def drop_near_duplicates(
     """
     linked = _classify(documents, shingle_words, threshold, recall).where("n_links > 0")
     key, stays = spare_name(), spare_name()
-    verdicts = linked.groupBy(F.struct("id", "edition").alias(key), F.col("is_leader").alias(stays))
-    verdicts = materialize(verdicts.count().where(f"NOT {stays} OR count > 1").drop("count"))
+    outcomes = linked.groupBy(F.struct("id", "edition").alias(key), F.col("is_leader").alias(stays))
+    outcomes = materialize(outcomes.count().where(f"NOT {stays} OR count > 1").drop("count"))
 
-    judged = documents.withColumn(key, _identity()).join(broadcast_if_small(verdicts), key, "left")
+    judged = documents.withColumn(key, _identity()).join(broadcast_if_small(outcomes), key, "left")
     kept = judged.where(F.col(stays).isNull()).drop(key, stays)
-    if verdicts.where(F.col(stays)).isEmpty():
+    if outcomes.where(F.col(stays)).isEmpty():
         return kept
     repeated = judged.where(F.col(stays)).select(key, F.struct("*").alias("row"))
     once = first_per_group(repeated, [key], [F.to_json("row")])
