@@ -1,4 +1,8 @@
-"""Run array code inside Spark's tasks, on batches of bounded size."""
+"""Run array code inside Spark's tasks, on batches of bounded size.
+
+Spark and the Python worker each hold several copies of a transfer outside the heap. So transfers
+are limited to 8 MiB, for the whole session, unless the session has chosen a limit itself.
+"""
 
 import io
 import zipfile
@@ -20,7 +24,9 @@ from viewlens.operators.partitions import shuffle_width
 from viewlens.storage import files
 from viewlens.storage.workspace import shared_folder
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8 * BATCH_BYTES
 
 # The results for one batch, by column name.
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -132,6 +138,8 @@ def _package_archive() -> bytes:
 
 def _prepare(spark: SparkSession, fields: str) -> tuple[StructType, pa.Schema]:
     supply_executors(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     schema = StructType.fromDDL(fields)
     return schema, to_arrow_schema(schema)
 
