@@ -20,7 +20,7 @@ class WordIds:
     """Encodes each distinct word once. It forgets all words when it holds ``capacity`` of them."""
 
     def __init__(
-        self, encode: Callable[[list[bytes]], Iterable[list[int]]], capacity: int = 500_000
+        self, encode: Callable[[list[bytes]], Iterable[list[int]]], capacity: int = 80_000
     ):
         self._encode = encode
         self._capacity = capacity
