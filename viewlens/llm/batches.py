@@ -1,7 +1,7 @@
 """Run array code inside Spark's tasks, on batches of bounded size.
 
 Spark and the Python worker each hold several copies of a transfer outside the heap. So transfers
-are limited to 8 MiB, for the whole session, unless the session has chosen a limit itself.
+are limited to one batch, for the whole session, unless the session has chosen a limit itself.
 """
 
 import io
@@ -26,7 +26,8 @@ from viewlens.storage.workspace import shared_folder
 
 BATCH_BYTES = 2**20
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 8 * BATCH_BYTES
+# A transfer ends with the row that takes it over its limit, so some room is left for that row.
+_TRANSFER_BYTES = BATCH_BYTES * 15 // 16
 
 # The results for one batch, by column name.
 Columns = Mapping[str, pa.Array | np.ndarray | list]
