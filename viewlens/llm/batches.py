@@ -58,6 +58,7 @@ def with_computed(
         for values in batches:
             for part in arrays.slices(arrays.offsets_of(_sizes(values)), BATCH_BYTES):
                 yield _as_batch(compute(values[part]), layout).to_struct_array()
+        _return_freed_memory()
 
     # Without this mark, a filter on one of the fields would compute all of them a second time.
     function = F.arrow_udf(run, schema).asNondeterministic()
@@ -85,6 +86,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches for part in _bounded(batch)):
             yield _as_batch(columns, layout)
+        _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -145,6 +147,12 @@ def _prepare(spark: SparkSession, fields: str) -> tuple[StructType, pa.Schema]:
     return schema, to_arrow_schema(schema)
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and would otherwise stay as large as that task made it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in layout.names], schema=layout)
 
