@@ -84,7 +84,7 @@ def map_partitions(
     schema, layout = _prepare(rows.sparkSession, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(part for batch in batches for part in _bounded(batch)):
+        for columns in compute(part for batch in batches for part in bounded(batch)):
             yield _as_batch(columns, layout)
         _return_freed_memory()
 
@@ -118,6 +118,12 @@ def map_groups(
     return map_partitions(dealt.sortWithinPartitions(*keys, *order), fields, run)
 
 
+def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows in parts of at most ``BATCH_BYTES``. A larger row is a part of its own."""
+    offsets = arrays.offsets_of(sum(map(_sizes, batch.columns)))
+    return (batch[part] for part in arrays.slices(offsets, BATCH_BYTES))
+
+
 def supply_executors(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it."""
     application = spark.sparkContext.applicationId
@@ -166,11 +172,6 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return np.full(len(values), 8)
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    offsets = arrays.offsets_of(sum(map(_sizes, batch.columns)))
-    return (batch[part] for part in arrays.slices(offsets, BATCH_BYTES))
-
-
 def _group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return arrays.run_offsets(*[batch[key].to_numpy() for key in keys])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm import arrays, links, words
-from viewlens.llm.batches import Columns, map_batches, spare_name, text_of
+from viewlens.llm.batches import Columns, bounded, map_batches, spare_name, text_of
 from viewlens.operators.components import connected_components
 from viewlens.operators.joins import broadcast_if_small, join_salted, with_group_figures
 from viewlens.operators.partitions import shuffle_width
@@ -246,11 +246,7 @@ def _verify(
     shingle_words: int, threshold: float, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
 ) -> Iterator[tuple]:
     """Count the shingles that every two texts share, as a product of incidence matrices."""
-    shingles, offsets = words.shingles(tile["text"], shingle_words)
-    order = np.argsort(shingles, kind="stable")
-    shingles, holders = shingles[order], arrays.owners(offsets)[order]
-    distinct = arrays.run_offsets(shingles, holders)[:-1]
-    holders, n_holders = holders[distinct], np.diff(arrays.run_offsets(shingles[distinct]))
+    holders, n_holders = _holders_by_shingle(tile, shingle_words)
     sizes = np.bincount(holders)
 
     holders = holders[np.repeat(n_holders > 1, n_holders)]
@@ -263,3 +259,16 @@ def _verify(
         shared += holds[left] @ holds[right].T
     similar = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
     yield links.each_once(left, right, similar, is_one_part=left[0] == right[0])
+
+
+def _holders_by_shingle(tile: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that hold each shingle, one shingle after the other, and how many they are.
+
+    Splitting texts takes many times their size in memory, so it is done a batch at a time.
+    """
+    hashes, offsets = zip(*(words.shingles(part["text"], shingle_words) for part in bounded(tile)))
+    shingles, counts = np.concatenate(hashes), np.concatenate(list(map(np.diff, offsets)))
+    order = np.argsort(shingles, kind="stable")
+    shingles, holders = shingles[order], np.repeat(np.arange(len(tile)), counts)[order]
+    distinct = arrays.run_offsets(shingles, holders)[:-1]
+    return holders[distinct], np.diff(arrays.run_offsets(shingles[distinct]))
