@@ -17,7 +17,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordIds:
-    """Encodes each distinct word once. It forgets all words when it holds ``capacity`` of them."""
+    """Encodes each distinct word once. At ``capacity``, it keeps only the words just asked for."""
 
     def __init__(
         self, encode: Callable[[list[bytes]], Iterable[list[int]]], capacity: int = 80_000
@@ -31,7 +31,7 @@ class WordIds:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) >= self._capacity:
-            self._known.clear()
+            self._known = {word: self._known[word] for word in distinct if word in self._known}
         new = [word for word in distinct if word not in self._known]
         self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode(new))))
         packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
