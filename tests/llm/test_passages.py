@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import fresh_words, numbered, table
+from tests.llm.corpus import fresh_words, numbered, table, with_edits
 from viewlens.llm import queries, tables
 from viewlens.llm.chaining import GAP_COST, align_chain, best_chains, chain_anchors
 from viewlens.llm.passages import PassageRules, find_passages, remove_passages
@@ -32,6 +32,29 @@ def test_planted_passages_are_cut_exactly(spark, monkeypatch):
         assert row.text.split() == (before + after if goes else text)
 
 
+def test_passages_are_found_wherever_their_edits_lie(spark):
+    chance, pairs = random.Random(3), []
+    for length, step in ((55, 8), (199, 8), (54, 5), (304, 5)):
+        source = fresh_words(chance, length)
+        pairs.append((source, ["x" if n % step == step - 1 else w for n, w in enumerate(source)]))
+    for length in (50, 75, 100) * 10:
+        start, middle, end = (fresh_words(chance, n) for n in (4, length - 8, 4))
+        pairs.append((start + middle + end, start + with_edits(chance, middle, length // 5) + end))
+    source = fresh_words(chance, 65)
+    pairs.append((source, [word for n, word in enumerate(source) if n % 6 != 5]))
+    copy = fresh_words(chance, 54)
+    pairs.append(([word for n, word in enumerate(copy) if n % 5 != 4], copy))
+
+    texts, wanted = [], set()
+    for number, (source, copy) in enumerate(pairs):
+        texts += [source, fresh_words(chance, number) + copy + fresh_words(chance, number % 3)]
+        wanted.add((2 * number + 1, number, len(copy), 2 * number))
+    loose = fresh_words(chance, 100)
+    texts += [loose, ["x" if n > 4 and n % 4 == 0 else word for n, word in enumerate(loose)]]
+    found = find_passages(numbered(spark, texts)).drop("char_start", "char_end")
+    assert set(map(tuple, found.collect())) == wanted
+
+
 def test_no_long_run_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     before = dict(tables.documents(spark, sample_dir).select("doc_id", "text").collect())
     earlier, earlier_seeds, changed = set(), set(), 0

@@ -1,18 +1,22 @@
 """Remove passages that repeat an earlier document, word for word or nearly so.
 
-Seeds are the minimizers among the hashes of short runs of words. Every occurrence of a seed is
-joined to its first one in the corpus, never to all others, so a passage costs work in proportion to
-its copies. The anchors between a document and each of its sources are chained, and the chains are
-aligned on the words themselves. Only a window of the source travels with a chain.
+A first pass settles the close copies. Its seeds are the minimizers among the hashes of short runs
+of words. Every occurrence of a seed is joined to its first one in the corpus, so a passage costs
+work in proportion to its copies. The anchors between a document and each of its sources are chained
+and aligned on the words themselves. Only a window of the source travels with a chain.
 
 The first holders of a passage's seeds may each have only a fragment of it. So where shared seeds
 follow closely on one another and alignment has explained nothing, all runs of the minimum length
 are joined as well. Hence no such run is left whole in two documents. Runs that a cut newly forms, of
 the words before and after it, are not looked at again.
+
+A second pass, in ``short_matches``, takes up all words that are left. Its seeds are so short and
+dense that every passage holds one, and it tries all their earlier holders, not just the first.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,30 +24,36 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm import arrays, words
 from viewlens.llm.batches import Columns, map_batches, spare_name, text_of, with_computed
 from viewlens.llm.chaining import Anchor, align_chain, chain_anchors
+from viewlens.llm.short_matches import MatchBounds, align_short_matches
 from viewlens.operators.joins import broadcast_if_small, join_salted
-from viewlens.storage.workspace import materialize
+from viewlens.storage.workspace import materialize, materialize_only
 
 _DOCUMENT, _SOURCE = ["id", "edition"], ["source_id", "source_edition"]
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WITHOUT_ID = 2**63 - 1
 _SEEDS = "id long, edition int, at int, seed long, is_first boolean"
 _LEADS = (
     "id long, edition int, stretches array<array<int>>, "
     "chains array<struct<source_id:long,source_edition:int,at:array<int>,source_at:array<int>>>"
 )
-_SPANS = f"{_SEEDS}, source_id long, words int, char_start int, char_end int"
+_EXTENT = "source_id long, words int, char_start int, char_end int"
+_SPANS = f"{_SEEDS}, {_EXTENT}"
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has ``min_words`` or more, of which a share of ``min_identity`` needs no edit.
 
-    One seed of ``seed_words`` is taken from every ``seed_spacing`` consecutive ones.
+    It neither begins nor ends with a stretch that is more than half edits.
+
+    The first pass takes one seed of ``seed_words`` from every ``seed_spacing`` consecutive ones.
+    The seeds of the second pass follow from ``min_words`` and ``min_identity`` alone.
     """
 
     min_words: int = 50
@@ -116,6 +126,26 @@ def _identity() -> Column:
 def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
     texts = documents.select(_identity().alias("identity"), text_of("text").alias("text"))
     texts = texts.select("identity.*", "text")
+    bounds = MatchBounds(rules.min_words, rules.min_identity)
+    with _short_lived_shuffles(documents.sparkSession):
+        close = materialize_only(partial(_close_copies, texts, rules))
+        close = close.withColumnsRenamed({"first_word": "at", "n_words": "words"})
+        rest = align_short_matches(texts, close, bounds)
+        return materialize(_merged(close.unionByName(_with_characters(texts, rest))))
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when it ends, not at some later garbage collection."""
+    chosen = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, chosen)
+
+
+def _close_copies(texts: DataFrame, rules: PassageRules) -> DataFrame:
     anchors = _anchors(materialize(map_batches(texts, _SEEDS, partial(_pick_seeds, rules))))
     anchor = F.struct("at", *_SOURCE, "source_at")
     by_document = anchors.groupBy(*_DOCUMENT).agg(F.collect_set(anchor).alias("anchors"))
@@ -127,7 +157,24 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
     aligned = spans.where("seed IS NULL")
     exact = _anchors(spans.where("seed IS NOT NULL").drop("source_id")).where("source_id != id")
-    return materialize(_merged(aligned.unionByName(exact.select(*aligned.columns))))
+    return _merged(aligned.unionByName(exact.select(*aligned.columns)))
+
+
+def _with_characters(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``char_start`` and ``char_end`` to spans of words."""
+
+    def locate(batch: pa.RecordBatch) -> Columns:
+        found = words.between_spaces(batch["text"])
+        rows = batch["spans"].value_parent_indices().to_numpy()
+        at, lengths, sources = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        columns = {name: batch[name].take(rows) for name in _DOCUMENT}
+        columns |= {"at": at, "words": lengths, "source_id": sources}
+        return columns | _character_columns(found, found.offsets[rows] + at, lengths)
+
+    span = F.struct("at", "words", "source_id")
+    listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans"))
+    holders = _texts_of(texts, listed.select(*_DOCUMENT)).join(listed, _DOCUMENT)
+    return map_batches(holders, f"id long, edition int, at int, {_EXTENT}", locate)
 
 
 def _pick_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
@@ -173,7 +220,10 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
 
 def _chain(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
-    """The stretches of closely spaced anchors in each document, and its chains worth aligning."""
+    """The stretches of closely spaced anchors in each document, and the chains of close copies.
+
+    Shorter chains are left to the second pass, which finds all their seeds again.
+    """
     offsets = arrays.offsets_of(batch["anchors"].value_lengths().to_numpy())
     anchors = np.column_stack(batch["anchors"].flatten().flatten())
     anchors = anchors[np.lexsort((anchors[:, 0], arrays.owners(offsets)))]
@@ -265,13 +315,19 @@ def _align(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     firsts, lengths, source_ids = np.vstack([unexplained, aligned]).T
     is_aligned = np.arange(len(firsts)) >= len(runs)
 
-    rows = np.searchsorted(found.offsets, firsts, "right") - 1
-    next_words = np.append(found.starts, found.text_offsets[-1])[firsts + lengths]
     seeds = found.run_hashes(firsts, lengths)
     return _seed_columns(batch, found, firsts, seeds) | {
         "seed": pa.array(seeds.view(np.int64), mask=is_aligned),
         "source_id": pa.array(source_ids, mask=~is_aligned),
         "words": lengths,
+        **_character_columns(found, firsts, lengths),
+    }
+
+
+def _character_columns(found: words.Words, firsts: np.ndarray, lengths: np.ndarray) -> dict:
+    rows = np.searchsorted(found.offsets, firsts, "right") - 1
+    next_words = np.append(found.starts, found.text_offsets[-1])[firsts + lengths]
+    return {
         "char_start": found.starts[firsts] - found.text_offsets[rows],
         "char_end": np.minimum(next_words, found.text_offsets[rows + 1]) - found.text_offsets[rows],
     }
