@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import fresh_words, numbered, table, with_edits
-from viewlens.llm import queries, tables
+from viewlens.llm import queries, short_matches, tables
 from viewlens.llm.chaining import GAP_COST, align_chain, best_chains, chain_anchors
 from viewlens.llm.passages import PassageRules, find_passages, remove_passages
 from viewlens.operators import joins
@@ -55,6 +55,17 @@ def test_passages_are_found_wherever_their_edits_lie(spark):
     assert set(map(tuple, found.collect())) == wanted
 
 
+@pytest.mark.parametrize("share_holders", [4, 4096])
+def test_an_edited_copy_finds_its_source_behind_fragments(spark, monkeypatch, share_holders):
+    monkeypatch.setattr(short_matches, "_SHARE_HOLDERS", share_holders)
+    chance = random.Random(4)
+    whole = fresh_words(chance, 60)
+    planted = [*[whole[:40], whole[15:]] * 10, whole, [*whole[:30], "x", *whole[31:]]]
+    texts = [fresh_words(chance, 5) + passage + fresh_words(chance, 5) for passage in planted]
+    found = find_passages(numbered(spark, texts)).drop("char_start", "char_end")
+    assert list(map(tuple, found.collect())) == [(21, 5, 60, 20)]
+
+
 def test_no_long_run_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     before = dict(tables.documents(spark, sample_dir).select("doc_id", "text").collect())
     earlier, earlier_seeds, changed = set(), set(), 0
