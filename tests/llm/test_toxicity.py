@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import numbered, table
+from tests.llm.corpus import fresh_words, numbered, table
 from viewlens.llm import queries, tables
 from viewlens.llm.string_kernel import DECAY, SubsequenceKernel
 from viewlens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -67,6 +67,18 @@ def test_disguised_insults_go_and_harmless_and_odd_rows_stay(spark, model):
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
 
 
+def test_insults_beyond_the_landmarks_are_learned_too(spark):
+    chance = random.Random(5)
+    insults, harmless = fresh_words(chance, 600), fresh_words(chance, 300)
+    rows = [(" ".join(chance.sample(harmless, 4)), 0) for _ in range(2400)]
+    for _ in range(16):
+        chance.shuffle(insults)
+        rows += [(" ".join(insults[n : n + 4]), 1) for n in range(0, len(insults), 4)]
+    machine = train_toxicity_model(table(spark, rows, "text string, toxic int")).machine
+    assert (machine.margins(Strings.of(insults)) > 0).sum() == len(insults)
+    assert (machine.margins(Strings.of(harmless)) > 0).sum() == 0
+
+
 @pytest.mark.parametrize("rows", [[], [("only clean", 0)], [("only toxic", 1)]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, rows):
     labelled = table(spark, rows, "text string, toxic int")

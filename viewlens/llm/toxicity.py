@@ -60,13 +60,14 @@ def train_toxicity_model(
 
     Rows with an empty or null text, or a label other than 0 and 1, teach nothing. Repeated rows
     count once. If no term speaks for the toxic class, as in an empty table, all scores will be 0.
+    Every witness in the sample is a positive example, however few the ``landmarks`` are.
     """
     marks = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sample = sample_classes(marks.where("label IN (0, 1)"), "text", "label", sample_size)
     fields = "terms array<string>, family long"
     sample = materialize(with_computed(spread(sample, "text"), F.col("text"), fields, _list_terms))
     evidence = materialize(_count_terms(sample))
-    witnesses = _witnesses(sample, evidence, landmarks // 2)
+    witnesses = _witnesses(sample, evidence)
     if not witnesses:
         return ToxicityModel()
 
@@ -74,9 +75,10 @@ def train_toxicity_model(
     harmless = spread(harmless, "term")
     negatives = _top_terms(harmless, "clean", 2 * landmarks)
     disguised = {w[:i] + _INSERTED + w[i:]: 1.0 for w in witnesses for i in range(1, len(w))}
+    strongest = list(witnesses)[: landmarks // 2]
     for turn in range(_MINING_TURNS + 1):
         examples = dict.fromkeys(negatives, -1.0) | disguised | witnesses
-        machine = fit_machine(examples, [*witnesses, *negatives][:landmarks])
+        machine = fit_machine(examples, [*strongest, *negatives][:landmarks])
         if turn < _MINING_TURNS:
             negatives = list(dict.fromkeys(_hardest(machine, harmless, landmarks) + negatives))
     return ToxicityModel(machine, _calibrate(machine, sample))
@@ -161,8 +163,8 @@ def _count_terms(sample: DataFrame) -> DataFrame:
     )
 
 
-def _witnesses(sample: DataFrame, evidence: DataFrame, limit: int) -> dict[str, float]:
-    """The terms that explain the toxic labels, each with the cost of getting it wrong.
+def _witnesses(sample: DataFrame, evidence: DataFrame) -> dict[str, float]:
+    """The terms that explain the toxic labels, strongest first, with the cost of missing each.
 
     A witness leans towards toxic texts more than any term would by chance, alone or together with
     the other forms of its stem. A small sample has no such term, so it is also enough to be the
@@ -187,7 +189,7 @@ def _witnesses(sample: DataFrame, evidence: DataFrame, limit: int) -> dict[str,
     explained = suspects.join(strongest.groupBy("term").count(), "term", "left")
     is_significant = F.col("strength") >= math.log(terms)
     chosen = explained.where(is_significant | (200 * F.col("count") >= toxic_texts.count()))
-    rows = chosen.orderBy(F.desc("strength"), "term").limit(limit).collect()
+    rows = chosen.orderBy(F.desc("strength"), "term").collect()
     return {row.term: float(row.toxic) for row in rows}
 
 
