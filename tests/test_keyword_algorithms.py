@@ -11,6 +11,7 @@ import pytest
 from tests.brute_force import smallest_connected, within_edits
 from tests.builders import at, bag, entries, event, frame, write_tables
 from tests.comparison import sql_rows
+from tests.shuffle_files import with_shuffled_bytes
 from viewlens.keywords import queries
 from viewlens.search import look_alikes, suggestions
 from viewlens.search.queries import similar_searchers
@@ -224,3 +225,25 @@ def test_a_pair_that_shares_only_popular_keywords_is_found_beside_many_twins(spa
             rows += [(f"passer{popular}{n} {k}", word) for k in range(60) for word in others[1:]]
     found = look_alikes.similar_users(frame(spark, "user_id string, keyword string", rows))
     assert bag(found.where("user_id = 'A'")) == bag([("A", "B", 3 / 11)])
+
+
+def test_crowded_groups_are_split_without_shuffling_their_members_again(spark, monkeypatch):
+    monkeypatch.setattr(look_alikes, "SMALL_GROUP", 16)
+    random = Random(8)
+    rows = [(f"u{n}", str(title)) for n in range(1_000) for title in random.sample(range(400), 20)]
+    sets = frame(spark, "user_id string, keyword string", rows)
+    found, shuffled = with_shuffled_bytes(spark, lambda: look_alikes.similar_users(sets).collect())
+    assert share_missed(found, rows) == 0
+    assert shuffled / len(rows) < 400
+
+
+def test_giant_and_ordinary_sets_get_their_best_look_alikes(spark, monkeypatch):
+    monkeypatch.setattr(look_alikes, "GIANT_SET", 12)
+    random = Random(9)
+    rows = [(f"u{n}", str(k)) for n in range(200) for k in random.sample(range(90), 1 + n % 25)]
+    ranked = defaultdict(list)
+    for (user, other), jaccard in similar_pairs(rows).items():
+        ranked[user].append((-jaccard, other))
+    best = [(user, other, -worse) for user in ranked for worse, other in sorted(ranked[user])[:3]]
+    found = look_alikes.similar_users(frame(spark, "user_id string, keyword string", rows))
+    assert bag(found) == bag(best)
