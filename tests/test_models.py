@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import april, bag, entries, event, frame, july, read_tables, view, write_tables
 from tests.comparison import sql_rows
+from tests.shuffle_files import with_shuffled_bytes
 from viewlens.functions.content import CONTENT_TYPES
 from viewlens.keywords.matching import folded_labels
 from viewlens.models import genre_classifier, lapse, queries, taste_clusters, topics
@@ -283,6 +284,18 @@ def test_topics_know_exactly_the_shared_words_however_many_there_are(spark):
     assert {row.keyword for row in listed.collect() if row.topic is None} == {"own7"}
 
 
+def test_topics_shuffle_no_scores_for_each_use_of_a_common_word(spark, monkeypatch):
+    monkeypatch.setattr(topics, "_SETTLED", 1e9)
+    term = "string(pmod(hash(id), 1 + pmod(hash(-id), 150))) AS term"
+    uses = spark.range(100_000).selectExpr("id DIV 100 AS user_id", term).distinct()
+    model, shuffled = with_shuffled_bytes(spark, lambda: topics.train(uses))
+    assert shuffled / uses.count() < 150
+
+    monkeypatch.setattr(topics, "_BROADCAST_TERMS", 20)
+    both = [m.counts.orderBy("term").drop("term").collect() for m in (model, topics.train(uses))]
+    np.testing.assert_allclose(*both, atol=1e-9)
+
+
 def test_the_classifier_keeps_every_term_of_a_large_map(spark):
     keyword = "concat_ws(' ', transform(sequence(1, 70), n -> concat(id, 'x', n))) AS keyword"
     model = genre_classifier.train(

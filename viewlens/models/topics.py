@@ -6,6 +6,8 @@ the topic of its words. Labelled titles are put through the same model. A topic
 account for far fewer submits than elsewhere is a candidate for a new genre.
 
 The model is a table with one row per word. It is fitted by joins, so no vocabulary is too large.
+The commonest words are broadcast to where a user's words lie together, so a pass shuffles one set
+of scores for each user, and one for each use of the rarer words only.
 """
 
 import math
@@ -29,6 +31,7 @@ _SETTLED = 0.003
 # A user's terms count as evidence from at most so many. Users with mixed tastes then stay divided
 # between topics, and the fit does not freeze in the first arrangement that it finds.
 _TELLING_TERMS = 12
+_BROADCAST_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,20 @@ class TopicModel:
 
     def scores(self, rows: DataFrame, by: str) -> DataFrame:
         """For each ``by``, the number of its known ``terms`` and their log-likelihood per topic."""
+        return self._summed(join_salted(rows, self.counts, ["term"], "users", [by]), by)
+
+    def user_scores(self, uses: DataFrame, rare_users: int) -> DataFrame:
+        """The ``scores`` by user. Only uses of terms with at most ``rare_users`` are shuffled."""
+        is_rare = F.col("users") <= rare_users
+        common = F.broadcast(self.counts.where(~is_rare))
+        joined = uses.where(~is_rare).drop("users").join(common, "term")
+        if rare_users:
+            rare = uses.where(is_rare).drop("users"), self.counts.where(is_rare)
+            joined = joined.unionByName(join_salted(*rare, ["term"], "users", ["user_id"]))
+        return self._summed(joined, "user_id")
+
+    def _summed(self, joined: DataFrame, by: str) -> DataFrame:
         likelihoods = F.array(*map(F.sum, self.log_chances())).alias("scores")
-        joined = join_salted(rows, self.counts, ["term"], "users", [by])
         return joined.groupBy(by).agg(F.count("*").alias("terms"), likelihoods)
 
     def fit_per_use(self) -> float:
@@ -87,30 +102,41 @@ def train(user_terms: DataFrame, topics: int = TOPICS, seed: int = 0) -> TopicMo
     first pass is all or nothing, which drives the nearly equal topics apart.
     """
     shared = with_group_figures(user_terms, "term", "user_id", users=(F.sum, F.lit(1)))
-    uses = materialize(shared.where("users > 1").drop("users"))
+    by_user = shared.where("users > 1").hint("rebalance", "user_id")
+    stored = materialize(by_user.sortWithinPartitions("user_id"))
+    uses = stored.drop("users")
 
     def counted(placed: DataFrame) -> DataFrame:
         in_topics = [F.sum(F.col("shares")[n]).alias(f"in_topic{n}") for n in range(topics)]
         return placed.groupBy("term").agg(F.count("*").alias("users"), *in_topics)
 
     def improved(model: TopicModel, sharpness: Column) -> TopicModel:
-        users = _with_shares(model.scores(uses, "user_id"), sharpness)
+        users = _with_shares(model.user_scores(stored, rare_users), sharpness)
         placed = join_salted(uses, users, ["user_id"], "terms", ["term"])
         return TopicModel.of(supersede(model.counts, counted(placed)))
 
     by_lot = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(topics))
     drawn = F.array(*[(by_lot == topic).cast("double") for topic in range(topics)])
     model = TopicModel.of(materialize(counted(uses.withColumn("shares", drawn))))
+    rare_users = _rare_users(model)
     model, before = improved(model, sharpness=F.lit(100.0)), -math.inf
     while True:
         model = improved(model, sharpness=F.least(F.lit(1.0), _TELLING_TERMS / F.col("terms")))
         if (fit := model.fit_per_use()) < before + _SETTLED:
             break
         before = fit
-    release(uses)
+    release(stored)
     return model
 
 
+def _rare_users(model: TopicModel) -> int:
+    """The users of the commonest term for which a broadcast has no room, or 0 if all terms fit."""
+    if model.terms <= _BROADCAST_TERMS:
+        return 0
+    commonest = model.counts.select("users").orderBy(F.desc("users")).limit(_BROADCAST_TERMS + 1)
+    return commonest.agg(F.min("users")).first()[0]
+
+
 def _each_term() -> Column:
     return F.explode(F.array_distinct(words(F.col("keyword")))).alias("term")
 
