@@ -90,6 +90,28 @@ def test_a_search_in_several_waves_finds_every_passage(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(10 + n, 0, 54, n) for n in range(10)]
 
 
+def test_more_waves_do_not_shuffle_the_corpus_more_often(spark, monkeypatch):
+    chance = random.Random(7)
+    sources = [fresh_words(chance, 3_000) for _ in range(40)]
+    copies = [["x" if n % 5 == 4 else w for n, w in enumerate(text[70:124])] for text in sources]
+    documents, shuffled = numbered(spark, sources + copies), {}
+    for waves in (1, 4):
+        monkeypatch.setattr(short_matches, "wave_count", lambda *_, waves=waves: waves)
+        found, shuffled[waves] = with_shuffled_bytes(spark, lambda: find_passages(documents))
+        found = found.drop("char_start", "char_end")
+        assert sorted(map(tuple, found.collect())) == [(40 + n, 0, 54, n) for n in range(40)]
+    assert shuffled[4] < 1.1 * shuffled[1]
+
+
+def test_a_passage_is_found_among_many_holders_of_a_line_that_is_too_short(spark):
+    chance = random.Random(8)
+    line = fresh_words(chance, 44)
+    texts = [fresh_words(chance, 10) + line + fresh_words(chance, 10) for _ in range(600)]
+    texts.append(["x" if n % 5 == 4 else word for n, word in enumerate(texts[555][10:])])
+    found = find_passages(numbered(spark, texts)).drop("char_start", "char_end")
+    assert list(map(tuple, found.collect())) == [(600, 0, 54, 555)]
+
+
 def test_no_long_run_of_the_sample_is_left_in_two_documents(spark, sample_dir):
     before = dict(tables.documents(spark, sample_dir).select("doc_id", "text").collect())
     earlier, earlier_seeds, changed = set(), set(), 0
